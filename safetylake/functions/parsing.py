@@ -1,6 +1,6 @@
 """Reading typed values out of untrusted text. Whatever cannot be read becomes null; nothing raises."""
 
-from safetylake.functions.sql import between, literal
+from safetylake.functions.sql import between, let, literal
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -22,7 +22,10 @@ def _group(text: str, pattern: str, group: int = 1) -> str:
 
 
 def trimmed(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """Without Unicode white space at the ends. Text that starts and ends in visible ASCII skips the search."""
+    last = f"substr({text}, -1)"
+    unpadded = f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"
+    return f"IF({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def decimal_number(text: str) -> str:
@@ -38,9 +41,14 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def whole_int(number: str) -> str:
-    """A double as an int, if it is whole and fits 32 bits."""
-    return f"IF({number} = rint({number}) AND {between(number, _INT_RANGE)}, int({number}), NULL)"
+def whole_int(text: str) -> str:
+    """Text as an int, if it is a whole number that fits: '3', ' 03' and '3.0' give 3.
+
+    Nearly all fields are a few plain digits or -1, and are read without the far slower pattern.
+    """
+    plain = f"octet_length({text}) > 0 AND octet_length({text}) < 10 AND ltrim('0123456789', {text}) = ''"
+    otherwise = let(decimal_number(text), "n", f"IF(n = rint(n) AND {between('n', _INT_RANGE)}, int(n), NULL)")
+    return f"IF({text} IS NULL OR {text} = '-1' OR {plain}, int({text}), {otherwise})"
 
 
 def whole_bigint(text: str) -> str:
@@ -86,4 +94,4 @@ def json_object(text: str, schema: str) -> str:
     envelope = f"""concat('{{"found":[', {text}, '],"complete":true}}')"""
     envelope_schema = literal(f"found ARRAY<STRUCT<{schema}>>, complete BOOLEAN")
     parsed = f"from_json({envelope}, {envelope_schema}, map('allowSingleQuotes', 'false'))"
-    return f"transform(array({parsed}), e -> IF(e.complete AND size(e.found) = 1, e.found[0], NULL))[0]"
+    return let(parsed, "e", "IF(e.complete AND size(e.found) = 1, e.found[0], NULL)")

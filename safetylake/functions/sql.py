@@ -73,6 +73,11 @@ def position_in(value: str, values: Iterable[Scalar]) -> str:
     return mapped(value, {item: position for position, item in enumerate(values, start=1)})
 
 
+def let(value: str, name: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``; the value is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def one_row_each(structs: Iterable[str]) -> str:
     """A generator that turns one input row into one row per struct."""
     return f"inline({array(structs)})"

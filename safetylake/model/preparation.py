@@ -12,7 +12,7 @@ from safetylake.functions.sql import add_columns, array, is_in, literal, named,
 from safetylake.operators.lookup import Dictionary
 from safetylake.operators.ordering import number_rows
 from safetylake.operators.quantiles import Distribution
-from safetylake.session import in_parallel, materialize
+from safetylake.session import checkpoint, in_parallel
 from safetylake.storage import Folder
 
 MIN_CATEGORY_ROWS = 30
@@ -69,7 +69,7 @@ class CategoryEncoder:
         categories = level_counts.where(is_in("feature", CATEGORY_FEATURES))
         members = categories.select("feature", *named(level=f"IF(row_count >= {min_rows}, level, NULL)")).distinct()
         order = [F.expr(position_in("feature", CATEGORY_FEATURES)), F.asc_nulls_last("level")]
-        slots = materialize(add_columns(number_rows(members, "slot", order), slot="slot - 1"))
+        slots = checkpoint(add_columns(number_rows(members, "slot", order), slot="slot - 1"))
         per_feature = slots.groupBy("feature").agg(*named(n="count(*)", shared="max(IF(level IS NULL, slot, NULL))"))
         features = per_feature.collect()
         shared_slots = {row.feature: row.shared for row in features if row.shared is not None}
@@ -96,8 +96,8 @@ class CategoryEncoder:
             name: f"IF({slot} IS NULL, {literal(INFREQUENT if name in self.shared_slots else None)}, {name})"
             for name, slot in own.items()
         }
-        slots = array(or_else(slot, self.shared_slots.get(name, -1)) for name, slot in own.items())
+        slots = array(or_else(slot, self.shared_slots.get(name)) for name, slot in own.items())
         encoded = add_columns(
-            looked_up, **pooled, hot_slots=f"array_remove({slots}, -1)", slot_count=literal(self.slot_count)
+            looked_up, **pooled, hot_slots=f"array_compact({slots})", slot_count=literal(self.slot_count)
         )
         return encoded.drop(*own.values())

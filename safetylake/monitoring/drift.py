@@ -8,11 +8,11 @@ from safetylake.domain import RAW_FEATURES, SEVERITIES, UNKNOWN
 from safetylake.functions import geo
 from safetylake.functions.bands import Bands
 from safetylake.functions.numbers import half_even, ratio
-from safetylake.functions.sql import is_in, literal, named, one_row_each, position_in, struct
+from safetylake.functions.sql import is_in, literal, literal_array, named, position_in
 from safetylake.model.features import level_of
 from safetylake.monitoring.profile import LEVEL_FEATURES, FeatureProfile, Overview
 from safetylake.operators.frames import small_frame
-from safetylake.session import materialize
+from safetylake.session import checkpoint
 
 # The features whose drift counts towards retraining.
 KEY_FEATURES = (
@@ -43,24 +43,31 @@ def psi_term(current_share: str, reference_share: str) -> str:
     return f"(({current} - {reference}) * ln({current} / {reference}))"
 
 
+def _cell(level: str, outside_range: str = "FALSE") -> str:
+    """The cast gives all features one type, in which the level may be null."""
+    return f"CAST(struct({level}, {outside_range}) AS STRUCT<level: STRING, outside: BOOLEAN>)"
+
+
 def _binned(name: str, bins: Sequence[Mapping]) -> str:
-    numbers = Bands([row["lower_edge"] for row in bins[1:]], [str(row["bin"]) for row in bins])
+    edges = literal_array(row["lower_edge"] for row in bins)
+    edges_passed = f"size(filter({edges}, edge -> {name} >= edge))"
     outside = f"({name} < {literal(bins[0]['min_value'])} OR {name} > {literal(bins[0]['max_value'])}) IS TRUE"
-    return struct(feature=literal(name), level=numbers.label(name, missing=None), outside=outside)
+    return _cell(f"IF({name} IS NULL, NULL, {edges_passed})", outside)
 
 
-def _as_levels(features: Sequence[str]) -> list[str]:
-    return [struct(feature=literal(name), level=level_of(name), outside="FALSE") for name in features]
+def _as_levels(features: Sequence[str]) -> dict[str, str]:
+    return {name: _cell(level_of(name)) for name in features}
 
 
-def _compare(batch: DataFrame, cells: Sequence[str], reference: DataFrame, by: Sequence[str]) -> DataFrame:
+def _compare(batch: DataFrame, cells: Mapping[str, str], reference: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count the batch by feature and level in one scan, and set the counts against the reference's shares.
 
     Levels that a group lacks are not filled in, which would take a row per group and reference level.
     The index starts from its value for a batch that has none, and each level found corrects its own term.
     """
-    long = batch.selectExpr(*by, one_row_each(cells))
-    counts = materialize(long.groupBy(*by, "feature", "level").agg(*named(n="count(*)", outside="count_if(outside)")))
+    long = batch.select(*by, *named(**cells)).unpivot(list(by), None, "feature", "cell")
+    by_level = long.groupBy(*by, "feature", "cell.level")
+    counts = checkpoint(by_level.agg(*named(n="count(*)", outside="count_if(cell.outside)")))
     totals = counts.groupBy(*by, "feature").agg(*named(placed="sum(IF(level IS NULL, 0, n))"))
     shared = counts.join(totals, [*by, "feature"]).join(reference.drop("missing_rate"), ["feature", "level"], "left")
     correction = f"{psi_term(ratio('n', 'placed'), 'share')} - {psi_term('0D', 'share')}"
@@ -92,7 +99,7 @@ def _compare(batch: DataFrame, cells: Sequence[str], reference: DataFrame, by: S
 
 def compare_features(batch: DataFrame, profile: FeatureProfile, by: Sequence[str] = ()) -> DataFrame:
     """Per group and raw feature, unrounded: the index, and the missing, out-of-range and unseen rates."""
-    cells = _as_levels(LEVEL_FEATURES) + [_binned(name, bins) for name, bins in profile.bins_by_feature.items()]
+    cells = _as_levels(LEVEL_FEATURES) | {name: _binned(name, bins) for name, bins in profile.bins_by_feature.items()}
     bins = profile.bins.selectExpr("feature", "string(bin) AS level", "share", "missing_rate")
     return _compare(batch, cells, bins.unionByName(profile.levels.drop("row_count")), by)
 

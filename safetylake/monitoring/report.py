@@ -94,14 +94,15 @@ class Report:
     def checks_frame(self, spark: SparkSession) -> DataFrame:
         return add_columns(self.decision.to_frame(spark), batch_rows=f"bigint({self.batch_rows})")
 
-    def to_json(self) -> dict[str, Any]:
-        decision = self.decision
-        verdict = {
-            "retrain_required": decision.retrain_required,
-            "reasons": decision.triggered(REASON),
-            "warnings": decision.triggered(WARNING),
+    def verdict(self) -> dict[str, Any]:
+        return {
+            "retrain_required": self.decision.retrain_required,
+            "reasons": self.decision.triggered(REASON),
+            "warnings": self.decision.triggered(WARNING),
         }
-        return verdict | asdict(decision) | asdict(self)
+
+    def to_json(self) -> dict[str, Any]:
+        return self.verdict() | asdict(self.decision) | asdict(self)
 
     def to_markdown(self) -> str:
         performance = [

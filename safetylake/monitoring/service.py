@@ -17,7 +17,9 @@ SKETCH_ACCURACY = 10_000
 _LATENCY = f"IF({IS_OK}, latency_ms, NULL)"
 _VOLUME = {"requests": "count(*)", "errors": f"count_if(NOT {IS_OK})"}
 _ERROR_RATE = ratio_or_zero(_VOLUME["errors"], _VOLUME["requests"])
-_PREDICTED = {f"predicted_{name.lower()}": f"count_if({IS_OK} AND predicted_severity = '{name}')" for name in SEVERITIES}
+_PREDICTED = {
+    f"predicted_{name.lower()}": f"count_if({IS_OK} AND predicted_severity = '{name}')" for name in SEVERITIES
+}
 
 
 def service_summary(records: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from safetylake.errors import InvalidInputError
 from safetylake.functions.sql import is_in, literal, named
-from safetylake.storage import Folder
+from safetylake.storage import Folder, file_size
 
+MAX_COMPACT_FILES = 16
+MAX_COMPACT_BYTES = 256 << 20
 SKETCHES_PER_CORE = 4
 
 _log = logging.getLogger(__name__)
@@ -83,15 +85,18 @@ def write_findings(findings: DataFrame, folder: Folder, what: str) -> None:
 
 
 def spread(frame: DataFrame, by: str) -> DataFrame:
-    """Share a compact input between all cores before costly parsing.
+    """Share a compact input between all cores before costly work on each row, such as parsing or scoring.
 
-    A few well-compressed files would be parsed by as few tasks. An input that already has more files or
-    splits than there are cores is left alone, so large inputs are never shuffled for this.
+    A few small, well-compressed files would be worked through by as few tasks. Any other input is left
+    alone, so large inputs are never shuffled for this.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or len(frame.inputFiles()) >= cores or frame.rdd.getNumPartitions() > cores:
-        return frame
-    return frame.repartition(cores, by)
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if frame.isStreaming else frame.inputFiles()
+    is_compact = 0 < len(files) < min(cores, MAX_COMPACT_FILES) and (
+        sum(file_size(spark, file) for file in files) <= MAX_COMPACT_BYTES
+    )
+    return frame.repartition(cores, by) if is_compact else frame
 
 
 def for_sketching(frame: DataFrame) -> DataFrame:

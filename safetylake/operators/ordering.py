@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from safetylake.session import materialize
+from safetylake.session import checkpoint
 
 MAX_ROWS_IN_ONE_TASK = 500_000
 
@@ -24,11 +24,11 @@ def running_total(
     summed side by side, each starting from the total of the ranges before it. The ranges are stored first,
     so that a retried task cannot see different ones.
     """
-    rows = materialize(rows)
+    rows = checkpoint(rows)
     if rows.count() <= MAX_ROWS_IN_ONE_TASK:
         return rows.withColumn(name, _sum_so_far(weight, within, order))
 
-    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = checkpoint(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*within, "_range"]
     totals = ranged.groupBy(*piece).agg(F.sum(F.expr(weight)).alias("_total"))
     starts = totals.select(*piece, (_sum_so_far("_total", within, ["_range"]) - F.col("_total")).alias("_start"))

@@ -10,7 +10,7 @@ from safetylake.model import metrics, serving
 from safetylake.model.registry import Bundle, Registry
 from safetylake.model.splits import DEFAULT_WINDOWS, RECENT_AFTER, TEST, TRAIN, TimeWindows, rows_after
 from safetylake.monitoring.policy import REASON
-from safetylake.operators.frames import small_frame
+from safetylake.operators.frames import small_frame, spread
 from safetylake.plans.refresh import UNGATED, Refresh, RefreshInputs
 from safetylake.plans.retraining import check_labelled_batch, retrain_if_needed
 from safetylake.plans.training import TrainingSettings, train_version, utc_clock
@@ -101,7 +101,7 @@ def challenger_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored champion's class and probabilities for every collision of the labelled table."""
     table = _labelled(spark, data_dir)
-    scored = first_champion(table).score(DEFAULT_WINDOWS.with_split(table))
+    scored = first_champion(table).score(DEFAULT_WINDOWS.with_split(spread(table, "collision_index")))
     return scored.select("collision_index", "split", "severity_label", *serving.SCORE_COLUMNS)
 
 

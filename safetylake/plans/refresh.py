@@ -11,6 +11,7 @@ from safetylake.domain import HOTSPOT_GRID_DEGREES, REPORTING_YEARS, WEATHER_GRI
 from safetylake.errors import QualityGateError
 from safetylake.operators.frames import count_rows
 from safetylake.session import for_each, in_parallel
+from safetylake.sources import landing
 from safetylake.sources.releases import COLLISIONS, DATASETS
 from safetylake.sources.tables import read_table
 from safetylake.storage import Folder
@@ -75,6 +76,21 @@ class RefreshInputs:
             releases = ingestion.RecordTables({table: tables[name] for table, name in raw.items()})
         return cls(releases, tables["code_labels"], tables.get("weather_files"))
 
+    @classmethod
+    def from_files(cls, downloads: Folder, *, skip_weather: bool = False) -> "RefreshInputs":
+        """Downloaded files: CSV under ``releases``, JSON under ``weather`` if there is any, and ``code_labels.csv``.
+
+        Both folders may have a subfolder per download; of the files with one name, the newest counts.
+        """
+        releases = ingestion.LandingZone(landing.read_files(downloads / "releases"))
+        code_labels = downloads.spark.read.csv(
+            (downloads / "code_labels.csv").path, _CODE_LABEL_SCHEMA, header=True, escape='"', mode="FAILFAST"
+        )
+        if skip_weather or (downloads / "weather").is_empty():
+            return cls(releases, code_labels, None)
+        responses = landing.newest_copies(landing.read_files(downloads / "weather"), suffix=".json")
+        return cls(releases, code_labels, responses.selectExpr("file_name", "content AS body"))
+
 
 @dataclass(frozen=True)
 class StepResult:
@@ -213,7 +229,9 @@ class Refresh:
         if not (summary and summary["gate_passed"]):
             raise QualityGateError(f"run {self.run_id} has not passed the quality gate")
         tables = self.folders.analytics.read_all()
-        _, rows = in_parallel(self._spark, lambda: self.warehouse.load(self.run_id, tables), lambda: _total_rows(tables))
+        _, rows = in_parallel(
+            self._spark, lambda: self.warehouse.load(self.run_id, tables), lambda: _total_rows(tables)
+        )
         return StepResult(rows, rows, f"{len(tables)} tables loaded into {self.warehouse.database}")
 
     def verify_load(self) -> StepResult:

@@ -193,9 +193,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         | published
         for name in ANALYTICS_TABLES
     )
-    return small_frame(
-        spark, rows, "table_name string, rows_before bigint, rows_after bigint, latest_rows bigint, published_run string"
-    )
+    schema = "table_name string, rows_before bigint, rows_after bigint, latest_rows bigint, published_run string"
+    return small_frame(spark, rows, schema)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

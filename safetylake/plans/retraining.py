@@ -12,6 +12,7 @@ from safetylake.model.registry import Bundle, Registry
 from safetylake.model.splits import TEST
 from safetylake.monitoring.policy import DEFAULT_POLICY, RetrainingPolicy
 from safetylake.monitoring.report import Baseline, Report, assess
+from safetylake.operators.frames import spread
 from safetylake.plans.training import DEFAULT_TRAINING, TrainingSettings, train_version, utc_clock
 from safetylake.session import materialize
 from safetylake.sources.prediction_log import IS_OK, OUTCOME_MEMBERS, log_records
@@ -31,7 +32,7 @@ def check_labelled_batch(
     policy: RetrainingPolicy = DEFAULT_POLICY,
 ) -> Report:
     """Score collisions whose severity is known by now, and report on drift, performance and the service."""
-    scored = materialize(champion.score(batch.select(*RAW_FEATURES, "severity")))
+    scored = materialize(champion.score(spread(batch, "collision_index").select(*RAW_FEATURES, "severity")))
     records = None if log_lines is None else log_records(log_lines, OUTCOME_MEMBERS)
     return assess(scored, baseline_of(champion), now or utc_clock(), metrics.card_of(scored), records, policy)
 

@@ -14,9 +14,9 @@ from safetylake.model.preparation import MIN_CATEGORY_ROWS, CategoryEncoder, Med
 from safetylake.model.registry import MIN_MACRO_F1_GAIN, Bundle, Registry
 from safetylake.model.splits import DEFAULT_WINDOWS, TEST, TimeWindows, describe_splits, with_class_weights
 from safetylake.monitoring.profile import LEVEL_FEATURES, FeatureProfile, Overview
-from safetylake.operators.frames import summary_rows
+from safetylake.operators.frames import spread, summary_rows
 from safetylake.operators.quantiles import Distribution
-from safetylake.session import in_parallel, materialize
+from safetylake.session import checkpoint, in_parallel
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def train_version(
         return distribution, MedianImputer.fit(distribution, NUMERIC_INPUTS)
 
     def fit_levels() -> tuple[DataFrame, CategoryEncoder]:
-        stored = materialize(level_counts(train, LEVEL_FEATURES))
+        stored = checkpoint(level_counts(train, LEVEL_FEATURES))
         return stored, CategoryEncoder.fit(stored, settings.min_category_rows)
 
     (values, imputer), (counts, encoder), weighted = in_parallel(
@@ -64,17 +64,16 @@ def train_version(
     )
 
     def evaluate() -> dict[str, Any]:
-        scored = model.score(windows.held_out_rows(table))
-        held_out = materialize(scored.select("split", "severity", "predicted_severity", "latitude", "longitude"))
+        scored = model.score(spread(windows.held_out_rows(table), "collision_index"))
+        held_out = checkpoint(scored.select("split", "severity", "predicted_severity", "latitude", "longitude"))
         Overview.at_training(train, held_out.where(f"split = '{TEST}'")).save(bundle.profile_folder)
         return metrics.evaluation(metrics.held_out_counts(held_out))
 
+    def score_champion(champion: Bundle) -> float:
+        return metrics.card_of(champion.score(spread(windows.test_rows(table), "collision_index")))["macro_f1"]
+
     evaluation, _ = in_parallel(spark, evaluate, lambda: model.save(bundle.model_folder))
-    registry.register(
-        bundle,
-        {"trained_at": now or utc_clock(), "settings": asdict(settings), "splits": splits, **evaluation},
-        evaluation["metrics"][TEST]["macro_f1"],
-        score_champion=lambda champion: metrics.card_of(champion.score(windows.test_rows(table)))["macro_f1"],
-        min_gain=settings.min_macro_f1_gain,
-    )
+    metadata = {"trained_at": now or utc_clock(), "settings": asdict(settings), "splits": splits, **evaluation}
+    macro_f1 = evaluation["metrics"][TEST]["macro_f1"]
+    registry.register(bundle, metadata, macro_f1, score_champion, settings.min_macro_f1_gain)
     return bundle

@@ -23,7 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh compiles some hundred distinct stages, and the JVM never optimises a method above 8000 bytes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -63,6 +66,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a reliable checkpoint. Cheaper than a table if readers want all of it."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -37,12 +37,13 @@ def manifest(files: DataFrame) -> DataFrame:
     return files.select("*", *named(row_count=row_count, **size_and_checksum("content"))).drop("content")
 
 
-def newest_copies(files: DataFrame) -> DataFrame:
-    """The most recently modified copy of every complete CSV file; the greatest path settles a tie.
+def newest_copies(files: DataFrame, suffix: str = ".csv") -> DataFrame:
+    """The most recently modified copy of every file; the greatest path settles a tie.
 
+    A name that does not end in ``suffix`` is a broken-off download, and is passed over.
     The choice is made on names and times alone, so the contents of one name's copies never meet in a task.
     """
-    complete = files.where("endswith(file_name, '.csv')")
+    complete = files.where(f"endswith(file_name, {literal(suffix)})")
     winners = complete.groupBy("file_name").agg(*named(file_path="max(struct(modified_at, file_path)).file_path"))
     return spread(complete, "file_path").join(winners.select("file_path"), "file_path", "left_semi")
 

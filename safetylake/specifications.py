@@ -29,5 +29,6 @@ class Specifications:
             if current not in needs:
                 needs[current] = [table for table in _TABLE_NAME.findall(self._selects[current]) if table in self]
                 pending += needs[current]
-        steps = (f"{step} AS MATERIALIZED (\n{self._selects[step]})" for step in TopologicalSorter(needs).static_order())
+        order = TopologicalSorter(needs).static_order()
+        steps = (f"{step} AS MATERIALIZED (\n{self._selects[step]})" for step in order)
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

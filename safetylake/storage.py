@@ -129,3 +129,9 @@ class Folder:
 
     def read_csv(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).options(**CSV_DIALECT).csv(self.path)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` names."""
+    file = Folder(spark, unquote(uri))
+    return file.file_system.getFileStatus(file.hadoop_path).getLen()

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from safetylake.operators.frames import spread
 from safetylake.operators.lookup import Lookup
 from safetylake.session import in_parallel, materialize
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES, Dataset
@@ -12,6 +13,8 @@ from safetylake.sources.weather import hourly_readings
 from safetylake.warehouse import enrichment, marts, quality, star
 from safetylake.warehouse.staging import stage
 
+_CHILDREN = (VEHICLES, CASUALTIES)
+
 
 class RawData:
     """The raw tables of a data folder, and what the refresh's own operators make of them.
@@ -27,7 +30,7 @@ class RawData:
         return read_table(self._spark, self._data_dir, name)
 
     def staged(self, dataset: Dataset) -> DataFrame:
-        return stage(self.table(f"raw_{dataset.table}"), dataset)
+        return stage(spread(self.table(f"raw_{dataset.table}"), "row_id"), dataset)
 
     def staged_weather(self) -> DataFrame:
         return hourly_readings(self.table("weather_files"))
@@ -40,9 +43,13 @@ class RawData:
     def checked_collisions(self) -> quality.Checked:
         return quality.check_collisions(self.staged(COLLISIONS))
 
+    @cached_property
+    def _parent_rows(self) -> DataFrame:
+        return materialize(quality.parent_columns(self.checked_collisions.clean()))
+
     @cached_property
     def _parents(self) -> Lookup:
-        return quality.parent_lookup(materialize(quality.parent_columns(self.checked_collisions.clean())))
+        return quality.parent_lookup(self._parent_rows)
 
     def checked_children(self, dataset: Dataset) -> quality.Checked:
         return quality.check_children(dataset.table, self.staged(dataset), self._parents)
@@ -51,25 +58,39 @@ class RawData:
         return quality.check_weather(self.staged_weather())
 
     def checked_tables(self) -> list[quality.Checked]:
-        children = [self.checked_children(dataset) for dataset in (VEHICLES, CASUALTIES)]
+        children = [self.checked_children(dataset) for dataset in _CHILDREN]
         return [self.checked_collisions, *children, self.checked_weather()]
 
-    def collisions(self, *, labels: bool = False, weather: bool = False, road_users: bool = False) -> DataFrame:
-        """The clean collisions with their time, severity and weather cell, and the further parts asked for."""
+    def _readings(self) -> Lookup:
+        return enrichment.weather_lookup(materialize(self.checked_weather().clean()))
+
+    def collisions(self, *, labels: bool = False, weather: bool = False) -> DataFrame:
+        """The clean collisions with their time, severity and weather cell, and the further parts asked for.
 
-        def without_weather() -> DataFrame:
+        The collisions are not stored, so only the raw fields that the caller goes on to use are ever parsed.
+        """
+
+        def described() -> DataFrame:
             rows = enrichment.with_weather_key(enrichment.with_time_and_severity(self.checked_collisions.clean()))
-            if road_users:
-                vehicles, casualties = (self.checked_children(dataset).clean() for dataset in (VEHICLES, CASUALTIES))
-                rows = enrichment.with_road_users(rows, vehicles, casualties, self.codes)
             return enrichment.with_labels(rows, self.codes) if labels else rows
 
-        def readings() -> Lookup:
-            return enrichment.weather_lookup(materialize(self.checked_weather().clean()))
+        return enrichment.with_weather(*in_parallel(self._spark, described, self._readings)) if weather else described()
+
+    def road_users(self) -> DataFrame:
+        vehicles, casualties = (self.checked_children(dataset).clean() for dataset in _CHILDREN)
+        return enrichment.with_road_users(self._parent_rows, vehicles, casualties, self.codes)
+
+    def enriched_collisions(self) -> DataFrame:
+        """The clean collisions with all parts, stored."""
+
+        def records() -> list[DataFrame]:
+            collisions = materialize(enrichment.reported_columns(self.checked_collisions.clean()))
+            parents = quality.parent_lookup(collisions)
+            children = (quality.check_children(child.table, self.staged(child), parents) for child in _CHILDREN)
+            return [collisions, *(checked.clean() for checked in children)]
 
-        if not weather:
-            return without_weather()
-        return enrichment.with_weather(*in_parallel(self._spark, without_weather, readings))
+        tables, readings, codes = in_parallel(self._spark, records, self._readings, lambda: self.codes)
+        return enrichment.enrich(*tables, readings, codes)
 
     def vehicle_fact(self) -> DataFrame:
         return star.vehicle_fact(self.checked_children(VEHICLES).clean(), self.codes)

@@ -9,7 +9,7 @@ from safetylake.functions import calendar
 from safetylake.functions.sql import add_columns, is_in, literal, named, nth, or_else
 from safetylake.operators.frames import require_unique
 from safetylake.operators.lookup import Dictionary, Lookup
-from safetylake.session import in_parallel
+from safetylake.session import in_parallel, materialize
 from safetylake.sources.weather import READING_KEY, weather_cell_id
 
 # Label column: the coded column, and the code list that explains it.
@@ -52,6 +52,10 @@ WEATHER_BANDS = {
     "wind_band": domain.WIND_BANDS.label("wind_speed_kmh"),
 }
 
+# Staged columns that no table of the warehouse shows.
+_UNREPORTED_COLUMNS = """row_id source_file collision_year location_easting_osgr location_northing_osgr date day_of_week
+    time local_authority_highway first_road_number second_road_class trunk_road_flag""".split()
+
 
 class CodeBook:
     """The code lists (code_list, code, label). A code that is new to a list is shown, never refused."""
@@ -159,3 +163,24 @@ def with_road_users(collisions: DataFrame, vehicles: DataFrame, casualties: Data
     by_casualties = casualties.groupBy("collision_index").agg(*named(**counts))
     joined = collisions.join(by_vehicles, "collision_index", "left").join(by_casualties, "collision_index", "left")
     return joined.fillna(dict.fromkeys(flags, False) | dict.fromkeys(counts, 0))
+
+
+def reported_columns(collisions: DataFrame) -> DataFrame:
+    return collisions.drop(*_UNREPORTED_COLUMNS)
+
+
+def enrich(
+    collisions: DataFrame,
+    vehicles: DataFrame,
+    casualties: DataFrame,
+    weather: Lookup,
+    codes: CodeBook,
+    weather_grid: float = domain.WEATHER_GRID_DEGREES,
+) -> DataFrame:
+    """Clean collisions with everything that the star schema takes from them, cheap to read many times.
+
+    The joins are done once and stored. Labels are added afterwards, so that they carry codes rather than text.
+    """
+    keyed = with_weather_key(reported_columns(collisions), weather_grid)
+    joined = with_road_users(with_weather(keyed, weather).drop(*WEATHER_BANDS), vehicles, casualties, codes)
+    return with_time_and_severity(with_labels(add_columns(materialize(joined), **WEATHER_BANDS), codes))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from safetylake.domain import HOTSPOT_GRID_DEGREES, REPORTING_YEARS, WEATHER_GRID_DEGREES
 from safetylake.operators.frames import count_rows, write_findings
-from safetylake.session import for_each, in_parallel, materialize
+from safetylake.session import for_each, in_parallel
 from safetylake.sources import weather
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES
 from safetylake.warehouse import enrichment, marts, quality, star
@@ -86,10 +86,7 @@ def write_star(
     )
 
     def write_collision_tables() -> None:
-        rows = enrichment.with_weather(enrichment.with_weather_key(cleaned[COLLISIONS.table], weather_grid), readings)
-        # Labels are added last, so that the shuffles carry codes rather than text.
-        rows = enrichment.with_labels(enrichment.with_road_users(rows, vehicles, casualties, codes), codes)
-        enriched = enrichment.with_time_and_severity(materialize(rows))
+        enriched = enrichment.enrich(cleaned[COLLISIONS.table], vehicles, casualties, readings, codes, weather_grid)
         in_parallel(
             spark,
             lambda: write_accident_star(enriched, target),

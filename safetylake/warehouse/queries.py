@@ -178,7 +178,7 @@ def collision_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_road_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean collision's vehicles and casualties rolled up to flags, ages and counts."""
     columns = [*enrichment.VEHICLE_FLAGS, *enrichment.DRIVER_AGES, *enrichment.CASUALTY_COUNTS]
-    return RawData(spark, data_dir).collisions(road_users=True).select("collision_index", *columns)
+    return RawData(spark, data_dir).road_users().select("collision_index", *columns)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +201,9 @@ def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.combination_dimension(RawData(spark, data_dir).collisions(labels=True, weather=True), "dim_weather")
 
 
-def _enriched_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(RawData(spark, data_dir).collisions(labels=True, weather=True, road_users=True))
-
-
 def fact_accident(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per clean collision with its six dimension keys, road users and measured weather."""
-    collisions = _enriched_collisions(spark, data_dir)
+    collisions = RawData(spark, data_dir).enriched_collisions()
     dimensions = for_each(
         spark, star.COMBINATION_DIMENSIONS, lambda name: materialize(star.combination_dimension(collisions, name))
     )
@@ -226,12 +222,13 @@ def fact_casualty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_accident_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready table in time order, and return it as written."""
-    return _new_run(spark).analytics.write(MODEL_TABLE, star.model_table(_enriched_collisions(spark, data_dir)))
+    table = star.model_table(RawData(spark, data_dir).enriched_collisions())
+    return _new_run(spark).analytics.write(MODEL_TABLE, table)
 
 
 def accident_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collision fact and its six dimensions, and join them into the analysts' wide view."""
-    stored = layers.write_accident_star(_enriched_collisions(spark, data_dir), _new_run(spark).analytics)
+    stored = layers.write_accident_star(RawData(spark, data_dir).enriched_collisions(), _new_run(spark).analytics)
     return star.Star(stored).accident_view()
 
 

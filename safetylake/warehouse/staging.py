@@ -8,7 +8,7 @@ from safetylake.functions import parsing
 from safetylake.functions.sql import is_in, named
 from safetylake.operators.lookup import Lookup
 from safetylake.operators.sampling import sample_keys
-from safetylake.session import materialize
+from safetylake.session import checkpoint
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, LINEAGE, VEHICLES, Dataset
 from safetylake.sources.weather import READING_TYPES
 
@@ -53,13 +53,13 @@ STAGED_TYPES = {
 def _read(field: str, kind: str) -> str:
     if kind == "string":
         return f"IF({is_in(field, MISSING_MARKERS)}, NULL, {parsing.trimmed(field)})"
-    return parsing.decimal_number(field)
+    return parsing.whole_int(field) if kind == "int" else parsing.decimal_number(field)
 
 
 def _narrow(value: str, kind: str) -> str:
     if kind == "string":
         return f"IF({is_in(value, BLANK_TEXTS)}, NULL, {value})"
-    return parsing.whole_int(value) if kind == "int" else parsing.finite(value)
+    return value if kind == "int" else parsing.finite(value)
 
 
 def stage(records: DataFrame, dataset: Dataset, lineage: tuple[str, ...] = tuple(LINEAGE)) -> DataFrame:
@@ -84,5 +84,5 @@ def sample_with_children(staged: Mapping[str, DataFrame], size: int, seed: int =
     collisions = staged[COLLISIONS.table]
     if collisions.count() <= size:
         return dict(staged)
-    chosen = Lookup(materialize(sample_keys(collisions, "collision_index", size, seed)), ["collision_index"])
+    chosen = Lookup(checkpoint(sample_keys(collisions, "collision_index", size, seed)), ["collision_index"])
     return {name: chosen.attach(rows, ["row_id"], "left_semi").select(rows.columns) for name, rows in staged.items()}

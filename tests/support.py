@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[Mapping[st
     )
     assert len(found_rows) == len(expected_rows)
     for found_row, expected_row in zip(found_rows, expected_rows, strict=True):
-        differences = {name: pair for name, *pair in zip(names, found_row, expected_row, strict=True) if not _same(*pair)}
+        cells = zip(names, found_row, expected_row, strict=True)
+        differences = {name: pair for name, *pair in cells if not _same(*pair)}
         assert not differences, f"{differences} in {found_row}"
 
 
