@@ -1,5 +1,6 @@
 """The stored versions of the model, the decisions taken on them, and the champion that serves."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -73,7 +74,7 @@ class Registry:
     """Versions and events are only ever added. One job at a time may write to a registry.
 
     The ``champion`` subfolder holds the exports and the pointer to the one in service, and is all that a
-    scoring job needs. The pointer moves last, so a promotion that fails leaves the old champion in place.
+    scoring job needs. The pointer moves only once an export is complete, so a failure keeps the old champion.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -138,9 +139,9 @@ class Registry:
         return len(self._events.names()) + 1
 
     def _record(self, event: Event, *, export: bool) -> Event:
-        self._events.write_json(f"{event.event_no:06d}.json", asdict(event))
         if export:
-            name = f"export-{event.event_no:06d}"
+            name = f"export-{event.version}-{uuid.uuid4().hex}"
             self._bundle(event.version).folder.copy_to(self._champion / name)
             self._champion.write_json(_POINTER, {"version": event.version, "export": name})
+        self._events.write_json(f"{event.event_no:06d}.json", asdict(event))
         return event

@@ -93,11 +93,11 @@ class LogAggregation(StreamJob):
         lines = self.inbox.spark.readStream.text(self.inbox.path, lineSep="\n").toDF("line")
         return self._aggregate(log_records(lines, OUTCOME_MEMBERS))
 
-    def _writer(self) -> DataStreamWriter:
-        def store(changed: DataFrame, batch_id: int) -> None:
-            changed.write.parquet((self._output / f"batch={batch_id}").path, mode="overwrite")
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        changed.write.parquet((self._output / f"batch={batch_id}").path, mode="overwrite")
 
-        return self._changes.writeStream.outputMode("update").foreachBatch(store)
+    def _writer(self) -> DataStreamWriter:
+        return self._changes.writeStream.outputMode("update").foreachBatch(self._store)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         self._output.create()
