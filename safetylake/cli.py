@@ -48,7 +48,9 @@ def _training_settings(args: argparse.Namespace) -> TrainingSettings:
 
 def _refresh(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     if args.source == "files":
-        inputs = RefreshInputs.from_files(Folder(lake.spark, args.data), skip_weather=args.skip_weather)
+        inputs = RefreshInputs.from_files(
+            Folder(lake.spark, args.data), skip_weather=args.skip_weather, quoted_line_breaks=not args.split_files
+        )
     else:
         inputs = RefreshInputs.from_data_dir(
             lake.spark, args.data, skip_weather=args.skip_weather, from_landing_zone=args.source == "landing-zone"
@@ -132,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     part = refresh.add_mutually_exclusive_group()
     part.add_argument("--step", choices=STEPS, action="append", help="run only this step of an existing run")
     part.add_argument("--resume", action="store_true", help="run the steps that the run has not finished")
+    refresh.add_argument("--split-files", action="store_true", help="for large files without quoted line breaks")
     refresh.add_argument("--skip-weather", action="store_true")
     refresh.add_argument("--years", type=int, nargs="+", default=DEFAULT_REFRESH.years)
     refresh.add_argument("--max-reject-rate", type=float, default=DEFAULT_REFRESH.max_reject_rate)

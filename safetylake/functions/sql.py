@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-type Scalar = str | int | float | bool | date | datetime | None
+Scalar = str | int | float | bool | date | datetime | None
 
 # Quotes and backslashes would end a literal, and "${...}" would be taken for a variable.
 _NEEDS_ESCAPE = re.compile(r"['\\$\x00-\x1f]")

@@ -100,6 +100,8 @@ class SeverityModel:
         weighted = add_columns(laid_out, weight=f"rint(weight * {_WEIGHT_STEPS}) / {_WEIGHT_STEPS}")
         learner = RandomForestClassifier(
             weightCol="weight",
+            rawPredictionCol="",
+            predictionCol="",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
@@ -131,18 +133,22 @@ class SeverityModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the predicted severity and the probabilities; ``rows`` keep their own columns unchanged.
 
-        An exact tie goes to the more severe class.
+        The class follows the probabilities as they are shown, and a tie goes to the more severe one.
         """
         vectors = self.preparation.vectorise(add_columns(rows, _row="struct(*)"), "_row")
         scored = self.forest.transform(vectors).select("_row", vector_to_array("probability").alias("p"))
-        probabilities = {column: f"p[{label}]" for label, column in enumerate(PROBABILITY_COLUMNS.values())}
+        probabilities = {
+            column: half_even(f"p[{label}]", PROBABILITY_PLACES)
+            for label, column in enumerate(PROBABILITY_COLUMNS.values())
+        }
         # A forest that saw no rows of the last classes has no entries for them.
         padded = add_columns(scored, p=f"concat(p, array_repeat(0D, {len(SEVERITIES) - self.forest.numClasses}))")
+        shown = array(probabilities.values())
         return padded.select(
             "_row.*",
             *named(
-                predicted_severity=nth("int(array_position(p, array_max(p)))", SEVERITIES),
-                **{column: half_even(value, PROBABILITY_PLACES) for column, value in probabilities.items()},
+                predicted_severity=nth(f"int(array_position({shown}, array_max({shown})))", SEVERITIES),
+                **probabilities,
                 ksi_probability=half_even("p[0] + p[1]", PROBABILITY_PLACES),
             ),
         )

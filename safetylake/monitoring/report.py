@@ -21,7 +21,7 @@ from safetylake.storage import Folder
 
 TOP_DRIFTED_FEATURES = 15
 
-type Figures = Mapping[str, Any]
+Figures = Mapping[str, Any]
 
 
 @dataclass(frozen=True)

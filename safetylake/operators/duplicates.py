@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from safetylake.operators.frames import never_broadcast
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of every key in the given order. Null keys count as equal.
@@ -22,5 +24,5 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], row_id: str, flag: str) -
     so the copies of a common key are spread evenly. Null keys count as equal.
     """
     firsts = rows.groupBy(*keys).agg(F.min(row_id).alias("_first")).select("_first")
-    joined = rows.join(firsts, F.col(row_id) == F.col("_first"), "left")
+    joined = rows.join(never_broadcast(firsts), F.col(row_id) == F.col("_first"), "left")
     return joined.withColumn(flag, F.isnull("_first")).drop("_first")

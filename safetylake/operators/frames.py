@@ -32,6 +32,12 @@ def summary_rows(summary: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict() for row in summary.collect()]
 
 
+def select_or_null(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Exactly these columns in this order; one that ``frame`` lacks is null text."""
+    present = set(frame.columns)
+    return frame.selectExpr(*(f"`{name}`" if name in present else f"string(NULL) AS `{name}`" for name in columns))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -80,7 +86,7 @@ def fixed_groups(summary: DataFrame, key: str, expected: Sequence[str], fill: in
 
 def write_findings(findings: DataFrame, folder: Folder, what: str) -> None:
     """Store a report of input that was passed over, and warn if it has rows."""
-    if count := folder.write_table(findings, replace=True).count():
+    if count := folder.write_table(findings).count():
         _log.warning("%d %s; see %s", count, what, folder.path)
 
 
@@ -99,6 +105,11 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
     return frame.repartition(cores, by) if is_compact else frame
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data. Spark's estimate, made from compressed bytes, can be far too low."""
+    return frame.hint("merge")
+
+
 def for_sketching(frame: DataFrame) -> DataFrame:
     """Give tasks several splits each, so that the sketches to merge grow with the cluster and not the data."""
     return frame.coalesce(SKETCHES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)

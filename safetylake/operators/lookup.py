@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safetylake.functions.sql import Scalar, add_columns, is_in, literal, mapped, named
-from safetylake.operators.frames import for_sketching
+from safetylake.operators.frames import for_sketching, never_broadcast
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_INLINE_ENTRIES = 1_000
@@ -52,7 +52,7 @@ class Lookup:
         is_hot = self._hot_key_test(rows if keys_of is None else keys_of, least_share=1 / min(salts, MAX_HOT_KEYS))
         dealt = add_columns(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {salts})), 0)")
         copied = self._table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-        return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return dealt.join(never_broadcast(copied), [*self._keys, "_salt"], how).drop("_salt")
 
     def _hot_key_test(self, rows: DataFrame, least_share: float) -> str:
         """A predicate for the common keys, found by a fixed-size sketch. A false alarm only costs copies."""

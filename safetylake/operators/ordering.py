@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from safetylake.session import checkpoint
 
-MAX_ROWS_IN_ONE_TASK = 500_000
+MAX_ROWS_IN_ONE_TASK = 200_000
 
 
 def _sum_so_far(weight: str, within: Sequence[str], order: Sequence[str | Column]) -> Column:

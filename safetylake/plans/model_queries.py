@@ -65,6 +65,17 @@ def raw_files_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_columns(results, source_run=literal(run.warehouse.published_run()))
 
 
+def champion_model_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 15 metrics that are stored with the champion, for the validation and the test window."""
+    champion = first_champion(_labelled(spark, data_dir))
+    rows = (
+        {"model_version": champion.version, "split": split, "metric": metric, "metric_value": value}
+        for split, card in champion.metadata["metrics"].items()
+        for metric, value in card.items()
+    )
+    return small_frame(spark, rows, "model_version int, split string, metric string, metric_value double")
+
+
 def top_feature_importances(spark: SparkSession, data_dir: str, count: int = TOP_IMPORTANCES) -> DataFrame:
     """The encoded inputs that matter most to the champion."""
     return first_champion(_labelled(spark, data_dir)).model.top_importances(count)

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from safetylake.session import for_each, in_parallel
 from safetylake.sources import landing
 from safetylake.sources.releases import COLLISIONS, DATASETS
 from safetylake.sources.tables import read_table
+from safetylake.sources.weather import fetch_worklist
 from safetylake.storage import Folder
 from safetylake.warehouse import ingestion, layers, staging, verification
 from safetylake.warehouse.audit import utc_now
@@ -77,12 +79,14 @@ class RefreshInputs:
         return cls(releases, tables["code_labels"], tables.get("weather_files"))
 
     @classmethod
-    def from_files(cls, downloads: Folder, *, skip_weather: bool = False) -> "RefreshInputs":
+    def from_files(
+        cls, downloads: Folder, *, skip_weather: bool = False, quoted_line_breaks: bool = True
+    ) -> "RefreshInputs":
         """Downloaded files: CSV under ``releases``, JSON under ``weather`` if there is any, and ``code_labels.csv``.
 
         Both folders may have a subfolder per download; of the files with one name, the newest counts.
         """
-        releases = ingestion.LandingZone(landing.read_files(downloads / "releases"))
+        releases = ingestion.downloaded_releases(downloads / "releases", quoted_line_breaks=quoted_line_breaks)
         code_labels = downloads.spark.read.csv(
             (downloads / "code_labels.csv").path, _CODE_LABEL_SCHEMA, header=True, escape='"', mode="FAILFAST"
         )
@@ -181,7 +185,7 @@ class Refresh:
         manifest, _ = in_parallel(
             self._spark,
             lambda: self._inputs.releases.land(self.folders),
-            lambda: self.folders.raw_code_labels.write_table(self._inputs.code_labels, replace=True),
+            lambda: self.folders.raw_code_labels.write_table(self._inputs.code_labels),
         )
         return _landing_result(manifest)
 
@@ -197,7 +201,19 @@ class Refresh:
         return StepResult(_total_rows(staged), _total_rows(self.folders.staging.write_all(sample)), "a sample staged")
 
     def land_weather(self) -> StepResult:
-        return _landing_result(ingestion.land_weather(self.folders, self._inputs.weather_responses))
+        """Also lists the cells and years that the run's collisions need, for whoever downloads the weather."""
+        responses = self._inputs.weather_responses
+
+        def write_worklist() -> None:
+            if responses is not None:
+                collisions = self.folders.staging.read(COLLISIONS.table)
+                worklist = fetch_worklist(collisions, responses, date.today(), self._settings.weather_grid)
+                (self.folders.reports / "weather_worklist").write_table(worklist)
+
+        result, _ = in_parallel(
+            self._spark, lambda: _landing_result(ingestion.land_weather(self.folders, responses)), write_worklist
+        )
+        return result
 
     def stage_weather(self) -> StepResult:
         return StepResult(rows_out=layers.stage_landed_weather(self.folders).count(), message="readings staged")

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from safetylake.errors import SafetyLakeError
 from safetylake.storage import Folder
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -84,7 +87,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def for_each[K, V](spark: SparkSession, keys: Iterable[K], action: Callable[[K], V]) -> dict[K, V]:
+def for_each(spark: SparkSession, keys: Iterable[K], action: Callable[[K], V]) -> dict[K, V]:
     """Run ``action`` for all keys at once and return its results by key."""
     keys = list(keys)
     return dict(zip(keys, in_parallel(spark, *(partial(action, key) for key in keys)), strict=True))

@@ -6,9 +6,16 @@ from safetylake.functions.sql import literal, named
 from safetylake.operators.frames import spread
 from safetylake.storage import Folder
 
+# Parquet's defaults suit small rows. With whole files as rows, they would make row groups of gigabytes.
+_WHOLE_FILE_PARQUET = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 10,
+}
+
 
 def read_files(folder: Folder) -> DataFrame:
-    """All files under ``folder`` as landing zone rows. The subfolder that holds a file names its run."""
+    """All files under ``folder`` as landing zone rows, with their ``length``. A file's subfolder names its run."""
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
     since_epoch = "unix_micros(modificationTime)"
     return files.select(
@@ -17,6 +24,7 @@ def read_files(folder: Folder) -> DataFrame:
             run_id="split_part(path, '/', -2)",
             file_name="split_part(path, '/', -1)",
             modified_at=f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01 00:00:00')",
+            length="length",
             content="string(content)",
         )
     )
@@ -61,4 +69,4 @@ def land_copies(files: DataFrame, run_id: str, target: Folder) -> DataFrame:
         "content",
         *named(source_run_id="run_id"),
     )
-    return target.write_table(copies, replace=True)
+    return target.write_table(copies, **_WHOLE_FILE_PARQUET)

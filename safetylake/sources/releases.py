@@ -1,17 +1,20 @@
 """The coded CSV releases of collisions, vehicles and casualties: their fields, and reading them by header."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from safetylake.functions.parsing import trimmed
-from safetylake.functions.sql import evaluated_once, literal, literal_array, mapped, named
+from safetylake.functions.sql import ddl, evaluated_once, literal, literal_array, mapped, named
+from safetylake.operators.frames import small_frame, union_all
 from safetylake.operators.lookup import Lookup
 from safetylake.operators.ordering import number_rows
+from safetylake.session import for_each
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dataset:
     """One family of files: the word that their names start with, the table they become, and the fields' types."""
 
@@ -19,6 +22,11 @@ class Dataset:
     table: str
     fields: Mapping[str, str]
 
+    @property
+    def text_fields(self) -> dict[str, str]:
+        """The fields' types before they are staged."""
+        return dict.fromkeys(self.fields, "string")
+
 
 COLLISIONS = Dataset(
     "collision",
@@ -102,7 +110,11 @@ HEADER_ALIASES = {
     "accident_severity": "collision_severity",
 }
 
-_RECORD_NUMBER_BITS = 32
+# A row id is the file's number followed by this many bits for the record's place in the file.
+_PLACE_BITS = 40
+# Spark's increasing ids count a task's records in their low 33 bits.
+_RECORDS_PER_TASK = 2**33
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 # CSV as patterns. All repetitions are possessive, so that matching is linear in fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -156,9 +168,44 @@ def missing_columns(files: DataFrame) -> DataFrame:
     return report.where("size(missing_columns) > 0")
 
 
+def _with_row_ids(records: DataFrame, source_files: DataFrame, dataset: Dataset) -> DataFrame:
+    file_numbers = Lookup(number_rows(source_files, "file_no", ["source_file"]), ["source_file"])
+    row_id = f"shiftleft(bigint(file_no), {_PLACE_BITS}) + place"
+    return file_numbers.attach(records, ["place"]).select(*named(row_id=row_id), "source_file", *dataset.fields)
+
+
 def records_in_load_order(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The files' raw records with their lineage: ``row_id`` rises by file name, then by place in the file."""
-    file_numbers = Lookup(number_rows(files.select("file_name"), "file_no", ["file_name"]), ["file_name"])
-    records = file_numbers.attach(parse_releases(files, dataset), spread_by=["record_no"])
-    row_id = f"shiftleft(bigint(file_no), {_RECORD_NUMBER_BITS}) + record_no"
-    return records.select(*named(row_id=row_id, source_file="file_name"), *dataset.fields)
+    records = parse_releases(files, dataset).withColumnsRenamed({"file_name": "source_file", "record_no": "place"})
+    return _with_row_ids(records, files.selectExpr("file_name AS source_file"), dataset)
+
+
+def scan_releases(
+    spark: SparkSession, paths: Sequence[str], dataset: Dataset, *, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """The same as :func:`records_in_load_order`, but streamed from files of any size that have distinct names.
+
+    The files of each header layout share one scan of Spark's CSV reader. If they are known to have no
+    ``quoted_line_breaks``, each file is also split between tasks.
+    """
+    options = {"escape": '"', "multiLine": quoted_line_breaks}
+
+    def header_of(path: str) -> tuple[str, ...]:
+        first_line = spark.read.text(path).where(r"value NOT IN ('', '\ufeff')").selectExpr(_header("value")).first()
+        return tuple(first_line[0]) if first_line else ()
+
+    def scan(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        by_position = ddl({f"_c{position}": "string" for position in range(len(header))})
+        fields = {name: f"_c{header.index(name)}" if name in header else "string(NULL)" for name in dataset.fields}
+        # A task reads fewer records than its split has bytes, so these places never reach the next split's.
+        place = f"_metadata.file_block_start + monotonically_increasing_id() % {_RECORDS_PER_TASK}L"
+        records = spark.read.options(**options, header=True).csv(files, by_position)
+        return records.select(*named(source_file=_FILE_NAME, place=place, **fields))
+
+    layouts = defaultdict(list)
+    for path, header in for_each(spark, paths, header_of).items():
+        layouts[header].append(path)
+    nothing = small_frame(spark, [], ddl({"source_file": "string", "place": "bigint"} | dataset.text_fields))
+    records = union_all([nothing, *(scan(header, files) for header, files in layouts.items() if header)])
+    names = small_frame(spark, ({"source_file": path.rpartition("/")[2]} for path in paths), "source_file string")
+    return _with_row_ids(records, names, dataset)

@@ -56,7 +56,7 @@ def fetch_worklist(
 def write_responses(responses: DataFrame, folder: Folder) -> None:
     """Land (file_name, body) rows as one JSON text file each, in a subfolder that carries the name."""
     by_name = spread(responses.select("file_name", "body"), "file_name")
-    by_name.write.mode("overwrite").partitionBy("file_name").text(folder.path)
+    by_name.write.mode(folder.write_mode).partitionBy("file_name").text(folder.path)
 
 
 def read_responses(folder: Folder) -> DataFrame:

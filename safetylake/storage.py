@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 from urllib.parse import quote, unquote
@@ -29,13 +29,22 @@ _RUN_PREFIX = "run-"
 
 @dataclass(frozen=True)
 class Folder:
-    """A path or URI together with the session that reads and writes it."""
+    """A path or URI together with the session that reads and writes it.
+
+    A table in a folder that the caller named is never overwritten. Only inside the subfolder of one run does
+    writing replace what is there, which can only be that run's own earlier attempt.
+    """
 
     spark: SparkSession
     path: str
+    _within_run: bool = False
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def write_mode(self) -> str:
+        return "overwrite" if self._within_run else "errorifexists"
 
     @property
     def uri(self) -> str:
@@ -77,7 +86,7 @@ class Folder:
 
     def of_run(self, run_id: str) -> "Folder":
         """The subfolder of one run. Run ids are free text, so they are escaped and cannot name another path."""
-        return self / (_RUN_PREFIX + quote(run_id, safe=""))
+        return replace(self / (_RUN_PREFIX + quote(run_id, safe="")), _within_run=True)
 
     def run_ids(self) -> list[str]:
         """The runs that have a subfolder here."""
@@ -116,22 +125,23 @@ class Folder:
         """The stored document, or None if there is none."""
         return json.loads(self.read_text(name)) if (self / name).exists() else None
 
-    def write_table(self, frame: DataFrame, *, replace: bool = False) -> DataFrame:
-        """Store ``frame`` as Parquet and return the stored rows. ``replace`` is for a run's own earlier attempt."""
-        frame.write.parquet(self.path, mode="overwrite" if replace else "errorifexists")
+    def write_table(self, frame: DataFrame, **options: Any) -> DataFrame:
+        """Store ``frame`` as Parquet and return the stored rows."""
+        frame.write.options(**options).parquet(self.path, mode=self.write_mode)
         return self.read_table(frame.schema)
 
-    def read_table(self, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path)
+    def read_table(self, schema: StructType | str, **options: Any) -> DataFrame:
+        return self.spark.read.schema(schema).options(**options).parquet(self.path)
 
-    def write_csv(self, frame: DataFrame, mode: str = "errorifexists") -> None:
-        frame.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(self.path, mode=mode)
+    def write_csv(self, frame: DataFrame, *, append: bool = False) -> None:
+        writer = frame.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE)
+        writer.csv(self.path, mode="append" if append else self.write_mode)
 
     def read_csv(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).options(**CSV_DIALECT).csv(self.path)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file that ``DataFrame.inputFiles`` names."""
+    """The bytes of a file or folder that ``DataFrame.inputFiles`` names."""
     file = Folder(spark, unquote(uri))
-    return file.file_system.getFileStatus(file.hadoop_path).getLen()
+    return file.file_system.getContentSummary(file.hadoop_path).getLength()

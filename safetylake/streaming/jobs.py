@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from safetylake.domain import RAW_FEATURES
+from safetylake.functions.sql import add_columns
 from safetylake.model import serving
 from safetylake.model.registry import Bundle
 from safetylake.monitoring import service
@@ -94,7 +94,7 @@ class LogAggregation(StreamJob):
         return self._aggregate(log_records(lines, OUTCOME_MEMBERS))
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.parquet((self._output / f"batch={batch_id}").path, mode="overwrite")
+        self._output.of_run(f"batch-{batch_id}").write_table(add_columns(changed, batch=f"{batch_id}L"))
 
     def _writer(self) -> DataStreamWriter:
         return self._changes.writeStream.outputMode("update").foreachBatch(self._store)
@@ -105,7 +105,7 @@ class LogAggregation(StreamJob):
             return super().start(interval)
 
     def result(self) -> DataFrame:
-        changes = self._output.read_table(StructType([*self._changes.schema, StructField("batch", LongType())]))
+        changes = self._output.read_table(add_columns(self._changes, batch="0L").schema, recursiveFileLookup=True)
         return keep_first(changes, self.key, order=[F.desc("batch")]).drop("batch")
 
 

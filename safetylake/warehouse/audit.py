@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from safetylake.functions.parsing import decimal_number, finite, whole_bigint
 from safetylake.functions.sql import ddl, is_in, literal, named, or_else
-from safetylake.operators.frames import union_all
+from safetylake.operators.frames import select_or_null, union_all
 from safetylake.session import for_each
 from safetylake.storage import Folder
 from safetylake.warehouse.schema import AUDIT_TABLES
@@ -50,19 +50,13 @@ class LogFiles:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a log; columns that they lack stay empty."""
-        (self.folder / table).write_csv(self._in_column_order(table, rows), mode="append")
+        (self.folder / table).write_csv(select_or_null(rows, AUDIT_TABLES[table].columns), append=True)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a log anew, as a repeated step does, and return it as written."""
-        (self.folder / table).write_csv(self._in_column_order(table, rows), mode="overwrite")
+        """Write a run's log anew, as a repeated step does, and return it as written."""
+        (self.folder / table).write_csv(select_or_null(rows, AUDIT_TABLES[table].columns))
         return self.read(table)
 
-    @staticmethod
-    def _in_column_order(table: str, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        columns = AUDIT_TABLES[table].columns
-        return rows.select(*named(**{name: name if name in given else "string(NULL)" for name in columns}))
-
     def append_step(self, **attempt: Any) -> None:
         """Log one attempt. This takes no Spark job, so it still works when the failure was Spark's own."""
         steps = self.folder / STEP_LOG
@@ -113,16 +107,16 @@ class AuditTables:
 
         def publish_log(table: str) -> None:
             published, _ = self._parts(table)
-            published.of_run(run_id).write_table(typed_log(of_run(logs.read(table), run_id), table), replace=True)
+            published.of_run(run_id).write_table(typed_log(of_run(logs.read(table), run_id), table))
 
         self.create()
         for_each(self.folder.spark, logs.present(), publish_log)
 
     def table(self, table: str) -> DataFrame:
         published, imported = self._parts(table)
-        reader = self.folder.spark.read.schema(AUDIT_TABLES[table].ddl).option("recursiveFileLookup", True)
-        superseded = is_in(or_else("run_id", ""), published.run_ids())
-        return reader.parquet(published.path).unionByName(reader.parquet(imported.path).where(f"NOT {superseded}"))
+        schema, superseded = AUDIT_TABLES[table].ddl, is_in(or_else("run_id", ""), published.run_ids())
+        history = imported.read_table(schema).where(f"NOT {superseded}")
+        return published.read_table(schema, recursiveFileLookup=True).unionByName(history)
 
     def totals_by_run(self) -> DataFrame:
         """Per table and run: its entries, and the rows, bytes and seconds that they account for."""

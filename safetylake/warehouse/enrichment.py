@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from safetylake import domain
 from safetylake.functions import calendar
 from safetylake.functions.sql import add_columns, is_in, literal, named, nth, or_else
-from safetylake.operators.frames import require_unique
+from safetylake.operators.frames import never_broadcast, require_unique
 from safetylake.operators.lookup import Dictionary, Lookup
 from safetylake.session import in_parallel, materialize
 from safetylake.sources.weather import READING_KEY, weather_cell_id
@@ -159,8 +159,8 @@ def with_road_users(collisions: DataFrame, vehicles: DataFrame, casualties: Data
     flags = {name: f"bool_or(vehicle_category = {literal(kind)})" for name, kind in VEHICLE_FLAGS.items()}
     counts = {name: f"int(count_if({counted}))" for name, counted in CASUALTY_COUNTS.items()}
     categorised = codes.label(vehicles, VEHICLE_CATEGORY_LABEL)
-    by_vehicles = categorised.groupBy("collision_index").agg(*named(**flags, **DRIVER_AGES))
-    by_casualties = casualties.groupBy("collision_index").agg(*named(**counts))
+    by_vehicles = never_broadcast(categorised.groupBy("collision_index").agg(*named(**flags, **DRIVER_AGES)))
+    by_casualties = never_broadcast(casualties.groupBy("collision_index").agg(*named(**counts)))
     joined = collisions.join(by_vehicles, "collision_index", "left").join(by_casualties, "collision_index", "left")
     return joined.fillna(dict.fromkeys(flags, False) | dict.fromkeys(counts, 0))
 

@@ -7,13 +7,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from safetylake.functions.sql import add_columns, ddl, literal, named
-from safetylake.operators.frames import small_frame, spread, write_findings
+from safetylake.operators.frames import require_columns, select_or_null, small_frame, spread, write_findings
 from safetylake.session import for_each
 from safetylake.sources import landing, releases, weather
 from safetylake.sources.releases import DATASETS, LINEAGE, Dataset
+from safetylake.storage import Folder
 from safetylake.warehouse.audit import INGESTION_LOG, utc_now
 from safetylake.warehouse.store import RunFolders
 
+MAX_WHOLE_FILE_BYTES = 32 << 20
 REGISTER_SOURCE = "road register"
 WEATHER_SOURCE = "weather archive"
 
@@ -30,7 +32,7 @@ class ReleaseSource(Protocol):
 
 def _log_files(run: RunFolders, source: str, manifest: DataFrame) -> DataFrame:
     """Store a manifest (file_name, file_path, status, ...) among the run's reports, log it, and return it."""
-    stored = (run.reports / f"manifest_{source.replace(' ', '_')}").write_table(manifest, replace=True)
+    stored = (run.reports / f"manifest_{source.replace(' ', '_')}").write_table(manifest)
     entries = add_columns(
         stored,
         run_id=literal(run.run_id),
@@ -53,21 +55,20 @@ class RecordTables:
     records: Mapping[str, DataFrame]
 
     def land(self, run: RunFolders) -> DataFrame:
-        def write(table: str) -> None:
-            records = self.records[table]
-            present = set(records.columns)
-            fields = next(dataset.fields for dataset in DATASETS if dataset.table == table)
-            values = named(**{name: name if name in present else "string(NULL)" for name in fields})
-            (run.raw_releases / table).write_csv(spread(records.select(*LINEAGE, *values), "row_id"), "overwrite")
-
-        for_each(run.raw.spark, [dataset.table for dataset in DATASETS], write)
+        def write(dataset: Dataset) -> None:
+            records = self.records[dataset.table]
+            require_columns(records, LINEAGE, f"the table of raw {dataset.table}")
+            declared = select_or_null(records, [*LINEAGE, *dataset.fields])
+            (run.raw_releases / dataset.table).write_csv(spread(declared, "row_id"))
+
+        for_each(run.raw.spark, DATASETS, write)
         files = landing.read_files(run.raw_releases).selectExpr(
             "file_path", "substring_index(file_path, '/', -2) AS file_name", "'SUCCESS' AS status", "content"
         )
         return _log_files(run, REGISTER_SOURCE, landing.manifest(files))
 
     def read(self, run: RunFolders, dataset: Dataset) -> DataFrame:
-        schema = ddl(LINEAGE | dict.fromkeys(dataset.fields, "string"))
+        schema = ddl(LINEAGE | dataset.text_fields)
         return (run.raw_releases / dataset.table).read_csv(schema).fillna({"source_file": ""})
 
 
@@ -89,6 +90,20 @@ class LandingZone:
         return releases.records_in_load_order(files, dataset)
 
 
+def downloaded_releases(folder: Folder, *, quoted_line_breaks: bool = True) -> ReleaseSource:
+    """The newest CSV files under ``folder``: landed whole if all are small, else streamed and landed in parts."""
+    files = landing.read_files(folder)
+    listing = landing.newest_copies(files.drop("content"))
+    if listing.where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
+        return LandingZone(files)
+
+    def scan(dataset: Dataset) -> DataFrame:
+        paths = [row.file_path for row in releases.files_of(listing, dataset).select("file_path").collect()]
+        return releases.scan_releases(folder.spark, paths, dataset, quoted_line_breaks=quoted_line_breaks)
+
+    return RecordTables({dataset.table: scan(dataset) for dataset in DATASETS})
+
+
 def land_weather(run: RunFolders, responses: DataFrame | None) -> DataFrame:
     """Store and log the weather responses, and return their manifest. Without any, the source is SKIPPED."""
     spark = run.raw.spark

@@ -151,6 +151,11 @@ def latest_run_ingestion_status(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.ingestion_status(_of_latest_run(spark, data_dir, "ingestion_log"))
 
 
+def latest_run_ingestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That run's files and requests one by one, with typed row counts and sizes."""
+    return audit.typed_log(_of_latest_run(spark, data_dir, "ingestion_log"), audit.INGESTION_LOG)
+
+
 def latest_run_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """That run's hits per rule. Some of its log rows are also stored as examples."""
     hits = _of_latest_run(spark, data_dir, "reject_history")

@@ -31,7 +31,7 @@ class Layer:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the declared columns, in their order and types, and return the stored table."""
         declared = (f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.types[name].items())
-        return (self.folder / name).write_table(rows.selectExpr(*declared), replace=True)
+        return (self.folder / name).write_table(rows.selectExpr(*declared))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return for_each(self.folder.spark, tables, lambda name: self.write(name, tables[name]))

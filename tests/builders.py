@@ -49,7 +49,7 @@ GOOD_REQUEST = {
 def raw_records(spark: SparkSession, dataset: Dataset, *changes: dict[str, str | None]) -> DataFrame:
     good = dict.fromkeys(dataset.fields, "1") | _RAW_DEFAULTS | {"source_file": f"{dataset.name}-2024-00.csv"}
     records = (good | {"row_id": 10 * at, "collision_index": f"C{at}"} | change for at, change in enumerate(changes))
-    return small_frame(spark, records, ddl(LINEAGE | dict.fromkeys(dataset.fields, "string")))
+    return small_frame(spark, records, ddl(LINEAGE | dataset.text_fields))
 
 
 def code_labels(spark: SparkSession) -> DataFrame:

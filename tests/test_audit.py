@@ -9,7 +9,7 @@ STEPS = "run_id string, step string, rows_out string, message string"
 
 def test_publishing_replaces_one_runs_rows_and_touches_no_others(table, folder):
     logs, tables = LogFiles(folder / "logs"), AuditTables(folder / "audit")
-    logs.append(STEP_LOG, table(STEPS, [("old", "a", "12.0", ""), ("old", "a", "12.0", ""), ("a/b", "a", "n/a", "NULL")]))
+    logs.append(STEP_LOG, table(STEPS, [("old", "a", "12.0", "")] * 2 + [("a/b", "a", "n/a", "NULL")]))
     tables.import_history(logs)
     logs.append(STEP_LOG, table(STEPS, [("a/b", "b", "1.5", 'two\n"lines"'), ("other", "a", "1", None)]))
     tables.publish("other", logs)
@@ -30,7 +30,7 @@ def test_publishing_replaces_one_runs_rows_and_touches_no_others(table, folder):
 
 
 def test_a_run_that_no_longer_has_hits_loses_its_old_ones(table, folder):
-    logs, tables = LogFiles(folder / "logs"), AuditTables(folder / "audit")
+    logs, tables = LogFiles(folder.of_run("run")), AuditTables(folder / "audit")
     for hits in (["run"], []):
         logs.replace(REJECT_LOG, table("run_id string", hits))
         tables.publish("run", logs)

@@ -49,6 +49,7 @@ def test_an_empty_split_is_an_error_unless_zeros_are_asked_for(scored):
     with pytest.raises(InvalidInputError, match="valid"):
         metrics.held_out_counts(only_test)
     counts = metrics.held_out_counts(only_test, allow_empty=True)
-    assert rows(metrics.confusion_matrix(counts))[::3] == [("test", "Fatal", 0, 1, 0, 1), ("valid", "Fatal", 0, 0, 0, 0)]
+    matrix = rows(metrics.confusion_matrix(counts))
+    assert matrix[::3] == [("test", "Fatal", 0, 1, 0, 1), ("valid", "Fatal", 0, 0, 0, 0)]
     assert ("test", "Slight", 1, 1, 1, 2) in rows(metrics.class_report(counts))
     assert metrics.metric_rows(counts).count() == 30

@@ -38,7 +38,8 @@ def largest_share_of_a_task(frame) -> float:
 
 
 def test_first_rows_and_repeats_with_null_keys(table):
-    records = table("id int, a string, b int", [(5, "x", 1), (2, "x", 1), (3, "X", 1), (7, None, None), (4, None, None)])
+    values = [(5, "x", 1), (2, "x", 1), (3, "X", 1), (7, None, None), (4, None, None)]
+    records = table("id int, a string, b int", values)
     assert rows(keep_first(records, ["a", "b"], ["id"]), "id") == [(2,), (3,), (4,)]
     assert rows(mark_repeats(records, ["a", "b"], "id", "again").where("again"), "id") == [(5,), (7,)]
 

@@ -32,7 +32,7 @@ def test_each_class_that_occurs_weighs_the_same_in_total(spark):
 
 
 def test_a_missing_measure_leaves_its_derived_feature_missing(spark, table):
-    known = {"precipitation_mm": 0.1, "speed_limit": 60, "number_of_vehicles": 0, "junction_detail": "Unknown (code 16)"}
+    known = {"precipitation_mm": 0.1, "speed_limit": 60, "number_of_vehicles": 0, "junction_detail": "Unknown (code 7)"}
     columns = ("measured_rain", "high_speed_road", "single_vehicle", "at_junction", "casualties_per_vehicle")
     assert rows(engineer(feature_rows(spark, known)), *columns) == [(0, 1, 0, 1, 1)]
     assert rows(engineer(table("speed_limit string", ["fast"])), *columns) == [(None, None, 0, 0, None)]

@@ -70,7 +70,8 @@ def test_a_good_copy_of_a_bad_report_is_still_a_repeat(spark):
 def test_orphans_are_rejected_before_repeats_and_null_numbers_are_equal(spark):
     orphan, unnumbered = {"collision_index": "C1"}, {"vehicle_reference": None}
     ages = [{"vehicle_reference": str(at), "age_of_driver": age} for at, age in enumerate(["110", "111", "-1"])]
-    checked = checked_children(spark, VEHICLES, orphan, orphan, {"collision_index": None}, unnumbered, unnumbered, *ages)
+    records = [orphan, orphan, {"collision_index": None}, unnumbered, unnumbered, *ages]
+    checked = checked_children(spark, VEHICLES, *records)
     assert rows(checked.hits(), "rule_id", "record_id") == [
         ("DQ101", "<null>|1"),
         ("DQ101", "C1|1"),
@@ -90,7 +91,8 @@ def test_an_ungraded_casualty_takes_its_number_with_it(spark):
 
 
 def test_weather_loses_values_but_no_hours(spark):
-    body = weather_body(["2024-03-31T01:00", "2024-03-31T02:00"], temperature_2m=[-999, 45], precipitation=[150.5, None])
+    hours = ["2024-03-31T01:00", "2024-03-31T02:00"]
+    body = weather_body(hours, temperature_2m=[-999, 45], precipitation=[150.5, None])
     checked = quality.check_weather(hourly_readings(weather_files(spark, body)))
     assert rows(checked.hits(), "rule_id", "record_id", "value", "source_file") == [
         ("DQ301", "52.00_0.00|2024-03-31 01:00:00", "-999.0", "weather"),

@@ -12,7 +12,7 @@ from safetylake.operators import lookup, ordering
 from safetylake.plans.refresh import STEPS, UNGATED, Refresh, RefreshInputs
 from safetylake.session import for_each, work_folder
 from safetylake.storage import Folder
-from safetylake.warehouse import audit, layers, star, verification
+from safetylake.warehouse import audit, ingestion, layers, star, verification
 from safetylake.warehouse.schema import ANALYTICS_TABLES
 from safetylake.warehouse.store import Warehouse
 from tests.builders import weather_body
@@ -105,10 +105,11 @@ def test_the_dictionary_explains_every_column(refreshed_lake):
     assert ("fact_accident", "temperature_c", False, None, 1) in facts
 
 
-def test_running_again_by_the_ways_for_large_data_changes_no_table(lake, inputs, first_contents, monkeypatch):
+def test_running_again_by_the_ways_for_large_data_changes_no_table(lake, downloads, first_contents, monkeypatch):
+    monkeypatch.setattr(ingestion, "MAX_WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordering, "MAX_ROWS_IN_ONE_TASK", 0)
-    Refresh(lake, "first", inputs, UNGATED).run()
+    Refresh(lake, "first", RefreshInputs.from_files(downloads), UNGATED).run()
     assert contents(Warehouse(lake).tables()) == first_contents
     assert Warehouse(lake).audit.table(audit.REJECT_LOG).count() == 3
 

@@ -5,6 +5,7 @@ import random
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from safetylake.functions.sql import ddl
 from safetylake.operators.frames import small_frame
@@ -12,7 +13,7 @@ from safetylake.sources import landing, releases
 from safetylake.sources.releases import COLLISIONS, HEADER_ALIASES, VEHICLES, Dataset
 from safetylake.warehouse import queries
 from safetylake.warehouse.staging import stage
-from tests.support import assert_same_rows, by_key, rows
+from tests.support import assert_same_rows, by_key, rows, settings
 
 FILES = "file_name string, content string"
 LANDED = "file_path string, run_id string, file_name string, modified_at timestamp_ntz, content string"
@@ -61,14 +62,15 @@ def test_the_landing_zones_newest_collision_files_are_staged(spark, medium_data)
         if name.startswith("collision-") and name.endswith(".csv")
         for record in read_with_python(name, content, COLLISIONS)
     ]
-    schema = "file_name string, record_no bigint, " + ddl(dict.fromkeys(COLLISIONS.fields, "string"))
+    schema = "file_name string, record_no bigint, " + ddl(COLLISIONS.text_fields)
     expected = stage(small_frame(spark, records, schema), COLLISIONS, lineage=("file_name", "record_no"))
     assert_same_rows(queries.stage_csv_releases(spark, medium_data), expected.toArrow())
 
 
 def test_missing_columns_are_reported_per_file(table):
     complete = ",".join(VEHICLES.fields).replace("collision_index", "ACCIDENT_INDEX")
-    files = [("vehicle-1.csv", complete), ("vehicle-2.csv", complete.replace("vehicle_type", "kind")), ("notes.csv", "")]
+    renamed = complete.replace("vehicle_type", "kind")
+    files = [("vehicle-1.csv", complete), ("vehicle-2.csv", renamed), ("notes.csv", "")]
     assert rows(releases.missing_columns(table(FILES, files))) == [("vehicle-2.csv", ["vehicle_type"])]
 
 
@@ -78,6 +80,24 @@ def test_load_order_is_file_name_then_place_in_the_file(table):
     assert [index for _, index in ordered] == ["b", "a", "c"]
 
 
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_large_files_are_streamed_to_the_same_records_in_the_same_order(spark, table, folder, quoted_line_breaks):
+    files = {
+        "vehicle-2023 a+b.csv": "\ufeffAccident_Index,x,vehicle_type\r\n" + "".join(f"A{n},,9\r\n" for n in range(900)),
+        "vehicle-2024-a.csv": 'vehicle_type,collision_index\n1,"B, ""2"""\n\n2\n3,C,surplus',
+        "vehicle-2024-b.csv": "vehicle_type,collision_index\n" + "".join(f"1,{n}\n" for n in range(999, 0, -1)),
+        "vehicle-2024-c.csv": 'collision_index\n"two\nlines"' if quoted_line_breaks else "",
+    }
+    for name, content in files.items():
+        folder.write_text(name, content)
+    whole = releases.records_in_load_order(table(FILES, list(files.items())), VEHICLES)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        paths = [(folder / name).path for name in reversed(files)]
+        streamed = rows(releases.scan_releases(spark, paths, VEHICLES, quoted_line_breaks=quoted_line_breaks))
+    assert [record[1:] for record in streamed] == [record[1:] for record in rows(whole)]
+    assert len({record[0] for record in streamed}) == len(streamed)
+
+
 def test_the_manifest_counts_physical_lines_and_utf8_bytes(table):
     lines_after_header = {"": 0, "h": 0, "h\n": 0, "h\na": 1, "h\r\na\r\n\r\n": 2, "h\ra": 0, '\ufeffh\n"ŷ\nb"\n': 2}
     manifest = by_key(landing.manifest(table(FILES, [(text, text) for text in lines_after_header])), "file_name")
@@ -99,4 +119,5 @@ def test_the_newest_earlier_copy_is_landed_unchanged(table, folder):
     files = table(LANDED, [(f"raw/{run}/{name}", run, name, time, text) for run, name, time, text in copies])
     expected = [("a.csv", "c", "\ufeffwins\r\n"), ("empty.csv", "b", "")]
     for _ in range(2):
-        assert rows(landing.land_copies(files, "now", folder), "file_name", "source_run_id", "content") == expected
+        landed = landing.land_copies(files, "now", folder.of_run("now"))
+        assert rows(landed, "file_name", "source_run_id", "content") == expected

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from safetylake.errors import SafetyLakeError
 from safetylake.session import CHECKPOINT_SETTING, in_parallel, materialize, work_folder
@@ -23,6 +24,13 @@ def test_a_run_id_cannot_name_another_folder(folder):
     assert {file.parent.parent for file in Path(folder.path).parent.rglob("note.txt")} == {Path(folder.path)}
 
 
+def test_only_a_runs_own_tables_are_ever_replaced(spark, folder):
+    for size in (1, 2):
+        assert (folder.of_run("run") / "table").write_table(spark.range(size)).count() == size
+    with pytest.raises(AnalysisException, match="already exists"):
+        folder.write_table(spark.range(1))
+
+
 def test_a_document_is_replaced_whole_and_leaves_no_draft(folder):
     assert folder.read_json("marker.json") is None
     folder.write_json("marker.json", {"run": "a much longer first version"})

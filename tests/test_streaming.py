@@ -22,7 +22,8 @@ def test_deliveries_hold_every_row_once_and_in_order(table, ids):
 
 def test_a_late_line_counts_in_its_own_hour(spark, folder):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    lines = log_table(spark, log_line(latency_ms=10), log_line("2026-01-01T00:00:00Z"), "torn {", log_line(latency_ms=30))
+    a_year_later = log_line("2026-01-01T00:00:00Z")
+    lines = log_table(spark, log_line(latency_ms=10), a_year_later, "", log_line(latency_ms=30))
     result = backfill(jobs.HourlyServiceMetrics(folder / "inbox", folder), lines, "line_no", deliveries=4)
     assert rows(result, "requests", "model_version", "mean_latency_ms") == [(1, "none", None), (2, "none", 20)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions

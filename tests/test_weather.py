@@ -20,8 +20,8 @@ def test_a_bad_entry_or_array_costs_nothing_but_itself(spark):
         weather_code=list(range(9)),
     )
     readings = weather.hourly_readings(weather_files(spark, body))
-    columns = zip(*rows(readings, "weather_time", "temperature_2m", "rain", "precipitation", "weather_code"), strict=True)
-    _, temperature, rain, precipitation, code = columns
+    found = rows(readings, "weather_time", "temperature_2m", "rain", "precipitation", "weather_code")
+    _, temperature, rain, precipitation, code = zip(*found, strict=True)
     assert temperature == (1.5, 2.5, None, None, None, None)
     assert rain == (0.1, None, None, None, None, None)
     assert precipitation == (None,) * 6
