@@ -41,20 +41,22 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def whole_int(text: str) -> str:
-    """Text as an int, if it is a whole number that fits: '3', ' 03' and '3.0' give 3.
+def _only_digits(text: str, at_most: int) -> str:
+    """Nearly all whole numbers are a few plain digits, which can be read without the far slower pattern."""
+    return f"({text} <> '' AND octet_length({text}) <= {at_most} AND ltrim('0123456789', {text}) = '')"
 
-    Nearly all fields are a few plain digits or -1, and are read without the far slower pattern.
-    """
-    plain = f"octet_length({text}) > 0 AND octet_length({text}) < 10 AND ltrim('0123456789', {text}) = ''"
+
+def whole_int(text: str) -> str:
+    """Text as an int, if it is a whole number that fits: '3', ' 03' and '3.0' give 3."""
     otherwise = let(decimal_number(text), "n", f"IF(n = rint(n) AND {between('n', _INT_RANGE)}, int(n), NULL)")
-    return f"IF({text} IS NULL OR {text} = '-1' OR {plain}, int({text}), {otherwise})"
+    return f"IF({text} IS NULL OR {text} = '-1' OR {_only_digits(text, 9)}, int({text}), {otherwise})"
 
 
 def whole_bigint(text: str) -> str:
     """Text as a bigint, if it is a whole number that fits. Read as a decimal, as a double would lose digits."""
-    exact = f"try_cast({_group(text, _NUMBER)} AS DECIMAL(38, 19))"
-    return f"IF({exact} % 1 = 0 AND {decimal_number(text)} % 1 = 0, try_cast({exact} AS BIGINT), NULL)"
+    exact = "try_cast(n AS DECIMAL(38, 19))"
+    whole = f"IF(double(n) % 1 = 0 AND {exact} % 1 = 0, try_cast({exact} AS BIGINT), NULL)"
+    return f"IF({_only_digits(text, 18)}, bigint({text}), {let(_group(text, _NUMBER), 'n', whole)})"
 
 
 def day_month_year(text: str) -> str:

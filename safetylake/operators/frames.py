@@ -90,11 +90,11 @@ def write_findings(findings: DataFrame, folder: Folder, what: str) -> None:
         _log.warning("%d %s; see %s", count, what, folder.path)
 
 
-def spread(frame: DataFrame, by: str) -> DataFrame:
+def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Share a compact input between all cores before costly work on each row, such as parsing or scoring.
 
     A few small, well-compressed files would be worked through by as few tasks. Any other input is left
-    alone, so large inputs are never shuffled for this.
+    alone, so large inputs are never shuffled for this. ``by`` names columns that tell the rows apart.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -102,7 +102,7 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
     is_compact = 0 < len(files) < min(cores, MAX_COMPACT_FILES) and (
         sum(file_size(spark, file) for file in files) <= MAX_COMPACT_BYTES
     )
-    return frame.repartition(cores, by) if is_compact else frame
+    return frame.repartition(cores, *by) if is_compact else frame
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def fetch_worklist(
 
 def write_responses(responses: DataFrame, folder: Folder) -> None:
     """Land (file_name, body) rows as one JSON text file each, in a subfolder that carries the name."""
-    by_name = spread(responses.select("file_name", "body"), "file_name")
+    by_name = spread(responses.selectExpr("url_encode(file_name) AS file_name", "body"), "file_name")
     by_name.write.mode(folder.write_mode).partitionBy("file_name").text(folder.path)
 
 
@@ -64,7 +64,7 @@ def read_responses(folder: Folder) -> DataFrame:
     if folder.is_empty():
         return small_frame(folder.spark, [], RESPONSE_SCHEMA)
     files = folder.spark.read.schema("value string, file_name string").text(folder.path, wholetext=True)
-    return files.selectExpr("file_name", "value AS body")
+    return files.selectExpr("url_decode(coalesce(file_name, '')) AS file_name", "value AS body")
 
 
 def _parsed(responses: DataFrame, arrays: list[str]) -> DataFrame:

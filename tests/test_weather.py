@@ -54,6 +54,12 @@ def test_landed_responses_without_readings_are_reported(spark, folder):
     ]
 
 
+def test_responses_keep_awkward_names_when_landed(table, folder):
+    names = sorted(["", "_x.json", ".y", "../b.json", "a b:c*?[1].json", "tŷ.json", "A%20+.json", "007"])
+    weather.write_responses(table(weather.RESPONSE_SCHEMA, [(name, "{}") for name in names]), folder)
+    assert [name for (name,) in rows(weather.read_responses(folder), "file_name")] == names
+
+
 def test_no_responses_give_an_empty_table_with_all_columns(spark, folder):
     weather.write_responses(weather_files(spark), folder)
     readings = weather.hourly_readings(weather.read_responses(folder))
