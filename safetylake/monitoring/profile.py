@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from safetylake.domain import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, SEVERITIES, UNKNOWN
 from safetylake.errors import InvalidInputError
 from safetylake.functions.numbers import half_even, ratio, ratio_or_zero
-from safetylake.functions.sql import add_columns, named
+from safetylake.functions.sql import add_columns, array, literal, named, one_row_each, struct
 from safetylake.model.features import level_counts
 from safetylake.operators.frames import small_frame, summary_rows
 from safetylake.operators.quantiles import Distribution
-from safetylake.session import in_parallel
+from safetylake.session import checkpoint, in_parallel
 from safetylake.storage import Folder
 
 DECILES = range(0, 101, 10)
@@ -23,6 +23,8 @@ _BIN_SCHEMA = """feature string, bin int, lower_edge double, upper_edge double,
     min_value double, max_value double, mean_value double"""
 _LEVEL_SCHEMA = "feature string, level string, row_count bigint, share double, missing_rate double"
 _OVERVIEW = "overview.json"
+# Each kind of class mix: the column that it is read from, and how that column writes the three classes.
+_CLASS_COLUMNS = {"actual": ("severity", (1, 2, 3)), "predicted": ("predicted_severity", SEVERITIES)}
 
 
 def decile_bins(values: Distribution, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -55,6 +57,25 @@ def decile_bins(values: Distribution, features: Sequence[str] = NUMERIC_FEATURES
     )
 
 
+def single_bins(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Like :func:`decile_bins` with one open bin per feature: missing rates and ranges without any sorting."""
+    bins = {
+        name: struct(
+            feature=literal(name),
+            bin="0",
+            lower_edge="double(NULL)",
+            upper_edge="double(NULL)",
+            share=f"double(count({name}) > 0)",
+            missing_rate=ratio(f"count(*) - count({name})", "count(*)"),
+            min_value=f"double(min({name}))",
+            max_value=f"double(max({name}))",
+            mean_value=f"avg({name})",
+        )
+        for name in features
+    }
+    return rows.agg(*named(**bins)).selectExpr(one_row_each(features))
+
+
 def level_shares(counts: DataFrame) -> DataFrame:
     """Counts (feature, level, row_count) with each level's share and its feature's share of 'Unknown'."""
     one_row_per_feature = counts.groupBy("feature").agg(
@@ -72,19 +93,24 @@ class FeatureProfile:
     levels: DataFrame
 
     @classmethod
-    def store(cls, values: Distribution, counts: DataFrame, folder: Folder) -> "FeatureProfile":
-        """Keep the profile of rows whose numeric distribution and level counts are at hand."""
-        bins, levels = in_parallel(
+    def store(cls, bins: DataFrame, counts: DataFrame, folder: Folder) -> "FeatureProfile":
+        """Keep in ``folder`` the profile of rows whose bins and level counts are at hand."""
+        stored = in_parallel(
             folder.spark,
-            lambda: (folder / "bins").write_table(decile_bins(values)),
+            lambda: (folder / "bins").write_table(bins),
             lambda: (folder / "levels").write_table(level_shares(counts)),
         )
-        return cls(bins, levels)
+        return cls(*stored)
 
     @classmethod
-    def fit(cls, rows: DataFrame, folder: Folder) -> "FeatureProfile":
-        """Profile ``rows`` and keep the result in ``folder``."""
-        return cls.store(Distribution(rows, NUMERIC_FEATURES), level_counts(rows, LEVEL_FEATURES), folder)
+    def fit(cls, rows: DataFrame, folder: Folder, *, deciles: bool = True) -> "FeatureProfile":
+        """Profile ``rows`` into ``folder``. Without ``deciles`` it can judge input quality, but not numeric drift."""
+        bins, counts = in_parallel(
+            folder.spark,
+            lambda: decile_bins(Distribution(rows, NUMERIC_FEATURES)) if deciles else single_bins(rows),
+            lambda: checkpoint(level_counts(rows, LEVEL_FEATURES)),
+        )
+        return cls.store(bins, counts, folder)
 
     @classmethod
     def load(cls, folder: Folder) -> "FeatureProfile":
@@ -111,13 +137,14 @@ class Overview:
     @classmethod
     def of(cls, rows: DataFrame, subject: str) -> "Overview":
         """Has 'actual' shares if the rows have a ``severity``, and 'predicted' if they have a prediction."""
-        codes = {"actual": ("severity", range(1, 4)), "predicted": ("predicted_severity", map(repr, SEVERITIES))}
+        present = set(rows.columns)
         counts = {
-            kind: "array(" + ", ".join(f"count_if({column} = {value})" for value in values) + ")"
-            for kind, (column, values) in codes.items()
-            if column in rows.columns
+            kind: array(f"count_if({column} = {literal(value)})" for value in values)
+            for kind, (column, values) in _CLASS_COLUMNS.items()
+            if column in present
         }
-        figures = rows.agg(*named(n="count(*)", latitude="avg(latitude)", longitude="avg(longitude)", **counts)).first()
+        centre = {"latitude": "avg(latitude)", "longitude": "avg(longitude)"}
+        figures = rows.agg(*named(n="count(*)", **centre, **counts)).first()
         if not figures.n:
             raise InvalidInputError(f"{subject} has no rows")
         shares = {

@@ -43,24 +43,24 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_folder(spark, "profile_levels").write_table(level_shares(counts))
 
 
-def _recent_against_training(spark: SparkSession, data_dir: str, after: datetime) -> DataFrame:
+def _recent_against_training(spark: SparkSession, data_dir: str, after: datetime, *, deciles: bool) -> DataFrame:
     table = read_table(spark, data_dir, "collision_features")
     batch, profile = in_parallel(
         spark,
         lambda: require_rows(rows_after(table, after), "the batch"),
-        lambda: FeatureProfile.fit(DEFAULT_WINDOWS.train_rows(table), work_folder(spark, "profile")),
+        lambda: FeatureProfile.fit(DEFAULT_WINDOWS.train_rows(table), work_folder(spark, "profile"), deciles=deciles),
     )
     return drift.compare_features(batch, profile)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, after: datetime = RECENT_AFTER) -> DataFrame:
     """The 35 raw features ranked by how far the recent collisions have drifted from the training profile."""
-    return drift.drift_ranking(_recent_against_training(spark, data_dir, after))
+    return drift.drift_ranking(_recent_against_training(spark, data_dir, after, deciles=True))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str, after: datetime = RECENT_AFTER) -> DataFrame:
     """The recent collisions' missing, out-of-range and never-seen values, per raw feature."""
-    return drift.input_quality(_recent_against_training(spark, data_dir, after))
+    return drift.input_quality(_recent_against_training(spark, data_dir, after, deciles=False))
 
 
 def location_drift(spark: SparkSession, data_dir: str, after: datetime = RECENT_AFTER) -> DataFrame:

@@ -87,9 +87,9 @@ class Dictionary:
                 for target, (key, list_name) in wanted.items()
             }
             return add_columns(rows, **values)
-        own_columns = rows.columns
+        translated = rows
         for target, (key, list_name) in wanted.items():
             one_list = self._entries.where(f"_list = {literal(list_name)}")
             table = one_list.select(*named(**{key: "_key", target: "_value"}))
-            rows = Lookup(table, [key]).attach(rows, spread_by=own_columns)
-        return rows.select(*own_columns, *wanted)
+            translated = Lookup(table, [key]).attach(translated, spread_by=rows.columns, keys_of=rows)
+        return translated.select(*rows.columns, *wanted)

@@ -15,7 +15,7 @@ from safetylake.sources.releases import COLLISIONS, DATASETS
 from safetylake.storage import Folder
 from safetylake.warehouse import audit, layers, verification
 from safetylake.warehouse.direct import RawData
-from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES, DIMENSIONS, FACTS, MARTS, MODEL_TABLE
+from safetylake.warehouse.schema import ANALYTICS_TABLES, DIMENSIONS, FACTS, MARTS, MODEL_TABLE
 from safetylake.warehouse.staging import WEATHER
 from safetylake.warehouse.store import FIRST_RUN, Warehouse
 
@@ -201,5 +201,4 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and list each column of its 19 tables with type, keys, comment and number of nulls."""
     run = built_run(work_folder(spark, "lake"), data_dir)
     run.run(["load_warehouse"])
-    audit_tables = {name: run.warehouse.audit.table(name) for name in AUDIT_TABLES}
-    return verification.describe_tables(run.warehouse.tables() | audit_tables)
+    return verification.describe_tables(run.warehouse.all_tables())

@@ -13,7 +13,7 @@ from safetylake.model.features import NUMERIC_INPUTS, engineer, level_counts
 from safetylake.model.preparation import MIN_CATEGORY_ROWS, CategoryEncoder, MedianImputer
 from safetylake.model.registry import MIN_MACRO_F1_GAIN, Bundle, Registry
 from safetylake.model.splits import DEFAULT_WINDOWS, TEST, TimeWindows, describe_splits, with_class_weights
-from safetylake.monitoring.profile import LEVEL_FEATURES, FeatureProfile, Overview
+from safetylake.monitoring.profile import LEVEL_FEATURES, FeatureProfile, Overview, decile_bins
 from safetylake.operators.frames import spread, summary_rows
 from safetylake.operators.quantiles import Distribution
 from safetylake.session import checkpoint, in_parallel
@@ -60,7 +60,7 @@ def train_version(
     model, _ = in_parallel(
         spark,
         lambda: SeverityModel.fit(weighted, Preparation(imputer, encoder), settings.forest),
-        lambda: FeatureProfile.store(values, counts, bundle.profile_folder),
+        lambda: FeatureProfile.store(decile_bins(values), counts, bundle.profile_folder),
     )
 
     def evaluate() -> dict[str, Any]:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from safetylake.functions.sql import literal, named
 from safetylake.operators.frames import spread
+from safetylake.operators.lookup import Lookup
+from safetylake.session import checkpoint
 from safetylake.storage import Folder
 
 # Parquet's defaults suit small rows. With whole files as rows, they would make row groups of gigabytes.
@@ -53,7 +55,8 @@ def newest_copies(files: DataFrame, suffix: str = ".csv") -> DataFrame:
     """
     complete = files.where(f"endswith(file_name, {literal(suffix)})")
     winners = complete.groupBy("file_name").agg(*named(file_path="max(struct(modified_at, file_path)).file_path"))
-    return spread(complete, "file_path").join(winners.select("file_path"), "file_path", "left_semi")
+    chosen = Lookup(checkpoint(winners.select("file_path")), ["file_path"])
+    return spread(chosen.attach(complete, ["file_path"], "left_semi"), "file_path")
 
 
 def land_copies(files: DataFrame, run_id: str, target: Folder) -> DataFrame:

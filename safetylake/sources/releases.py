@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from safetylake.functions.parsing import trimmed
 from safetylake.functions.sql import ddl, evaluated_once, literal, literal_array, mapped, named
-from safetylake.operators.frames import small_frame, union_all
+from safetylake.operators.frames import small_frame, spread, union_all
 from safetylake.operators.lookup import Lookup
 from safetylake.operators.ordering import number_rows
 from safetylake.session import for_each
@@ -146,16 +146,15 @@ def parse_releases(files: DataFrame, dataset: Dataset) -> DataFrame:
     """Split whole CSV files (file_name, content) into (file_name, record_no) and the dataset's fields as text.
 
     Spark's CSV reader matches columns by position, so it needs one scan per header layout. Here each file's
-    own header decides where its fields are, and any number of layouts is read in one pass without a shuffle.
+    own header decides where its fields are, and any number of layouts is read in one pass.
     """
     positions = f"transform({literal_array(dataset.fields)}, name -> int(array_position(header, name)) - 1)"
     with_header = files.selectExpr("file_name", "content", f"{evaluated_once(_header('content'))} AS header")
     located = with_header.selectExpr("file_name", "content", f"{evaluated_once(positions)} AS positions")
     all_records = f"regexp_extract_all(content, r'{_RECORD}', 1)"
     records = located.selectExpr("file_name", "positions", f"posexplode({all_records}) AS (record_no, record)")
-    split = records.where("record_no > 0 AND record <> ''").selectExpr(
-        "file_name", "record_no", "positions", f"{_fields('record')} AS fields"
-    )
+    shared_out = spread(records.where("record_no > 0 AND record <> ''"), "file_name", "record_no")
+    split = shared_out.selectExpr("file_name", "record_no", "positions", f"{_fields('record')} AS fields")
     values = {name: f"get(fields, positions[{slot}])" for slot, name in enumerate(dataset.fields)}
     return split.select("file_name", *named(record_no="bigint(record_no)", **values))
 

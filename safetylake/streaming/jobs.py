@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from safetylake.domain import RAW_FEATURES
 from safetylake.functions.sql import add_columns
@@ -27,6 +27,8 @@ from safetylake.storage import Folder
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, is_batch boolean, body string"
 # The log is aggregated before the shuffle, to a row per hour or day, so its state needs few partitions.
 STATE_PARTITIONS = 4
+# A long backlog is worked off in several batches, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 256 << 30
 
 
 class StreamJob(ABC):
@@ -49,6 +51,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def _reader(self) -> DataStreamReader:
+        return self.inbox.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         self.inbox.create()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -90,7 +95,7 @@ class LogAggregation(StreamJob):
 
     @cached_property
     def _changes(self) -> DataFrame:
-        lines = self.inbox.spark.readStream.text(self.inbox.path, lineSep="\n").toDF("line")
+        lines = self._reader().text(self.inbox.path, lineSep="\n").toDF("line")
         return self._aggregate(log_records(lines, OUTCOME_MEMBERS))
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
@@ -139,7 +144,7 @@ class RequestJob(StreamJob):
 
     @cached_property
     def _requests(self) -> DataFrame:
-        return self.inbox.spark.readStream.schema(REQUEST_SCHEMA).parquet(self.inbox.path)
+        return self._reader().schema(REQUEST_SCHEMA).parquet(self.inbox.path)
 
 
 class RequestIntake(RequestJob):

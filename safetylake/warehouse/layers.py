@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -78,14 +77,10 @@ def write_star(
     """Write the dimensions, the facts and the model table of a stored cleaned layer; return them as written."""
     spark = code_labels.sparkSession
     vehicles, casualties = cleaned[VEHICLES.table], cleaned[CASUALTIES.table]
-    codes, readings, parents = in_parallel(
-        spark,
-        lambda: enrichment.CodeBook(code_labels),
-        lambda: enrichment.weather_lookup(cleaned[WEATHER]),
-        lambda: quality.parent_lookup(cleaned[COLLISIONS.table]),
-    )
+    codes = enrichment.CodeBook(code_labels)
 
     def write_collision_tables() -> None:
+        readings = enrichment.weather_lookup(cleaned[WEATHER])
         enriched = enrichment.enrich(cleaned[COLLISIONS.table], vehicles, casualties, readings, codes, weather_grid)
         in_parallel(
             spark,
@@ -93,12 +88,11 @@ def write_star(
             lambda: target.write(MODEL_TABLE, star.model_table(enriched)),
         )
 
-    with_parent = partial(parents.attach, spread_by=["row_id"], how="inner")
     in_parallel(
         spark,
         write_collision_tables,
-        lambda: target.write("fact_vehicle", star.vehicle_fact(with_parent(vehicles), codes)),
-        lambda: target.write("fact_casualty", star.casualty_fact(with_parent(casualties), codes)),
+        lambda: target.write("fact_vehicle", star.vehicle_fact(vehicles, codes)),
+        lambda: target.write("fact_casualty", star.casualty_fact(casualties, codes)),
     )
     return target.read_all([*DIMENSIONS, *FACTS, MODEL_TABLE])
 

@@ -16,7 +16,7 @@ from safetylake.operators.rules import Action, Rule, RuleSet
 from safetylake.session import materialize
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES
 from safetylake.sources.weather import READING_KEY
-from safetylake.warehouse.staging import WEATHER
+from safetylake.warehouse.staging import STAGED_TYPES, WEATHER
 
 MAX_REJECT_RATE = 0.05
 NOT_GIVEN = -1
@@ -90,6 +90,10 @@ WEATHER_RULES = RuleSet(
 )
 CHILD_RULES = {rules.table: rules for rules in (VEHICLE_RULES, CASUALTY_RULES)}
 
+# Cleaned vehicles and casualties keep these of their collision, so that their facts need no second join to it.
+_PARENT_TYPES = {"collision_date": "date", "collision_severity": "int"}
+CLEANED_TYPES = STAGED_TYPES | {table: STAGED_TYPES[table] | _PARENT_TYPES for table in CHILD_RULES}
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -117,7 +121,7 @@ def check_collisions(staged: DataFrame, years: Sequence[int] = REPORTING_YEARS)
 
 def parent_columns(collisions: DataFrame) -> DataFrame:
     """What vehicles and casualties need to know about the clean collisions."""
-    return collisions.select("collision_index", "collision_date", "collision_severity")
+    return collisions.select("collision_index", *_PARENT_TYPES)
 
 
 def parent_lookup(stored_collisions: DataFrame) -> Lookup:

@@ -41,7 +41,6 @@ WEATHER = "weather_hourly"
 SAMPLE_SEED = 42
 
 _PARSED_TIME_TYPES = {"collision_date": "date", "collision_hour": "int", "collision_minute": "int"}
-# The columns of the staging layer, which the cleaned layer shares.
 STAGED_TYPES = {
     COLLISIONS.table: {**LINEAGE, **COLLISIONS.fields, **_PARSED_TIME_TYPES},
     VEHICLES.table: {**LINEAGE, **VEHICLES.fields},

@@ -12,7 +12,8 @@ from safetylake.functions.sql import ddl, literal
 from safetylake.session import for_each
 from safetylake.storage import Folder
 from safetylake.warehouse.audit import AuditTables, LogFiles, utc_now
-from safetylake.warehouse.schema import ANALYTICS_TABLES
+from safetylake.warehouse.quality import CLEANED_TYPES
+from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES
 from safetylake.warehouse.staging import STAGED_TYPES
 
 FIRST_RUN = "run1"
@@ -53,7 +54,7 @@ class RunFolders:
         self.raw_weather = self.raw / "weather"
         self.raw_code_labels = self.raw / "code_labels"
         self.staging = Layer((lake / "staging").of_run(run_id), STAGED_TYPES)
-        self.cleaned = Layer((lake / "cleaned").of_run(run_id), STAGED_TYPES)
+        self.cleaned = Layer((lake / "cleaned").of_run(run_id), CLEANED_TYPES)
         self.analytics = Layer((lake / "analytics").of_run(run_id), _ANALYTICS_TYPES)
         self.reports = (lake / "reports").of_run(run_id)
         self.logs = LogFiles((lake / "logs").of_run(run_id))
@@ -99,6 +100,14 @@ class Warehouse:
             self._point_catalog_at(self.latest())
         return for_each(self._spark, ANALYTICS_TABLES, lambda name: self._spark.table(self._qualified(name)))
 
+    def all_tables(self) -> dict[str, DataFrame]:
+        return self.tables() | {name: self.audit.table(name) for name in AUDIT_TABLES}
+
+    def create_views(self) -> None:
+        """Let this session's SQL use the analytics and audit tables, as they are now, by their bare names."""
+        for name, table in self.all_tables().items():
+            table.createOrReplaceTempView(name)
+
     def _snapshot(self, snapshot_id: str) -> Layer:
         return Layer(self._folder / "snapshots" / snapshot_id, _ANALYTICS_TYPES)
 

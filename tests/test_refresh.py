@@ -95,6 +95,13 @@ def test_a_refresh_loads_declared_tables_and_publishes_its_evidence(refreshed_la
     assert ("vehicle-2024.csv", 4, len(DOWNLOADS["releases/june/vehicle-2024.csv"])) in landed
 
 
+def test_analysts_can_query_all_tables_in_sql(spark, refreshed_lake):
+    Warehouse(refreshed_lake).create_views()
+    by_year = "SELECT year, count(*) FROM fact_accident JOIN dim_date USING (date_key) GROUP BY year"
+    assert rows(spark.sql(by_year)) == [(2023, 1), (2024, 1)]
+    assert rows(spark.sql("SELECT DISTINCT run_id FROM etl_run_log")) == [("first",)]
+
+
 def test_the_dictionary_explains_every_column(refreshed_lake):
     dictionary = verification.describe_tables(Warehouse(refreshed_lake).tables())
     entries = rows(dictionary, "table_name", "column_name", "is_key", "refers_to", "null_count", "comment")

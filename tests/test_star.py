@@ -39,9 +39,11 @@ def tables(spark):
             {"collision_index": "C0", "casualty_reference": "2", "vehicle_reference": None, "age_of_casualty": None},
         ),
     }
-    cleaned = {kind.table: stage(records[kind.table], kind) for kind in (COLLISIONS, VEHICLES, CASUALTIES)}
-    cleaned[WEATHER] = hourly_readings(weather_files(spark, READING))
-    return layers.write_star(cleaned, code_labels(spark), RunFolders(work_folder(spark, "lake"), "run").analytics)
+    run = RunFolders(work_folder(spark, "lake"), "run")
+    run.staging.write_all({kind.table: stage(records[kind.table], kind) for kind in (COLLISIONS, VEHICLES, CASUALTIES)})
+    run.staging.write(WEATHER, hourly_readings(weather_files(spark, READING)))
+    layers.write_cleaned(run)
+    return layers.write_star(run.cleaned.read_all(), code_labels(spark), run.analytics)
 
 
 def test_keys_follow_text_order_and_unknown_codes_are_shown(tables):
