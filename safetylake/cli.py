@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 from typing import Any
 
@@ -15,7 +15,7 @@ from safetylake.model.registry import Registry
 from safetylake.model.splits import DEFAULT_WINDOWS, RECENT_AFTER, TimeWindows, rows_after
 from safetylake.monitoring.report import latest_report
 from safetylake.plans import retraining
-from safetylake.plans.refresh import DEFAULT_REFRESH, STEPS, Refresh, RefreshInputs, RefreshSettings
+from safetylake.plans.refresh import STEPS, Refresh, RefreshInputs, RefreshSettings
 from safetylake.plans.training import TrainingSettings, train_version, utc_clock
 from safetylake.session import build_session
 from safetylake.sources.prediction_log import read_lines
@@ -55,10 +55,10 @@ def _refresh(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
         inputs = RefreshInputs.from_data_dir(
             lake.spark, args.data, skip_weather=args.skip_weather, from_landing_zone=args.source == "landing-zone"
         )
-    settings = RefreshSettings(
-        args.years, args.max_reject_rate, args.weather_grid, args.hotspot_grid, args.max_collisions
-    )
-    run = Refresh(lake, args.run_id or f"{utc_clock():%Y%m%dT%H%M%SZ}", inputs, settings, args.database)
+    run_id = args.run_id or f"{utc_clock():%Y%m%dT%H%M%SZ}"
+    stored = RefreshSettings.of_run(lake, run_id)
+    given = {name: getattr(args, name) for name in asdict(stored) if getattr(args, name) is not None}
+    run = Refresh(lake, run_id, inputs, replace(stored, **given), args.database)
     run.run(run.remaining_steps() if args.resume else args.step or STEPS)
     return {"run_id": run.run_id, "published_run": run.warehouse.published_run(), "database": run.warehouse.database}
 
@@ -136,10 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--resume", action="store_true", help="run the steps that the run has not finished")
     refresh.add_argument("--split-files", action="store_true", help="for large files without quoted line breaks")
     refresh.add_argument("--skip-weather", action="store_true")
-    refresh.add_argument("--years", type=int, nargs="+", default=DEFAULT_REFRESH.years)
-    refresh.add_argument("--max-reject-rate", type=float, default=DEFAULT_REFRESH.max_reject_rate)
-    refresh.add_argument("--weather-grid", type=float, default=DEFAULT_REFRESH.weather_grid, help="in degrees")
-    refresh.add_argument("--hotspot-grid", type=float, default=DEFAULT_REFRESH.hotspot_grid, help="in degrees")
+    refresh.add_argument("--years", type=int, nargs="+", help="reject collisions of other years")
+    refresh.add_argument("--max-reject-rate", type=float, help="share of collisions that may be rejected")
+    refresh.add_argument("--weather-grid", type=float, help="in degrees")
+    refresh.add_argument("--hotspot-grid", type=float, help="in degrees")
     refresh.add_argument("--max-collisions", type=int, help="make a trial run on a sample of this size")
     refresh.add_argument("--database", help="catalog database of the warehouse; default: named after the lake")
 

@@ -18,4 +18,4 @@ class LoadMismatchError(SafetyLakeError):
 
 
 class NotPublishedError(SafetyLakeError, LookupError):
-    """A warehouse, champion, model version or report was asked for before it was stored."""
+    """A table, warehouse, champion, model version or report was asked for before it was stored."""

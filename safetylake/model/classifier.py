@@ -23,6 +23,7 @@ from safetylake.storage import Folder
 
 # A model travels to every task, so its number of inputs must not grow with the data.
 MAX_CATEGORY_SLOTS = 20_000
+MIN_TRAIN_TASKS = 8
 TRAIN_ROWS_PER_TASK = 500_000
 PROBABILITY_PLACES = 5
 
@@ -92,10 +93,9 @@ class SeverityModel:
         """Learn ``label`` from rows with a ``weight``.
 
         The forest's random draws follow the layout of the rows, so they are laid out by their identifiers:
-        on a given cluster, the same rows and seed give the same model however they were stored.
+        the same rows and seed give the same model, however they were stored and whatever the cluster's size.
         """
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(train.count() / TRAIN_ROWS_PER_TASK))
+        tasks = max(MIN_TRAIN_TASKS, math.ceil(train.count() / TRAIN_ROWS_PER_TASK))
         laid_out = train.repartition(tasks, "collision_index").sortWithinPartitions("collision_index")
         weighted = add_columns(laid_out, weight=f"rint(weight * {_WEIGHT_STEPS}) / {_WEIGHT_STEPS}")
         learner = RandomForestClassifier(

@@ -16,7 +16,7 @@ from safetylake.storage import Folder, file_size
 
 MAX_COMPACT_FILES = 16
 MAX_COMPACT_BYTES = 256 << 20
-SKETCHES_PER_CORE = 4
+MAX_SKETCHES = 4_000
 
 _log = logging.getLogger(__name__)
 
@@ -111,5 +111,5 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
 
 
 def for_sketching(frame: DataFrame) -> DataFrame:
-    """Give tasks several splits each, so that the sketches to merge grow with the cluster and not the data."""
-    return frame.coalesce(SKETCHES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+    """Give the tasks of a very large scan several splits each, so that the sketches to merge stay few."""
+    return frame.coalesce(MAX_SKETCHES)

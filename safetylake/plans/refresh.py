@@ -36,6 +36,7 @@ STEPS = (
 )
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
+_SETTINGS = "settings.json"
 _CODE_LABEL_SCHEMA = "code_list string, code int, label string"
 _log = logging.getLogger(__name__)
 
@@ -50,6 +51,11 @@ class RefreshSettings:
     hotspot_grid: float = HOTSPOT_GRID_DEGREES
     max_collisions: int | None = None
 
+    @classmethod
+    def of_run(cls, lake: Folder, run_id: str) -> "RefreshSettings":
+        """The settings with which the run last ran, so that it can go on alike; the defaults for a new run."""
+        return cls(**(RunFolders(lake, run_id).reports.read_json(_SETTINGS) or {}))
+
 
 DEFAULT_REFRESH = RefreshSettings()
 UNGATED = RefreshSettings(max_reject_rate=1.0)
@@ -135,6 +141,7 @@ class Refresh:
         steps = list(steps)
         if unknown := [step for step in steps if step not in STEPS]:
             raise ValueError(f"unknown steps {unknown}; choose from {', '.join(STEPS)}")
+        self.folders.reports.write_json(_SETTINGS, asdict(self._settings) | {"years": list(self._settings.years)})
         try:
             for step in steps:
                 self.attempt(step)

@@ -38,7 +38,10 @@ class Layer:
         return for_each(self.folder.spark, tables, lambda name: self.write(name, tables[name]))
 
     def read(self, name: str) -> DataFrame:
-        return (self.folder / name).read_table(ddl(self.types[name]))
+        table = self.folder / name
+        if not table.exists():
+            raise NotPublishedError(f"{table.path} has not been written; run the step that makes it first")
+        return table.read_table(ddl(self.types[name]))
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         return for_each(self.folder.spark, names or self.types, self.read)
@@ -66,12 +69,13 @@ class Warehouse:
     A load copies a run's tables into a new snapshot that is never changed. Only when that is complete are
     the catalog tables and the "latest" marker pointed at it, so a load that fails leaves the last good one in
     service, and running queries keep their files. Old snapshots are left to the owner's retention policy.
+    The database is named after the lake unless ``database`` is given, in which case all its users must give it.
     """
 
     def __init__(self, lake: Folder, database: str | None = None) -> None:
         self._spark = lake.spark
         self._folder = lake / "warehouse"
-        self.database = database or f"safetylake_{hashlib.sha256(lake.path.encode()).hexdigest()[:12]}"
+        self.database = database or f"safetylake_{hashlib.sha256(lake.uri.encode()).hexdigest()[:12]}"
         self.audit = AuditTables(self._folder / "audit")
 
     def load(self, run_id: str, tables: Mapping[str, DataFrame]) -> None:

@@ -9,7 +9,7 @@ import pytest
 from safetylake import cli
 from safetylake.errors import LoadMismatchError, NotPublishedError, QualityGateError
 from safetylake.operators import lookup, ordering
-from safetylake.plans.refresh import STEPS, UNGATED, Refresh, RefreshInputs
+from safetylake.plans.refresh import STEPS, UNGATED, Refresh, RefreshInputs, RefreshSettings
 from safetylake.session import for_each, work_folder
 from safetylake.storage import Folder
 from safetylake.warehouse import audit, ingestion, layers, star, verification
@@ -121,7 +121,7 @@ def test_running_again_by_the_ways_for_large_data_changes_no_table(lake, downloa
     assert Warehouse(lake).audit.table(audit.REJECT_LOG).count() == 3
 
 
-def test_a_failed_run_resumes_without_repeating_finished_steps(folder, inputs, first_contents, monkeypatch):
+def test_a_failed_run_resumes_without_repeating_finished_steps(folder, downloads, inputs, first_contents, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
 
@@ -132,7 +132,9 @@ def test_a_failed_run_resumes_without_repeating_finished_steps(folder, inputs, f
     with pytest.raises(NotPublishedError):
         Warehouse(folder).latest()
 
-    Refresh(folder, "run", inputs, UNGATED).resume()
+    arguments = ["refresh", folder.path, downloads.path, "--source", "files", "--run-id", "run", "--resume"]
+    assert cli.main(arguments, folder.spark) == 0
+    assert RefreshSettings.of_run(folder, "run").max_reject_rate == UNGATED.max_reject_rate
     steps = published_steps(folder, "run")
     assert len(steps) == len(STEPS) + 1
     assert steps[5:7] == [("transform", 1, "FAILED"), ("transform", 2, "SUCCESS")]
