@@ -28,7 +28,8 @@ def filtered_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = STANDARD_SELECTIONS
 ) -> DataFrame:
     """Collisions, deaths, serious injuries, casualties and weather coverage for each named selection."""
-    return headlines.headline_figures(RawData(spark, data_dir).collisions(labels=True, weather=True), selections)
+    collisions = RawData(spark, data_dir).collisions(labels=True, weather=["temperature_2m"])
+    return headlines.headline_figures(collisions, selections)
 
 
 def casualty_breakdown(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from safetylake.domain import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, UNKNOWN
-from safetylake.functions.sql import add_columns, named, or_else
+from safetylake.functions.sql import add_columns, mapped, named, or_else
 from safetylake.operators.frames import stack_levels
 
 # A comparison with a missing measure is missing too, so that imputation can mark it.
@@ -49,6 +49,8 @@ NULLABLE_INPUTS = (
     "speed_x_vehicles",
 )
 
+_FLAG_WORDS = {"true": True, "True": True, "false": False, "False": False}
+
 
 def level_of(feature: str) -> str:
     """A category's or flag's value as text. Flags read 'True' and 'False', and null reads 'Unknown'."""
@@ -67,15 +69,16 @@ def engineer(rows: DataFrame) -> DataFrame:
 
     A raw feature that ``rows`` lack counts as missing. Training and scoring both start here.
     """
-    present = set(rows.columns)
+    types = dict(rows.dtypes)
 
     def given(name: str) -> str:
-        return name if name in present else "NULL"
+        if name not in types:
+            return "NULL"
+        return mapped(name, _FLAG_WORDS) if name in FLAG_FEATURES and types[name] == "string" else name
 
     uniform = add_columns(
         rows,
         **{name: or_else(f"string({given(name)})", UNKNOWN) for name in CATEGORY_FEATURES},
-        **{name: f"nanvl(try_cast({given(name)} AS DOUBLE), NULL)" for name in NUMERIC_FEATURES},
-        **{name: f"try_cast({given(name)} AS DOUBLE)" for name in FLAG_FEATURES},
+        **{name: f"nanvl(try_cast({given(name)} AS DOUBLE), NULL)" for name in NUMERIC_FEATURES + FLAG_FEATURES},
     )
     return add_columns(uniform, **{name: f"double({value})" for name, value in DERIVED_FEATURES.items()})

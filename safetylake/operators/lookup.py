@@ -29,14 +29,16 @@ def _size_in_memory(frame: DataFrame) -> int:
 class Lookup:
     """A stored table with at most one row per key, to be joined to rows that may crowd on a few keys.
 
-    The table is measured once. If it is small, it is broadcast. Otherwise both sides are shuffled, with the
-    rows of the most common keys dealt over many tasks and only those keys' table rows copied to each.
+    The table is measured once, and broadcast if it is small and the session allows broadcasts. Otherwise both
+    sides are shuffled, with the rows of the most common keys dealt over many tasks and only those keys' table
+    rows copied to each.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._table = table
         self._keys = list(keys)
-        self._fits_broadcast = _size_in_memory(table) <= MAX_BROADCAST_BYTES
+        switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self._fits_broadcast = not switched_off and _size_in_memory(table) <= MAX_BROADCAST_BYTES
 
     def attach(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "left", keys_of: DataFrame | None = None

@@ -1,5 +1,6 @@
 """Hourly weather responses: which ones a refresh needs, landing them, and turning them into readings."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -85,21 +86,23 @@ def skipped_responses(responses: DataFrame) -> DataFrame:
     return _parsed(responses, ["time"]).where("reason IS NOT NULL").select("file_name", "reason")
 
 
-def hourly_readings(responses: DataFrame) -> DataFrame:
+def hourly_readings(responses: DataFrame, measures: Collection[str] = tuple(WEATHER_MEASURES)) -> DataFrame:
     """One reading per grid cell and local hour, from the parallel arrays of (file_name, body) responses.
 
     Where files overlap, or the clocks go back and an hour repeats, the first reading wins as a whole.
+    Measures other than ``measures`` are not parsed, and are null.
     """
-    usable = _parsed(responses, ["time", *WEATHER_MEASURES]).where("reason IS NULL")
+    usable = _parsed(responses, ["time", *measures]).where("reason IS NULL")
     arrays = usable.selectExpr("file_name", "response.requested_cell_id AS weather_cell_id", "response.hourly.*")
-    side_by_side = f"arrays_zip(time, {', '.join(WEATHER_MEASURES)})"
-    padded = add_columns(arrays, **{name: f"coalesce({name}, array())" for name in WEATHER_MEASURES})
+    side_by_side = f"arrays_zip(time, {', '.join(measures)})"
+    padded = add_columns(arrays, **{name: f"coalesce({name}, array())" for name in measures})
     entries = padded.selectExpr(
         "file_name", "weather_cell_id", "size(time) AS hours", f"posexplode({side_by_side}) AS (position, entry)"
     )
-    numbers = {name: decimal_number(f"entry.{name}") for name in WEATHER_MEASURES}
+    numbers = {name: decimal_number(f"entry.{name}") for name in measures}
     readings = entries.where("position < hours").select(
         "file_name", "position", "weather_cell_id", *named(weather_time=local_minute("entry.time"), **numbers)
     )
     firsts = keep_first(readings, list(READING_KEY), order=["file_name", "position"])
-    return firsts.select(*READING_KEY, *named(**{name: finite(name) for name in WEATHER_MEASURES}))
+    values = {name: finite(name) if name in measures else "double(NULL)" for name in WEATHER_MEASURES}
+    return firsts.select(*READING_KEY, *named(**values))

@@ -1,9 +1,11 @@
 """Single warehouse tables straight from the raw data, for when a whole refresh is more than is needed."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from safetylake.domain import WEATHER_MEASURES
 from safetylake.operators.frames import spread
 from safetylake.operators.lookup import Lookup
 from safetylake.session import in_parallel, materialize
@@ -61,22 +63,26 @@ class RawData:
         children = [self.checked_children(dataset) for dataset in _CHILDREN]
         return [self.checked_collisions, *children, self.checked_weather()]
 
-    def _readings(self) -> Lookup:
-        return enrichment.weather_lookup(materialize(self.checked_weather().clean()))
+    def _readings(self, measures: Collection[str] = tuple(WEATHER_MEASURES)) -> Lookup:
+        checked = quality.check_weather(hourly_readings(self.table("weather_files"), measures))
+        return enrichment.weather_lookup(materialize(checked.clean()))
 
-    def collisions(self, *, labels: bool = False, weather: bool = False) -> DataFrame:
-        """The clean collisions with their time, severity and weather cell, and the further parts asked for.
+    def collisions(self, *, labels: bool = False, weather: Collection[str] = ()) -> DataFrame:
+        """The clean collisions with their time, severity and weather cell; labels and measures if asked for.
 
         The collisions are not stored, so only the raw fields that the caller goes on to use are ever parsed.
         """
-
-        def described() -> DataFrame:
-            rows = enrichment.with_weather_key(enrichment.with_time_and_severity(self.checked_collisions.clean()))
-            return enrichment.with_labels(rows, self.codes) if labels else rows
-
-        return enrichment.with_weather(*in_parallel(self._spark, described, self._readings)) if weather else described()
+        rows, codes, readings = in_parallel(
+            self._spark,
+            lambda: enrichment.with_weather_key(enrichment.with_time_and_severity(self.checked_collisions.clean())),
+            lambda: self.codes if labels else None,
+            lambda: self._readings(weather) if weather else None,
+        )
+        rows = enrichment.with_weather(rows, readings) if readings else rows
+        return enrichment.with_labels(rows, codes) if codes else rows
 
     def road_users(self) -> DataFrame:
+        """The clean collisions' identifiers with the roll-ups of their vehicles and casualties."""
         vehicles, casualties = (self.checked_children(dataset).clean() for dataset in _CHILDREN)
         return enrichment.with_road_users(self._parent_rows, vehicles, casualties, self.codes)
 

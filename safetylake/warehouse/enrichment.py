@@ -46,6 +46,7 @@ CASUALTY_COUNTS = {
     "n_serious_casualties": "casualty_severity = 2",
     "n_child_casualties": "age_of_casualty < 16",
 }
+BANDED_MEASURES = ("temperature_2m", "precipitation", "wind_speed_10m")
 WEATHER_BANDS = {
     "temperature_band": domain.TEMPERATURE_BANDS.label("temperature_c"),
     "precipitation_band": domain.PRECIPITATION_BANDS.label("precipitation_mm"),

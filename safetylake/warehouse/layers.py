@@ -63,12 +63,18 @@ def write_cleaned(
     return summary
 
 
+def _write_fact(target: Layer, name: str, fact: DataFrame) -> DataFrame:
+    """Sorted by day within each file, so that Parquet's statistics serve as an index on the date."""
+    return target.write(name, fact.sortWithinPartitions("date_key"))
+
+
 def write_accident_star(collisions: DataFrame, target: Layer) -> dict[str, DataFrame]:
     """Write the six dimensions and the collision fact of stored, fully enriched collisions."""
     dimensions = for_each(
         collisions.sparkSession, DIMENSIONS, lambda name: target.write(name, star.build_dimension(collisions, name))
     )
-    return dimensions | {"fact_accident": target.write("fact_accident", star.accident_fact(collisions, dimensions))}
+    fact = _write_fact(target, "fact_accident", star.accident_fact(collisions, dimensions))
+    return dimensions | {"fact_accident": fact}
 
 
 def write_star(
@@ -91,8 +97,8 @@ def write_star(
     in_parallel(
         spark,
         write_collision_tables,
-        lambda: target.write("fact_vehicle", star.vehicle_fact(vehicles, codes)),
-        lambda: target.write("fact_casualty", star.casualty_fact(casualties, codes)),
+        lambda: _write_fact(target, "fact_vehicle", star.vehicle_fact(vehicles, codes)),
+        lambda: _write_fact(target, "fact_casualty", star.casualty_fact(casualties, codes)),
     )
     return target.read_all([*DIMENSIONS, *FACTS, MODEL_TABLE])
 

@@ -177,7 +177,7 @@ def decode_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather measured in each clean collision's grid cell and hour, and its bands."""
     columns = [*weather.READING_KEY, *WEATHER_MEASURES.values(), "weather_matched", *enrichment.WEATHER_BANDS]
-    return RawData(spark, data_dir).collisions(weather=True).select("collision_index", *columns)
+    return RawData(spark, data_dir).collisions(weather=WEATHER_MEASURES).select("collision_index", *columns)
 
 
 def collision_road_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,8 @@ def dim_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered combinations of reported conditions and measured weather bands."""
-    return star.combination_dimension(RawData(spark, data_dir).collisions(labels=True, weather=True), "dim_weather")
+    collisions = RawData(spark, data_dir).collisions(labels=True, weather=enrichment.BANDED_MEASURES)
+    return star.combination_dimension(collisions, "dim_weather")
 
 
 def fact_accident(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +245,7 @@ def agg_accidents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_accidents_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collisions, their severity and the mean weather at them, by day."""
-    return marts.accidents_by_day(RawData(spark, data_dir).collisions(weather=True))
+    return marts.accidents_by_day(RawData(spark, data_dir).collisions(weather=enrichment.BANDED_MEASURES))
 
 
 def agg_accidents_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +255,7 @@ def agg_accidents_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_condition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collisions and their severity for every level of ten contributing factors."""
-    return marts.condition_impact(RawData(spark, data_dir).collisions(labels=True, weather=True))
+    return marts.condition_impact(RawData(spark, data_dir).collisions(labels=True, weather=enrichment.BANDED_MEASURES))
 
 
 def mart_location_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[Mapping[st
     found = actual.toArrow()
     if isinstance(expected, pa.Table):
         assert found.column_names == expected.column_names
+        if _identical(found, expected):
+            return
         expected = expected.to_pylist()
     names = found.column_names
     found_rows, expected_rows = (
@@ -62,6 +64,14 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[Mapping[st
         assert not differences, f"{differences} in {found_row}"
 
 
+def _identical(found: pa.Table, expected: pa.Table) -> bool:
+    """A short cut for large results that agree to the last bit."""
+    if found.schema.types != expected.schema.types or any(map(pa.types.is_nested, found.schema.types)):
+        return False
+    order = [(name, "ascending") for name in found.column_names]
+    return found.sort_by(order).columns == expected.sort_by(order).columns
+
+
 def _same(found: Any, expected: Any) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)

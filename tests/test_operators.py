@@ -60,8 +60,12 @@ def test_a_lookup_gives_what_a_plain_join_gives(spark, size, how):
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (size == "small")
 
 
-def test_a_large_lookup_deals_a_hot_key_over_the_tasks(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+def test_a_lookup_is_measured_in_bytes_and_not_in_rows(spark):
+    few_long_rows = spark.range(100).selectExpr("id", f"repeat('x', {lookup.MAX_BROADCAST_BYTES // 100}) AS text")
+    assert "Broadcast" not in physical_plan(lookup.Lookup(few_long_rows, ["id"]).attach(spark.range(5), ["id"]))
+
+
+def test_a_shuffled_lookup_deals_a_hot_key_over_the_tasks(spark):
     many = spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     with settings(spark, AS_IF_LARGE):
         joined = lookup.Lookup(spark.range(40_000).toDF("key"), ["key"]).attach(many, ["id"], "inner")

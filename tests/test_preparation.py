@@ -38,6 +38,11 @@ def test_a_missing_measure_leaves_its_derived_feature_missing(spark, table):
     assert rows(engineer(table("speed_limit string", ["fast"])), *columns) == [(None, None, 0, 0, None)]
 
 
+def test_flags_may_come_as_text(table):
+    flags = engineer(table("n int, pedestrian_involved string", list(enumerate(["True", "false", "1", None]))))
+    assert rows(flags, "n", "vulnerable_road_user") == [(0, 1), (1, 0), (2, None), (3, None)]
+
+
 def test_only_gaps_that_training_also_had_are_marked(spark, folder):
     train = feature_rows(spark, *({"speed_limit": limit, "snowfall_cm": None} for limit in (20, 30, 40, 70, None)))
     MedianImputer.fit(Distribution(engineer(train), NULLABLE_INPUTS), NULLABLE_INPUTS).save(folder)

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from safetylake.errors import InvalidInputError
@@ -96,6 +97,13 @@ def test_the_model_table_holds_no_outcomes_and_keeps_its_nulls(tables):
     assert by_key(features, "collision_index")["C2"]["local_authority_ons_district"] is None
 
 
+def test_the_model_tables_files_are_in_time_order(tables):
+    files = sorted(tables["ml_accident_features"].inputFiles())
+    times = [time for file in files for time in pq.read_table(file)["collision_datetime"].to_pylist()]
+    assert times == sorted(times)
+    assert len(times) == 4
+
+
 def test_a_null_vehicle_number_matches_no_vehicle(tables):
     casualties = marts.with_vehicle_category(tables["fact_casualty"], tables["fact_vehicle"])
     assert rows(casualties, "casualty_type_group", "vehicle_category") == [
