@@ -41,6 +41,10 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
+def finite_number(text: str) -> str:
+    return let(decimal_number(text), "n", finite("n"))
+
+
 def _only_digits(text: str, at_most: int) -> str:
     """Nearly all whole numbers are a few plain digits, which can be read without the far slower pattern."""
     return f"({text} <> '' AND octet_length({text}) <= {at_most} AND ltrim('0123456789', {text}) = '')"

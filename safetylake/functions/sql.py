@@ -74,7 +74,10 @@ def position_in(value: str, values: Iterable[Scalar]) -> str:
 
 
 def let(value: str, name: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``; the value is computed once however often it is used."""
+    """``body``, in which ``name`` stands for ``value``; the value is computed once however often it is used.
+
+    It also keeps a wide projection from being compiled into one method too large for the JVM to optimise.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -8,7 +8,7 @@ from safetylake.domain import RAW_FEATURES, SEVERITIES, UNKNOWN
 from safetylake.functions import geo
 from safetylake.functions.bands import Bands
 from safetylake.functions.numbers import half_even, ratio
-from safetylake.functions.sql import is_in, literal, literal_array, named, position_in
+from safetylake.functions.sql import is_in, let, literal, named, position_in
 from safetylake.model.features import level_of
 from safetylake.monitoring.profile import LEVEL_FEATURES, FeatureProfile, Overview
 from safetylake.operators.frames import small_frame
@@ -49,10 +49,9 @@ def _cell(level: str, outside_range: str = "FALSE") -> str:
 
 
 def _binned(name: str, bins: Sequence[Mapping]) -> str:
-    edges = literal_array(row["lower_edge"] for row in bins)
-    edges_passed = f"size(filter({edges}, edge -> {name} >= edge))"
+    numbers = Bands([row["lower_edge"] for row in bins[1:]], [str(row["bin"]) for row in bins])
     outside = f"({name} < {literal(bins[0]['min_value'])} OR {name} > {literal(bins[0]['max_value'])}) IS TRUE"
-    return _cell(f"IF({name} IS NULL, NULL, {edges_passed})", outside)
+    return _cell(let(f"double({name})", "x", numbers.label("x", missing=None)), outside)
 
 
 def _as_levels(features: Sequence[str]) -> dict[str, str]:

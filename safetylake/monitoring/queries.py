@@ -12,7 +12,7 @@ from safetylake.model.splits import DEFAULT_WINDOWS, RECENT_AFTER, rows_after
 from safetylake.monitoring import drift
 from safetylake.monitoring.profile import DECILES, LEVEL_FEATURES, FeatureProfile, Overview, decile_bins, level_shares
 from safetylake.monitoring.service import service_summary
-from safetylake.operators.frames import require_rows, write_findings
+from safetylake.operators.frames import require_rows, spread, write_findings
 from safetylake.operators.quantiles import Distribution, estimate_percentiles
 from safetylake.session import in_parallel, materialize, work_folder
 from safetylake.sources import prediction_log
@@ -50,7 +50,7 @@ def _recent_against_training(spark: SparkSession, data_dir: str, after: datetime
         lambda: require_rows(rows_after(table, after), "the batch"),
         lambda: FeatureProfile.fit(DEFAULT_WINDOWS.train_rows(table), work_folder(spark, "profile"), deciles=deciles),
     )
-    return drift.compare_features(batch, profile)
+    return drift.compare_features(spread(batch, "collision_index"), profile)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, after: datetime = RECENT_AFTER) -> DataFrame:

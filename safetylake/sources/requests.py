@@ -16,7 +16,7 @@ from safetylake.domain import (
     RAW_FEATURES,
     UNKNOWN,
 )
-from safetylake.functions.parsing import decimal_number, finite, json_object
+from safetylake.functions.parsing import decimal_number, finite_number, json_object
 from safetylake.functions.sql import array, between, ddl, evaluated_once, literal, mapped, named, or_else, struct
 from safetylake.operators.frames import spread
 from safetylake.sources.prediction_log import IS_OK, STATUS_INVALID, STATUS_OK
@@ -166,7 +166,7 @@ def coerce_records(requests: DataFrame) -> DataFrame:
         *named(
             record_no="slot + 1",
             **{name: or_else(f"record.{name}", UNKNOWN) for name in CATEGORY_FEATURES},
-            **{name: finite(decimal_number(f"record.{name}")) for name in NUMERIC_FEATURES},
+            **{name: finite_number(f"record.{name}") for name in NUMERIC_FEATURES},
             **{name: f"double({mapped(f'to_json(record.{name})', _COERCIBLE_FLAGS)})" for name in FLAG_FEATURES},
         ),
     )

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from safetylake.functions.parsing import decimal_number, finite, whole_bigint
+from safetylake.functions.parsing import finite_number, whole_bigint
 from safetylake.functions.sql import ddl, is_in, literal, named, or_else
 from safetylake.operators.frames import select_or_null, union_all
 from safetylake.session import for_each
@@ -26,11 +26,7 @@ def utc_now() -> str:
 
 def typed_log(rows: DataFrame, table: str) -> DataFrame:
     """Log rows of text in the types of their audit table. Empty text and unreadable numbers become null."""
-    readers = {
-        "string": lambda text: f"nullif({text}, '')",
-        "bigint": whole_bigint,
-        "double": lambda text: finite(decimal_number(text)),
-    }
+    readers = {"string": lambda text: f"nullif({text}, '')", "bigint": whole_bigint, "double": finite_number}
     types = AUDIT_TABLES[table].types.items()
     return rows.select(*named(**{name: readers[kind](f"string({name})") for name, kind in types}))
 

@@ -44,7 +44,7 @@ def test_numbers_are_read_as_a_plain_implementation_reads_them(evaluate):
     texts += ["2147483647", "2147483648", "-2147483648", "-2147483649", "999999999", "1e999", "NaN", "Infinity", "0x1"]
     doubles = [number(text) for text in texts]
     ints = [int(x) if x is not None and x.is_integer() and -(2**31) <= x < 2**31 else None for x in doubles]
-    assert evaluate(parsing.finite(parsing.decimal_number("x")), texts) == doubles
+    assert evaluate(parsing.finite_number("x"), texts) == doubles
     assert evaluate(parsing.whole_int("x"), texts) == ints
     assert evaluate(parsing.trimmed("x"), texts) == [text.strip(parsing.WHITE_SPACE) for text in texts]
 
