@@ -17,13 +17,13 @@ _WHOLE_FILE_PARQUET = {
 
 
 def read_files(folder: Folder) -> DataFrame:
-    """All files under ``folder`` as landing zone rows, with their ``length``. A file's subfolder names its run."""
+    """All files under ``folder`` as landing zone rows, with their ``length``. They belong to no run."""
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
     since_epoch = "unix_micros(modificationTime)"
     return files.select(
         *named(
             file_path="path",
-            run_id="split_part(path, '/', -2)",
+            run_id="string(NULL)",
             file_name="split_part(path, '/', -1)",
             modified_at=f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01 00:00:00')",
             length="length",
@@ -62,14 +62,14 @@ def newest_copies(files: DataFrame, suffix: str = ".csv") -> DataFrame:
 def land_copies(files: DataFrame, run_id: str, target: Folder) -> DataFrame:
     """Store the newest earlier copy of each release, unchanged, as the raw layer of ``run_id``; return it.
 
-    The layer is a table of whole files like the landing zone, plus the ``source_run_id`` of each copy.
+    The layer is a table of whole files like the landing zone, plus each copy's ``source_run_id`` and ``source_path``.
     """
-    earlier = files.where(f"run_id <> {literal(run_id)}")
+    earlier = files.where(f"run_id IS DISTINCT FROM {literal(run_id)}")
     copies = newest_copies(earlier).select(
         *named(file_path=f"concat({literal(f'raw/{run_id}/')}, file_name)", run_id=literal(run_id)),
         "file_name",
         "modified_at",
         "content",
-        *named(source_run_id="run_id"),
+        *named(source_run_id="run_id", source_path="file_path"),
     )
     return target.write_table(copies, **_WHOLE_FILE_PARQUET)

@@ -1,17 +1,20 @@
 """The coded CSV releases of collisions, vehicles and casualties: their fields, and reading them by header."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from safetylake.functions.parsing import trimmed
 from safetylake.functions.sql import ddl, evaluated_once, literal, literal_array, mapped, named
+from safetylake.operators.duplicates import keep_first
 from safetylake.operators.frames import small_frame, spread, union_all
 from safetylake.operators.lookup import Lookup
 from safetylake.operators.ordering import number_rows
-from safetylake.session import for_each
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,14 +115,17 @@ HEADER_ALIASES = {
 
 # A row id is the file's number followed by this many bits for the record's place in the file.
 _PLACE_BITS = 40
-# Spark's increasing ids count a task's records in their low 33 bits.
-_RECORDS_PER_TASK = 2**33
+# Spark's increasing ids count a task's records in their low 33 bits. A task reads fewer records than a split
+# has bytes, so the places in one split never reach those of the next.
+_PLACE_IN_FILE = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}L"
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 # CSV as patterns. All repetitions are possessive, so that matching is linear in fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
+_log = logging.getLogger(__name__)
+
 
 def _fields(record: str) -> str:
     quoted = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
@@ -179,6 +185,18 @@ def records_in_load_order(files: DataFrame, dataset: Dataset) -> DataFrame:
     return _with_row_ids(records, files.selectExpr("file_name AS source_file"), dataset)
 
 
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files that are not empty, grouped by the column names in their first line."""
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths)).where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\ufeff')")
+    placed = lines.select("value", *named(uri="_metadata.file_path", place=_PLACE_IN_FILE))
+    layouts = defaultdict(list)
+    for uri, header in keep_first(placed, ["uri"], ["place"]).selectExpr("uri", _header("value")).toLocalIterator():
+        layouts[tuple(header)].append(unquote(uri))
+    return layouts
+
+
 def scan_releases(
     spark: SparkSession, paths: Sequence[str], dataset: Dataset, *, quoted_line_breaks: bool = True
 ) -> DataFrame:
@@ -187,24 +205,16 @@ def scan_releases(
     The files of each header layout share one scan of Spark's CSV reader. If they are known to have no
     ``quoted_line_breaks``, each file is also split between tasks.
     """
-    options = {"escape": '"', "multiLine": quoted_line_breaks}
-
-    def header_of(path: str) -> tuple[str, ...]:
-        first_line = spark.read.text(path).where(r"value NOT IN ('', '\ufeff')").selectExpr(_header("value")).first()
-        return tuple(first_line[0]) if first_line else ()
 
     def scan(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        if missing := [name for name in dataset.fields if name not in header]:
+            _log.warning("%d files such as %s lack the columns %s", len(files), files[0], ", ".join(missing))
         by_position = ddl({f"_c{position}": "string" for position in range(len(header))})
-        fields = {name: f"_c{header.index(name)}" if name in header else "string(NULL)" for name in dataset.fields}
-        # A task reads fewer records than its split has bytes, so these places never reach the next split's.
-        place = f"_metadata.file_block_start + monotonically_increasing_id() % {_RECORDS_PER_TASK}L"
-        records = spark.read.options(**options, header=True).csv(files, by_position)
-        return records.select(*named(source_file=_FILE_NAME, place=place, **fields))
+        fields = {name: "string(NULL)" if name in missing else f"_c{header.index(name)}" for name in dataset.fields}
+        records = spark.read.csv(files, by_position, header=True, escape='"', multiLine=quoted_line_breaks)
+        return records.select(*named(source_file=_FILE_NAME, place=_PLACE_IN_FILE, **fields))
 
-    layouts = defaultdict(list)
-    for path, header in for_each(spark, paths, header_of).items():
-        layouts[header].append(path)
     nothing = small_frame(spark, [], ddl({"source_file": "string", "place": "bigint"} | dataset.text_fields))
-    records = union_all([nothing, *(scan(header, files) for header, files in layouts.items() if header)])
+    records = union_all([nothing, *starmap(scan, _files_by_header(spark, paths).items())])
     names = small_frame(spark, ({"source_file": path.rpartition("/")[2]} for path in paths), "source_file string")
     return _with_row_ids(records, names, dataset)

@@ -80,7 +80,7 @@ class LandingZone:
 
     def land(self, run: RunFolders) -> DataFrame:
         copies = landing.land_copies(self.files, run.run_id, run.raw_releases)
-        taken = add_columns(copies, status="'CACHED'", message="concat('copy of run ', source_run_id)")
+        taken = add_columns(copies, status="IF(source_run_id IS NULL, 'SUCCESS', 'CACHED')", url="source_path")
         return _log_files(run, REGISTER_SOURCE, landing.manifest(taken))
 
     def read(self, run: RunFolders, dataset: Dataset) -> DataFrame:

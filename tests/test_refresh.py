@@ -20,7 +20,7 @@ from tests.support import rows
 
 COLUMNS = "date,time,latitude,longitude,number_of_vehicles,number_of_casualties,police_force"
 DOWNLOADS = {
-    "releases/may/collision-2023.csv": f"Accident_Index,accident_severity,{COLUMNS}\r\n"
+    "releases/first/collision-2023.csv": f"Accident_Index,accident_severity,{COLUMNS}\r\n"
     "A,1,31/12/2023,08:10,51.6,-0.2,1,1,1\r\n"
     "B,3,31/02/2023,08:10,51.6,-0.2,1,1,1\r\n",
     "releases/june/collision-2024.csv": f"collision_index,collision_severity,{COLUMNS}\n"
@@ -90,9 +90,9 @@ def test_a_refresh_loads_declared_tables_and_publishes_its_evidence(refreshed_la
         ("DQ003", "collision-2023.csv"),
         ("DQ101", "vehicle-2024.csv"),
     ]
-    landed = rows(warehouse.audit.table(audit.INGESTION_LOG), "dataset", "row_count", "bytes")
+    landed = rows(warehouse.audit.table(audit.INGESTION_LOG), "dataset", "status", "row_count", "bytes")
     assert len(landed) == 5
-    assert ("vehicle-2024.csv", 4, len(DOWNLOADS["releases/june/vehicle-2024.csv"])) in landed
+    assert ("vehicle-2024.csv", "SUCCESS", 4, len(DOWNLOADS["releases/june/vehicle-2024.csv"])) in landed
 
 
 def test_analysts_can_query_all_tables_in_sql(spark, refreshed_lake):
