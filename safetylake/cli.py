@@ -20,9 +20,17 @@ from safetylake.plans.training import TrainingSettings, train_version, utc_clock
 from safetylake.session import build_session
 from safetylake.sources.prediction_log import read_lines
 from safetylake.storage import Folder
+from safetylake.streaming import jobs
 from safetylake.warehouse.schema import MODEL_TABLE
 from safetylake.warehouse.store import Warehouse
 
+_STREAMS = {
+    "intake": jobs.RequestIntake,
+    "score": jobs.RequestScoring,
+    "metrics": jobs.HourlyServiceMetrics,
+    "latency": jobs.DailyLatency,
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -103,6 +111,14 @@ def _score(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     return {"model_version": champion.version, "rows": scored.count()}
 
 
+def _stream(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
+    folders = Folder(lake.spark, args.inbox), lake / "streams" / args.kind
+    model = [_registry(lake).champion()] if args.kind == "score" else []
+    job = _STREAMS[args.kind](*folders, *model)
+    job.start(args.interval).awaitTermination()
+    return {"stored_rows": job.result().count()}
+
+
 def _roll_back(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     return asdict(_registry(lake).roll_back(args.version))
 
@@ -150,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--after", type=datetime.fromisoformat, default=RECENT_AFTER)
     command("monitor-log", _monitor_log, "check the unlabelled requests of a log").add_argument("prediction_log")
     command("score", _score, "score a table with the champion", table).add_argument("output")
+    stream = command("stream", _stream, "process the files that have arrived since the job last ran")
+    stream.add_argument("kind", choices=_STREAMS)
+    stream.add_argument("inbox", help="Parquet files of requests for intake and score; else the prediction log")
+    stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     command("rollback", _roll_back, "make an earlier version champion").add_argument("version", type=int)
     show = command("show", _show, "print the champion's model card or the latest monitoring report")
     show.add_argument("subject", choices=("champion", "report"))

@@ -34,6 +34,17 @@ def lake(trained_registry, folder):
     return folder
 
 
+@pytest.fixture
+def run(spark, lake, capsys):
+    """Runs a command on the lake and returns what it printed."""
+
+    def command(name: str, *arguments: str) -> dict:
+        assert cli.main([name, lake.path, *arguments], spark) == 0
+        return json.loads(capsys.readouterr().out)
+
+    return command
+
+
 def test_the_stored_champion_beats_always_answering_slight(champion, labelled):
     test = DEFAULT_WINDOWS.test_rows(labelled)
     card = metrics.card_of(champion.score(test))
@@ -102,6 +113,14 @@ def test_streamed_requests_get_the_answers_of_the_table(spark, champion, small_d
     assert set(rows(streamed, "request_id", "received_at")) == set(rows(calls, "request_id", "received_at"))
 
 
+def test_the_scoring_streams_log_feeds_the_metrics_stream_and_the_monitor(spark, lake, run):
+    inbox, log = lake / "requests", lake / "streams/score/output"
+    inbox.write_table(requests(spark, GOOD_REQUEST, GOOD_REQUEST, {}))
+    assert run("stream", "score", inbox.path) == run("stream", "score", inbox.path) == {"stored_rows": 3}
+    assert run("stream", "metrics", log.path) == {"stored_rows": 2}
+    assert "error_rate" in run("monitor-log", log.path)["warnings"]
+
+
 def test_warnings_start_no_training_but_old_age_does(spark, champion, labelled, lake):
     failing_service = log_table(spark, log_line(status="error"), log_line(latency_ms=900))
 
@@ -117,11 +136,7 @@ def test_warnings_start_no_training_but_old_age_does(spark, champion, labelled,
     assert "should be retrained" in Path(lake.path, "reports/latest.md").read_text()
 
 
-def test_the_command_line_forces_training_rolls_back_and_scores(spark, lake, medium_data, capsys):
-    def run(command: str, *arguments: str) -> dict:
-        assert cli.main([command, lake.path, *arguments], spark) == 0
-        return json.loads(capsys.readouterr().out)
-
+def test_the_command_line_forces_training_rolls_back_and_scores(spark, lake, medium_data, run):
     table = ("--table", f"{medium_data}/collision_features.parquet")
     assert cli.main(["show", lake.path, "report"], spark) == 1
     forced = run("retrain", "--force", *table)

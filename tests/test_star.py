@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from safetylake.analytics.headlines import headline_figures
+from safetylake.analytics.selection import Selection
 from safetylake.errors import InvalidInputError
 from safetylake.session import work_folder
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES
@@ -120,6 +122,14 @@ def test_a_tie_between_forces_goes_to_the_first_name(tables):
     ]
 
 
+def test_headline_figures_come_from_the_stored_star(tables):
+    selections = {"all": Selection(), "one force": Selection(forces=["Ashby"], severities=["Slight"])}
+    assert rows(headline_figures(star.Star(tables).accident_view(), selections)) == [
+        ("all", 4, 1, 0, 4, 0.25, 0.25),
+        ("one force", 1, 0, 0, 1, 0, 0),
+    ]
+
+
 def test_the_glossary_covers_exactly_the_declared_columns():
     declared = {column for table in (ANALYTICS_TABLES | AUDIT_TABLES).values() for column in table.columns}
     assert declared == GLOSSARY.keys()
