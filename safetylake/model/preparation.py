@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from safetylake.domain import CATEGORY_FEATURES
 from safetylake.functions.sql import add_columns, array, is_in, literal, named, or_else, position_in
+from safetylake.operators.frames import summary_rows
 from safetylake.operators.lookup import Dictionary
 from safetylake.operators.ordering import number_rows
 from safetylake.operators.quantiles import Distribution
-from safetylake.session import checkpoint, in_parallel
+from safetylake.session import checkpoint
 from safetylake.storage import Folder
 
 MIN_CATEGORY_ROWS = 30
@@ -28,12 +29,9 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, train: Distribution, columns: Sequence[str]) -> "MedianImputer":
-        middle = train.percentiles([50]).select("feature", "value")
-        gaps = train.summary().where("value_count < row_count").select("feature")
-        medians, incomplete = in_parallel(middle.sparkSession, middle.collect, gaps.collect)
-        by_column = dict(medians)
-        had_gaps = sorted(row.feature for row in incomplete if row.feature in columns)
-        return cls({name: by_column.get(name) for name in columns}, had_gaps)
+        medians = {row["feature"]: row["value"] for row in summary_rows(train.percentiles([50]))}
+        incomplete = {row["feature"] for row in summary_rows(train.summary) if row["value_count"] < row["row_count"]}
+        return cls({name: medians.get(name) for name in columns}, sorted(incomplete.intersection(columns)))
 
     @classmethod
     def load(cls, folder: Folder) -> "MedianImputer":

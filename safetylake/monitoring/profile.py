@@ -37,7 +37,7 @@ def decile_bins(values: Distribution, features: Sequence[str] = NUMERIC_FEATURES
     edges = deciles.agg(*named(edges="sort_array(collect_set(struct(value, values_below)))"))
     wanted = small_frame(edges.sparkSession, ({"feature": name} for name in features), "feature string")
     per_feature = add_columns(
-        wanted.join(values.summary(), "feature", "left").join(edges, "feature", "left"),
+        wanted.join(values.summary, "feature", "left").join(edges, "feature", "left"),
         edges="filter(coalesce(edges, array()), (edge, at) -> at > 0 AND at < size(edges) - 1)",
     )
     below_lower = "coalesce(get(edges, bin - 1).values_below, 0)"

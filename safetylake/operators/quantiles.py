@@ -4,11 +4,15 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from safetylake.functions.numbers import ratio_or_zero
 from safetylake.functions.sql import add_columns, literal, literal_array, named, one_row_each, struct
-from safetylake.operators.frames import for_sketching
+from safetylake.operators.frames import for_sketching, small_frame, summary_rows
 from safetylake.operators.ordering import running_total
+from safetylake.session import checkpoint
 
+_SLICES = 4096
 # Merging sketches adds to their error, so they are kept this many times finer than the error allowed.
 _SKETCH_HEADROOM = 4
 
@@ -20,22 +24,24 @@ def histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("feature", "value").agg(*named(frequency="count(*)"))
 
 
+def _borders_on(hundredths: str) -> str:
+    """Whether the ``frequency`` ranks from ``below`` on include a neighbour of the position."""
+    return f"({hundredths} > (below - 1) * 100 AND {hundredths} < (below + frequency) * 100)"
+
+
 class Distribution:
-    """The sorted values of several columns, kept as a table of distinct values with their ranks.
+    """The values of several columns, kept as a distributed table of distinct values and their frequencies.
+
+    Spark's exact ``percentile`` gathers all distinct values of a column in one task's memory. Here only those
+    near a wanted position are sorted at all, and only the two on either side of it ever meet.
 
-    Spark's exact ``percentile`` gathers all distinct values of a column in one task's memory. Here they stay
-    distributed, and only the two values on either side of each wanted position ever meet.
+    ``summary`` has a row per feature: row_count, value_count (without nulls), min_value, max_value, mean_value.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
-        self._ranked = running_total(
-            histogram(rows, columns), "IF(value IS NULL, 0, frequency)", "at_or_below", ["value"], ["feature"]
-        )
-
-    def summary(self) -> DataFrame:
-        """Per feature: row_count, value_count (without nulls), min_value, max_value and mean_value."""
+        self._histogram = checkpoint(histogram(rows, columns))
         value_count = "sum(IF(value IS NULL, 0, frequency))"
-        return self._ranked.groupBy("feature").agg(
+        per_feature = self._histogram.groupBy("feature").agg(
             *named(
                 row_count="sum(frequency)",
                 value_count=value_count,
@@ -44,6 +50,27 @@ class Distribution:
                 mean_value=f"try_divide(sum(value * frequency), {value_count})",
             )
         )
+        self.summary = small_frame(rows.sparkSession, summary_rows(per_feature), per_feature.schema)
+
+    def _ranked_near(self, percents: Sequence[int]) -> DataFrame:
+        """The values in the slices of each feature's range that hold a wanted position, with the count ``below``.
+
+        If outliers squeeze most values into one slice, little is left out, but the ranking is still distributed.
+        """
+        # Halving first keeps the differences finite.
+        in_range = ratio_or_zero("value / 2 - min_value / 2", "max_value / 2 - min_value / 2")
+        values = self._histogram.where("value IS NOT NULL").join(F.broadcast(self.summary), "feature")
+        sliced = values.selectExpr("feature", "value", "frequency", f"floor({in_range} * {_SLICES}) AS slice")
+        slices = add_columns(
+            sliced.groupBy("feature", "slice").agg(*named(frequency="sum(frequency)")),
+            below="sum(frequency) OVER (PARTITION BY feature ORDER BY slice) - frequency",
+            value_count="sum(frequency) OVER (PARTITION BY feature)",
+        )
+        wanted = slices.where(f"exists({literal_array(percents)}, p -> {_borders_on('(value_count - 1) * p')})")
+        two_per_percent = wanted.selectExpr("feature", "slice", "value_count", "below AS below_slice")
+        near = sliced.join(F.broadcast(two_per_percent), ["feature", "slice"])
+        ranked = running_total(near, "frequency", "within_slice", ["value"], within=["feature", "slice"])
+        return add_columns(ranked, below="below_slice + within_slice - frequency")
 
     def percentiles(self, percents: Sequence[int]) -> DataFrame:
         """(feature, percent, value, values_below) for the features that have values.
@@ -51,14 +78,8 @@ class Distribution:
         A percentile lies at position ``(n - 1) * percent / 100`` of the n sorted values, interpolated
         linearly. Positions are counted in whole hundredths, so that none is off by a rounding error.
         """
-        one_row_per_feature = self.summary().select("feature", "value_count").hint("broadcast")
-        values = self._ranked.where("value IS NOT NULL").join(one_row_per_feature, "feature")
-        candidates = add_columns(
-            values.selectExpr("*", f"explode({literal_array(percents)}) AS percent"),
-            below="at_or_below - frequency",
-            hundredths="(value_count - 1) * percent",
-        )
-        neighbours = candidates.where("hundredths > (below - 1) * 100 AND hundredths < at_or_below * 100")
+        candidates = self._ranked_near(percents).selectExpr("*", f"explode({literal_array(percents)}) AS percent")
+        neighbours = add_columns(candidates, hundredths="(value_count - 1) * percent").where(_borders_on("hundredths"))
         pairs = neighbours.groupBy("feature", "percent", "hundredths").agg(
             *named(low="min(value)", high="max(value)", below_low="min(below)", below_high="max(below)")
         )

@@ -93,18 +93,19 @@ def test_exact_percentiles_equal_numpys(table, size):
     columns = {
         "smooth": [draw.gauss(0, 1) for _ in range(403)],
         "tied": [draw.choice([0.0, -0.0, 0.0, 1.0, 2.5, None]) for _ in range(403)],
+        "squeezed": [draw.random() for _ in range(401)] + [-1.7e308, 1.7e308],
         "single": [7.0] + [None] * 402,
         "empty": [None] * 403,
     }
     frame = table(", ".join(f"{name} double" for name in columns), list(zip(*columns.values(), strict=True)))
     distribution, percents = Distribution(frame, list(columns)), [0, 10, 50, 95, 99, 100]
     found = rows(distribution.percentiles(percents))
-    assert len(found) == 3 * len(percents)
+    assert len(found) == 4 * len(percents)
     for name, percent, value, below in found:
         values = np.array([x for x in columns[name] if x is not None])
         assert value == pytest.approx(np.percentile(values, percent))
         assert below == (values < value).sum()
-    assert rows(distribution.summary().where("feature = 'empty'")) == [("empty", 403, 0, None, None, None)]
+    assert rows(distribution.summary.where("feature = 'empty'")) == [("empty", 403, 0, None, None, None)]
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark):
