@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from safetylake.functions import parsing
-from safetylake.functions.sql import is_in, named
+from safetylake.functions.sql import is_in, let, named
 from safetylake.operators.lookup import Lookup
 from safetylake.operators.sampling import sample_keys
 from safetylake.session import checkpoint
@@ -49,23 +49,18 @@ STAGED_TYPES = {
 }
 
 
-def _read(field: str, kind: str) -> str:
-    if kind == "string":
-        return f"IF({is_in(field, MISSING_MARKERS)}, NULL, {parsing.trimmed(field)})"
-    return parsing.whole_int(field) if kind == "int" else parsing.decimal_number(field)
+def _text(field: str) -> str:
+    unmarked = f"IF({is_in(field, MISSING_MARKERS)}, NULL, {parsing.trimmed(field)})"
+    return let(unmarked, "bare", f"IF({is_in('bare', BLANK_TEXTS)}, NULL, bare)")
 
 
-def _narrow(value: str, kind: str) -> str:
-    if kind == "string":
-        return f"IF({is_in(value, BLANK_TEXTS)}, NULL, {value})"
-    return value if kind == "int" else parsing.finite(value)
+_READERS = {"string": _text, "int": parsing.whole_int, "double": parsing.finite_number}
 
 
 def stage(records: DataFrame, dataset: Dataset, lineage: tuple[str, ...] = tuple(LINEAGE)) -> DataFrame:
     """Give the dataset's text fields their types; collisions also get their parsed date, hour and minute."""
-    fields = dataset.fields.items()
-    values = records.selectExpr(*lineage, *(f"{_read(name, kind)} AS {name}" for name, kind in fields))
-    typed = values.selectExpr(*lineage, *(f"{_narrow(name, kind)} AS {name}" for name, kind in fields))
+    fields = (f"{_READERS[kind](name)} AS {name}" for name, kind in dataset.fields.items())
+    typed = records.selectExpr(*lineage, *fields)
     if dataset is not COLLISIONS:
         return typed
     return typed.select(
