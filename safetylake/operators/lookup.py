@@ -3,11 +3,13 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from safetylake.functions.sql import Scalar, add_columns, is_in, literal, mapped, named
 from safetylake.operators.frames import for_sketching, never_broadcast
+from safetylake.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_INLINE_ENTRIES = 1_000
@@ -19,11 +21,25 @@ _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 40
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes in a row: a fixed-width slot, and the content of a string or nested value."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(_FIELD_BYTES))
+        case ArrayType():
+            header = F.lit(2 * _FIELD_BYTES).cast("long")
+            content = F.aggregate(value, header, lambda total, item: total + _bytes_of(item, kind.elementType))
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _FIELD_BYTES
+
+
 def _size_in_memory(frame: DataFrame) -> int:
-    """The bytes that a table of strings and fixed-width columns takes in a hash table."""
-    fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    return frame.selectExpr(f"sum({' + '.join([f'{fixed}L', *texts])})").first()[0] or 0
+    """The bytes that a table takes in a hash table."""
+    fields = (_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
+    return frame.select(F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
 class Lookup:
@@ -49,8 +65,7 @@ class Lookup:
         """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(_SALTS_PER_PARTITION * partitions, MAX_SALTS)
+        salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
         is_hot = self._hot_key_test(rows if keys_of is None else keys_of, least_share=1 / min(salts, MAX_HOT_KEYS))
         dealt = add_columns(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {salts})), 0)")
         copied = self._table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
@@ -64,6 +79,18 @@ class Lookup:
         return is_in(key_hash, hashes.freqItems(["key_hash"], least_share).first()[0])
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may crowd on a few keys, to a ``table`` that grows with them and has few rows per key.
+
+    The rows of every key are dealt over some salts, and a table row is copied only to the salts that its key
+    uses. So the common keys need not be known, and nothing is measured or broadcast.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = dealt.select(*keys, "_salt").distinct().join(never_broadcast(table), list(keys))
+    return dealt.join(never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
+
+
 class Dictionary:
     """Several named lists of key-to-value entries in one table, such as code lists.
 

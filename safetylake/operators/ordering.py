@@ -20,14 +20,22 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` up to and including each row, per group of non-null ``within`` keys.
 
-    Rows that were counted and found to be few take a plain window. More are cut into sorted ranges that are
-    summed side by side, each starting from the total of the ranges before it. The ranges are stored first,
-    so that a retried task cannot see different ones.
+    Rows that were counted and found to be few take a plain window, and more are summed in ranges.
     """
     rows = checkpoint(rows)
     if rows.count() <= MAX_ROWS_IN_ONE_TASK:
         return rows.withColumn(name, _sum_so_far(weight, within, order))
+    return running_total_in_ranges(rows, weight, name, order, within)
 
+
+def running_total_in_ranges(
+    rows: DataFrame, weight: str, name: str, order: Sequence[str | Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """``running_total`` for rows that are known to grow with the data.
+
+    They are cut into sorted ranges that are summed side by side, each starting from the total of the ranges
+    before it. The ranges are stored first, so that a retried task cannot see different ones.
+    """
     ranged = checkpoint(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*within, "_range"]
     totals = ranged.groupBy(*piece).agg(F.sum(F.expr(weight)).alias("_total"))

@@ -40,6 +40,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -57,16 +61,34 @@ def work_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"{purpose}_{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a scratch table that outlives any executor, and read from there.
+class Scratch:
+    """Intermediate tables that outlive any executor. Leaving a ``with`` block removes those that it stored."""
 
-    Unlike a cache or a row checkpoint, the table lets each later reader prune columns and row groups.
-    It is removed when the application ends.
-    """
-    folder = work_folder(frame.sparkSession, "intermediate")
-    stored = folder.write_table(frame)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return stored
+    def __init__(self) -> None:
+        self._made: list[Folder] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for folder in self._made:
+            folder.file_system.delete(folder.hadoop_path, True)
+
+    def store(self, frame: DataFrame, **options: Any) -> DataFrame:
+        """Compute ``frame`` once, into a new folder, and read from there.
+
+        Unlike a cache or a row checkpoint, the table lets each later reader prune columns and row groups.
+        """
+        folder = work_folder(frame.sparkSession, "intermediate")
+        stored = folder.write_table(frame, **options)
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+        self._made.append(folder)
+        return stored
+
+
+def materialize(frame: DataFrame, **options: Any) -> DataFrame:
+    """Compute ``frame`` once, into a scratch table that is removed when the application ends."""
+    return Scratch().store(frame, **options)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
