@@ -19,7 +19,7 @@ from functools import reduce
 
 import regex
 
-from safetylake.llm.documents import WORD_PATTERN
+from safetylake.llm.documents import WORD_PATTERN, words_of
 from safetylake.llm.transducers import State, Symbol, Transducer
 
 # The built-in words of each class: English, with the commonest German, French and Spanish function words.
@@ -38,6 +38,7 @@ WORD_CLASSES = {
     "pause": ", : and but",
     "stop": ". ! ? ;",
 }
+_TRIGGERS = ("insult", "slight", "harm")
 _MATCHES = ("abuse", "threat")
 _CLAUSE_ENDS = ("stop", "line_end")
 _ALPHABET = (*WORD_CLASSES, "word", "line_end", *_MATCHES)
@@ -100,12 +101,12 @@ class AbuseGrammar:
         built_in = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
         self._weights = {word: weight for word, weight in (insults or {}).items() if built_in.get(word) in (None, "slight")}
         self._classes = built_in | dict.fromkeys(self._weights, "insult") | {"\n": "line_end"}
-        self._triggers = {word for word, symbol in self._classes.items() if symbol in ("insult", "slight", "harm")}
+        self._triggers = {word.encode() for word, symbol in self._classes.items() if symbol in _TRIGGERS}
 
     def clauses(self, text: str) -> list[dict]:
         """The clauses that hold a match: ``start`` and ``end`` in code points, the worst ``kind``, and ``weight``."""
         # Without one of these words no path writes a match.
-        if self._triggers.isdisjoint(_TOKEN.findall(text.lower())):
+        if self._triggers.isdisjoint(words_of(text)):
             return []
         return list(self._matched_clauses(text))
 

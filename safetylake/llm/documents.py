@@ -9,13 +9,18 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 # A word is a run of letters, their marks, and digits.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+_OTHER_SEPARATOR = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]")
+_BLANK_ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 # Python objects are made for about this much of an Arrow batch at a time.
 SLICE_BYTES = 1 << 20
@@ -40,6 +45,17 @@ def words_column() -> Column:
     return F.regexp_extract_all(F.lower(text_column()), F.lit(WORD_PATTERN), 0).alias("words")
 
 
+def words_of(text: str) -> list[bytes]:
+    """The same words as ``words_column`` finds, in UTF-8, for code that runs in a Python worker."""
+    lowered = text.lower() if text.isascii() else _OTHER_SEPARATOR.sub(" ", text.lower())
+    return lowered.encode().translate(_BLANK_ASCII_SEPARATORS).split()
+
+
+def keyed_words(docs: DataFrame) -> DataFrame:
+    """``document`` and ``words``. A generator yields the key, so that exploding the words cannot compute it anew."""
+    return docs.select(F.explode(F.array(document_key())).alias("document"), "text").select("document", words_column())
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``document`` and the struct ``row``, inside which no column can clash with those that are joined on."""
     return docs.select(document_key(), F.struct("*").alias("row"))

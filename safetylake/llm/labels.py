@@ -1,6 +1,6 @@
 """The labelled rows from which the classifiers may learn, and those that are held out to measure them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safetylake.llm.documents import id_column, text_column
@@ -20,12 +20,18 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return per_id.where("label = greatest").drop("greatest")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_label: bool = False) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents, chosen by a hash of the id.
 
-    The choice is made on ids alone, so only the chosen texts are shuffled. An id with several texts gives one.
+    With ``per_label`` the bound holds for each label, so the caller must have bounded their number. The choice
+    is made on ids alone, so only the chosen texts are shuffled. An id with several texts gives one.
     """
     present = labels.join(docs.select(id_column()).distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    if per_label:
+        rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        chosen = present.withColumn("rank", rank).where(F.col("rank") <= max_examples)
+    else:
+        chosen = present.orderBy(*order).limit(max_examples)
     examples = docs.select(id_column(), text_column()).join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
