@@ -9,16 +9,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safetylake.llm import licenses, quality, token_output, toxicity
+from safetylake.llm import jaccard_join, licenses, mixing, page_differencing, pii, quality, token_output, toxicity
 from safetylake.llm.byte_cnn import ByteCnn
+from safetylake.llm.decontamination import Benchmark
+from safetylake.llm.domains import DomainClassifier
 from safetylake.llm.exact_dedup import DigestIndex
 from safetylake.llm.labels import is_held_out, training_labels
+from safetylake.llm.pii_patterns import KINDS
 from safetylake.llm.tokenizing import TextEncoder
 from safetylake.session import work_folder
 from safetylake.sources.tables import read_table
 from safetylake.storage import Folder
 
 MIN_TOXICITY = 0.5
+LANGUAGE_MIXTURE = mixing.Mixture({"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2})
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 # The notices whose word-for-word occurrences the license report counts on their own.
@@ -94,3 +98,48 @@ def packed_and_verified(docs: DataFrame, folder: Folder, tokenizer_dir: str | No
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, written as token shards to a new folder and read back."""
     return packed_and_verified(_documents(spark, data_dir), work_folder(spark, "token_shards"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard_join.similarity_classes(_documents(spark, data_dir))
+
+
+def benchmark_of(spark: SparkSession, data_dir: str) -> Benchmark:
+    return Benchmark(read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it holds most closely, where."""
+    return benchmark_of(spark, data_dir).report(_documents(spark, data_dir))
+
+
+def language_classifier(docs: DataFrame) -> DomainClassifier:
+    """A classifier whose domains are the languages with which the rows of ``docs`` are labelled."""
+    return DomainClassifier.fit(docs, training_labels(docs, "lang"))
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's posteriors, rate and copies in a corpus of the same size with the target language weights."""
+    docs = _documents(spark, data_dir)
+    return mixing.mixing_plan(docs, language_classifier(docs), LANGUAGE_MIXTURE)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the validated spans by kind and as a checksum, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("validated", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(_documents(spark, data_dir), pii.fit_pii_model())
+    return found.withColumn("validated", F.filter("spans", lambda span: span.validated)).select(
+        "doc_id", *map(count, KINDS), F.sha2(listed("validated"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_differencing.extract_main_text(read_table(spark, data_dir, "pages"))
