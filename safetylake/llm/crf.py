@@ -11,7 +11,8 @@ SWEEPS = 8
 class Graph(NamedTuple):
     """Nodes with some weighted features each, and edges from ``left`` to ``right`` nodes.
 
-    An edge's potential is its kind's reward for equal labels, plus the transition table times its ``chain_weight``.
+    An edge's log potential is its strength times its kind's reward for equal labels and, if it ``is_chain``, the
+    table of transitions.
     """
 
     features: np.ndarray
@@ -19,7 +20,8 @@ class Graph(NamedTuple):
     left: np.ndarray
     right: np.ndarray
     kinds: np.ndarray
-    chain_weights: np.ndarray
+    is_chain: np.ndarray
+    strengths: np.ndarray
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -40,7 +42,8 @@ class Crf(NamedTuple):
 
     def _potentials(self, graph: Graph) -> np.ndarray:
         same = np.eye(len(self.transitions))[:, :, None]
-        return np.exp(same * self.agreements[graph.kinds] + self.transitions[:, :, None] * graph.chain_weights)
+        scores = same * self.agreements[graph.kinds] + self.transitions[:, :, None] * graph.is_chain
+        return np.exp(scores * graph.strengths)
 
     def _propagate(self, graph: Graph, potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The nodes' beliefs, and those of each edge's left and right node without that edge's message."""
@@ -61,13 +64,13 @@ class Crf(NamedTuple):
         potentials = self._potentials(graph)
         beliefs, from_left, from_right = self._propagate(graph, potentials)
         pairs = from_left[:, None] * potentials * from_right
-        by_pair = truth[:, None, graph.left] * truth[:, graph.right] - pairs / pairs.sum(axis=(0, 1))
+        by_pair = (truth[:, None, graph.left] * truth[:, graph.right] - pairs / pairs.sum(axis=(0, 1))) * graph.strengths
         by_feature = (
             np.bincount(graph.features.ravel(), (graph.values * surplus).ravel(), self.emissions.shape[1])
             for surplus in truth - beliefs
         )
         by_kind = np.bincount(graph.kinds, by_pair.trace(), len(self.agreements))
-        return self._make([np.stack(list(by_feature)), by_pair @ graph.chain_weights, by_kind])
+        return self._make([np.stack(list(by_feature)), by_pair @ graph.is_chain, by_kind])
 
     @classmethod
     def fit(

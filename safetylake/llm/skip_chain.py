@@ -100,28 +100,31 @@ class SkipChain:
         slots = np.arange(len(_CONTEXT))[:, None] * 2 + is_number
         is_telling = _IS_TELLING[context]
         groups = _mention_groups([tokens[node] for node in nodes.tolist()], is_number, self.texts)
-        # The mentions of a word share one dose of commonplace features, so mere repetition is no evidence either way.
-        shares = 1 / np.bincount(groups)[groups]
 
         before = np.flatnonzero(np.diff(nodes) == 1)
         is_wordlike = ~is_number & (context[0] != _CODE["upper"])
+        chain_kinds = np.where(is_wordlike[before] & is_wordlike[before + 1], _NEIGHBOURING_WORDS, _OTHER_NEIGHBOURS)
         anchors = _anchors(groups, is_telling.sum(axis=0))
         repeats = np.flatnonzero(anchors != np.arange(len(nodes)))
+        # The mentions of a word share one dose of commonplace features, and the repeats of a pair of words one
+        # dose of their bond, so that mere repetition is no evidence for or against an entity.
         self.graph = Graph(
             features=slots * len(_CLASSES) + context,
-            values=np.where(is_telling, 1.0, shares),
+            values=np.where(is_telling, 1.0, _shares(groups)),
             left=np.concatenate([before, anchors[repeats]]),
             right=np.concatenate([before + 1, repeats]),
-            kinds=np.concatenate(
-                [
-                    np.where(is_wordlike[before] & is_wordlike[before + 1], _NEIGHBOURING_WORDS, _OTHER_NEIGHBOURS),
-                    np.where(is_number[repeats], _SAME_NUMBER, _SAME_WORD),
-                ]
-            ),
-            chain_weights=np.concatenate([np.minimum(shares[before], shares[before + 1]), np.zeros(len(repeats))]),
+            kinds=np.concatenate([chain_kinds, np.where(is_number[repeats], _SAME_NUMBER, _SAME_WORD)]),
+            is_chain=np.arange(len(before) + len(repeats)) < len(before),
+            strengths=np.append(_shares(groups[before] * len(nodes) + groups[before + 1]), np.ones(len(repeats))),
         )
 
 
+def _shares(keys: np.ndarray) -> np.ndarray:
+    """One over the number of times that each key occurs."""
+    _, distinct, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / counts[distinct]
+
+
 def _mark_mailboxes(tokens: list[str], classes: np.ndarray) -> None:
     for at in np.flatnonzero(classes == _CODE["@"]).tolist():
         if tokens[at - 2] == "." and tokens[at - 1].isalpha() and tokens[at - 3].isalpha():
