@@ -3,19 +3,20 @@
 import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from safetylake.domain import HOTSPOT_GRID_DEGREES, REPORTING_YEARS, WEATHER_GRID_DEGREES
-from safetylake.errors import QualityGateError
-from safetylake.operators.frames import count_rows
-from safetylake.session import for_each, in_parallel
+from safetylake.errors import InvalidInputError, QualityGateError
+from safetylake.operators.frames import count_rows, small_frame
+from safetylake.session import checkpoint, for_each, in_parallel
 from safetylake.sources import landing
 from safetylake.sources.releases import COLLISIONS, DATASETS
 from safetylake.sources.tables import read_table
-from safetylake.sources.weather import fetch_worklist
+from safetylake.sources.weather import RESPONSE_SCHEMA, fetch_worklist, needed_files
 from safetylake.storage import Folder
 from safetylake.warehouse import ingestion, layers, staging, verification
 from safetylake.warehouse.audit import utc_now
@@ -35,21 +36,24 @@ STEPS = (
     "verify_load",
 )
 SUCCESS, FAILED = "SUCCESS", "FAILED"
+LAYOUTS = ("tables", "landing-zone", "files")
 
 _SETTINGS = "settings.json"
+_DATA_FOLDER = "data_folder.json"
 _CODE_LABEL_SCHEMA = "code_list string, code int, label string"
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """``max_collisions`` makes a trial run on a reproducible sample."""
+    """``max_collisions`` makes a trial run on a reproducible sample; ``force_weather`` reuses no earlier file."""
 
     years: Sequence[int] = REPORTING_YEARS
     max_reject_rate: float = MAX_REJECT_RATE
     weather_grid: float = WEATHER_GRID_DEGREES
     hotspot_grid: float = HOTSPOT_GRID_DEGREES
     max_collisions: int | None = None
+    force_weather: bool = False
 
     @classmethod
     def of_run(cls, lake: Folder, run_id: str) -> "RefreshSettings":
@@ -85,23 +89,45 @@ class RefreshInputs:
         return cls(releases, tables["code_labels"], tables.get("weather_files"))
 
     @classmethod
-    def from_files(
-        cls, downloads: Folder, *, skip_weather: bool = False, quoted_line_breaks: bool = True
-    ) -> "RefreshInputs":
+    def from_files(cls, downloads: Folder, *, skip_weather: bool = False) -> "RefreshInputs":
         """Downloaded files: CSV under ``releases``, JSON under ``weather`` if there is any, and ``code_labels.csv``.
 
         Both folders may have a subfolder per download; of the files with one name, the newest counts.
         """
-        releases = ingestion.downloaded_releases(downloads / "releases", quoted_line_breaks=quoted_line_breaks)
+        releases = ingestion.Downloads(downloads / "releases")
         code_labels = downloads.spark.read.csv(
             (downloads / "code_labels.csv").path, _CODE_LABEL_SCHEMA, header=True, escape='"', mode="FAILFAST"
         )
-        if skip_weather or (downloads / "weather").is_empty():
+        if skip_weather:
             return cls(releases, code_labels, None)
+        if (downloads / "weather").is_empty():
+            return cls(releases, code_labels, small_frame(downloads.spark, [], RESPONSE_SCHEMA))
         responses = landing.newest_copies(landing.read_files(downloads / "weather"), suffix=".json")
         return cls(releases, code_labels, responses.selectExpr("file_name", "content AS body"))
 
 
+@dataclass(frozen=True)
+class DataFolder:
+    """Where a run's inputs are, in one of :data:`LAYOUTS`. It is stored with the run, and opened only for landing."""
+
+    path: str | None = None
+    layout: str = "tables"
+    skip_weather: bool = False
+
+    @classmethod
+    def of_run(cls, lake: Folder, run_id: str) -> "DataFolder":
+        return cls(**(RunFolders(lake, run_id).reports.read_json(_DATA_FOLDER) or {}))
+
+    def open(self, spark: SparkSession) -> RefreshInputs:
+        if self.path is None:
+            raise InvalidInputError("the run has to land its input, but no data folder was given")
+        if self.layout == "files":
+            return RefreshInputs.from_files(Folder(spark, self.path), skip_weather=self.skip_weather)
+        return RefreshInputs.from_data_dir(
+            spark, self.path, skip_weather=self.skip_weather, from_landing_zone=self.layout == "landing-zone"
+        )
+
+
 @dataclass(frozen=True)
 class StepResult:
     rows_in: int | None = None
@@ -114,8 +140,9 @@ def _total_rows(tables: Mapping[str, DataFrame]) -> int:
 
 
 def _landing_result(manifest: DataFrame) -> StepResult:
-    files, rows = manifest.selectExpr("count(row_count)", "coalesce(sum(row_count), 0)").first()
-    return StepResult(rows_out=rows, message=f"{files} files landed")
+    counts = ("count(row_count)", "count_if(status = 'CACHED')", "count_if(status = 'FAILED')")
+    rows, files, reused, failed = manifest.selectExpr("coalesce(sum(row_count), 0)", *counts).first()
+    return StepResult(rows_out=rows, message=f"{files} files landed, {reused} of them reused; {failed} not available")
 
 
 class Refresh:
@@ -125,23 +152,29 @@ class Refresh:
         self,
         lake: Folder,
         run_id: str,
-        inputs: RefreshInputs,
+        inputs: RefreshInputs | DataFolder,
         settings: RefreshSettings = DEFAULT_REFRESH,
         database: str | None = None,
     ) -> None:
         self._spark = lake.spark
-        self._inputs = inputs
+        self._source = inputs
         self._settings = settings
         self.run_id = run_id
         self.folders = RunFolders(lake, run_id)
         self.warehouse = Warehouse(lake, database)
 
+    @cached_property
+    def _inputs(self) -> RefreshInputs:
+        return self._source.open(self._spark) if isinstance(self._source, DataFolder) else self._source
+
     def run(self, steps: Iterable[str] = STEPS) -> None:
         """Run the steps in turn. A failure ends the run and is raised; the logs are published in any case."""
         steps = list(steps)
         if unknown := [step for step in steps if step not in STEPS]:
             raise ValueError(f"unknown steps {unknown}; choose from {', '.join(STEPS)}")
-        self.folders.reports.write_json(_SETTINGS, asdict(self._settings) | {"years": list(self._settings.years)})
+        self.folders.reports.write_json(_SETTINGS, asdict(replace(self._settings, years=list(self._settings.years))))
+        if isinstance(self._source, DataFolder):
+            self.folders.reports.write_json(_DATA_FOLDER, asdict(self._source))
         try:
             for step in steps:
                 self.attempt(step)
@@ -189,18 +222,17 @@ class Refresh:
         return result
 
     def land_files(self) -> StepResult:
+        inputs = self._inputs
         manifest, _ = in_parallel(
             self._spark,
-            lambda: self._inputs.releases.land(self.folders),
-            lambda: self.folders.raw_code_labels.write_table(self._inputs.code_labels),
+            lambda: inputs.releases.land(self.folders),
+            lambda: self.folders.raw_code_labels.write_table(inputs.code_labels),
         )
         return _landing_result(manifest)
 
     def stage_files(self) -> StepResult:
-        staged = {
-            dataset.table: staging.stage(self._inputs.releases.read(self.folders, dataset), dataset)
-            for dataset in DATASETS
-        }
+        landed = for_each(self._spark, DATASETS, lambda dataset: ingestion.landed_records(self.folders, dataset))
+        staged = {dataset.table: staging.stage(records, dataset) for dataset, records in landed.items()}
         if self._settings.max_collisions is None:
             rows = _total_rows(self.folders.staging.write_all(staged))
             return StepResult(rows, rows, "all records staged")
@@ -208,17 +240,18 @@ class Refresh:
         return StepResult(_total_rows(staged), _total_rows(self.folders.staging.write_all(sample)), "a sample staged")
 
     def land_weather(self) -> StepResult:
-        """Also lists the cells and years that the run's collisions need, for whoever downloads the weather."""
-        responses = self._inputs.weather_responses
-
-        def write_worklist() -> None:
-            if responses is not None:
-                collisions = self.folders.staging.read(COLLISIONS.table)
-                worklist = fetch_worklist(collisions, responses, date.today(), self._settings.weather_grid)
-                (self.folders.reports / "weather_worklist").write_table(worklist)
-
+        """Lands all that is offered and all that the collisions need, and lists what is still to be downloaded."""
+        offered = self._inputs.weather_responses
+        if offered is None:
+            return _landing_result(ingestion.skip_weather(self.folders))
+        needed = checkpoint(needed_files(self.folders.staging.read(COLLISIONS.table), self._settings.weather_grid))
+        wanted = needed.select("file_name").union(offered.select("file_name"))
+        manifest = ingestion.land_weather(self.folders, wanted, offered, force=self._settings.force_weather)
+        worklist = fetch_worklist(needed, manifest.where(f"status <> '{FAILED}'"), date.today())
         result, _ = in_parallel(
-            self._spark, lambda: _landing_result(ingestion.land_weather(self.folders, responses)), write_worklist
+            self._spark,
+            lambda: _landing_result(manifest),
+            lambda: (self.folders.reports / "weather_worklist").write_table(worklist),
         )
         return result
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from safetylake.functions.sql import literal, named
+from safetylake.functions.sql import add_columns, literal, named
 from safetylake.operators.frames import spread
 from safetylake.operators.lookup import Lookup
 from safetylake.session import checkpoint
 from safetylake.storage import Folder
 
+_PIECE_SCHEMA = "file_name string, piece int, head string, content string, length bigint"
 # Parquet's defaults suit small rows. With whole files as rows, they would make row groups of gigabytes.
 _WHOLE_FILE_PARQUET = {
     "parquet.block.size": 16 << 20,
@@ -62,7 +63,7 @@ def newest_copies(files: DataFrame, suffix: str = ".csv") -> DataFrame:
 def land_copies(files: DataFrame, run_id: str, target: Folder) -> DataFrame:
     """Store the newest earlier copy of each release, unchanged, as the raw layer of ``run_id``; return it.
 
-    The layer is a table of whole files like the landing zone, plus each copy's ``source_run_id`` and ``source_path``.
+    The layer is like the landing zone, with each file as one piece and its ``source_run_id`` and ``source_path``.
     """
     earlier = files.where(f"run_id IS DISTINCT FROM {literal(run_id)}")
     copies = newest_copies(earlier).select(
@@ -70,6 +71,15 @@ def land_copies(files: DataFrame, run_id: str, target: Folder) -> DataFrame:
         "file_name",
         "modified_at",
         "content",
-        *named(source_run_id="run_id", source_path="file_path"),
+        *named(source_run_id="run_id", source_path="file_path", piece="0", head="''"),
     )
-    return target.write_table(copies, **_WHOLE_FILE_PARQUET)
+    return write_pieces(copies, target)
+
+
+def write_pieces(pieces: DataFrame, target: Folder) -> DataFrame:
+    """Store pieces of files (file_name, piece, head, content, ...) with their ``length``, and return them."""
+    return target.write_table(add_columns(pieces, length="bigint(octet_length(content))"), **_WHOLE_FILE_PARQUET)
+
+
+def landed_pieces(target: Folder) -> DataFrame:
+    return target.read_table(_PIECE_SCHEMA)

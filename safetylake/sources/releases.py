@@ -1,20 +1,15 @@
 """The coded CSV releases of collisions, vehicles and casualties: their fields, and reading them by header."""
 
-import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import starmap
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from safetylake.functions.parsing import trimmed
-from safetylake.functions.sql import ddl, evaluated_once, literal, literal_array, mapped, named
-from safetylake.operators.duplicates import keep_first
-from safetylake.operators.frames import small_frame, spread, union_all
+from safetylake.functions.sql import evaluated_once, literal, literal_array, mapped, named
+from safetylake.operators.frames import spread
 from safetylake.operators.lookup import Lookup
-from safetylake.operators.ordering import number_rows
+from safetylake.operators.ordering import running_total
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,19 +108,10 @@ HEADER_ALIASES = {
     "accident_severity": "collision_severity",
 }
 
-# A row id is the file's number followed by this many bits for the record's place in the file.
-_PLACE_BITS = 40
-# Spark's increasing ids count a task's records in their low 33 bits. A task reads fewer records than a split
-# has bytes, so the places in one split never reach those of the next.
-_PLACE_IN_FILE = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}L"
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 # CSV as patterns. All repetitions are possessive, so that matching is linear in fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
-_log = logging.getLogger(__name__)
-
 
 def _fields(record: str) -> str:
     quoted = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
@@ -148,21 +134,23 @@ def files_of(files: DataFrame, dataset: Dataset) -> DataFrame:
     return files.where(_is_file_of(dataset))
 
 
-def parse_releases(files: DataFrame, dataset: Dataset) -> DataFrame:
+def parse_releases(files: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
     """Split whole CSV files (file_name, content) into (file_name, record_no) and the dataset's fields as text.
 
     Spark's CSV reader matches columns by position, so it needs one scan per header layout. Here each file's
-    own header decides where its fields are, and any number of layouts is read in one pass.
+    own header decides where its fields are, and any number of layouts is read in one pass. Further columns of
+    the files can be kept.
     """
     positions = f"transform({literal_array(dataset.fields)}, name -> int(array_position(header, name)) - 1)"
-    with_header = files.selectExpr("file_name", "content", f"{evaluated_once(_header('content'))} AS header")
-    located = with_header.selectExpr("file_name", "content", f"{evaluated_once(positions)} AS positions")
+    file = ["file_name", *keep]
+    with_header = files.selectExpr(*file, "content", f"{evaluated_once(_header('content'))} AS header")
+    located = with_header.selectExpr(*file, "content", f"{evaluated_once(positions)} AS positions")
     all_records = f"regexp_extract_all(content, r'{_RECORD}', 1)"
-    records = located.selectExpr("file_name", "positions", f"posexplode({all_records}) AS (record_no, record)")
-    shared_out = spread(records.where("record_no > 0 AND record <> ''"), "file_name", "record_no")
-    split = shared_out.selectExpr("file_name", "record_no", "positions", f"{_fields('record')} AS fields")
+    records = located.selectExpr(*file, "positions", f"posexplode({all_records}) AS (record_no, record)")
+    shared_out = spread(records.where("record_no > 0 AND record <> ''"), *file, "record_no")
+    split = shared_out.selectExpr(*file, "record_no", "positions", f"{_fields('record')} AS fields")
     values = {name: f"get(fields, positions[{slot}])" for slot, name in enumerate(dataset.fields)}
-    return split.select("file_name", *named(record_no="bigint(record_no)", **values))
+    return split.select(*file, *named(record_no="bigint(record_no)", **values))
 
 
 def missing_columns(files: DataFrame) -> DataFrame:
@@ -173,48 +161,15 @@ def missing_columns(files: DataFrame) -> DataFrame:
     return report.where("size(missing_columns) > 0")
 
 
-def _with_row_ids(records: DataFrame, source_files: DataFrame, dataset: Dataset) -> DataFrame:
-    file_numbers = Lookup(number_rows(source_files, "file_no", ["source_file"]), ["source_file"])
-    row_id = f"shiftleft(bigint(file_no), {_PLACE_BITS}) + place"
-    return file_numbers.attach(records, ["place"]).select(*named(row_id=row_id), "source_file", *dataset.fields)
-
-
-def records_in_load_order(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """The files' raw records with their lineage: ``row_id`` rises by file name, then by place in the file."""
-    records = parse_releases(files, dataset).withColumnsRenamed({"file_name": "source_file", "record_no": "place"})
-    return _with_row_ids(records, files.selectExpr("file_name AS source_file"), dataset)
-
+def records_in_load_order(pieces: DataFrame, dataset: Dataset) -> DataFrame:
+    """The raw records of landed pieces with their lineage: ``row_id`` rises by file name, then by place in the file.
 
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files that are not empty, grouped by the column names in their first line."""
-    if not paths:
-        return {}
-    lines = spark.read.text(list(paths)).where(r"_metadata.file_block_start = 0 AND value NOT IN ('', '\ufeff')")
-    placed = lines.select("value", *named(uri="_metadata.file_path", place=_PLACE_IN_FILE))
-    layouts = defaultdict(list)
-    for uri, header in keep_first(placed, ["uri"], ["place"]).selectExpr("uri", _header("value")).toLocalIterator():
-        layouts[tuple(header)].append(unquote(uri))
-    return layouts
-
-
-def scan_releases(
-    spark: SparkSession, paths: Sequence[str], dataset: Dataset, *, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """The same as :func:`records_in_load_order`, but streamed from files of any size that have distinct names.
-
-    The files of each header layout share one scan of Spark's CSV reader. If they are known to have no
-    ``quoted_line_breaks``, each file is also split between tasks.
+    An id is the bytes of all pieces before the record's own plus its number there. A piece has fewer records than
+    bytes, so ids are unique for any number of files, and nothing has to be parsed or counted to hand them out.
     """
-
-    def scan(header: tuple[str, ...], files: list[str]) -> DataFrame:
-        if missing := [name for name in dataset.fields if name not in header]:
-            _log.warning("%d files such as %s lack the columns %s", len(files), files[0], ", ".join(missing))
-        by_position = ddl({f"_c{position}": "string" for position in range(len(header))})
-        fields = {name: "string(NULL)" if name in missing else f"_c{header.index(name)}" for name in dataset.fields}
-        records = spark.read.csv(files, by_position, header=True, escape='"', multiLine=quoted_line_breaks)
-        return records.select(*named(source_file=_FILE_NAME, place=_PLACE_IN_FILE, **fields))
-
-    nothing = small_frame(spark, [], ddl({"source_file": "string", "place": "bigint"} | dataset.text_fields))
-    records = union_all([nothing, *starmap(scan, _files_by_header(spark, paths).items())])
-    names = small_frame(spark, ({"source_file": path.rpartition("/")[2]} for path in paths), "source_file string")
-    return _with_row_ids(records, names, dataset)
+    key = ["file_name", "piece"]
+    ends = running_total(pieces.select(*key, "length"), "length", "end", key)
+    offsets = Lookup(ends.selectExpr(*key, "end - length AS offset"), key)
+    readable = offsets.attach(pieces, key).selectExpr("file_name", "offset", "concat(head, content) AS content")
+    records = parse_releases(readable, dataset, "offset")
+    return records.select(*named(row_id="offset + record_no", source_file="file_name"), *dataset.fields)

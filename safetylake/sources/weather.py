@@ -1,16 +1,18 @@
 """Hourly weather responses: which ones a refresh needs, landing them, and turning them into readings."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from safetylake.domain import LATITUDE_RANGE, LONGITUDE_RANGE, WEATHER_GRID_DEGREES, WEATHER_MEASURES
+from safetylake.executor_files import stored_as_file, with_file_content
 from safetylake.functions import geo
 from safetylake.functions.parsing import decimal_number, finite, json_object, local_minute
 from safetylake.functions.sql import add_columns, between, ddl, evaluated_once, literal, named
 from safetylake.operators.duplicates import keep_first
-from safetylake.operators.frames import small_frame, spread
+from safetylake.operators.frames import spread
+from safetylake.sources.landing import size_and_checksum
 from safetylake.storage import Folder
 
 RESPONSE_SCHEMA = "file_name string, body string"
@@ -18,16 +20,19 @@ READING_KEY = {"weather_cell_id": "string", "weather_time": "timestamp_ntz"}
 READING_TYPES = READING_KEY | dict.fromkeys(WEATHER_MEASURES, "double")
 ARCHIVE_LAG = timedelta(days=7)
 
+# The table that lists the JSON files of a landed folder, with the run that took each from the archive, and when.
+INDEX = "index"
+INDEX_SCHEMA = """file_name string, file_path string, fetched_by string, fetched_at timestamp_ntz,
+    row_count bigint, bytes bigint, sha256 string"""
+
 
 def weather_cell_id(grid: float) -> str:
     """The id of the weather grid point nearest to the row's coordinates."""
     return geo.point_id(geo.nearest_grid_line("latitude", grid), geo.nearest_grid_line("longitude", grid), 2)
 
 
-def fetch_worklist(
-    collisions: DataFrame, landed: DataFrame, run_date: date, grid: float = WEATHER_GRID_DEGREES
-) -> DataFrame:
-    """The grid cells and years in which staged collisions lie, each 'cached' in ``landed`` or still to 'fetch'."""
+def needed_files(collisions: DataFrame, grid: float = WEATHER_GRID_DEGREES) -> DataFrame:
+    """The grid cells and years in which staged collisions lie, each with the ``file_name`` of its response."""
     placed = collisions.where(
         f"collision_date IS NOT NULL AND {between('latitude', LATITUDE_RANGE)}"
         f" AND {between('longitude', LONGITUDE_RANGE)}"
@@ -40,8 +45,12 @@ def fetch_worklist(
         )
     ).distinct()
     cell_id = geo.point_id("cell_lat", "cell_lon", 2)
-    wanted = add_columns(needed, weather_cell_id=cell_id, file_name=f"concat('cell_', {cell_id}, '_', year, '.json')")
-    return wanted.join(landed.selectExpr("file_name", "'cached' AS status"), "file_name", "left").select(
+    return add_columns(needed, weather_cell_id=cell_id, file_name=f"concat('cell_', {cell_id}, '_', year, '.json')")
+
+
+def fetch_worklist(needed: DataFrame, landed: DataFrame, run_date: date) -> DataFrame:
+    """The requests for the ``needed`` files, each 'cached' in ``landed`` or still to 'fetch'."""
+    return needed.join(landed.selectExpr("file_name", "'cached' AS status"), "file_name", "left").select(
         "weather_cell_id",
         "year",
         "cell_lat",
@@ -54,18 +63,32 @@ def fetch_worklist(
     )
 
 
-def write_responses(responses: DataFrame, folder: Folder) -> None:
-    """Land (file_name, body) rows as one JSON text file each, in a subfolder that carries the name."""
-    by_name = spread(responses.selectExpr("url_encode(file_name) AS file_name", "body"), "file_name")
-    by_name.write.mode(folder.write_mode).partitionBy("file_name").text(folder.path)
+def fetched_now(responses: DataFrame, run_id: str) -> DataFrame:
+    """(file_name, body) rows, marked as taken from the archive by this run."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return responses.select("file_name", "body", *named(fetched_by=literal(run_id), fetched_at=literal(now)))
+
+
+def write_responses(fetched: DataFrame, folder: Folder) -> DataFrame:
+    """Land each fetched body unchanged as a JSON file, and return the folder's index."""
+    hours = "bigint(coalesce(json_array_length(get_json_object(body, '$.hourly.time')), 0))"
+    index = spread(fetched, "file_name").select(
+        "file_name",
+        stored_as_file((folder / "files").uri, "file_name", "body").alias("file_path"),
+        "fetched_by",
+        "fetched_at",
+        *named(row_count=hours, **size_and_checksum("body")),
+    )
+    return (folder / INDEX).write_table(index)
+
+
+def with_bodies(index: DataFrame) -> DataFrame:
+    return with_file_content(spread(index, "file_path"), "file_path", "body")
 
 
 def read_responses(folder: Folder) -> DataFrame:
-    """The responses landed in ``folder`` as (file_name, body); no rows if there are none."""
-    if folder.is_empty():
-        return small_frame(folder.spark, [], RESPONSE_SCHEMA)
-    files = folder.spark.read.schema("value string, file_name string").text(folder.path, wholetext=True)
-    return files.selectExpr("url_decode(coalesce(file_name, '')) AS file_name", "value AS body")
+    """The responses landed in ``folder`` as (file_name, body)."""
+    return with_bodies((folder / INDEX).read_table("file_name string, file_path string")).drop("file_path")
 
 
 def _parsed(responses: DataFrame, arrays: list[str]) -> DataFrame:

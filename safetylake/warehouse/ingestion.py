@@ -5,20 +5,28 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from safetylake.errors import NotPublishedError
 from safetylake.functions.sql import add_columns, ddl, literal, named
+from safetylake.operators.duplicates import keep_first
 from safetylake.operators.frames import require_columns, select_or_null, small_frame, spread, write_findings
-from safetylake.session import for_each
+from safetylake.operators.lookup import Lookup
+from safetylake.session import checkpoint, for_each
 from safetylake.sources import landing, releases, weather
+from safetylake.sources.pieces import PIECE_BYTES, read_pieces
 from safetylake.sources.releases import DATASETS, LINEAGE, Dataset
 from safetylake.storage import Folder
 from safetylake.warehouse.audit import INGESTION_LOG, utc_now
 from safetylake.warehouse.store import RunFolders
 
-MAX_WHOLE_FILE_BYTES = 32 << 20
 REGISTER_SOURCE = "road register"
 WEATHER_SOURCE = "weather archive"
 
+# The raw layer says itself in which form it holds the releases, so that staging needs nothing else.
+_RELEASE_FORM = "releases.json"
+_RECORDS, _PIECES = "records", "pieces"
+
 
 class ReleaseSource(Protocol):
     """Where a refresh gets its collisions, vehicles and casualties."""
@@ -26,9 +34,6 @@ class ReleaseSource(Protocol):
     def land(self, run: RunFolders) -> DataFrame:
         """Store and log the files, and return their manifest."""
 
-    def read(self, run: RunFolders, dataset: Dataset) -> DataFrame:
-        """The landed records as text fields with their lineage. Reads nothing but the raw layer."""
-
 
 def _log_files(run: RunFolders, source: str, manifest: DataFrame) -> DataFrame:
     """Store a manifest (file_name, file_path, status, ...) among the run's reports, log it, and return it."""
@@ -62,15 +67,12 @@ class RecordTables:
             (run.raw_releases / dataset.table).write_csv(spread(declared, "row_id"))
 
         for_each(run.raw.spark, DATASETS, write)
+        run.raw.write_json(_RELEASE_FORM, _RECORDS)
         files = landing.read_files(run.raw_releases).selectExpr(
             "file_path", "substring_index(file_path, '/', -2) AS file_name", "'SUCCESS' AS status", "content"
         )
         return _log_files(run, REGISTER_SOURCE, landing.manifest(files))
 
-    def read(self, run: RunFolders, dataset: Dataset) -> DataFrame:
-        schema = ddl(LINEAGE | dataset.text_fields)
-        return (run.raw_releases / dataset.table).read_csv(schema).fillna({"source_file": ""})
-
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -80,47 +82,81 @@ class LandingZone:
 
     def land(self, run: RunFolders) -> DataFrame:
         copies = landing.land_copies(self.files, run.run_id, run.raw_releases)
+        run.raw.write_json(_RELEASE_FORM, _PIECES)
         taken = add_columns(copies, status="IF(source_run_id IS NULL, 'SUCCESS', 'CACHED')", url="source_path")
         return _log_files(run, REGISTER_SOURCE, landing.manifest(taken))
 
-    def read(self, run: RunFolders, dataset: Dataset) -> DataFrame:
-        files = releases.files_of(run.raw_releases.read_table("file_name string, content string"), dataset)
-        report = run.reports / f"missing_columns_{dataset.table}"
-        write_findings(releases.missing_columns(files), report, f"{dataset.name} files lack columns")
-        return releases.records_in_load_order(files, dataset)
 
+@dataclass(frozen=True)
+class Downloads:
+    """CSV files of any size and with any headers under a folder; the newest of each name is landed unchanged.
 
-def downloaded_releases(folder: Folder, *, quoted_line_breaks: bool = True) -> ReleaseSource:
-    """The newest CSV files under ``folder``: landed whole if all are small, else streamed and landed in parts."""
-    files = landing.read_files(folder)
-    listing = landing.newest_copies(files.drop("content"))
-    if listing.where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
-        return LandingZone(files)
+    ``piece_bytes`` sets how finely the parsing is shared between tasks, and changes no record.
+    """
 
-    def scan(dataset: Dataset) -> DataFrame:
-        paths = [row.file_path for row in releases.files_of(listing, dataset).select("file_path").collect()]
-        return releases.scan_releases(folder.spark, paths, dataset, quoted_line_breaks=quoted_line_breaks)
+    folder: Folder
+    piece_bytes: int = PIECE_BYTES
 
-    return RecordTables({dataset.table: scan(dataset) for dataset in DATASETS})
+    def land(self, run: RunFolders) -> DataFrame:
+        newest = landing.newest_copies(landing.read_files(self.folder).drop("content"))
+        pieces = landing.write_pieces(read_pieces(newest, self.piece_bytes), run.raw_releases)
+        run.raw.write_json(_RELEASE_FORM, _PIECES)
+        places = named(file_path=f"concat({literal(f'raw/{run.run_id}/')}, file_name)", url="file_path")
+        manifest = pieces.where("sha256 IS NOT NULL").select("file_name", *places, "row_count", "bytes", "sha256")
+        return _log_files(run, REGISTER_SOURCE, add_columns(manifest, status="'SUCCESS'"))
+
+
+def landed_records(run: RunFolders, dataset: Dataset) -> DataFrame:
+    """The landed records as text fields with their lineage, from the raw layer alone. Reports missing columns."""
+    form = run.raw.read_json(_RELEASE_FORM)
+    if form is None:
+        raise NotPublishedError(f"run {run.run_id} has landed no files")
+    if form == _RECORDS:
+        schema = ddl(LINEAGE | dataset.text_fields)
+        return (run.raw_releases / dataset.table).read_csv(schema).fillna({"source_file": ""})
+    pieces = releases.files_of(landing.landed_pieces(run.raw_releases), dataset)
+    report = run.reports / f"missing_columns_{dataset.table}"
+    write_findings(releases.missing_columns(pieces.where("piece = 0")), report, f"{dataset.name} files lack columns")
+    return releases.records_in_load_order(pieces, dataset)
 
 
-def land_weather(run: RunFolders, responses: DataFrame | None) -> DataFrame:
-    """Store and log the weather responses, and return their manifest. Without any, the source is SKIPPED."""
+def skip_weather(run: RunFolders) -> DataFrame:
+    """Land no weather at all, log the source as SKIPPED, and return that manifest."""
     spark = run.raw.spark
-    if responses is None:
-        weather.write_responses(small_frame(spark, [], weather.RESPONSE_SCHEMA), run.raw_weather)
-        skipped = [{"file_name": "hourly weather", "status": "SKIPPED", "message": "the run goes without weather"}]
-        schema = "file_name string, file_path string, status string, message string, row_count bigint"
-        return _log_files(run, WEATHER_SOURCE, small_frame(spark, skipped, schema))
-
-    weather.write_responses(responses, run.raw_weather)
-    manifest = weather.read_responses(run.raw_weather).select(
-        "file_name",
-        *named(
-            file_path="input_file_name()",
-            status="'SUCCESS'",
-            row_count="bigint(coalesce(json_array_length(get_json_object(body, '$.hourly.time')), 0))",
-            **landing.size_and_checksum("body"),
-        ),
-    )
+    nothing = weather.fetched_now(small_frame(spark, [], weather.RESPONSE_SCHEMA), run.run_id)
+    weather.write_responses(nothing, run.raw_weather)
+    skipped = [{"file_name": "hourly weather", "status": "SKIPPED", "message": "the run goes without weather"}]
+    schema = "file_name string, file_path string, status string, message string, row_count bigint"
+    return _log_files(run, WEATHER_SOURCE, small_frame(spark, skipped, schema))
+
+
+def land_weather(run: RunFolders, wanted: DataFrame, archive: DataFrame, *, force: bool = False) -> DataFrame:
+    """Store and log the responses that ``wanted`` names, and return their manifest with each one's ``status``.
+
+    The most recently fetched copy that another run of the lake holds is reused (CACHED), unless ``force`` is set.
+    Otherwise the file is taken from ``archive`` (SUCCESS). One that cannot be had is FAILED and stops nothing.
+    """
+    names = checkpoint(wanted.select("file_name").distinct())
+    held = None if force else _newest_held_weather(run, names)
+    missing = names if held is None else names.join(held, "file_name", "left_anti")
+    taken = weather.fetched_now(Lookup(missing, ["file_name"]).attach(archive, ["body"], "left_semi"), run.run_id)
+    if held is not None:
+        taken = taken.unionByName(weather.with_bodies(held).select(taken.columns))
+    index = weather.write_responses(taken, run.raw_weather)
+    outcomes = names.join(index, "file_name", "left").join(add_columns(missing, asked="TRUE"), "file_name", "left")
+    manifest = add_columns(
+        outcomes,
+        status="CASE WHEN fetched_by IS NULL THEN 'FAILED' WHEN asked THEN 'SUCCESS' ELSE 'CACHED' END",
+        message="coalesce(concat('fetched by ', fetched_by), 'neither held nor in the archive')",
+    ).drop("asked")
     return _log_files(run, WEATHER_SOURCE, manifest)
+
+
+def _newest_held_weather(run: RunFolders, names: DataFrame) -> DataFrame | None:
+    """The index rows of the most recently fetched copies among the other runs; None if none has landed weather."""
+    indexes = [index.path for other in run.others() if (index := other.raw_weather / weather.INDEX).exists()]
+    if not indexes:
+        return None
+    copies = run.raw.spark.read.schema(weather.INDEX_SCHEMA).parquet(*indexes).join(names, "file_name", "left_semi")
+    newest = keep_first(copies, ["file_name"], [F.desc("fetched_at"), "file_path"])
+    return checkpoint(newest.repartition(run.raw.spark.sparkContext.defaultParallelism))

@@ -92,13 +92,14 @@ def sample_collisions_with_children(spark: SparkSession, data_dir: str, size: in
 def weather_fetch_worklist(spark: SparkSession, data_dir: str, run_date: date = WORKLIST_DATE) -> DataFrame:
     """The grid cells and years that need weather, and whether each is already landed."""
     raw = RawData(spark, data_dir)
-    return weather.fetch_worklist(raw.staged(COLLISIONS), raw.table("weather_files"), run_date)
+    return weather.fetch_worklist(weather.needed_files(raw.staged(COLLISIONS)), raw.table("weather_files"), run_date)
 
 
 def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the weather responses as JSON files and stage one reading per grid cell and hour."""
     run = _new_run(spark)
-    weather.write_responses(read_table(spark, data_dir, "weather_files"), run.raw_weather)
+    fetched = weather.fetched_now(read_table(spark, data_dir, "weather_files"), run.run_id)
+    weather.write_responses(fetched, run.raw_weather)
     return layers.stage_landed_weather(run)
 
 

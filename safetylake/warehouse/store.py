@@ -13,7 +13,7 @@ from safetylake.session import for_each
 from safetylake.storage import Folder
 from safetylake.warehouse.audit import AuditTables, LogFiles, utc_now
 from safetylake.warehouse.quality import CLEANED_TYPES
-from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES
+from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES, FACTS
 from safetylake.warehouse.staging import STAGED_TYPES
 
 FIRST_RUN = "run1"
@@ -51,6 +51,7 @@ class RunFolders:
     """The layers and logs of one run, each under ``<lake>/<layer>/run-<id>``."""
 
     def __init__(self, lake: Folder, run_id: str) -> None:
+        self._lake = lake
         self.run_id = run_id
         self.raw = (lake / "raw").of_run(run_id)
         self.raw_releases = self.raw / "releases"
@@ -62,6 +63,10 @@ class RunFolders:
         self.reports = (lake / "reports").of_run(run_id)
         self.logs = LogFiles((lake / "logs").of_run(run_id))
 
+    def others(self) -> list["RunFolders"]:
+        """The lake's other runs that have landed something."""
+        return [RunFolders(self._lake, run_id) for run_id in (self._lake / "raw").run_ids() if run_id != self.run_id]
+
 
 class Warehouse:
     """The 16 analytics tables as a catalog database, the published latest copy, and the audit tables.
@@ -79,30 +84,41 @@ class Warehouse:
         self.audit = AuditTables(self._folder / "audit")
 
     def load(self, run_id: str, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all analytics tables with a run's, and publish that run as the latest."""
+        """Replace all analytics tables with a run's, and publish that run as the latest.
+
+        Each file of a fact holds one range of days, so a query for some dates skips the others by their statistics.
+        """
         snapshot_id = uuid.uuid4().hex
-        snapshot = self._snapshot(snapshot_id)
-        snapshot.write_all({name: tables[name] for name in ANALYTICS_TABLES})
-        self._point_catalog_at(snapshot)
+        by_date = {name: tables[name].orderBy("date_key", *FACTS[name].key) for name in FACTS}
+        self._snapshot(snapshot_id).write_all({name: tables[name] for name in ANALYTICS_TABLES} | by_date)
         self._folder.write_json(_LATEST_MARKER, {"run_id": run_id, "snapshot": snapshot_id, "loaded_at": utc_now()})
+        self._follow_marker()
 
     def published_run(self) -> str | None:
         """The run that the latest copy names; None before the first load."""
         marker = self._folder.read_json(_LATEST_MARKER)
         return marker and marker["run_id"]
 
-    def latest(self) -> Layer:
-        """The published copy, for readers that have the files but not the catalog."""
+    def published(self) -> tuple[str, Layer]:
+        """The published run and its tables, which belong together and stay as they are whatever is loaded later."""
         marker = self._folder.read_json(_LATEST_MARKER)
         if marker is None:
             raise NotPublishedError(f"no run has been loaded into {self._folder.path}")
-        return self._snapshot(marker["snapshot"])
+        return marker["run_id"], self._snapshot(marker["snapshot"])
+
+    def latest(self) -> Layer:
+        """The published copy, for readers that have the files but not the catalog."""
+        return self.published()[1]
 
     def tables(self) -> dict[str, DataFrame]:
-        """The analytics tables through the catalog. A catalog that lacks them gets them from the latest copy."""
-        if not self._spark.catalog.databaseExists(self.database):
-            self._point_catalog_at(self.latest())
-        return for_each(self._spark, ANALYTICS_TABLES, lambda name: self._spark.table(self._qualified(name)))
+        """The published analytics tables through the catalog, whichever process loaded them."""
+
+        def current(name: str) -> DataFrame:
+            self._spark.catalog.refreshTable(self._qualified(name))
+            return self._spark.table(self._qualified(name))
+
+        self._follow_marker()
+        return for_each(self._spark, ANALYTICS_TABLES, current)
 
     def all_tables(self) -> dict[str, DataFrame]:
         return self.tables() | {name: self.audit.table(name) for name in AUDIT_TABLES}
@@ -118,15 +134,22 @@ class Warehouse:
     def _qualified(self, table: str) -> str:
         return f"`{self.database}`.{table}"
 
-    def _point_catalog_at(self, snapshot: Layer) -> None:
+    def _follow_marker(self) -> None:
+        """Point the catalog at the published snapshot, unless the database's comment shows that this is done."""
+        snapshot, catalog = self.latest(), self._spark.catalog
+        pointer = f"Serves {snapshot.folder.uri}"
+        if catalog.databaseExists(self.database) and catalog.getDatabase(self.database).description == pointer:
+            return
+
         def location(folder: Folder) -> str:
             return f"LOCATION {literal(folder.uri)}"
 
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {location(self._folder / 'database')}")
         for name, table in ANALYTICS_TABLES.items():
             qualified, place = self._qualified(name), location(snapshot.folder / name)
-            if self._spark.catalog.tableExists(qualified):
+            if catalog.tableExists(qualified):
                 self._spark.sql(f"ALTER TABLE {qualified} SET {place}")
             else:
                 comment = literal(table.comment)
                 self._spark.sql(f"CREATE TABLE {qualified} ({table.ddl}) USING parquet COMMENT {comment} {place}")
+        self._spark.sql(f"COMMENT ON DATABASE `{self.database}` IS {literal(pointer)}")

@@ -7,13 +7,15 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from safetylake.functions.sql import ddl
+from safetylake.functions.sql import add_columns, ddl
+from safetylake.operators.duplicates import mark_repeats
 from safetylake.operators.frames import small_frame
 from safetylake.sources import landing, releases
 from safetylake.sources.releases import COLLISIONS, HEADER_ALIASES, VEHICLES, Dataset
-from safetylake.warehouse import queries
+from safetylake.warehouse import ingestion, queries
 from safetylake.warehouse.staging import stage
-from tests.support import assert_same_rows, by_key, rows, settings
+from safetylake.warehouse.store import RunFolders
+from tests.support import assert_same_rows, by_key, rows
 
 FILES = "file_name string, content string"
 LANDED = "file_path string, run_id string, file_name string, modified_at timestamp_ntz, content string"
@@ -31,13 +33,15 @@ def read_with_python(name: str, content: str, dataset: Dataset) -> list[dict]:
 
 
 def random_release(draw: random.Random) -> str:
-    """A made-up file with a shuffled, padded and partly repeated header, and awkward fields."""
-    header = draw.choices([*list(VEHICLES.fields)[:4], " Accident_Index ", "VEHICLE_TYPE", "extra"], k=5)
+    """A made-up file with a shuffled, padded and partly repeated header, awkward fields and mixed line ends."""
+    header = draw.choices([*list(VEHICLES.fields)[:4], " Accident_Index ", "VEHICLE_TYPE", "site\nnotes"], k=5)
     values = ["1", "", " ", "a,b", 'say "x"', '"', "two\nlines", "two\r\n\r\nlines", "tŷ", "back\\"]
     text = io.StringIO()
     line_end = draw.choice(["\n", "\r\n"])
-    writer = csv.writer(text, lineterminator=line_end, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
-    writer.writerows([header, *(draw.choices(values, k=draw.randrange(8)) for _ in range(draw.randrange(6)))])
+    quoting = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+    for record in [header, *(draw.choices(values, k=draw.randrange(8)) for _ in range(draw.randrange(6)))]:
+        line_end = draw.choice([line_end, line_end, "\n", "\r\n"])
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerow(record)
     start = draw.choice(["", "\ufeff", line_end, "\ufeff" + line_end])
     return start + text.getvalue().removesuffix(draw.choice(["", line_end]))
 
@@ -52,10 +56,26 @@ def test_files_are_split_as_pythons_csv_module_splits_them(table):
     assert_same_rows(releases.parse_releases(table(FILES, files), VEHICLES), expected)
 
 
-def test_the_landing_zones_newest_collision_files_are_staged(spark, medium_data):
-    copies = pq.read_table(f"{medium_data}/landed_files.parquet").to_pylist()
+def newest_releases(data_dir: str) -> dict[str, str]:
+    copies = pq.read_table(f"{data_dir}/landed_files.parquet").to_pylist()
     copies.sort(key=lambda copy: (copy["modified_at"], copy["file_path"]))
-    newest = {copy["file_name"]: copy["content"] for copy in copies}
+    return {copy["file_name"]: copy["content"] for copy in copies if copy["file_name"].endswith(".csv")}
+
+
+def test_the_landing_zones_gaps_are_the_fields_that_a_newest_header_lacks(spark, small_data):
+    def gaps(name: str, content: str) -> list[str]:
+        header = next(filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))), [])
+        present = {HEADER_ALIASES.get(field.strip().lower(), field.strip().lower()) for field in header}
+        (dataset,) = (dataset for dataset in releases.DATASETS if name.startswith(dataset.name))
+        return [field for field in dataset.fields if field not in present]
+
+    expected = [(name, gaps(name, content)) for name, content in sorted(newest_releases(small_data).items())]
+    found = rows(queries.release_schema_gaps(spark, small_data), "file_name", "missing_columns")
+    assert found == [entry for entry in expected if entry[1]] != []
+
+
+def test_the_landing_zones_newest_collision_files_are_staged(spark, medium_data):
+    newest = newest_releases(medium_data)
     records = [
         record
         for name, content in newest.items()
@@ -74,28 +94,48 @@ def test_missing_columns_are_reported_per_file(table):
     assert rows(releases.missing_columns(table(FILES, files))) == [("vehicle-2.csv", ["vehicle_type"])]
 
 
-def test_load_order_is_file_name_then_place_in_the_file(table):
-    files = table(FILES, [("vehicle-2024.csv", "collision_index\nc"), ("vehicle-2023.csv", "accident_index\nb\na")])
-    ordered = rows(releases.records_in_load_order(files, VEHICLES), "row_id", "collision_index")
-    assert [index for _, index in ordered] == ["b", "a", "c"]
+def test_load_order_is_file_name_then_place_however_much_was_landed_before(table):
+    files = table(FILES, [("vehicle-2024.csv", "collision_index\nc\nb"), ("vehicle-2023.csv", "accident_index\nb\na")])
+    # The first file claims the bytes of 2 ** 25 files of 64 GB each.
+    pieces = add_columns(files, piece="0", head="''", length=f"IF(file_name < 'vehicle-2024', {2**61}L, 19L)")
+    records = mark_repeats(releases.records_in_load_order(pieces, VEHICLES), ["collision_index"], "row_id", "again")
+    assert rows(records, "row_id", "collision_index", "again") == [
+        (1, "b", False),
+        (2, "a", False),
+        (2**61 + 1, "c", False),
+        (2**61 + 2, "b", True),
+    ]
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_large_files_are_streamed_to_the_same_records_in_the_same_order(spark, table, folder, quoted_line_breaks):
-    files = {
-        "vehicle-2023 a+b.csv": "\ufeffAccident_Index,x,vehicle_type\r\n" + "".join(f"A{n},,9\r\n" for n in range(900)),
-        "vehicle-2024-a.csv": 'vehicle_type,collision_index\n1,"B, ""2"""\n\n2\n3,C,surplus',
-        "vehicle-2024-b.csv": "vehicle_type,collision_index\n" + "".join(f"1,{n}\n" for n in range(999, 0, -1)),
-        "vehicle-2024-c.csv": 'collision_index\n"two\nlines"' if quoted_line_breaks else "",
-    }
+@pytest.mark.parametrize("piece_bytes", [1, 40, 1 << 20])
+def test_downloads_are_landed_unchanged_and_give_the_same_records_in_pieces_of_any_size(folder, piece_bytes):
+    draw = random.Random(5)
+    contents = [
+        "collision_index,vehicle_type,extra\r\nA,30,keep\r\nB,40,keep\nC,50,keep\nD,60,keep\r\n",
+        '"site\nnotes",collision_index,vehicle_type\nx,E,30\n',
+        'vehicle_type,collision_index\n5" pipe,x\n\ufeffy,z\n6" pipe,"two\nlines"\n7,w',
+        "\ufeffAccident_Index,x,vehicle_type\r\n" + "".join(f"A{number},,9\r\n" for number in range(300)),
+        *filter(None, (random_release(draw) for _ in range(60))),
+    ]
+    files = {f"vehicle-{at:02d} a+b%20.csv": content for at, content in enumerate(contents)}
     for name, content in files.items():
-        folder.write_text(name, content)
-    whole = releases.records_in_load_order(table(FILES, list(files.items())), VEHICLES)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
-        paths = [(folder / name).path for name in reversed(files)]
-        streamed = rows(releases.scan_releases(spark, paths, VEHICLES, quoted_line_breaks=quoted_line_breaks))
-    assert [record[1:] for record in streamed] == [record[1:] for record in rows(whole)]
-    assert len({record[0] for record in streamed}) == len(streamed)
+        (folder / "downloads").write_text(name, content)
+    run = RunFolders(folder / "lake", "run")
+    manifest = ingestion.Downloads(folder / "downloads", piece_bytes).land(run)
+
+    whole = small_frame(folder.spark, ({"file_name": name, "content": files[name]} for name in files), FILES)
+    figures = ("file_name", "row_count", "bytes", "sha256")
+    assert rows(manifest, *figures) == rows(landing.manifest(whole), *figures)
+    pieces = rows(landing.landed_pieces(run.raw_releases), "file_name", "piece", "content")
+    assert {name: "".join(piece[2] for piece in pieces if piece[0] == name) for name in files} == files
+    assert (len(pieces) > len(files)) == (piece_bytes < 1 << 20)
+
+    expected = [record for name, content in files.items() for record in read_with_python(name, content, VEHICLES)]
+    found = rows(ingestion.landed_records(run, VEHICLES), "row_id", "source_file", *VEHICLES.fields)
+    assert [record[1:] for record in found] == [tuple(map(row.get, ["file_name", *VEHICLES.fields])) for row in expected]
+    assert len({record[0] for record in found}) == len(found)
+    report = (run.reports / "missing_columns_vehicles").read_table("file_name string, missing_columns array<string>")
+    assert rows(report) == rows(releases.missing_columns(whole))
 
 
 def test_the_manifest_counts_physical_lines_and_utf8_bytes(table):

@@ -1,8 +1,11 @@
 from datetime import date, datetime
+from pathlib import Path
 
 from safetylake.sources import weather
 from safetylake.sources.releases import COLLISIONS
+from safetylake.warehouse.ingestion import land_weather
 from safetylake.warehouse.staging import stage
+from safetylake.warehouse.store import RunFolders
 from tests.builders import raw_records, weather_body, weather_files
 from tests.support import rows
 
@@ -12,7 +15,7 @@ HOURS = [f"2023-10-29T0{hour}:00" for hour in range(6)]
 def test_a_bad_entry_or_array_costs_nothing_but_itself(spark):
     body = weather_body(
         HOURS,
-        temperature_2m=[1.5, "2.5", "n/a", True, float("nan"), {"a": [1]}],
+        temperature_2m=[1.5, "2.5", "n/a", True, "NaN", {"a": [1]}],
         precipitation="unavailable",
         cloud_cover={"a": [1]},
         rain=[0.1],
@@ -43,7 +46,8 @@ def test_landed_responses_without_readings_are_reported(spark, folder):
     good = weather_body(HOURS).replace(", ", ",\n")
     # Deliberately cut off or emptied, made up for the test.
     bodies = [good, good[:-1], "", weather_body([]), weather_body(HOURS, cell=None)]
-    weather.write_responses(weather_files(spark, *bodies), folder)
+    bodies += [weather_body(HOURS, rain=[float("nan"), 1]), good + '],"x":[1']
+    weather.write_responses(weather.fetched_now(weather_files(spark, *bodies), "run"), folder)
     landed = weather.read_responses(folder)
     assert weather.hourly_readings(landed).count() == len(HOURS)
     assert rows(weather.skipped_responses(landed)) == [
@@ -51,17 +55,20 @@ def test_landed_responses_without_readings_are_reported(spark, folder):
         ("cell_2.json", "not a complete JSON object"),
         ("cell_3.json", "holds no hours"),
         ("cell_4.json", "names no grid cell"),
+        ("cell_5.json", "not a complete JSON object"),
+        ("cell_6.json", "not a complete JSON object"),
     ]
 
 
 def test_responses_keep_awkward_names_when_landed(table, folder):
     names = sorted(["", "_x.json", ".y", "../b.json", "a b:c*?[1].json", "tŷ.json", "A%20+.json", "007"])
-    weather.write_responses(table(weather.RESPONSE_SCHEMA, [(name, "{}") for name in names]), folder)
+    responses = table(weather.RESPONSE_SCHEMA, [(name, "{}") for name in names])
+    weather.write_responses(weather.fetched_now(responses, "run"), folder)
     assert [name for (name,) in rows(weather.read_responses(folder), "file_name")] == names
 
 
 def test_no_responses_give_an_empty_table_with_all_columns(spark, folder):
-    weather.write_responses(weather_files(spark), folder)
+    weather.write_responses(weather.fetched_now(weather_files(spark), "run"), folder)
     readings = weather.hourly_readings(weather.read_responses(folder))
     assert readings.isEmpty()
     assert dict(readings.dtypes) == weather.READING_TYPES
@@ -72,7 +79,22 @@ def test_the_worklist_stops_where_the_archive_does(spark, table):
         spark, COLLISIONS, {}, {"latitude": "52.5"}, {"date": "01/01/2025"}, {"latitude": "61.01"}, {"date": "x"}
     )
     landed = table("file_name string", ["cell_52.00_0.00_2024.json", "cell_52.00_-0.00_2025.json"])
-    assert rows(weather.fetch_worklist(stage(raw, COLLISIONS), landed, date(2025, 1, 3))) == [
+    assert rows(weather.fetch_worklist(weather.needed_files(stage(raw, COLLISIONS)), landed, date(2025, 1, 3))) == [
         ("52.00_0.00", 2024, 52, 0, date(2024, 1, 1), date(2024, 12, 27), "cached"),
         ("52.00_0.00", 2025, 52, 0, date(2025, 1, 1), date(2024, 12, 27), "fetch"),
     ]
+
+
+def test_a_run_reuses_the_newest_copy_that_another_run_fetched(table, folder):
+    def land(run_id: str, force: bool = False, **archive: str) -> list[tuple]:
+        run, offered = RunFolders(folder, run_id), table(weather.RESPONSE_SCHEMA, list(archive.items()))
+        manifest = land_weather(run, table("file_name string", ["a", "b"]), offered, force=force)
+        files = rows(manifest, "file_name", "status", "fetched_by", "file_path")
+        assert all(path is None or run.raw_weather.path in path for *_, path in files)
+        return [(status, by, path and Path(path.removeprefix("file:")).read_bytes()) for _, status, by, path in files]
+
+    for _ in range(2):
+        assert land("z", a="old\n", unwanted="x") == [("SUCCESS", "z", b"old\n"), ("FAILED", None, None)]
+    assert land("y", a="new", b="") == [("CACHED", "z", b"old\n"), ("SUCCESS", "y", b"")]
+    assert land("x", force=True, a="new") == [("SUCCESS", "x", b"new"), ("FAILED", None, None)]
+    assert land("w") == [("CACHED", "x", b"new"), ("CACHED", "y", b"")]
