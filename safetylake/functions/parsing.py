@@ -1,5 +1,7 @@
 """Reading typed values out of untrusted text. Whatever cannot be read becomes null; nothing raises."""
 
+import secrets
+
 from safetylake.functions.sql import between, let, literal
 
 # The characters with the Unicode property White_Space.
@@ -16,6 +18,10 @@ _ISO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 _ISO_LOCAL = rf"\A{_ISO_MINUTE}\z"
 _ISO_WITH_OFFSET = rf"\A({_ISO_MINUTE})(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A member name that no text can know.
+_GUARD = f"guard_{secrets.token_hex(16)}"
+
 
 def _group(text: str, pattern: str, group: int = 1) -> str:
     return f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
@@ -94,10 +100,11 @@ def utc_time(text: str) -> str:
 def json_object(text: str, schema: str) -> str:
     """The members of ``schema`` as a struct if ``text`` is exactly one complete JSON object, else null.
 
-    ``from_json`` alone ignores text after the object and may return part of a torn one. So the text is
-    parsed inside an envelope, whose last member is reached only if the text was well formed.
+    ``from_json`` alone ignores text after the object, and returns part of one that is torn or malformed inside.
+    So the syntax is checked first, with the text and then a guard in an array. The guard comes out as its second
+    and last element only if the text is exactly one value, and the text cannot supply a guard of its own.
     """
-    envelope = f"""concat('{{"found":[', {text}, '],"complete":true}}')"""
-    envelope_schema = literal(f"found ARRAY<STRUCT<{schema}>>, complete BOOLEAN")
-    parsed = f"from_json({envelope}, {envelope_schema}, map('allowSingleQuotes', 'false'))"
-    return let(parsed, "e", "IF(e.complete AND size(e.found) = 1, e.found[0], NULL)")
+    guarded = f"""concat('[', {text}, ',{{"{_GUARD}":true}}]')"""
+    elements = f"from_json({guarded}, 'ARRAY<STRUCT<{_GUARD} BOOLEAN>>', {_STRICT_JSON})"
+    is_one_object = let(elements, "e", f"size(e) = 2 AND get(e, 0) IS NOT NULL AND get(e, 1).{_GUARD}")
+    return f"IF({is_one_object}, from_json({text}, {literal(schema)}, {_STRICT_JSON}), NULL)"

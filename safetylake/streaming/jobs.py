@@ -5,8 +5,6 @@ it keeps running. Either way it can be stopped at any moment without losing or r
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +18,7 @@ from safetylake.model.registry import Bundle
 from safetylake.monitoring import service
 from safetylake.monitoring.policy import DEFAULT_POLICY
 from safetylake.operators.duplicates import keep_first
+from safetylake.session import session_with
 from safetylake.sources.prediction_log import IS_OK, OUTCOME_MEMBERS, log_records
 from safetylake.sources.requests import request_outcomes
 from safetylake.storage import Folder
@@ -51,8 +50,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def _session(self) -> SparkSession:
+        return self.inbox.spark
+
     def _reader(self) -> DataStreamReader:
-        return self.inbox.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return self._session().readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         self.inbox.create()
@@ -64,18 +66,6 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, and keeps this one for the life of its state."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 class LogAggregation(StreamJob):
     """A running aggregate of the prediction log, kept as a table of the rows that each batch changed.
 
@@ -90,8 +80,12 @@ class LogAggregation(StreamJob):
         """The aggregate of log records, with one row per ``key``."""
 
     def deliver(self, rows: DataFrame) -> None:
-        # To JSON a carriage return is the same as a line feed, and it does not end the line.
-        rows.selectExpr(r"replace(line, '\n', '\r')").write.mode("append").text(self.inbox.path)
+        # To JSON a carriage return is the same as a line feed, and it does not end the line. The space keeps the
+        # reader from taking a byte order mark off whichever line happens to come first in a file.
+        rows.selectExpr(r"concat(' ', replace(line, '\n', '\r'))").write.mode("append").text(self.inbox.path)
+
+    def _session(self) -> SparkSession:
+        return session_with(self.inbox.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
 
     @cached_property
     def _changes(self) -> DataFrame:
@@ -106,8 +100,7 @@ class LogAggregation(StreamJob):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         self._output.create()
-        with _shuffle_partitions(self.inbox.spark, STATE_PARTITIONS):
-            return super().start(interval)
+        return super().start(interval)
 
     def result(self) -> DataFrame:
         changes = self._output.read_table(add_columns(self._changes, batch="0L").schema, recursiveFileLookup=True)

@@ -99,6 +99,8 @@ def test_only_one_complete_json_object_is_read(check):
     # Deliberately corrupted text, made up for the test.
     broken = ['{"a": 1', '{"a": 1, "b": {"c": 2}', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}']
     broken += ['{"a": 1,}', '{"a": 1, "b": tru}', "{'a': 1}", '{"a": 1}, "b": 2', '[{"a": 1}]', "null", "5", '""', " "]
+    broken += ['{"a": 1}],"x":[1', '{"a": 1}],"complete":true} garbage', '{"a": 1},{}]', '{"a": 1}]', ""]
+    broken += ['{"a": NaN}', '{"a": 1, "b": -Infinity}', '{"a": 1, "b": {"c": [NaN, 1]}}', '{"a": [Infinity]}']
     good = {' {"a": 1, "b": [{}]}\r': {"a": 1}, '{"A": 1}': {"a": None}, '{"a": "wrong type"}': {"a": None}}
     check(parsing.json_object("x", "a INT"), good | dict.fromkeys([*broken, None]))
 

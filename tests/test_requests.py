@@ -19,7 +19,7 @@ def test_each_field_is_judged_by_type_and_range(spark):
         {"Hour": 99, "unknown": {"deep": [None]}},
     ]
     refused = [
-        *({"hour": value} for value in (24, -1, 7.5, None, True, "seven", "", [7], float("nan"))),
+        *({"hour": value} for value in (24, -1, 7.5, None, True, "seven", "", [7], "NaN")),
         *({"speed_limit": value} for value in (9.99, "fast", "", False, {}, "NaN", 1e308)),
         *({"involves_bus": value} for value in (None, 2, "maybe", "1.0", " yes", "", [])),
         *({"nation": value} for value in (None, 5, True, ["Wales"])),
@@ -76,3 +76,11 @@ def test_coercion_takes_the_objects_of_a_batch_at_their_positions(spark):
     mixed = {"records": [5, {"hour": 1}, None, '{"hour": 2}', [{"hour": 3}], {}]}
     calls = requests(spark, mixed, json.dumps(mixed)[:-1], {"hour": 4}, {"records": {"hour": 5}}, is_batch=True)
     assert rows(coerce_records(calls), "request_id", "record_no", "hour") == [(0, 2, 1), (0, 6, None)]
+
+
+def test_a_body_with_trailing_text_or_a_bare_nan_is_no_json_object(spark):
+    good = json.dumps(GOOD_REQUEST)
+    # Deliberately corrupted text, made up for the test.
+    bodies = [good + '],"x":[1', good + '],"complete":true} garbage']
+    bodies += [GOOD_REQUEST | {"temperature_c": float("nan")}, GOOD_REQUEST | {"unknown": [float("inf")]}]
+    assert rows(request_outcomes(requests(spark, *bodies)), "bad_fields") == [(["body"],)] * len(bodies)

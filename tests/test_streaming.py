@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from safetylake.domain import RAW_FEATURES
-from safetylake.monitoring.service import hourly_metrics
+from safetylake.monitoring.service import hourly_metrics, service_summary
 from safetylake.sources.prediction_log import log_records
 from safetylake.sources.requests import request_outcomes
 from safetylake.sources.tables import read_table
@@ -29,6 +29,24 @@ def test_a_late_line_counts_in_its_own_hour(spark, folder):
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_a_byte_order_mark_spoils_its_line_wherever_the_stream_is_cut(spark, folder, deliveries):
+    lines = log_table(spark, log_line(), "\ufeff" + log_line())
+    job = jobs.HourlyServiceMetrics(folder / "inbox", folder)
+    for delivery in range(deliveries):
+        job.deliver(lines.where(f"line_no % {deliveries} = {delivery}").coalesce(1))
+        job.catch_up()
+    assert rows(job.result(), "requests") == rows(hourly_metrics(log_records(lines)), "requests") == [(1,)]
+
+
+def test_a_line_with_a_bare_nan_or_trailing_text_is_no_record(spark):
+    lines = [log_line(latency_ms=latency) for latency in (10, 20, 30, float("nan"), float("inf"))]
+    # Deliberately corrupted text, made up for the test.
+    lines += [log_line(input={"hour": float("nan")}), lines[0] + '],"x":[1', lines[0] + '],"complete":true} garbage']
+    summary = service_summary(log_records(log_table(spark, *lines)))
+    assert rows(summary, "requests", "latency_p95_ms", "latency_max_ms") == [(3, 29, 30)]
+
+
 def test_a_batch_that_was_stored_but_not_committed_is_not_counted_twice(spark, small_data, folder):
     class CrashesAfterStoring(jobs.HourlyServiceMetrics):
         def _store(self, changed, batch_id):
