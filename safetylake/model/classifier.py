@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safetylake.domain import SEVERITIES
-from safetylake.errors import InvalidInputError
 from safetylake.functions.numbers import half_even
 from safetylake.functions.sql import add_columns, array, named, nth
 from safetylake.model.features import engineer
@@ -21,8 +20,6 @@ from safetylake.session import in_parallel
 from safetylake.sources.prediction_log import PROBABILITY_COLUMNS
 from safetylake.storage import Folder
 
-# A model travels to every task, so its number of inputs must not grow with the data.
-MAX_CATEGORY_SLOTS = 20_000
 MIN_TRAIN_TASKS = 8
 TRAIN_ROWS_PER_TASK = 500_000
 PROBABILITY_PLACES = 5
@@ -46,13 +43,6 @@ class Preparation:
     imputer: MedianImputer
     encoder: CategoryEncoder
 
-    def __post_init__(self) -> None:
-        if self.encoder.slot_count > MAX_CATEGORY_SLOTS:
-            raise InvalidInputError(
-                f"the categories have {self.encoder.slot_count} frequent values and a model takes at most "
-                f"{MAX_CATEGORY_SLOTS}; raise the number of rows that makes a value frequent"
-            )
-
     @cached_property
     def _numbers(self) -> dict[str, str]:
         """The filled inputs, without those that training never saw a value of, and the marks of their gaps."""
