@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from safetylake.operators.frames import never_broadcast
+from safetylake.operators.lookup import Lookup
+from safetylake.session import checkpoint
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -20,9 +21,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
 def mark_repeats(rows: DataFrame, keys: Sequence[str], row_id: str, flag: str) -> DataFrame:
     """Keep all rows and add ``flag``: true where a row with a smaller ``row_id`` has the same key.
 
-    The first ids are pre-aggregated and joined back on the unique ``row_id`` rather than on the key,
-    so the copies of a common key are spread evenly. Null keys count as equal.
+    The keys that repeat are found on the key columns alone, by a pre-aggregated shuffle, and only they are joined
+    back. So the rows themselves are not shuffled unless very many keys repeat. Null keys count as equal.
     """
-    firsts = rows.groupBy(*keys).agg(F.min(row_id).alias("_first")).select("_first")
-    joined = rows.join(never_broadcast(firsts), F.col(row_id) == F.col("_first"), "left")
-    return joined.withColumn(flag, F.isnull("_first")).drop("_first")
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    groups = keyed.groupBy("_key").agg(F.min(row_id).alias("_first"), F.count("*").alias("_rows"))
+    repeated = Lookup(checkpoint(groups.where("_rows > 1").drop("_rows")), ["_key"])
+    is_repeat = F.coalesce(F.col(row_id) > F.col("_first"), F.lit(False))
+    return repeated.attach(keyed, [row_id]).withColumn(flag, is_repeat).drop("_key", "_first")

@@ -1,15 +1,14 @@
 """Checking foreign keys, which Spark tables declare at best but never enforce."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from safetylake.functions.sql import literal, named, one_row_each, struct
 from safetylake.operators.frames import union_all
-
-_DEFINITION = -1
+from safetylake.operators.lookup import Lookup
+from safetylake.session import for_each
 
 
 @dataclass(frozen=True)
@@ -19,33 +18,37 @@ class ForeignKey:
     parent_table: str
     parent_column: str
 
+    @property
+    def parent(self) -> tuple[str, str]:
+        return self.parent_table, self.parent_column
+
 
-def count_orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> dict[ForeignKey, int]:
-    """For each foreign key, the number of rows whose value is null or absent from the parent table.
+def count_rows_and_orphans(
+    tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]
+) -> tuple[dict[str, int], dict[ForeignKey, int]]:
+    """The rows of each referring table, and for each key those whose value is null or absent from the parent.
 
-    Instead of one join per key, each table is scanned once for the key values that it defines or uses, and
-    one pre-aggregated shuffle brings every value's uses together with its definition.
+    All keys of a table are checked in the one pass that counts it, against measured lookups of the parents' values.
+    Only a parent that is too large to be broadcast costs a shuffle.
     """
-    mentions: dict[str, set[tuple[str, str, int]]] = defaultdict(set)
-    for number, key in enumerate(foreign_keys):
-        parent = f"{key.parent_table}.{key.parent_column}"
-        mentions[key.table].add((parent, key.column, number))
-        mentions[key.parent_table].add((parent, key.parent_column, _DEFINITION))
-
-    def mentioned_values(table: str) -> DataFrame:
-        return tables[table].selectExpr(
-            one_row_each(
-                struct(parent=literal(parent), value=f"string({column})", role=literal(role))
-                for parent, column, role in sorted(mentions[table])
-            )
-        )
-
-    uses = {f"uses_{number}": f"count_if(role = {number})" for number in range(len(foreign_keys))}
-    per_value = (
-        union_all(map(mentioned_values, mentions))
-        .groupBy("parent", "value")
-        .agg(*named(defined=f"bool_or(role = {_DEFINITION})", **uses))
-    )
-    undefined = per_value.where("value IS NULL OR NOT defined")
-    totals = undefined.selectExpr(*(f"coalesce(sum({name}), 0)" for name in uses)).first()
-    return dict(zip(foreign_keys, totals, strict=True))
+
+    def values_of(parent: tuple[str, str]) -> Lookup:
+        values = tables[parent[0]].select(F.col(parent[1]).alias("_value")).distinct()
+        return Lookup(values.withColumn("_found", F.lit(True)), ["_value"])
+
+    def counts_of(name: str) -> DataFrame:
+        rows = source = tables[name]
+        for number, key in enumerate(keys_of[name]):
+            probes, values = (frame.withColumn("_value", F.col(key.column)) for frame in (rows, source))
+            looked_up = parents[key.parent].attach(probes, source.columns, keys_of=values)
+            rows = looked_up.withColumnRenamed("_found", f"_found_{number}")
+        orphans = (F.count_if(F.isnull(f"_found_{number}")) for number in range(len(keys_of[name])))
+        return rows.select(F.lit(name).alias("name"), F.array(F.count("*"), *orphans).alias("counts"))
+
+    spark = next(iter(tables.values())).sparkSession
+    parents = for_each(spark, {key.parent for key in foreign_keys}, values_of)
+    referring = sorted({key.table for key in foreign_keys})
+    keys_of = {name: [key for key in foreign_keys if key.table == name] for name in referring}
+    counts = dict(union_all(map(counts_of, referring)).collect())
+    orphans = {key: counts[key.table][1 + keys_of[key.table].index(key)] for key in foreign_keys}
+    return {name: counts[name][0] for name in referring}, orphans

@@ -16,7 +16,9 @@ MAX_INLINE_ENTRIES = 1_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
-_SALTS_PER_PARTITION = 4
+# A key is hot from a quarter of a partition's rows on. Salts are hashed to partitions, so it takes many to be even.
+_HOT_KEYS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 40
 
@@ -65,8 +67,10 @@ class Lookup:
         """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        is_hot = self._hot_key_test(rows if keys_of is None else keys_of, least_share=1 / min(salts, MAX_HOT_KEYS))
+        partitions = shuffle_partitions(rows.sparkSession)
+        salts = min(_SALTS_PER_PARTITION * partitions, MAX_SALTS)
+        least_share = 1 / min(_HOT_KEYS_PER_PARTITION * partitions, MAX_HOT_KEYS)
+        is_hot = self._hot_key_test(rows if keys_of is None else keys_of, least_share)
         dealt = add_columns(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {salts})), 0)")
         copied = self._table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
         return dealt.join(never_broadcast(copied), [*self._keys, "_salt"], how).drop("_salt")
@@ -79,7 +83,9 @@ class Lookup:
         return is_in(key_hash, hashes.freqItems(["key_hash"], least_share).first()[0])
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, to a ``table`` that grows with them and has few rows per key.
 
     The rows of every key are dealt over some salts, and a table row is copied only to the salts that its key

@@ -8,10 +8,11 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from safetylake.functions.parsing import finite_number, whole_bigint
-from safetylake.functions.sql import ddl, is_in, literal, named, or_else
-from safetylake.operators.frames import select_or_null, union_all
+from safetylake.functions.sql import ddl, literal, named, or_else
+from safetylake.operators.frames import select_or_null, small_frame, union_all
 from safetylake.session import for_each
 from safetylake.storage import Folder
 from safetylake.warehouse.schema import AUDIT_TABLES
@@ -110,8 +111,9 @@ class AuditTables:
 
     def table(self, table: str) -> DataFrame:
         published, imported = self._parts(table)
-        schema, superseded = AUDIT_TABLES[table].ddl, is_in(or_else("run_id", ""), published.run_ids())
-        history = imported.read_table(schema).where(f"NOT {superseded}")
+        schema = AUDIT_TABLES[table].ddl
+        superseded = small_frame(self.folder.spark, ({"_run": run_id} for run_id in published.run_ids()), "_run string")
+        history = imported.read_table(schema).join(superseded, F.expr(f"{or_else('run_id', '')} = _run"), "left_anti")
         return published.read_table(schema, recursiveFileLookup=True).unionByName(history)
 
     def totals_by_run(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from safetylake.domain import WEATHER_MEASURES
 from safetylake.operators.frames import spread
 from safetylake.operators.lookup import Lookup
-from safetylake.session import in_parallel, materialize
+from safetylake.session import for_each, in_parallel, materialize
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES, Dataset
 from safetylake.sources.tables import read_table
 from safetylake.sources.weather import hourly_readings
@@ -60,8 +60,13 @@ class RawData:
         return quality.check_weather(self.staged_weather())
 
     def checked_tables(self) -> list[quality.Checked]:
-        children = [self.checked_children(dataset) for dataset in _CHILDREN]
-        return [self.checked_collisions, *children, self.checked_weather()]
+        return [self.checked_collisions, *self._both_children(self._parents), self.checked_weather()]
+
+    def _both_children(self, parents: Lookup) -> list[quality.Checked]:
+        def check(child: Dataset) -> quality.Checked:
+            return quality.check_children(child.table, self.staged(child), parents)
+
+        return list(for_each(self._spark, _CHILDREN, check).values())
 
     def _readings(self, measures: Collection[str] = tuple(WEATHER_MEASURES)) -> Lookup:
         checked = quality.check_weather(hourly_readings(self.table("weather_files"), measures))
@@ -78,12 +83,13 @@ class RawData:
             lambda: self.codes if labels else None,
             lambda: self._readings(weather) if weather else None,
         )
-        rows = enrichment.with_weather(rows, readings) if readings else rows
+        if readings:
+            rows = enrichment.with_weather(rows, readings, keys_of=enrichment.with_weather_key(self.staged(COLLISIONS)))
         return enrichment.with_labels(rows, codes) if codes else rows
 
     def road_users(self) -> DataFrame:
         """The clean collisions' identifiers with the roll-ups of their vehicles and casualties."""
-        vehicles, casualties = (self.checked_children(dataset).clean() for dataset in _CHILDREN)
+        vehicles, casualties = (checked.clean() for checked in self._both_children(self._parents))
         return enrichment.with_road_users(self._parent_rows, vehicles, casualties, self.codes)
 
     def enriched_collisions(self) -> DataFrame:
@@ -91,8 +97,7 @@ class RawData:
 
         def records() -> list[DataFrame]:
             collisions = materialize(enrichment.reported_columns(self.checked_collisions.clean()))
-            parents = quality.parent_lookup(collisions)
-            children = (quality.check_children(child.table, self.staged(child), parents) for child in _CHILDREN)
+            children = self._both_children(quality.parent_lookup(collisions))
             return [collisions, *(checked.clean() for checked in children)]
 
         tables, readings, codes = in_parallel(self._spark, records, self._readings, lambda: self.codes)

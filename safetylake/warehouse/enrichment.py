@@ -1,6 +1,6 @@
 """Adding to clean collisions what reports ask about: labels, calendar, measured weather and road users."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -149,9 +149,12 @@ def weather_lookup(stored_readings: DataFrame) -> Lookup:
     return lookup
 
 
-def with_weather(collisions: DataFrame, weather: Lookup) -> DataFrame:
-    """Add the reading of exactly the collision's cell and hour, if there is one, and its bands."""
-    measured = weather.attach(collisions, spread_by=["collision_index"])
+def with_weather(collisions: DataFrame, weather: Lookup, keys_of: DataFrame | None = None) -> DataFrame:
+    """Add the reading of exactly the collision's cell and hour, if there is one, and its bands.
+
+    If the collisions are costly to compute, ``keys_of`` is a cheaper frame in which to look for crowded keys.
+    """
+    measured = weather.attach(collisions, spread_by=["collision_index"], keys_of=keys_of)
     return add_columns(measured, weather_matched="temperature_c IS NOT NULL", **WEATHER_BANDS)
 
 
@@ -177,6 +180,7 @@ def enrich(
     weather: Lookup,
     codes: CodeBook,
     weather_grid: float = domain.WEATHER_GRID_DEGREES,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Clean collisions with everything that the star schema takes from them, cheap to read many times.
 
@@ -184,4 +188,4 @@ def enrich(
     """
     keyed = with_weather_key(reported_columns(collisions), weather_grid)
     joined = with_road_users(with_weather(keyed, weather).drop(*WEATHER_BANDS), vehicles, casualties, codes)
-    return with_time_and_severity(with_labels(add_columns(materialize(joined), **WEATHER_BANDS), codes))
+    return with_time_and_severity(with_labels(add_columns(store(joined), **WEATHER_BANDS), codes))

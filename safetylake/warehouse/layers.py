@@ -1,13 +1,14 @@
 """Building each stored layer from the one before it. These are the working parts of a refresh's steps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from safetylake.domain import HOTSPOT_GRID_DEGREES, REPORTING_YEARS, WEATHER_GRID_DEGREES
+from safetylake.functions.sql import named
 from safetylake.operators.frames import count_rows, write_findings
-from safetylake.session import for_each, in_parallel
+from safetylake.session import Scratch, for_each, in_parallel
 from safetylake.sources import weather
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES
 from safetylake.warehouse import enrichment, marts, quality, star
@@ -31,6 +32,14 @@ def stage_landed_weather(run: RunFolders) -> DataFrame:
     return readings
 
 
+def weather_coverage(collisions: DataFrame, staged_readings: DataFrame) -> DataFrame:
+    """Per weather cell and year, how many of the collisions, which carry their weather key, get a temperature."""
+    readings = enrichment.weather_lookup(quality.check_weather(staged_readings).clean())
+    measured = enrichment.with_weather(collisions, readings)
+    by_file = measured.groupBy("weather_cell_id", *named(year="year(weather_time)"))
+    return by_file.agg(*named(matched_collisions="count_if(weather_matched)"))
+
+
 def write_cleaned(
     run: RunFolders, years: Sequence[int] = REPORTING_YEARS, max_reject_rate: float = quality.MAX_REJECT_RATE
 ) -> quality.QualitySummary:
@@ -40,40 +49,38 @@ def write_cleaned(
     """
     spark = run.raw.spark
     staged = run.staging.read_all()
-    collisions = quality.check_collisions(staged[COLLISIONS.table], years).stored()
-    parents = quality.parent_lookup(collisions.clean())
-    children = for_each(
-        spark, quality.CHILD_RULES, lambda table: quality.check_children(table, staged[table], parents).stored()
-    )
-    checked = {COLLISIONS.table: collisions, **children, WEATHER: quality.check_weather(staged[WEATHER])}
 
-    def write_log() -> list[dict]:
-        written = run.logs.replace(REJECT_LOG, quality.reject_log(checked.values(), run.run_id))
+    def write_log(checked: Iterable[quality.Checked]) -> list[dict]:
+        written = run.logs.replace(REJECT_LOG, quality.reject_log(checked, run.run_id))
         return [row.asDict() for row in sorted(quality.hits_per_rule(written).collect())]
 
-    input_rows, clean_rows, rule_hits = in_parallel(
-        spark,
-        lambda: count_rows(staged),
-        lambda: count_rows(run.cleaned.write_all({name: table.clean() for name, table in checked.items()})),
-        write_log,
+    collisions, input_rows = in_parallel(
+        spark, lambda: quality.check_collisions(staged[COLLISIONS.table], years), lambda: count_rows(staged)
     )
+    cleaned = {COLLISIONS.table: run.cleaned.write(COLLISIONS.table, collisions.clean())}
+    parents = quality.parent_lookup(cleaned[COLLISIONS.table])
+    with Scratch() as scratch:
+        others = for_each(
+            spark, quality.CHILD_RULES, lambda name: quality.check_children(name, staged[name], parents).stored(scratch)
+        )
+        others[WEATHER] = quality.check_weather(staged[WEATHER])
+        clean_rows, rule_hits = in_parallel(
+            spark,
+            lambda: count_rows(cleaned | run.cleaned.write_all({name: others[name].clean() for name in others})),
+            lambda: write_log([collisions, *others.values()]),
+        )
     summary = quality.QualitySummary(input_rows, clean_rows, rule_hits, max_reject_rate)
     verdict = {"reject_rate": summary.reject_rate, "gate_passed": summary.gate_passed}
     run.reports.write_json(QUALITY_SUMMARY, asdict(summary) | verdict)
     return summary
 
 
-def _write_fact(target: Layer, name: str, fact: DataFrame) -> DataFrame:
-    """Sorted by day within each file, so that Parquet's statistics serve as an index on the date."""
-    return target.write(name, fact.sortWithinPartitions("date_key"))
-
-
 def write_accident_star(collisions: DataFrame, target: Layer) -> dict[str, DataFrame]:
     """Write the six dimensions and the collision fact of stored, fully enriched collisions."""
     dimensions = for_each(
         collisions.sparkSession, DIMENSIONS, lambda name: target.write(name, star.build_dimension(collisions, name))
     )
-    fact = _write_fact(target, "fact_accident", star.accident_fact(collisions, dimensions))
+    fact = target.write("fact_accident", star.accident_fact(collisions, dimensions))
     return dimensions | {"fact_accident": fact}
 
 
@@ -82,23 +89,24 @@ def write_star(
 ) -> dict[str, DataFrame]:
     """Write the dimensions, the facts and the model table of a stored cleaned layer; return them as written."""
     spark = code_labels.sparkSession
-    vehicles, casualties = cleaned[VEHICLES.table], cleaned[CASUALTIES.table]
+    collisions, vehicles, casualties = (cleaned[dataset.table] for dataset in (COLLISIONS, VEHICLES, CASUALTIES))
     codes = enrichment.CodeBook(code_labels)
 
     def write_collision_tables() -> None:
         readings = enrichment.weather_lookup(cleaned[WEATHER])
-        enriched = enrichment.enrich(cleaned[COLLISIONS.table], vehicles, casualties, readings, codes, weather_grid)
-        in_parallel(
-            spark,
-            lambda: write_accident_star(enriched, target),
-            lambda: target.write(MODEL_TABLE, star.model_table(enriched)),
-        )
+        with Scratch() as scratch:
+            enriched = enrichment.enrich(collisions, vehicles, casualties, readings, codes, weather_grid, scratch.store)
+            in_parallel(
+                spark,
+                lambda: write_accident_star(enriched, target),
+                lambda: target.write(MODEL_TABLE, star.model_table(enriched)),
+            )
 
     in_parallel(
         spark,
         write_collision_tables,
-        lambda: _write_fact(target, "fact_vehicle", star.vehicle_fact(vehicles, codes)),
-        lambda: _write_fact(target, "fact_casualty", star.casualty_fact(casualties, codes)),
+        lambda: target.write("fact_vehicle", star.vehicle_fact(vehicles, codes)),
+        lambda: target.write("fact_casualty", star.casualty_fact(casualties, codes)),
     )
     return target.read_all([*DIMENSIONS, *FACTS, MODEL_TABLE])
 

@@ -13,7 +13,7 @@ from safetylake.operators.duplicates import mark_repeats
 from safetylake.operators.frames import union_all
 from safetylake.operators.lookup import Lookup
 from safetylake.operators.rules import Action, Rule, RuleSet
-from safetylake.session import materialize
+from safetylake.session import Scratch
 from safetylake.sources.releases import CASUALTIES, COLLISIONS, VEHICLES
 from safetylake.sources.weather import READING_KEY
 from safetylake.warehouse.staging import STAGED_TYPES, WEATHER
@@ -102,9 +102,9 @@ class Checked:
     rows: DataFrame
     rules: RuleSet
 
-    def stored(self) -> "Checked":
+    def stored(self, scratch: Scratch) -> "Checked":
         """The same, with the shuffles done once, for when both the clean rows and the hits are wanted."""
-        return replace(self, rows=materialize(self.rows))
+        return replace(self, rows=scratch.store(self.rows))
 
     def clean(self) -> DataFrame:
         return self.rules.clean(self.rows).drop("is_repeat")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from safetylake.errors import LoadMismatchError
 from safetylake.functions.sql import literal, one_row_each, struct
 from safetylake.operators.frames import count_rows, small_frame, union_all
-from safetylake.operators.integrity import count_orphans
+from safetylake.operators.integrity import count_rows_and_orphans
 from safetylake.session import in_parallel
 from safetylake.storage import Folder
 from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES, FOREIGN_KEYS
@@ -31,12 +31,14 @@ class LoadCheck:
 
 def check_load(run_output: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame]) -> list[LoadCheck]:
     """Compare each loaded table's row count with the run's, and count the orphans of every foreign key."""
-    expected, actual, orphans = in_parallel(
+    referring = {key.table for key in FOREIGN_KEYS}
+    expected, others, (counted, orphans) = in_parallel(
         loaded["fact_accident"].sparkSession,
         lambda: count_rows(run_output),
-        lambda: count_rows(loaded),
-        lambda: count_orphans(loaded, FOREIGN_KEYS),
+        lambda: count_rows({name: table for name, table in loaded.items() if name not in referring}),
+        lambda: count_rows_and_orphans(loaded, FOREIGN_KEYS),
     )
+    actual = others | counted
     return [
         *(LoadCheck("row_count", name, expected[name], actual[name]) for name in ANALYTICS_TABLES),
         *(LoadCheck("orphans", f"{key.table}.{key.column}", 0, count) for key, count in orphans.items()),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from safetylake.errors import InvalidInputError
 from safetylake.operators import frames, lookup, ordering
 from safetylake.operators.duplicates import keep_first, mark_repeats
-from safetylake.operators.integrity import ForeignKey, count_orphans
+from safetylake.operators.integrity import ForeignKey, count_rows_and_orphans
 from safetylake.operators.proximity import grid_points_in_reach, within_radius
 from safetylake.operators.quantiles import Distribution, estimate_percentiles
 from safetylake.operators.sampling import sample_keys
@@ -125,7 +125,27 @@ def test_orphans_are_counted_per_foreign_key(table):
     }
     keys = [ForeignKey("children", "a", "parents", "id"), ForeignKey("children", "b", "parents", "id")]
     keys.append(ForeignKey("children", "b", "parents", "other"))
-    assert list(count_orphans(tables, keys).values()) == [3, 2, 4]
+    expected = {"children": 4}, dict(zip(keys, [3, 2, 4], strict=True))
+    assert count_rows_and_orphans(tables, keys) == expected
+    with settings(tables["parents"].sparkSession, AS_IF_LARGE):
+        assert count_rows_and_orphans(tables, keys) == expected
+
+
+def test_a_salted_join_spreads_a_crowded_key_and_keeps_every_row(spark):
+    crowded = spark.range(9_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    values = spark.range(0, 9_000, 3).selectExpr("id AS key", "-id AS value")
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup.salted_join(crowded, values, ["key"], "id", "left")
+        assert rows(joined, "id", "value") == rows(crowded.join(values, "key", "left"), "id", "value")
+        assert largest_share_of_a_task(joined) < 0.3
+
+
+def test_nested_values_count_towards_the_size_of_a_lookup(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
+    for length, is_broadcast in ((10, True), (1_000, False)):
+        lists = spark.range(10).selectExpr("id", f"struct(sequence(1, {length})) AS value")
+        joined = lookup.Lookup(lists, ["id"]).attach(spark.range(5), ["id"])
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
 def kilometres(a: tuple[float, float], b: tuple[float, float]) -> float:
