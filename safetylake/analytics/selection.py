@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from safetylake.functions.sql import is_in
+from safetylake.functions.sql import between, is_in
 
 # The column that each filter tests, in the model-ready table and in the joined star.
 FEATURE_TABLE_COLUMNS = {
@@ -32,6 +32,13 @@ class Selection:
         tests = [is_in(columns[name], values) for name, values in asdict(self).items() if values is not None]
         return " AND ".join(tests) or "TRUE"
 
+    def date_key_condition(self) -> str:
+        """The years as ranges of a fact's ``date_key``, by which a scan can skip files."""
+        if self.years is None:
+            return "TRUE"
+        ranges = (between("date_key", (year * 10_000 + 101, year * 10_000 + 1231)) for year in self.years)
+        return " OR ".join(ranges) or "FALSE"
+
     def apply(self, collisions: DataFrame, columns: Mapping[str, str] = FEATURE_TABLE_COLUMNS) -> DataFrame:
         return collisions.where(self.condition(columns))
 

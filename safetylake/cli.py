@@ -6,16 +6,20 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from safetylake.analytics.dashboard import panels
+from safetylake.analytics.selection import Selection
 from safetylake.errors import SafetyLakeError
+from safetylake.model import serving
+from safetylake.model.preparation import MIN_CATEGORY_ROWS
 from safetylake.model.registry import Registry
 from safetylake.model.splits import DEFAULT_WINDOWS, RECENT_AFTER, TimeWindows, rows_after
-from safetylake.monitoring.report import latest_report
+from safetylake.monitoring.history import ReportStore
 from safetylake.plans import retraining
-from safetylake.plans.refresh import STEPS, Refresh, RefreshInputs, RefreshSettings
+from safetylake.plans.refresh import LAYOUTS, STEPS, DataFolder, Refresh, RefreshSettings
 from safetylake.plans.training import TrainingSettings, train_version, utc_clock
 from safetylake.session import build_session
 from safetylake.sources.prediction_log import read_lines
@@ -24,6 +28,8 @@ from safetylake.streaming import jobs
 from safetylake.warehouse.schema import MODEL_TABLE
 from safetylake.warehouse.store import Warehouse
 
+Options = TypeVar("Options")
+
 _STREAMS = {
     "intake": jobs.RequestIntake,
     "score": jobs.RequestScoring,
@@ -51,26 +57,28 @@ def _log_lines(lake: Folder, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _training_settings(args: argparse.Namespace) -> TrainingSettings:
-    return TrainingSettings(TimeWindows(args.valid_from, args.test_from))
+    return TrainingSettings(TimeWindows(args.valid_from, args.test_from), min_category_rows=args.min_category_rows)
+
+
+def _overridden(options: Options, args: argparse.Namespace) -> Options:
+    """A dataclass with those of its fields replaced that were given on the command line."""
+    return replace(options, **{name: value for name in asdict(options) if (value := getattr(args, name)) is not None})
 
 
 def _refresh(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
-    if args.source == "files":
-        inputs = RefreshInputs.from_files(
-            Folder(lake.spark, args.data), skip_weather=args.skip_weather, quoted_line_breaks=not args.split_files
-        )
-    else:
-        inputs = RefreshInputs.from_data_dir(
-            lake.spark, args.data, skip_weather=args.skip_weather, from_landing_zone=args.source == "landing-zone"
-        )
     run_id = args.run_id or f"{utc_clock():%Y%m%dT%H%M%SZ}"
-    stored = RefreshSettings.of_run(lake, run_id)
-    given = {name: getattr(args, name) for name in asdict(stored) if getattr(args, name) is not None}
-    run = Refresh(lake, run_id, inputs, replace(stored, **given), args.database)
+    data, settings = (_overridden(kind.of_run(lake, run_id), args) for kind in (DataFolder, RefreshSettings))
+    run = Refresh(lake, run_id, data, settings, args.database)
     run.run(run.remaining_steps() if args.resume else args.step or STEPS)
     return {"run_id": run.run_id, "published_run": run.warehouse.published_run(), "database": run.warehouse.database}
 
 
+def _dashboard(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
+    figures = panels(Warehouse(lake), {"chosen": _overridden(Selection(), args)}).drop("selection")
+    stored = Folder(lake.spark, args.output).write_table(figures) if args.output else figures
+    return stored.where("panel = 'total'").drop("panel", "level").first().asDict()
+
+
 def _train(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     recorded = train_version(_labelled_table(lake, args), _registry(lake), _training_settings(args)).metadata
     return recorded["decision"] | {"metrics": recorded["metrics"]}
@@ -94,14 +102,14 @@ def _retrain(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
 def _monitor(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     batch = rows_after(_labelled_table(lake, args), args.after)
     report = retraining.check_labelled_batch(batch, _registry(lake).champion(), _log_lines(lake, args))
-    report.save(_reports(lake), "labelled-batch")
+    ReportStore(_reports(lake)).add(report, "labelled_batch")
     return report.verdict()
 
 
 def _monitor_log(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     baseline = retraining.baseline_of(_registry(lake).champion())
     report = retraining.check_prediction_log(_log_lines(lake, args), baseline, utc_clock())
-    report.save(_reports(lake), "prediction-log")
+    ReportStore(_reports(lake)).add(report, "prediction_log")
     return report.verdict()
 
 
@@ -111,6 +119,12 @@ def _score(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     return {"model_version": champion.version, "rows": scored.count()}
 
 
+def _answer(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
+    champion, log = _registry(lake).champion(), Folder(lake.spark, args.prediction_log)
+    serving.score_into_log(lake.spark.read.parquet(args.requests), champion, log)
+    return {"model_version": champion.version, "log_lines": read_lines(log).count()}
+
+
 def _stream(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
     folders = Folder(lake.spark, args.inbox), lake / "streams" / args.kind
     model = [_registry(lake).champion()] if args.kind == "score" else []
@@ -124,7 +138,10 @@ def _roll_back(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
 
 
 def _show(lake: Folder, args: argparse.Namespace) -> dict[str, Any]:
-    return _registry(lake).champion().metadata if args.subject == "champion" else latest_report(_reports(lake))
+    if args.subject == "champion":
+        return _registry(lake).champion().metadata
+    store = ReportStore(_reports(lake))
+    return store.read(args.number) if args.subject == "report" else {"reports": store.summaries()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--table", help="Parquet table of collisions; default: the lake's published model table")
     windows.add_argument("--valid-from", type=datetime.fromisoformat, default=DEFAULT_WINDOWS.valid_from)
     windows.add_argument("--test-from", type=datetime.fromisoformat, default=DEFAULT_WINDOWS.test_from)
+    windows.add_argument("--min-category-rows", type=int, default=MIN_CATEGORY_ROWS, help="that make a value frequent")
     log.add_argument("--prediction-log", help="JSON lines of the scoring service, for its error rate and latency")
 
     def command(name: str, job: Any, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -144,14 +162,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh = command("refresh", _refresh, "refresh the warehouse from raw data")
-    refresh.add_argument("data", help="folder with the input")
-    refresh.add_argument("--source", choices=("tables", "landing-zone", "files"), default="tables")
+    refresh.add_argument("path", metavar="data", nargs="?", help="folder with the input; an existing run knows its own")
+    refresh.add_argument("--source", dest="layout", choices=LAYOUTS, help="default: tables")
     refresh.add_argument("--run-id", help="default: the current time")
     part = refresh.add_mutually_exclusive_group()
     part.add_argument("--step", choices=STEPS, action="append", help="run only this step of an existing run")
     part.add_argument("--resume", action="store_true", help="run the steps that the run has not finished")
-    refresh.add_argument("--split-files", action="store_true", help="for large files without quoted line breaks")
-    refresh.add_argument("--skip-weather", action="store_true")
+    refresh.add_argument("--skip-weather", action=argparse.BooleanOptionalAction)
+    refresh.add_argument("--force-weather", action=argparse.BooleanOptionalAction, help="reuse no earlier run's files")
     refresh.add_argument("--years", type=int, nargs="+", help="reject collisions of other years")
     refresh.add_argument("--max-reject-rate", type=float, help="share of collisions that may be rejected")
     refresh.add_argument("--weather-grid", type=float, help="in degrees")
@@ -159,6 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--max-collisions", type=int, help="make a trial run on a sample of this size")
     refresh.add_argument("--database", help="catalog database of the warehouse; default: named after the lake")
 
+    dashboard = command("dashboard", _dashboard, "print the headline figures of a selection of the published warehouse")
+    dashboard.add_argument("--years", type=int, nargs="+")
+    for name in ("nations", "areas", "forces", "severities"):
+        dashboard.add_argument(f"--{name}", nargs="+")
+    dashboard.add_argument("--output", help="also write all panels to this new Parquet table")
+
     command("train", _train, "train and register a model, and promote it if it is better", table, windows)
     retrain = command("retrain", _retrain, "check the champion and train if the policy says so", table, windows, log)
     retrain.add_argument("--force", action="store_true", help="train whatever the check finds")
@@ -166,13 +190,17 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--after", type=datetime.fromisoformat, default=RECENT_AFTER)
     command("monitor-log", _monitor_log, "check the unlabelled requests of a log").add_argument("prediction_log")
     command("score", _score, "score a table with the champion", table).add_argument("output")
+    answer = command("answer", _answer, "score a table of requests, and log each outcome with its latency")
+    answer.add_argument("requests")
+    answer.add_argument("prediction_log")
     stream = command("stream", _stream, "process the files that have arrived since the job last ran")
     stream.add_argument("kind", choices=_STREAMS)
     stream.add_argument("inbox", help="Parquet files of requests for intake and score; else the prediction log")
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     command("rollback", _roll_back, "make an earlier version champion").add_argument("version", type=int)
-    show = command("show", _show, "print the champion's model card or the latest monitoring report")
-    show.add_argument("subject", choices=("champion", "report"))
+    show = command("show", _show, "print the champion's model card, a monitoring report, or the list of reports")
+    show.add_argument("subject", choices=("champion", "report", "history"))
+    show.add_argument("--number", type=int, help="of the report; default: the latest")
     return parser
 
 

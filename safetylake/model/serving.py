@@ -1,9 +1,12 @@
 """Scoring requests with the champion. The same plan serves a table of requests and a stream of them."""
 
+import time
+
 from pyspark.sql import DataFrame
 
 from safetylake.functions.sql import add_columns
 from safetylake.model.registry import Bundle
+from safetylake.session import Scratch
 from safetylake.sources import prediction_log
 from safetylake.sources.prediction_log import IS_OK, PROBABILITY_COLUMNS
 from safetylake.sources.requests import request_outcomes
@@ -12,15 +15,35 @@ from safetylake.storage import Folder
 SCORE_COLUMNS = ("predicted_severity", *PROBABILITY_COLUMNS.values(), "ksi_probability", "model_version")
 
 
+def _answers(outcomes: DataFrame, champion: Bundle) -> DataFrame:
+    """Refused requests pass through the model as empty rows and lose their scores afterwards.
+
+    That costs less than a second branch, which would parse and validate every body twice.
+    """
+    return add_columns(champion.score(outcomes), **{name: f"IF({IS_OK}, {name}, NULL)" for name in SCORE_COLUMNS})
+
+
 def answer_requests(requests: DataFrame, champion: Bundle) -> DataFrame:
     """One prediction log line per accepted record, with its scores, and one per refused request.
 
-    Refused requests pass through the model as empty rows and lose their scores afterwards. That costs less
-    than a second branch, which would parse and validate every body twice.
+    This is one lazy plan, as a stream needs, so no time is measured and the lines have no latency.
+    """
+    return prediction_log.log_lines(_answers(request_outcomes(requests), champion))
+
+
+def score_into_log(requests: DataFrame, champion: Bundle, log: Folder) -> None:
+    """Append the lines of ``answer_requests`` to ``log``, each accepted record's with its ``latency_ms``.
+
+    That is the measured time of the scoring job divided by the records that it scored.
     """
-    scored = champion.score(request_outcomes(requests))
-    answers = add_columns(scored, **{name: f"IF({IS_OK}, {name}, NULL)" for name in SCORE_COLUMNS})
-    return prediction_log.log_lines(answers)
+    with Scratch() as scratch:
+        outcomes = scratch.store(request_outcomes(requests))
+        planned = _answers(outcomes, champion)
+        started = time.perf_counter()
+        answers = scratch.store(planned)
+        milliseconds = 1_000 * (time.perf_counter() - started)
+        latency_ms = round(milliseconds / max(outcomes.where(IS_OK).count(), 1), 2)
+        prediction_log.log_lines(answers, latency_ms).write.mode("append").text(log.path)
 
 
 def logged_answers(log: Folder) -> DataFrame:

@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from safetylake.errors import NotPublishedError
 from safetylake.functions.sql import add_columns
 from safetylake.model.metrics import METRIC_PLACES
 from safetylake.monitoring import drift
@@ -124,14 +123,6 @@ class Report:
         parts += [f"## {title}\n\n{_markdown_table(rows)}" for title, rows in sections.items() if rows]
         return "\n\n".join(parts) + "\n"
 
-    def save(self, folder: Folder, kind: str) -> None:
-        """Add the report to the folder's history, and make it the latest."""
-        history = folder / "history"
-        number = sum(name.endswith(".json") for name in history.names()) + 1
-        for place, name in ((history, f"{number:06d}-{kind}"), (folder, "latest")):
-            place.write_text(f"{name}.md", self.to_markdown())
-            place.write_json(f"{name}.json", self.to_json())
-
 
 def _difference(minuend: Figures, subtrahend: Figures, metric: str) -> float | None:
     if minuend[metric] is None or subtrahend[metric] is None:
@@ -149,13 +140,6 @@ def _markdown_table(rows: Sequence[Figures]) -> str:
     return "\n".join([line(rows[0]), line("---" for _ in rows[0]), *(line(row.values()) for row in rows)])
 
 
-def latest_report(folder: Folder) -> dict[str, Any]:
-    report = folder.read_json("latest.json")
-    if report is None:
-        raise NotPublishedError(f"there is no monitoring report in {folder.path}")
-    return report
-
-
 def assess(
     batch: DataFrame,
     baseline: Baseline,

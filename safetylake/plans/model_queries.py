@@ -9,12 +9,14 @@ from safetylake.functions.sql import add_columns, literal
 from safetylake.model import metrics, serving
 from safetylake.model.registry import Bundle, Registry
 from safetylake.model.splits import DEFAULT_WINDOWS, RECENT_AFTER, TEST, TRAIN, TimeWindows, rows_after
+from safetylake.monitoring.history import ReportStore
 from safetylake.monitoring.policy import REASON
 from safetylake.operators.frames import small_frame, spread
 from safetylake.plans.refresh import UNGATED, Refresh, RefreshInputs
-from safetylake.plans.retraining import check_labelled_batch, retrain_if_needed
+from safetylake.plans.retraining import baseline_of, check_labelled_batch, check_prediction_log, retrain_if_needed
 from safetylake.plans.training import TrainingSettings, train_version, utc_clock
 from safetylake.session import work_folder
+from safetylake.sources.prediction_log import OUTCOME_MEMBERS, log_records, read_lines
 from safetylake.sources.tables import read_table
 from safetylake.warehouse.schema import MODEL_TABLE
 from safetylake.warehouse.store import FIRST_RUN
@@ -119,18 +121,36 @@ def batch_score_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score all requests, append the outcomes to a prediction log, and return them as logged."""
     champion, log = first_champion(_labelled(spark, data_dir)), work_folder(spark, "prediction_log")
-    lines = serving.answer_requests(read_table(spark, data_dir, "scoring_requests"), champion)
-    lines.write.mode("append").text(log.path)
+    serving.score_into_log(read_table(spark, data_dir, "scoring_requests"), champion, log)
     return serving.logged_answers(log).drop("received_at")
 
 
+def score_and_monitor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all requests into a log, and check that log a week after training for drift, errors and slowness."""
+    champion, folder = first_champion(_labelled(spark, data_dir)), work_folder(spark, "service")
+    serving.score_into_log(read_table(spark, data_dir, "scoring_requests"), champion, folder / "log")
+    lines = read_lines(folder / "log")
+    report = check_prediction_log(lines, baseline_of(champion), champion.trained_at + CHECK_INTERVAL)
+    ReportStore(folder / "reports").add(report, "prediction_log")
+    timed = log_records(lines, OUTCOME_MEMBERS).where("latency_ms >= 0 AND latency_ms < double('inf')")
+    observed = {check.check_name: check.observed for check in report.decision.checks}
+    return small_frame(
+        spark,
+        [observed | report.service | report.verdict() | {"batch_rows": report.batch_rows, "timed_rows": timed.count()}],
+        """requests bigint, errors bigint, error_rate double, batch_rows bigint, timed_rows bigint,
+        latency_p50_ms double, latency_p95_ms double, latency_max_ms double, drifted_key_features int,
+        location_psi double, missing_rate_increase double, class_psi double, reasons array<string>,
+        warnings array<string>, retrain_required boolean""",
+    )
+
+
 def monitor_labelled_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's first weekly check on recent labelled collisions; one row per check of the policy."""
     table = _labelled(spark, data_dir)
     champion = first_champion(table)
     log_lines, now = read_table(spark, data_dir, "prediction_log"), champion.trained_at + CHECK_INTERVAL
     report = check_labelled_batch(rows_after(table, RECENT_AFTER), champion, log_lines, now)
-    report.save(work_folder(spark, "reports"), "labelled-batch")
+    ReportStore(work_folder(spark, "reports")).add(report, "labelled_batch")
     return report.checks_frame(spark)
 
 

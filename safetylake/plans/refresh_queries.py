@@ -5,6 +5,8 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from safetylake.analytics.dashboard import panels
+from safetylake.analytics.queries import STANDARD_SELECTIONS
 from safetylake.errors import QualityGateError
 from safetylake.functions.sql import literal, named
 from safetylake.operators.frames import count_rows, small_frame, union_all
@@ -173,13 +175,29 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(totals(name, mart) for name, mart in stored.items())
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a run of all years and then one of the last year alone, and show that no row of the first is left."""
-    lake = work_folder(spark, "lake")
+def _two_runs(lake: Folder, data_dir: str) -> list[Refresh]:
+    """A run of all years and one of the last year alone, both ready to be loaded."""
     last_year = RefreshSettings(years=[max(UNGATED.years)], max_reject_rate=UNGATED.max_reject_rate)
-    first, second = in_parallel(
-        spark, lambda: built_run(lake, data_dir), lambda: built_run(lake, data_dir, SECOND_RUN, last_year)
+    return in_parallel(
+        lake.spark, lambda: built_run(lake, data_dir), lambda: built_run(lake, data_dir, SECOND_RUN, last_year)
     )
+
+
+def dashboard_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish two runs in turn, and let one reader answer the dashboard's panels from the warehouse after each."""
+    lake = work_folder(spark, "lake")
+    reader = Warehouse(lake)
+
+    def publish_and_answer(run: Refresh) -> DataFrame:
+        run.run(["load_warehouse"])
+        return panels(reader, STANDARD_SELECTIONS)
+
+    return union_all(map(publish_and_answer, _two_runs(lake, data_dir)))
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a run of all years and then one of the last year alone, and show that no row of the first is left."""
+    first, second = _two_runs(work_folder(spark, "lake"), data_dir)
     warehouse = first.warehouse
     first.run(["load_warehouse"])
     before = count_rows(warehouse.tables())

@@ -1,15 +1,17 @@
 """Checking the champion on recent data, and the recurring job that retrains when the check demands it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from safetylake.domain import RAW_FEATURES
-from safetylake.functions.sql import literal
+from safetylake.functions.sql import add_columns, literal
 from safetylake.model import metrics
 from safetylake.model.registry import Bundle, Registry
 from safetylake.model.splits import TEST
+from safetylake.monitoring.history import ReportStore
 from safetylake.monitoring.policy import DEFAULT_POLICY, RetrainingPolicy
 from safetylake.monitoring.report import Baseline, Report, assess
 from safetylake.operators.frames import spread
@@ -44,7 +46,23 @@ def check_prediction_log(
 
     Without ``now``, the check is dated at the last answered call, so an old log always gives the same report.
     """
-    records = materialize(log_records(log_lines))
+    return _check_records(materialize(log_records(log_lines)), baseline, now, policy)
+
+
+def check_log_by_month(
+    log_lines: DataFrame, baseline: Baseline, policy: RetrainingPolicy = DEFAULT_POLICY
+) -> Iterator[tuple[date, Report]]:
+    """The first day and the report of each UTC month in which calls were answered, oldest first.
+
+    The log is parsed once and stored in the order of time, so each report reads only its own month.
+    """
+    dated = add_columns(log_records(log_lines), month_start="trunc(date(logged_at), 'MONTH')")
+    records = materialize(dated.sortWithinPartitions("month_start"))
+    for (month,) in sorted(records.where(IS_OK).select("month_start").dropna().distinct().collect()):
+        yield month, _check_records(records.where(f"month_start = {literal(month)}"), baseline, None, policy)
+
+
+def _check_records(records: DataFrame, baseline: Baseline, now: datetime | None, policy: RetrainingPolicy) -> Report:
     answered = records.where(IS_OK)
     checked_at = now or answered.selectExpr("max(logged_at)").first()[0] or utc_clock()
     return assess(answered, baseline, checked_at, log_records=records, policy=policy)
@@ -76,6 +94,6 @@ def retrain_if_needed(
     test_from = datetime.fromisoformat(champion.metadata["settings"]["windows"]["test_from"])
     batch = table.where(f"collision_datetime >= {literal(test_from)}")
     report = check_labelled_batch(batch, champion, log_lines, now, policy)
-    report.save(reports, "retraining-check")
+    ReportStore(reports).add(report, "retraining_check")
     needed = force or report.decision.retrain_required
     return CycleOutcome(report, train_version(table, registry, settings, now) if needed else None)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from safetylake.domain import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, RAW_FEATURES, SEVERITIES
 from safetylake.functions.parsing import json_object, trimmed, utc_time
-from safetylake.functions.sql import ddl, evaluated_once, named, struct
+from safetylake.functions.sql import ddl, evaluated_once, literal, named, struct
 from safetylake.operators.frames import spread
 from safetylake.storage import Folder
 
@@ -77,7 +77,7 @@ def log_records(lines: DataFrame, members: dict[str, str] = RECORD_MEMBERS) -> D
     return readable(parse_lines(lines, members))
 
 
-def log_lines(outcomes: DataFrame) -> DataFrame:
+def log_lines(outcomes: DataFrame, latency_ms: float | None = None) -> DataFrame:
     """Scoring outcomes as log lines: scores and inputs for an accepted record, faults for a refused request."""
     entry = struct(
         timestamp="concat(replace(string(received_at), ' ', 'T'), '+00:00')",
@@ -86,6 +86,7 @@ def log_lines(outcomes: DataFrame) -> DataFrame:
         status="status",
         error=f"IF({IS_OK}, NULL, concat('invalid fields: ', array_join(bad_fields, ', ')))",
         model_version="model_version",
+        latency_ms=f"IF({IS_OK}, double({literal(latency_ms)}), NULL)",
         predicted_severity="predicted_severity",
         probabilities=f"IF({IS_OK}, {struct(**PROBABILITY_COLUMNS)}, NULL)",
         ksi_probability="ksi_probability",

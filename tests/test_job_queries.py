@@ -1,8 +1,20 @@
 """The jobs whose summaries SQL cannot state in one piece, checked by their laws and by the parts that it can."""
 
+import shutil
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from safetylake.operators.frames import union_all
 from safetylake.plans import model_queries, refresh_queries
+from safetylake.sources.releases import DATASETS
 from safetylake.specifications import Specifications
-from tests.support import by_key, rows, run_sql
+from safetylake.warehouse import queries as warehouse
+from safetylake.warehouse.direct import RawData
+from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES
+from tests.support import assert_same_rows, by_key, physical_plan, rows, run_sql, settings
+from tests.test_releases import newest_releases, read_with_python
 
 SPECIFICATIONS = Specifications()
 
@@ -34,3 +46,55 @@ def test_a_rollback_restores_the_first_models_score(spark, small_data):
     assert challenger["delta"] == round(challenger["macro_f1"] - first["macro_f1"], 5)
     assert challenger["promoted"] == (challenger["delta"] >= 0.005) == (challenger["champion_version"] == 2)
     assert (rollback["macro_f1"], rollback["champion_version"], rollback["versions_kept"]) == (first["macro_f1"], 1, 2)
+
+
+def test_the_dashboard_shows_the_panels_of_each_published_run(spark, medium_data):
+    both_years = SPECIFICATIONS.query("dashboard_panels")
+    runs = {"run1": both_years, "run2": both_years.replace("NOT IN (2023, 2024)", "<> 2024")}
+    expected = (run_sql(f"SELECT '{run}' AS published_run, * FROM ({sql})", medium_data) for run, sql in runs.items())
+    figures = refresh_queries.dashboard_from_warehouse(spark, medium_data).cache()
+    assert_same_rows(figures, pa.concat_tables(expected))
+    totals = figures.where("published_run = 'run1' AND panel = 'total'").drop("published_run", "panel", "level")
+    assert_same_rows(totals, run_sql(SPECIFICATIONS.query("filtered_kpis"), medium_data))
+    figures.unpersist()
+
+
+def test_a_refresh_from_the_landing_zone_loads_what_its_records_give(spark, small_data, tmp_path):
+    for dataset in DATASETS:
+        files = [file for file in sorted(newest_releases(small_data).items()) if file[0].startswith(dataset.name)]
+        records = [record for name, content in files for record in read_with_python(name, content, dataset)]
+        columns = {field: pa.array([record[field] for record in records], pa.string()) for field in dataset.fields}
+        lineage = {"row_id": range(len(records)), "source_file": [record["file_name"] for record in records]}
+        pq.write_table(pa.table(lineage | columns), tmp_path / f"raw_{dataset.table}.parquet")
+    for name in ("weather_files", "code_labels"):
+        shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
+    expected = run_sql(SPECIFICATIONS.query("warehouse_refresh").replace("reject_rate <= 0.05", "true"), tmp_path)
+    assert_same_rows(refresh_queries.warehouse_refresh_from_landing_zone(spark, small_data), expected)
+
+
+def test_the_data_dictionary_lists_every_declared_column_of_all_tables(spark, small_data):
+    dictionary = refresh_queries.data_dictionary(spark, small_data)
+    entries = rows(dictionary, "table_name", "position", "column_name", "data_type", "is_key", "comment")
+    assert [entry[:-1] for entry in entries] == [
+        (name, position, column, kind, column in table.key)
+        for name, table in sorted((ANALYTICS_TABLES | AUDIT_TABLES).items())
+        for position, (column, kind) in enumerate(table.types.items(), start=1)
+    ]
+    assert all(comment for *_, comment in entries)
+
+
+def test_the_reject_examples_are_hits_of_the_latest_run(spark, medium_data):
+    latest = f"SELECT run_id FROM ({SPECIFICATIONS.query('latest_run')})"
+    hits = run_sql(f"SELECT rule_id, record_id FROM reject_history WHERE run_id = ({latest})", medium_data).to_pylist()
+    examples = rows(warehouse.latest_run_reject_examples(spark, medium_data), "rule_id", "record_id")
+    assert len(examples) == min(len(hits), 200) > 0
+    assert set(examples) <= {(hit["rule_id"], hit["record_id"]) for hit in hits}
+
+
+@pytest.mark.parametrize(("threshold", "most_shuffles"), [("10m", 1), ("-1", 3)])
+def test_cleaning_scans_the_wide_collisions_once(spark, small_data, threshold, most_shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        cleaning = physical_plan(warehouse.clean_collisions(spark, small_data))
+        log = physical_plan(union_all(table.hits() for table in RawData(spark, small_data).checked_tables()))
+    assert cleaning.count("raw_collisions") == log.count("raw_collisions") == 1
+    assert cleaning.count("Exchange hashpartitioning") <= most_shuffles

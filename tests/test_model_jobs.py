@@ -10,9 +10,11 @@ from safetylake import cli
 from safetylake.domain import RAW_FEATURES
 from safetylake.functions.sql import add_columns
 from safetylake.model import metrics, serving
+from safetylake.model.classifier import ForestSettings, Preparation, SeverityModel
+from safetylake.model.preparation import CategoryEncoder, MedianImputer
 from safetylake.model.registry import Registry
 from safetylake.model.serving import SCORE_COLUMNS
-from safetylake.model.splits import DEFAULT_WINDOWS
+from safetylake.model.splits import DEFAULT_WINDOWS, with_class_weights
 from safetylake.plans.retraining import retrain_if_needed
 from safetylake.plans.training import train_version
 from safetylake.sources import prediction_log
@@ -82,6 +84,15 @@ def test_a_few_rows_of_one_class_still_give_a_model(spark, folder):
     assert set(rows(scored, *SCORE_COLUMNS)) == {("Fatal", 1, 0, 0, 1, "1")}
 
 
+def test_any_number_of_frequent_values_gets_its_slots(spark):
+    forces = spark.range(20_001).selectExpr("'police_force' AS feature", "string(id) AS level", "30 AS row_count")
+    preparation = Preparation(MedianImputer({"hour": 1.0}, []), CategoryEncoder.fit(forces))
+    train = feature_rows(spark, *({"police_force": str(at % 2), "severity": 1 + at % 2} for at in range(60)))
+    model = SeverityModel.fit(with_class_weights(train), preparation, ForestSettings(trees=1, max_depth=1))
+    assert model.forest.numFeatures == 20_002
+    assert set(rows(model.score(train), "police_force", "predicted_severity")) == {("0", "Fatal"), ("1", "Serious")}
+
+
 def test_the_most_important_inputs_are_those_that_drive_severity(champion):
     _, names, shares = zip(*rows(champion.model.top_importances(25)), strict=True)
     assert len(set(names)) == 25
@@ -121,6 +132,21 @@ def test_the_scoring_streams_log_feeds_the_metrics_stream_and_the_monitor(spark,
     assert "error_rate" in run("monitor-log", log.path)["warnings"]
 
 
+def test_every_report_is_kept_and_can_be_read_back(spark, lake, run):
+    assert run("show", "history") == {"reports": []}
+    inbox, log = lake / "requests", lake / "log"
+    inbox.write_table(requests(spark, GOOD_REQUEST, {}))
+    for lines in (2, 4):
+        assert run("answer", inbox.path, log.path)["log_lines"] == lines
+        run("monitor-log", log.path)
+    listed = run("show", "history")["reports"]
+    assert [(report["number"], report["batch_rows"]) for report in listed] == [(2, 2), (1, 1)]
+    first = run("show", "report", "--number", "1")
+    assert first["service"]["requests"] == 2 and first["service"]["latency_p95_ms"] > 0
+    assert first["class_drift"] and first["location_drift"]
+    assert cli.main(["show", lake.path, "report", "--number", "3"], spark) == 1
+
+
 def test_warnings_start_no_training_but_old_age_does(spark, champion, labelled, lake):
     failing_service = log_table(spark, log_line(status="error"), log_line(latency_ms=900))
 

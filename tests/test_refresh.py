@@ -4,19 +4,23 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from safetylake import cli
+from safetylake.analytics.dashboard import panels
+from safetylake.analytics.selection import EVERYTHING, Selection
 from safetylake.errors import LoadMismatchError, NotPublishedError, QualityGateError
 from safetylake.operators import lookup, ordering
-from safetylake.plans.refresh import STEPS, UNGATED, Refresh, RefreshInputs, RefreshSettings
+from safetylake.plans.refresh import STEPS, UNGATED, DataFolder, Refresh, RefreshInputs, RefreshSettings
 from safetylake.session import for_each, work_folder
 from safetylake.storage import Folder
 from safetylake.warehouse import audit, ingestion, layers, star, verification
 from safetylake.warehouse.schema import ANALYTICS_TABLES
 from safetylake.warehouse.store import Warehouse
 from tests.builders import weather_body
-from tests.support import rows
+from tests.support import physical_plan, rows, settings
 
 COLUMNS = "date,time,latitude,longitude,number_of_vehicles,number_of_casualties,police_force"
 DOWNLOADS = {
@@ -91,7 +95,7 @@ def test_a_refresh_loads_declared_tables_and_publishes_its_evidence(refreshed_la
         ("DQ101", "vehicle-2024.csv"),
     ]
     landed = rows(warehouse.audit.table(audit.INGESTION_LOG), "dataset", "status", "row_count", "bytes")
-    assert len(landed) == 5
+    assert sorted(status for _, status, *_ in landed) == ["FAILED"] * 2 + ["SUCCESS"] * 5
     assert ("vehicle-2024.csv", "SUCCESS", 4, len(DOWNLOADS["releases/june/vehicle-2024.csv"])) in landed
 
 
@@ -113,27 +117,26 @@ def test_the_dictionary_explains_every_column(refreshed_lake):
 
 
 def test_running_again_by_the_ways_for_large_data_changes_no_table(lake, downloads, first_contents, monkeypatch):
-    monkeypatch.setattr(ingestion, "MAX_WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordering, "MAX_ROWS_IN_ONE_TASK", 0)
-    Refresh(lake, "first", RefreshInputs.from_files(downloads), UNGATED).run()
+    in_pieces = ingestion.Downloads(downloads / "releases", piece_bytes=1)
+    Refresh(lake, "first", replace(RefreshInputs.from_files(downloads), releases=in_pieces), UNGATED).run()
     assert contents(Warehouse(lake).tables()) == first_contents
     assert Warehouse(lake).audit.table(audit.REJECT_LOG).count() == 3
 
 
-def test_a_failed_run_resumes_without_repeating_finished_steps(folder, downloads, inputs, first_contents, monkeypatch):
+def test_a_failed_run_resumes_without_repeating_finished_steps(folder, downloads, first_contents, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(star, "accident_fact", fail)
-        Refresh(folder, "run", inputs, UNGATED).run()
+        Refresh(folder, "run", DataFolder(downloads.path, "files"), UNGATED).run()
     assert published_steps(folder, "run")[-1] == ("transform", 1, "FAILED")
     with pytest.raises(NotPublishedError):
         Warehouse(folder).latest()
 
-    arguments = ["refresh", folder.path, downloads.path, "--source", "files", "--run-id", "run", "--resume"]
-    assert cli.main(arguments, folder.spark) == 0
+    assert cli.main(["refresh", folder.path, "--run-id", "run", "--resume"], folder.spark) == 0
     assert RefreshSettings.of_run(folder, "run").max_reject_rate == UNGATED.max_reject_rate
     steps = published_steps(folder, "run")
     assert len(steps) == len(STEPS) + 1
@@ -141,6 +144,20 @@ def test_a_failed_run_resumes_without_repeating_finished_steps(folder, downloads
     assert contents(Warehouse(folder).tables()) == first_contents
 
 
+def test_a_run_remembers_its_source_and_that_it_goes_without_weather(folder, small_data):
+    def refresh(*options: str) -> int:
+        return cli.main(["refresh", folder.path, *options, "--run-id", "run"], folder.spark)
+
+    assert refresh("--step", "land_files") == 1
+    assert refresh(small_data, "--source", "landing-zone", "--skip-weather", "--step", "land_files") == 0
+    assert refresh("--step", "stage_files", "--step", "land_weather") == 0
+    run = Refresh(folder, "run", DataFolder("a folder that is gone"))
+    run.run(["stage_weather"])
+    assert run.remaining_steps() == STEPS[4:]
+    assert run.folders.staging.read("collisions").where("collision_date IS NOT NULL").count() > 0
+    assert run.folders.staging.read("weather_hourly").isEmpty()
+
+
 def test_redoing_a_step_makes_the_later_ones_due_again(lake, inputs):
     run = Refresh(lake, "first", inputs, UNGATED)
     assert run.remaining_steps() == ()
@@ -175,6 +192,39 @@ def test_a_later_run_replaces_the_warehouse_and_leaves_the_earlier_output(lake,
     assert len(published_steps(lake, "first")) == len(STEPS)
 
 
+def test_a_reader_with_its_own_catalog_follows_each_load(spark, lake):
+    reader = Warehouse(lake, database=f"reader_of_{Warehouse(lake).database}")
+    first = reader.tables()
+    Warehouse(lake).load("second", first | {"fact_accident": first["fact_accident"].where("severity_key = 2")})
+    assert (reader.published_run(), rows(reader.tables()["fact_accident"], "collision_index")) == ("second", [("C",)])
+    reader.create_views()
+    assert spark.table("fact_accident").count() == 1
+
+
+def test_the_dashboard_answers_any_selection_from_what_is_published(lake, capsys):
+    assert cli.main(["dashboard", lake.path, "--years", "2024", "--severities", "Serious"], lake.spark) == 0
+    headline = {"collisions": 1, "fatal": 0, "serious": 1, "casualties": 2, "ksi_rate": 1, "weather_match_rate": 0}
+    assert json.loads(capsys.readouterr().out) == {"published_run": "first"} | headline
+    nothing = panels(Warehouse(lake), {"nothing": Selection(years=[])})
+    assert rows(nothing) == [("first", "nothing", "total", "all", 0, 0, 0, 0, None, None)]
+    with pytest.raises(NotPublishedError):
+        panels(Warehouse(lake / "elsewhere"), {"all": EVERYTHING})
+
+
+def test_a_one_year_selection_can_skip_the_other_years_files(spark, lake):
+    warehouse = Warehouse(lake)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        unsorted = {name: table.repartition(2, F.lit(0)) for name, table in warehouse.tables().items()}
+        warehouse.load("in ranges", unsorted)
+    files = Path(warehouse.latest().folder.path, "fact_accident").glob("*.parquet")
+    assert sorted(pq.read_table(file)["date_key"].to_pylist() for file in files) == [[20231231], [20240102]]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(panels(warehouse, {"recent": Selection(years=[2024])}))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "/fact_" in line]
+    assert len(scans) == 3
+    assert all("GreaterThanOrEqual(date_key,20240101), LessThanOrEqual(date_key,20241231)" in scan for scan in scans)
+
+
 def test_a_load_that_fails_leaves_the_last_one_in_service(lake, first_contents):
     warehouse = Warehouse(lake)
     emptied = {name: table.limit(0) for name, table in warehouse.tables().items()}

@@ -132,7 +132,8 @@ def test_downloads_are_landed_unchanged_and_give_the_same_records_in_pieces_of_a
 
     expected = [record for name, content in files.items() for record in read_with_python(name, content, VEHICLES)]
     found = rows(ingestion.landed_records(run, VEHICLES), "row_id", "source_file", *VEHICLES.fields)
-    assert [record[1:] for record in found] == [tuple(map(row.get, ["file_name", *VEHICLES.fields])) for row in expected]
+    columns = ["file_name", *VEHICLES.fields]
+    assert [record[1:] for record in found] == [tuple(map(record.get, columns)) for record in expected]
     assert len({record[0] for record in found}) == len(found)
     report = (run.reports / "missing_columns_vehicles").read_table("file_name string, missing_columns array<string>")
     assert rows(report) == rows(releases.missing_columns(whole))
