@@ -28,9 +28,9 @@ WORD_CLASSES = {
     "insult": "asshole bastard bitch cretin dumbass idiot idiots imbecile loser losers moron morons scum scumbag",
     "slight": "clown disgusting dumb fool garbage pathetic pig rat stupid trash ugly useless worthless",
     "harm": "beat burn choke destroy hang hurt kill murder punch shoot slap stab strangle",
-    "intent": "go going gonna ll shall should wanna want will",
+    "intent": "go going gonna ll shall should wanna want will won",
     "target": "du dich eres te toi tu tú u vous ya you your yourself yourselves",
-    "link": "a all am an are be bist ein eine es êtes is just like look re such to un una une were",
+    "link": "a ain all am an are aren be bist ein eine es êtes is isn just like look re such to un una une were",
     "intensifier": "absolute bloody complete completely damn fucking really so total totally utter very",
     "negator": "cannot hardly jamais kein keine never nicht no nor not nunca pas t",
     "reporter": "alleged called claimed claims dijo quoted reported sagte said says shouted told wrote yelled",
@@ -99,7 +99,8 @@ class AbuseGrammar:
     def __init__(self, insults: Mapping[str, float] | None = None) -> None:
         self._machine = reduce(Transducer.compose, (Transducer(_ALPHABET, start, rule) for start, rule in _CASCADE))
         built_in = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
-        self._weights = {word: weight for word, weight in (insults or {}).items() if built_in.get(word) in (None, "slight")}
+        open_to_learning = (word for word in insults or {} if built_in.get(word) in (None, "slight"))
+        self._weights = {word: insults[word] for word in open_to_learning}
         self._classes = built_in | dict.fromkeys(self._weights, "insult") | {"\n": "line_end"}
         self._triggers = {word.encode() for word, symbol in self._classes.items() if symbol in _TRIGGERS}
 

@@ -15,33 +15,36 @@ from safetylake.session import Scratch
 MAX_EXAMPLES = 20_000
 MAX_LEARNED_INSULTS = 50_000
 
-# A word is learned if, with this many standard deviations to spare, most documents that hold it are toxic.
+# Standard deviations by which the toxic share of a word's documents is marked down.
 _CONFIDENCE = 2.0
-_EVIDENCE_BINS_PER_UNIT = 64
+_USUAL_LENGTH = 2_000
+_BINS_PER_UNIT = 16
 _NEWTON_STEPS = 50
 _CLAUSES_TYPE = "array<struct<start: long, end: long, kind: string, weight: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Further insults for the grammar, and the logistic curve over the evidence, ``ln(1 + weight of all clauses)``.
+    """Further insults for the grammar, and the logistic curve that turns a text's matches into its score.
 
-    The defaults need no labels: they call a text toxic from a weight of about 0.75, a little under one bare insult.
+    ``curve`` is the intercept, the slope in the logarithm of the clauses' total weight, and the slope in that of
+    the length, since a long text holds more matches by chance. The default needs no labels: it calls any text toxic
+    from a weight of about 0.75, a little under one bare insult.
     """
 
     insults: dict[str, float] = field(default_factory=dict)
-    intercept: float = -4.5
-    slope: float = 8.0
+    curve: tuple[float, float, float] = (-4.5, 8.0, 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and the matched ``clauses`` of every row, in one pass without a shuffle.
 
-    A text without matches, such as a null or empty one, has the least score. Rows with null or repeated ids are
-    returned as they come.
+    Null and empty texts have no clauses and score by the intercept. Rows with null or repeated ids are returned
+    as they come.
     """
-    matched = docs.select(id_column(), _clauses(model.insults))
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence()))
+    matched = docs.select(id_column(), _length(), _clauses(model.insults))
+    intercept, by_evidence, by_length = model.curve
+    score = 1 / (1 + F.exp(-intercept - by_evidence * _evidence() - by_length * F.col("length")))
     return matched.select("doc_id", score.alias("score"), "clauses")
 
 
@@ -50,6 +53,10 @@ def _clauses(insults: dict[str, float]) -> Column:
     return from_texts(lambda texts: map(grammar.clauses, texts), _CLAUSES_TYPE).alias("clauses")
 
 
+def _length() -> Column:
+    return F.log1p(F.length(text_column()) / _USUAL_LENGTH).alias("length")
+
+
 def _evidence() -> Column:
     return F.log1p(F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause.weight))
 
@@ -63,9 +70,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = M
     with Scratch() as scratch:
         examples = scratch.store(_one_per_family(labelled_sample(docs, labels, max_examples)))
         insults = _telling_words(examples)
-        evidence = F.round(_evidence() * _EVIDENCE_BINS_PER_UNIT) / _EVIDENCE_BINS_PER_UNIT
-        histogram = examples.select("label", _clauses(insults)).groupBy(evidence, "label").count().collect()
-    return ToxicityModel(insults, *_logistic_curve(np.array(histogram, float).reshape(-1, 3)))
+        bins = (F.round(figure * _BINS_PER_UNIT) / _BINS_PER_UNIT for figure in (_evidence(), F.col("length")))
+        histogram = examples.select("label", _length(), _clauses(insults)).groupBy(*bins, "label").count().collect()
+    return ToxicityModel(insults, _logistic_curve(np.array(histogram, float).reshape(-1, 4)))
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
@@ -81,26 +88,26 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 def _telling_words(examples: DataFrame) -> dict[str, float]:
     """The words that mark toxic documents, each weighted by the Wilson lower bound of the share that it gets right.
 
-    That share must lie more than half way from the toxic share of all examples to 1.
+    That share must lie more than a third of the way from the toxic share of all examples to 1.
     """
     base_rate = examples.select(F.avg("label")).first()[0] or 0.0
     occurrences = examples.select("label", F.explode(F.array_distinct(words_column())).alias("word"))
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     n, toxic, spare = F.col("n"), F.col("toxic"), _CONFIDENCE**2
     bound = (toxic + spare / 2 - _CONFIDENCE * F.sqrt(toxic * (n - toxic) / n + spare / 4)) / (n + spare)
-    telling = counts.select("word", bound.alias("weight")).where(F.col("weight") > (1 + base_rate) / 2)
+    telling = counts.select("word", bound.alias("weight")).where(F.col("weight") > (1 + 2 * base_rate) / 3)
     return dict(telling.orderBy(F.desc("weight"), "word").limit(MAX_LEARNED_INSULTS).collect())
 
 
-def _logistic_curve(histogram: np.ndarray) -> list[float]:
-    """Intercept and slope for rows of evidence, label and count, under a unit normal prior at the defaults."""
-    evidence, labels, counts = histogram.T
-    inputs = np.stack([np.ones_like(evidence), evidence], axis=1)
-    curve = prior = np.array([ToxicityModel.intercept, ToxicityModel.slope])
+def _logistic_curve(histogram: np.ndarray) -> tuple[float, float, float]:
+    """The best curve for rows of evidence, length, label and count, under a unit normal prior at the default."""
+    evidence, length, labels, counts = histogram.T
+    inputs = np.stack([np.ones_like(evidence), evidence, length], axis=1)
+    curve = prior = np.array(ToxicityModel.curve)
     for _ in range(_NEWTON_STEPS):
         predicted = 0.5 + 0.5 * np.tanh(0.5 * inputs @ curve)
         gradient = inputs.T @ (counts * (predicted - labels)) + curve - prior
-        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + np.eye(2)
+        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         curve = curve - step / max(1.0, np.abs(step).max())
-    return curve.round(6).tolist()
+    return tuple(curve.round(6).tolist())
