@@ -52,7 +52,8 @@ class Crf(NamedTuple):
         to_left = to_right = np.zeros((len(local), len(graph.left)))
         receivers = np.concatenate([graph.left, graph.right])
         for _ in range(SWEEPS):
-            from_left, from_right = _softmax(beliefs[:, graph.left] - to_left), _softmax(beliefs[:, graph.right] - to_right)
+            from_left = _softmax(beliefs[:, graph.left] - to_left)
+            from_right = _softmax(beliefs[:, graph.right] - to_right)
             to_right = np.log(np.einsum("le,lre->re", from_left, potentials))
             to_left = np.log(np.einsum("re,lre->le", from_right, potentials))
             messages = np.concatenate([to_left, to_right], axis=1)
@@ -64,7 +65,8 @@ class Crf(NamedTuple):
         potentials = self._potentials(graph)
         beliefs, from_left, from_right = self._propagate(graph, potentials)
         pairs = from_left[:, None] * potentials * from_right
-        by_pair = (truth[:, None, graph.left] * truth[:, graph.right] - pairs / pairs.sum(axis=(0, 1))) * graph.strengths
+        true_pairs = truth[:, None, graph.left] * truth[:, graph.right]
+        by_pair = (true_pairs - pairs / pairs.sum(axis=(0, 1))) * graph.strengths
         by_feature = (
             np.bincount(graph.features.ravel(), (graph.values * surplus).ravel(), self.emissions.shape[1])
             for surplus in truth - beliefs

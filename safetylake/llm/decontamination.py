@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safetylake.functions.sql import literal, literal_array
+from safetylake.functions.sql import literal, literal_array, named
 from safetylake.llm.documents import document_key, keyed_rows, keyed_words, words_column
 from safetylake.llm.simhash import HammingIndex, simhash
 from safetylake.operators.frames import never_broadcast, union_all
@@ -72,7 +72,8 @@ class Benchmark:
         shapes = worded.select("width", "size").distinct().collect() or [(settings.shingle_words, 1)]
         self._widths, self._sizes = (sorted(set(values)) for values in zip(*shapes, strict=True))
 
-        shingles = union_all(_shingles(worded.where(f"width = {width}"), width, "item", "size") for width in self._widths)
+        by_width = {width: worded.where(f"width = {width}") for width in self._widths}
+        shingles = union_all(_shingles(texts, width, "item", "size") for width, texts in by_width.items())
         counted = shingles.groupBy("item", "width", "size", "shingle").count()
         n_items = worded.count()
         self._greatest_weight = math.ceil(_WEIGHT_SCALE * math.log1p(n_items))
@@ -116,14 +117,14 @@ class Benchmark:
         return contaminated.attach(keyed_rows(docs), ["document"], "left_anti").select("row.*")
 
     def _known_shingles(self, docs: DataFrame) -> DataFrame:
-        """The places whose shingle some item has. The filter spares a shuffle if the vocabulary is too large to send."""
+        """The places whose shingle some item has. The filter keeps the shuffle small if the vocabulary needs one."""
         shingles = union_all(_shingles(keyed_words(docs), width, "document") for width in self._widths)
         probed = shingles.selectExpr("*", _FILTER_CELL).join(F.broadcast(self._filter), "cell")
         likely = probed.where(f"(~bits & ({_FILTER_BITS})) = 0").drop("cell", "bits")
         return self._vocabulary.attach(likely, ["document", "at"], "inner")
 
     def _passages(self, known: DataFrame) -> DataFrame:
-        """Cut a document's known shingles at the gaps that no matching window can span, and name each run by content."""
+        """Cut a document's known shingles at gaps that no matching window spans, and name each run by content."""
         threshold = self._settings.threshold
         widest_step = math.ceil((1 - threshold) * self._sizes[-1]) + 1
         hits = F.expr("sort_array(collect_set(struct(at, shingle, weight))) AS hits")
@@ -168,9 +169,9 @@ class Benchmark:
         inside = with_hits.selectExpr(*window, "inline(slice(hits, first, known))")
         masses = inside.groupBy(*window, "shingle").agg(F.sum("weight").alias("in_window"))
         compared = self._item_shingles.attach(masses, ["passage", "origin"]).groupBy(*window)
-        sums = compared.agg(F.expr("sum(least(in_window, nvl(in_item, 0))) AS shared"), F.sum("in_window").alias("mass"))
+        sums = compared.agg(*named(shared="sum(least(in_window, nvl(in_item, 0)))", mass="sum(in_window)"))
         union = f"item_mass + mass + (size - known) * {self._greatest_weight}L - shared"
         scored = sums.selectExpr("*", f"shared / ({union}) AS similarity", "size + width - 1 AS n_words")
-        best = F.min_by(F.struct("origin", "n_words", "distance", "similarity"), F.struct(-F.col("similarity"), "origin"))
+        best = F.expr("min_by(struct(origin, n_words, distance, similarity), struct(-similarity, origin))")
         similar = scored.where(F.col("similarity") >= self._settings.threshold)
         return similar.groupBy("passage", "item").agg(best.alias("best")).select("passage", "item", "best.*")

@@ -1,6 +1,7 @@
 """A naive Bayes classifier of whole texts into domains, trained and applied with DataFrame functions only."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class DomainClassifier:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, examples_per_domain: int = EXAMPLES_PER_DOMAIN) -> "DomainClassifier":
+    def fit(cls, docs: DataFrame, labels: DataFrame, examples_per_domain: int = EXAMPLES_PER_DOMAIN) -> Self:
         """Count the words of a bounded sample of each domain that ``labels`` (``doc_id``, ``label``) names."""
         labels = materialize(labels.withColumn("label", F.col("label").cast("string")))
         domains = tuple(sorted(row.label for row in labels.select("label").distinct().take(MAX_DOMAINS + 1)))

@@ -74,7 +74,8 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(F.count("*").alias("group_size"), best)
         indexed = groups.repartition(self.buckets, "digest").join(never_broadcast(self.entries()), "digest")
         stays = (F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("best.doc_id"))
-        verdicts = indexed.select("digest", "keep_id", "group_size", F.when(stays, F.col("best.row_no")).alias("keeper"))
+        keeper = F.when(stays, F.col("best.row_no")).alias("keeper")
+        verdicts = indexed.select("digest", "keep_id", "group_size", keeper)
         return salted_join(rows, verdicts, ["digest"], spread_by="row_no").select(
             "doc_id",
             "keep_id",

@@ -15,6 +15,10 @@ _INLINE = frozenset(
     "sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote dialog div dl figure footer form h1 h2 h3 h4 h5 h6 header main menu nav ol p "
+    "pre section table ul".split()
+)
 _PROSE_BLOCKS = frozenset("article blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li main p pre td th".split())
 _FURNITURE_BLOCKS = frozenset("aside button dialog footer form menu nav noscript select svg template".split())
 _FURNITURE_WORDS = frozenset(
@@ -77,9 +81,10 @@ def _blocks(html: str) -> Iterator[list[tuple[str, _Element]]]:
         if runs and tag not in _INLINE:
             yield runs
             runs = []
-        if markup["closing"] or (tag == "p" and open_tags[tag]):
-            remaining = open_tags[tag] - 1
-            while open_tags[tag] > max(remaining, 0):
+        if markup["closing"] or tag in _ENDS_PARAGRAPH:
+            ended = tag if markup["closing"] else "p"
+            remaining = max(open_tags[ended] - 1, 0)
+            while open_tags[ended] > remaining:
                 open_tags[stack.pop().tag] -= 1
         if not markup["closing"] and tag not in _VOID:
             stack.append(stack[-1].child(tag, markup["attributes"]))

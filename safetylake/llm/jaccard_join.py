@@ -75,10 +75,12 @@ def keep_one_per_class(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def _classified_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     hasher = BayesianMinHash(join.threshold, join.bands, join.band_rows, join.values_per_look, join.tolerance)
     corpus = docs.select(document_key(), F.make_valid_utf8(text_column()).alias("text"))
-    sketches = map_rows(corpus, partial(_sketch, join, hasher), f"{_DOCUMENT}, digest binary, size long, signature binary")
+    sketch_schema = f"{_DOCUMENT}, digest binary, size long, signature binary"
+    sketches = map_rows(corpus, partial(_sketch, join, hasher), sketch_schema)
     rows = materialize(sketches.withColumn("row_no", F.monotonically_increasing_id()))
     first = F.min(F.struct("document", "row_no", "size", "signature")).alias("first")
-    texts = materialize(rows.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "first.*", "copies"))
+    collapsed = rows.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    texts = materialize(collapsed.select("digest", "first.*", "copies"))
 
     with Scratch() as scratch:
         members = _tile_members(texts, join, scratch)
@@ -88,8 +90,8 @@ def _classified_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     counts = links.groupBy("document").agg(F.sum("links").alias("links"))
     forest = links.where("root != document").selectExpr("document AS member", "root AS peer")
     classes = link_to_least(forest).selectExpr("member AS document", "peer")
-    verdicts = texts.join(never_broadcast(counts), "document", "left").join(never_broadcast(classes), "document", "left")
-    verdicts = verdicts.selectExpr(
+    counted = texts.join(never_broadcast(counts), "document", "left")
+    verdicts = counted.join(never_broadcast(classes), "document", "left").selectExpr(
         "digest",
         "coalesce(peer, document).doc_id AS class_id",
         "coalesce(links, 0) + copies - 1 AS n_links",

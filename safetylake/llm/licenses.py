@@ -70,7 +70,8 @@ class _Phrase:
             raise ValueError(f"the phrase {notice.phrase!r} cannot take {notice.max_edits} edits")
         escaped = regex.escape(self.text)
         self._patterns = [
-            regex.compile(rf"(?<= )(?! )(?:{escaped}){{e<={edits}}}(?<! )(?= )") for edits in range(notice.max_edits + 1)
+            regex.compile(rf"(?<= )(?! )(?:{escaped}){{e<={edits}}}(?<! )(?= )")
+            for edits in range(notice.max_edits + 1)
         ]
 
     def seeds(self) -> Iterator[tuple[str, int]]:
@@ -80,7 +81,7 @@ class _Phrase:
         return ((self.text[start:end], start) for start, end in pairwise(cuts))
 
     def verify(self, spaced: str, origins: set[int]) -> list[tuple[int, int, int]]:
-        """Start, end and edits of the places that hold the phrase. An inexact one yields to a better one it overlaps."""
+        """Start, end and edits of the places with the phrase. An inexact one yields to a better one it overlaps."""
         found = {place for origin in origins for place in self._closest(spaced, origin)}
         places: list[tuple[int, int, int]] = []
         for start, end, edits in sorted(found):
@@ -118,7 +119,7 @@ class NoticeFinder:
             for number, distance in uses:
                 origins.setdefault(number, set()).add(seed_end - distance)
         places = sorted(
-            (*place, number) for number, found in origins.items() for place in self._phrases[number].verify(spaced, found)
+            (*place, number) for number in origins for place in self._phrases[number].verify(spaced, origins[number])
         )
         return {"n_words": spaced.count(" ") - 1, "notices": list(self._describe(text, spaced, places))}
 

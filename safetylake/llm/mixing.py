@@ -89,7 +89,7 @@ def _totals(rate: Column, domains: Sequence[int]) -> list[Column]:
 
 
 def fit_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture) -> DataFrame:
-    """Add the fitted ``rate`` to stored ``memberships`` (``rows``, ``n_tokens``, and a ``posterior`` over ``domains``)."""
+    """Add the fitted ``rate`` to stored ``memberships``: ``rows``, ``n_tokens`` and a ``posterior`` by domain."""
     numbers = range(len(domains))
     present = F.collect_set(F.when(F.col("n_tokens") > 0, _likeliest()))
     tokens, likeliest, *masses = memberships.select(F.sum(_tokens()), present, *_totals(F.lit(1.0), numbers)).first()
@@ -98,7 +98,8 @@ def fit_rates(memberships: DataFrame, domains: Sequence[str], mixture: Mixture)
     weights = {domain: mixture.weights.get(domains[domain], 0.0) for domain in sorted(likeliest)}
     if not any(weights.values()):
         return memberships.withColumn("rate", F.lit(start))
-    goals = [_Goal(domain, masses[domain], budget * weight / sum(weights.values())) for domain, weight in weights.items()]
+    per_weight = budget / sum(weights.values())
+    goals = [_Goal(domain, masses[domain], weight * per_weight) for domain, weight in weights.items()]
     return _descend(memberships, start, goals, mixture)
 
 

@@ -101,7 +101,8 @@ def _compare(pages: Iterator[dict]) -> Iterator[dict]:
 def _partners(page: dict) -> list[dict]:
     """The pages of the same host whose paths agree longest with this one's, except any that has all its content."""
     content = {line for line, role in zip(page["hashes"], page["roles"], strict=True) if role != FURNITURE}
-    others = [other for other in page["neighbours"] if other["host"] == page["host"] and not content <= set(other["hashes"])]
+    same_host = (other for other in page["neighbours"] if other["host"] == page["host"])
+    others = [other for other in same_host if not content.issubset(other["hashes"])]
 
     def distance(other: dict) -> tuple[int, int]:
         return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])

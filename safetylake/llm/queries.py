@@ -136,7 +136,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = pii.find_personal_data(_documents(spark, data_dir), pii.fit_pii_model())
     return found.withColumn("validated", F.filter("spans", lambda span: span.validated)).select(
-        "doc_id", *map(count, KINDS), F.sha2(listed("validated"), 256).alias("base_sha256"), listed("spans").alias("spans")
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("validated"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 

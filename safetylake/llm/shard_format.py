@@ -10,25 +10,18 @@ is one sequence:
 Documents follow each other without gaps and run on from one sequence into the next, but not into another shard.
 """
 
-import posixpath
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+
+from safetylake.executor_files import create_file, open_file
 
 BATCH_TOKENS = 1 << 20
 
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("offset", pa.int32())])
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def shard_schema(sequence_length: int, largest_id: int) -> pa.Schema:
     id_type = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
     return pa.schema(
@@ -44,9 +37,7 @@ class ShardWriter:
     """Packs documents into one new shard. It holds back less than a batch, and all batches but the last are full."""
 
     def __init__(self, uri: str, schema: pa.Schema, pad_id: int) -> None:
-        file_system, path = _locate(uri)
-        file_system.create_dir(posixpath.dirname(path))
-        self._sink = file_system.open_output_stream(path)
+        self._sink = create_file(uri)
         self._file = pa.ipc.new_file(self._sink, schema)
         self._schema = schema
         self._pad_id = pad_id
@@ -94,9 +85,7 @@ class Shard:
     """Random access to a shard. A local file is mapped into memory, so no sequence is ever copied."""
 
     def __init__(self, uri: str) -> None:
-        file_system, path = _locate(uri)
-        is_local = isinstance(file_system, fs.LocalFileSystem)
-        self._source = pa.memory_map(path) if is_local else file_system.open_input_file(path)
+        self._source = open_file(uri)
         self._file = pa.ipc.open_file(self._source)
         self._batch_rows = len(self._file.get_batch(0))
 

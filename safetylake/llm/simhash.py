@@ -14,7 +14,7 @@ BITS = 64
 
 
 def simhash(feature: str, weight: str, over: str = "") -> Column:
-    """The aggregate whose every bit is the weighted majority of that bit in ``feature``; ``over`` is a window clause."""
+    """The aggregate whose every bit is that bit's weighted majority in ``feature``; ``over`` is a window clause."""
     votes = (f"sum((2 * bit_get({feature}, {bit}) - 1) * {weight}) {over}" for bit in range(BITS))
     return F.expr(" | ".join(f"IF({vote} > 0, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes)))
 

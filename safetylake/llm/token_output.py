@@ -80,7 +80,8 @@ def write_token_shards(
 
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(id_column(), F.make_valid_utf8(text_column()).alias("text"))
-    written = materialize(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_range, _WRITTEN))
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = materialize(in_order.mapInArrow(write_range, _WRITTEN))
     placed = running_total(written, "n_tokens", "end", ["task", "piece"])
     manifest = placed.selectExpr("file", "end - n_tokens AS first_token", "n_documents", "n_sequences", "n_tokens")
     return (folder / "manifest").write_table(manifest)
@@ -96,7 +97,7 @@ def _encoded(
 
 
 def read_manifest(folder: Folder) -> DataFrame:
-    """One row per shard: its ``file`` in ``shards``, the number of its ``first_token`` in the corpus, and its counts."""
+    """One row per shard: its ``file`` in ``shards``, the number of its ``first_token``, and its counts."""
     return (folder / "manifest").read_table(_MANIFEST)
 
 

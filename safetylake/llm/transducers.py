@@ -18,7 +18,7 @@ class Transducer:
     """For every state and input symbol, one arc that writes a symbol at a weight. State 0 is the start."""
 
     def __init__(self, alphabet: Iterable[Symbol], start: State, rule: Rule) -> None:
-        """Tabulate the states that ``rule``, from a state and a symbol to the next state, output and weight, reaches."""
+        """Tabulate all that ``rule`` reaches. It maps a state and a symbol to the next state, output and weight."""
         self.alphabet = tuple(alphabet)
         self.arcs: list[dict[Symbol, Arc]] = []
         states, numbers = [start], {start: 0}
