@@ -22,6 +22,7 @@ _CHUNKS_AT_ONCE = 32
 _BATCH_EXAMPLES = 48
 _CHUNKS_PER_EXAMPLE = 2
 _SHORTENED_EXAMPLES = 4
+_EXCHANGED_LETTERS = 8
 _LEARNING_RATE = 0.02
 # Adam's decay of the mean gradient and of its mean square.
 _DECAYS = (0.9, 0.99)
@@ -131,9 +132,17 @@ def train(examples: Sequence[np.ndarray], labels: Sequence[int], steps: int, see
 
 
 def _draw_chunks(examples: Sequence[np.ndarray], random: np.random.Generator) -> np.ndarray:
-    """Some chunks of each example. A few are cut short, or the network would take brevity for repetition."""
+    """Some chunks of each example, varied so that few examples go further.
+
+    A few are cut short, or the network would take brevity for repetition. In every second one some letters change
+    places throughout, or it would learn the words of the examples instead of their make-up.
+    """
     draws = random.random((len(examples), _CHUNKS_PER_EXAMPLE))
     batch = np.stack([chunks[(draw * len(chunks)).astype(int)] for chunks, draw in zip(examples, draws, strict=True)])
     for example in batch[:_SHORTENED_EXAMPLES]:
         example[:, random.integers(CHUNK_BYTES) :] = _PADDING
+    for example in batch[::2]:
+        cipher, letters = np.arange(_PADDING + 1), ord("a") + random.permutation(26)[:_EXCHANGED_LETTERS]
+        cipher[letters] = np.roll(letters, 1)
+        example[:] = cipher[example]
     return batch
