@@ -5,7 +5,6 @@ decision is tied to the id together with a hash of the text. Other columns are n
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -93,8 +92,13 @@ def map_rows(frame: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict
 
     def convert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS))
-        results = iter(convert(row for part in parts for row in part.to_pylist()))
-        while rows := list(islice(results, SLICE_ROWS)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        rows, size = [], 0
+        for row in convert(row for part in parts for row in part.to_pylist()):
+            rows.append(row)
+            size += sum(len(value) for value in row.values() if isinstance(value, bytes | str | list))
+            if len(rows) == SLICE_ROWS or size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return frame.mapInArrow(convert_batches, struct)
