@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from safetylake.functions.sql import add_columns, mapped
 from safetylake.llm.documents import id_column, text_column
 
 FOLDS = 5
 
+# So many more ids than a sample needs are let through to its ranking that falling short is out of the question.
+_SPARE_EXAMPLES = 100
+
 
 def is_held_out() -> Column:
     """True for one id in five, by the CRC-32 of its digits. A null id is in no fold, and has no label either."""
@@ -24,14 +28,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_l
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents, chosen by a hash of the id.
 
     With ``per_label`` the bound holds for each label, so the caller must have bounded their number. The choice
-    is made on ids alone, so only the chosen texts are shuffled. An id with several texts gives one.
+    is made on ids alone, of which only those with a low hash are ranked. An id with several texts gives one.
     """
-    present = labels.join(docs.select(id_column()).distinct(), "doc_id", "left_semi")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    if per_label:
-        rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-        chosen = present.withColumn("rank", rank).where(F.col("rank") <= max_examples)
-    else:
-        chosen = present.orderBy(*order).limit(max_examples)
+    present = add_columns(
+        labels.join(docs.select(id_column()).distinct(), "doc_id", "left_semi"),
+        stratum="string(label)" if per_label else "'all'",
+        draw="xxhash64(doc_id) / pow(2, 64) + 0.5",
+    )
+    sizes = dict(present.groupBy("stratum").count().collect())
+    shares = {stratum: (2 * max_examples + _SPARE_EXAMPLES) / size for stratum, size in sizes.items()}
+    likely = present.where(f"draw <= {mapped('stratum', shares)}")
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("draw", "doc_id"))
+    chosen = likely.withColumn("rank", rank).where(F.col("rank") <= max_examples).select("doc_id", "label")
     examples = docs.select(id_column(), text_column()).join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
