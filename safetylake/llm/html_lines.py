@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _PAGE_STATE = re.compile(r"\b(?:has|no|with)-\S+")
 _LETTERS = re.compile(r"[a-z]+")
+_WHOLE_NAME = re.compile(r"[\w-]+")
 
 
 class _Element(NamedTuple):
@@ -54,16 +55,17 @@ class _Element(NamedTuple):
             self.is_furniture
             or tag in _FURNITURE_BLOCKS
             or (tag == "header" and depth < 2)
-            or (tag != "a" and bool(attributes) and _names_furniture(attributes.lower(), depth))
+            or (tag != "a" and bool(attributes) and _names_furniture(tag, attributes.lower(), depth))
         )
         is_prose = self.is_prose if tag in _INLINE else tag in _PROSE_BLOCKS
         return self._make((tag, depth, is_furniture, is_prose, tag == "a" or (self.is_link and tag in _INLINE)))
 
 
-def _names_furniture(attributes: str, depth: int) -> bool:
+def _names_furniture(tag: str, attributes: str, depth: int) -> bool:
+    """An article's classes often list its topics, as in "tag-social", so there only a whole name counts."""
     values = dict(_ATTRIBUTE.findall(attributes))
     names = _PAGE_STATE.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = _LETTERS.findall(names)
+    words = (_WHOLE_NAME if tag == "article" else _LETTERS).findall(names)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return is_hidden or not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not depth)
 
@@ -86,7 +88,7 @@ def _blocks(html: str) -> Iterator[list[tuple[str, _Element]]]:
             remaining = max(open_tags[ended] - 1, 0)
             while open_tags[ended] > remaining:
                 open_tags[stack.pop().tag] -= 1
-        if not markup["closing"] and tag not in _VOID:
+        if not (markup["closing"] or tag in _VOID or markup["attributes"].endswith("/")):
             stack.append(stack[-1].child(tag, markup["attributes"]))
             open_tags[tag] += 1
     yield [*runs, (html[position:], stack[-1])]

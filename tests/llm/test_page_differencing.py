@@ -22,6 +22,7 @@ MARKED_PAGES = {
     '<main><p>a<span class="ad">buy</span> b<div id="user-comments"><article>first!</article></div></main>': "a b",
     '<body class="sidebar"><div class="has-sidebar"><p>text<form><p>name</form><div hidden>no</div>end': "text end",
     '<p><a href="/">Home</a> | <a href="/b">Back</a><p class="notice">cookies<p>see <a href="/c">this</a>': "see this",
+    '<article class="tag-social"><svg/><p>post</article><article class="comment">reply</article>': "post",
     "<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a href=" * 50_000: "deep",
 }
 
