@@ -38,7 +38,7 @@ class JaccardJoin:
     """The settings of the join.
 
     With the defaults, a pair right at the threshold is missed by the bands with probability 3e-6 and pruned with
-    about 2e-5; at a similarity of 0.85 both are below 1e-6. No pair below the threshold is ever linked. A block
+    about 5e-6; at a similarity of 0.85 both are about 1e-8. No pair below the threshold is ever linked. A block
     holds about ``block_texts`` texts or ``block_shingles`` shingles, which bounds memory and changes no result.
     """
 

@@ -5,6 +5,7 @@ Projected gradient descent finds rates r >= 0 that minimise the squared distance
 The rates are a column of a table. A step is one aggregation, and only a few numbers per domain are collected.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ _STEPS_PER_TABLE = 12
 _MAX_STEP_LENGTH = 1e4
 _DRAW_BITS = 53
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -29,7 +32,8 @@ class Mixture:
 
     A domain without a weight aims at no tokens. One that is no document's likeliest cannot be had: it is left out,
     and the other weights are scaled up. If no weighted domain is left, all documents get the same rate. No rate
-    exceeds ``max_rate``. The fit ends when every domain is within ``tolerance`` of its share, or comes no closer.
+    exceeds ``max_rate``. The fit ends when every domain is within ``tolerance`` of its share. It warns if it
+    ends short of that, because it comes no closer or has used its ``max_steps``.
     """
 
     weights: Mapping[str, float]
@@ -128,7 +132,7 @@ def _descend(memberships: DataFrame, start: float, goals: Sequence[_Goal], mixtu
     for step in range(1, mixture.max_steps + 1):
         errors = {goal: total - goal.wanted for total, goal in zip(totals, goals, strict=True)}
         if max(map(abs, errors.values())) <= mixture.tolerance * sum(wanted):
-            break
+            return rated
         if step % _STEPS_PER_TABLE == 0:
             rated = materialize(rated)
         gradient = sum(F.col("posterior")[goal.domain] * (error / goal.mass) for goal, error in errors.items())
@@ -142,4 +146,5 @@ def _descend(memberships: DataFrame, start: float, goals: Sequence[_Goal], mixtu
             length = max(1.0, length / 4)
         else:
             break
+    _log.warning("the mixture's tokens by domain are %s; wanted were %s", totals, wanted)
     return rated
