@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from safetylake.domain import SEVERITIES
 from safetylake.functions.numbers import half_even
-from safetylake.functions.sql import add_columns, array, named, nth
+from safetylake.functions.sql import add_columns, array, named, nth, struct
 from safetylake.model.features import engineer
 from safetylake.model.preparation import INFREQUENT, CategoryEncoder, MedianImputer
 from safetylake.operators.frames import small_frame
@@ -36,6 +38,12 @@ class ForestSettings:
     seed: int = 42
 
 
+def _ones_at(indices: str, size: int) -> Column:
+    """A sparse vector of ones. SQL has no constructor for it, but can read one from its stored form."""
+    stored = struct(type="0", size=str(size), indices=indices, values=f"array_repeat(1, size({indices}))")
+    return F.from_json(F.expr(f"to_json({struct(vector=stored)})"), StructType().add("vector", VectorUDT()))["vector"]
+
+
 @dataclass(frozen=True)
 class Preparation:
     """From raw features to the classifier's input vector."""
@@ -59,12 +67,11 @@ class Preparation:
         vectors = self.encoder.transform(engineer(rows)).select(
             *keep,
             array_to_vector(F.expr(array(self._numbers.values()))).alias("numbers"),
-            *named(slots="CAST(hot_slots AS ARRAY<STRING>)"),
+            _ones_at("hot_slots", self.encoder.slot_count).alias("one_hot"),
         )
-        vocabulary = [str(slot) for slot in range(self.encoder.slot_count)]
         for stage in (
             VectorSizeHint(inputCol="numbers", size=len(self._numbers), handleInvalid="optimistic"),
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="slots", outputCol="one_hot"),
+            VectorSizeHint(inputCol="one_hot", size=self.encoder.slot_count, handleInvalid="optimistic"),
             VectorAssembler(inputCols=["numbers", "one_hot"], outputCol="features"),
         ):
             vectors = stage.transform(vectors)
