@@ -10,7 +10,7 @@ from safetylake.functions.sql import literal
 from safetylake.llm.documents import id_column, text_column
 from safetylake.operators.frames import never_broadcast
 from safetylake.operators.lookup import salted_join
-from safetylake.session import materialize, shuffle_partitions
+from safetylake.session import Scratch, materialize, shuffle_partitions
 from safetylake.storage import Folder
 
 _LAYOUT = "layout.json"
@@ -66,7 +66,10 @@ class DigestIndex:
         rows = materialize(digests.withColumn("row_no", F.monotonically_increasing_id()))
         for in_range in _falling_id_ranges(rows, instalments):
             texts = rows.where(in_range).groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-            self.unseen(texts).select("digest", "keep_id", F.lit(batch)).write.insertInto(self._table)
+            # Stored first, or the optimizer would join a small index to every copy before they are grouped.
+            with Scratch() as scratch:
+                new = self.unseen(scratch.store(texts))
+                new.select("digest", "keep_id", F.lit(batch)).write.insertInto(self._table)
         return self._decisions(rows, batch)
 
     def _decisions(self, rows: DataFrame, batch: str) -> DataFrame:
