@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from safetylake.operators.frames import union_all
+from safetylake.operators.lookup import Lookup
 from safetylake.plans import model_queries, refresh_queries
 from safetylake.sources.releases import DATASETS
 from safetylake.specifications import Specifications
@@ -98,3 +99,16 @@ def test_cleaning_scans_the_wide_collisions_once(spark, small_data, threshold, m
         log = physical_plan(union_all(table.hits() for table in RawData(spark, small_data).checked_tables()))
     assert cleaning.count("raw_collisions") == log.count("raw_collisions") == 1
     assert cleaning.count("Exchange hashpartitioning") <= most_shuffles
+
+
+def test_a_shuffled_weather_join_finds_its_crowded_keys_without_cleaning_twice(spark, small_data, monkeypatch):
+    sketched = []
+
+    def no_key_is_hot(_, rows, least_share):
+        sketched.append(rows)
+        return "FALSE"
+
+    monkeypatch.setattr(Lookup, "_hot_key_test", no_key_is_hot)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        RawData(spark, small_data).collisions(weather=["temperature_2m"])
+    assert "weather_cell_id" in sketched[-1].columns and "Join" not in physical_plan(sketched[-1])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from safetylake.errors import InvalidInputError
-from safetylake.operators import frames, lookup, ordering
+from safetylake.operators import frames, integrity, lookup, ordering
 from safetylake.operators.duplicates import keep_first, mark_repeats
 from safetylake.operators.integrity import ForeignKey, count_rows_and_orphans
 from safetylake.operators.proximity import grid_points_in_reach, within_radius
@@ -131,6 +131,20 @@ def test_orphans_are_counted_per_foreign_key(table):
         assert count_rows_and_orphans(tables, keys) == expected
 
 
+def test_all_keys_of_a_fact_are_checked_in_one_scan_without_shuffling_it(spark, folder, monkeypatch):
+    plans = []
+
+    def record(parts):
+        combined = frames.union_all(parts)
+        plans.append(physical_plan(combined))
+        return combined
+
+    monkeypatch.setattr(integrity, "union_all", record)
+    tables = {"parents": spark.range(5), "fact": folder.write_table(spark.range(9).selectExpr("id AS a", "-id AS b"))}
+    count_rows_and_orphans(tables, [ForeignKey("fact", column, "parents", "id") for column in "ab"])
+    assert [plans[0].count(node) for node in ("FileScan", "BroadcastHashJoin", "SortMergeJoin")] == [1, 2, 0]
+
+
 def test_a_salted_join_spreads_a_crowded_key_and_keeps_every_row(spark):
     crowded = spark.range(9_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     values = spark.range(0, 9_000, 3).selectExpr("id AS key", "-id AS value")
