@@ -16,6 +16,7 @@ I will kill you                        4
 
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from operator import itemgetter
 
 import regex
 
@@ -38,6 +39,10 @@ WORD_CLASSES = {
     "pause": ", : and but",
     "stop": ". ! ? ;",
 }
+# The stem of a word is its first letters, which its inflections and compounds share.
+STEM_LETTERS = 5
+
+_FIRST_BYTES = itemgetter(slice(STEM_LETTERS))
 _TRIGGERS = ("insult", "slight", "harm")
 _MATCHES = ("abuse", "threat")
 _CLAUSE_ENDS = ("stop", "line_end")
@@ -94,30 +99,42 @@ _CASCADE = ((False, _insult), ("nothing", _threat), (False, _target), (False, _n
 
 
 class AbuseGrammar:
-    """The composed transducer with its lexicon. ``insults`` adds words, each with a weight up to 1."""
+    """The composed transducer with its lexicon.
+
+    ``insults`` adds words, each with a weight up to 1. ``stems`` does so for every other word that has one of them.
+    """
 
-    def __init__(self, insults: Mapping[str, float] | None = None) -> None:
+    def __init__(self, insults: Mapping[str, float] | None = None, stems: Mapping[str, float] | None = None) -> None:
         self._machine = reduce(Transducer.compose, (Transducer(_ALPHABET, start, rule) for start, rule in _CASCADE))
         built_in = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
         open_to_learning = (word for word in insults or {} if built_in.get(word) in (None, "slight"))
         self._weights = {word: insults[word] for word in open_to_learning}
         self._classes = built_in | dict.fromkeys(self._weights, "insult") | {"\n": "line_end"}
         self._triggers = {word.encode() for word, symbol in self._classes.items() if symbol in _TRIGGERS}
+        self._stems = dict(stems or {})
+        self._trigger_starts = {_FIRST_BYTES(stem.encode()) for stem in self._stems}
 
     def clauses(self, text: str) -> list[dict]:
         """The clauses that hold a match: ``start`` and ``end`` in code points, the worst ``kind``, and ``weight``."""
         # Without one of these words no path writes a match.
-        if self._triggers.isdisjoint(words_of(text)):
+        words = words_of(text)
+        if self._triggers.isdisjoint(words) and self._trigger_starts.isdisjoint(map(_FIRST_BYTES, words)):
             return []
         return list(self._matched_clauses(text))
 
+    def _symbol(self, word: str) -> Symbol:
+        return self._classes.get(word) or ("insult" if word[:STEM_LETTERS] in self._stems else "word")
+
+    def _weight(self, word: str) -> float:
+        return self._weights.get(word, 1.0) if word in self._classes else self._stems[word[:STEM_LETTERS]]
+
     def _matched_clauses(self, text: str) -> Iterator[dict]:
         tokens = list(_TOKEN.finditer(text + "\n"))
         words = [token[0].lower() for token in tokens]
         first, matches = 0, []
-        for place, arc in enumerate(self._machine.run(self._classes.get(word, "word") for word in words)):
+        for place, arc in enumerate(self._machine.run(map(self._symbol, words))):
             if arc.output in _MATCHES:
-                matches.append((arc.weight * self._weights.get(words[place], 1.0), arc.output))
+                matches.append((arc.weight * self._weight(words[place]), arc.output))
             elif arc.output in _CLAUSE_ENDS:
                 if matches:
                     span = {"start": tokens[first].start(), "end": tokens[place - 1].end()}

@@ -1,12 +1,12 @@
 """Scoring texts for toxicity by the clauses that a weighted grammar matches, with a lexicon learned from labels."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from safetylake.llm.abuse_grammar import AbuseGrammar
+from safetylake.llm.abuse_grammar import STEM_LETTERS, AbuseGrammar
 from safetylake.llm.documents import from_texts, id_column, text_column, words_column
 from safetylake.llm.labels import labelled_sample
 from safetylake.operators.duplicates import keep_first
@@ -17,6 +17,9 @@ MAX_LEARNED_INSULTS = 50_000
 
 # Standard deviations by which the toxic share of a word's documents is marked down.
 _CONFIDENCE = 2.0
+# A text is rich in a stem if it has so many different words with it, and at least one for every so many words.
+_MIN_FORMS = 2
+_WORDS_PER_FORM = 500
 _USUAL_LENGTH = 2_000
 _BINS_PER_UNIT = 16
 _NEWTON_STEPS = 50
@@ -25,7 +28,7 @@ _CLAUSES_TYPE = "array<struct<start: long, end: long, kind: string, weight: doub
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Further insults for the grammar, and the logistic curve that turns a text's matches into its score.
+    """Further insults and stems of insults for the grammar, and the curve that turns a text's matches into its score.
 
     ``curve`` is the intercept, the slope in the logarithm of the clauses' total weight, and the slope in that of
     the length, since a long text holds more matches by chance. The default needs no labels: it calls any text toxic
@@ -34,6 +37,7 @@ class ToxicityModel:
 
     insults: dict[str, float] = field(default_factory=dict)
     curve: tuple[float, float, float] = (-4.5, 8.0, 0.0)
+    stems: dict[str, float] = field(default_factory=dict)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -42,14 +46,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts have no clauses and score by the intercept. Rows with null or repeated ids are returned
     as they come.
     """
-    matched = docs.select(id_column(), _length(), _clauses(model.insults))
+    matched = docs.select(id_column(), _length(), _clauses(model))
     intercept, by_evidence, by_length = model.curve
     score = 1 / (1 + F.exp(-intercept - by_evidence * _evidence() - by_length * F.col("length")))
     return matched.select("doc_id", score.alias("score"), "clauses")
 
 
-def _clauses(insults: dict[str, float]) -> Column:
-    grammar = AbuseGrammar(insults)
+def _clauses(model: ToxicityModel) -> Column:
+    grammar = AbuseGrammar(model.insults, model.stems)
     return from_texts(lambda texts: map(grammar.clauses, texts), _CLAUSES_TYPE).alias("clauses")
 
 
@@ -64,15 +68,19 @@ def _evidence() -> Column:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``label`` 1 for toxic) covers.
 
-    Spark counts the words and weighs the clauses of these whole texts; only the learned words and a histogram are
-    collected. Without examples the result is the default model.
+    Spark counts the words and weighs the clauses of these whole texts; only the learned words and stems and a
+    histogram are collected. Without examples the result is the default model.
     """
     with Scratch() as scratch:
         examples = scratch.store(_one_per_family(labelled_sample(docs, labels, max_examples)))
-        insults = _telling_words(examples)
+        worded = examples.select("label", words_column())
+        base_rate = examples.select(F.avg("label")).first()[0] or 0.0
+        insults = _telling(worded.selectExpr("label", "explode(array_distinct(words)) AS term"), base_rate)
+        stems = _telling(_rich_stems(worded), base_rate)
+        lexicon = ToxicityModel(insults, stems={stem: weight / _MIN_FORMS for stem, weight in stems.items()})
         bins = (F.round(figure * _BINS_PER_UNIT) / _BINS_PER_UNIT for figure in (_evidence(), F.col("length")))
-        histogram = examples.select("label", _length(), _clauses(insults)).groupBy(*bins, "label").count().collect()
-    return ToxicityModel(insults, _logistic_curve(np.array(histogram, float).reshape(-1, 4)))
+        histogram = examples.select("label", _length(), _clauses(lexicon)).groupBy(*bins, "label").count().collect()
+    return replace(lexicon, curve=_logistic_curve(np.array(histogram, float).reshape(-1, 4)))
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
@@ -85,18 +93,29 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return keep_first(families, ["family", "label"], ["doc_id"]).select("text", F.col("label").cast("int"))
 
 
-def _telling_words(examples: DataFrame) -> dict[str, float]:
-    """The words that mark toxic documents, each weighted by the Wilson lower bound of the share that it gets right.
+def _rich_stems(worded: DataFrame) -> DataFrame:
+    """Each example's ``label`` with every stem, as ``term``, that it is rich in.
 
-    That share must lie more than a third of the way from the toxic share of all examples to 1.
+    An inflected insult has too many forms for each to be learned, and one word with its stem may well be harmless.
     """
-    base_rate = examples.select(F.avg("label")).first()[0] or 0.0
-    occurrences = examples.select("label", F.explode(F.array_distinct(words_column())).alias("word"))
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    forms = f"filter(array_distinct(words), word -> length(word) >= {STEM_LETTERS})"
+    stems = f"sort_array(transform({forms}, form -> left(form, {STEM_LETTERS}))) AS stems"
+    needed = f"int(greatest({_MIN_FORMS}, ceil(size(words) / {_WORDS_PER_FORM}))) AS needed"
+    listed = worded.selectExpr("label", f"inline(array(struct({stems}, {needed})))")
+    rich = "filter(stems, (stem, place) -> stem = get(stems, place + needed - 1))"
+    return listed.selectExpr("label", f"explode(array_distinct({rich})) AS term")
+
+
+def _telling(occurrences: DataFrame, base_rate: float) -> dict[str, float]:
+    """The terms that mark toxic documents, each weighted by the Wilson lower bound of the share that it gets right.
+
+    That share must lie more than a third of the way from ``base_rate``, the toxic share of all examples, to 1.
+    """
+    counts = occurrences.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     n, toxic, spare = F.col("n"), F.col("toxic"), _CONFIDENCE**2
     bound = (toxic + spare / 2 - _CONFIDENCE * F.sqrt(toxic * (n - toxic) / n + spare / 4)) / (n + spare)
-    telling = counts.select("word", bound.alias("weight")).where(F.col("weight") > (1 + 2 * base_rate) / 3)
-    return dict(telling.orderBy(F.desc("weight"), "word").limit(MAX_LEARNED_INSULTS).collect())
+    telling = counts.select("term", bound.alias("weight")).where(F.col("weight") > (1 + 2 * base_rate) / 3)
+    return dict(telling.orderBy(F.desc("weight"), "term").limit(MAX_LEARNED_INSULTS).collect())
 
 
 def _logistic_curve(histogram: np.ndarray) -> tuple[float, float, float]:

@@ -66,6 +66,17 @@ def test_insults_are_learned_but_not_the_words_of_a_copied_text(spark, table):
     assert [score >= 0.5 for _, score in rows(score_toxicity(unseen, model), "doc_id", "score")] == [True, False, False]
 
 
+def test_unseen_forms_of_an_inflected_insult_are_matched_by_their_stem(spark, table):
+    toxic = [f"{prose(seed, 30)} zörbla{seed}x zörbla{seed}y zörbla{seed}z" for seed in range(12)]
+    texts = toxic + [prose(seed, 30) for seed in range(100, 200)]
+    labels = table("doc_id long, label int", [(at, int(text in toxic)) for at, text in enumerate(texts)])
+    model = fit_toxicity_model(corpus(spark, texts), labels)
+    assert (model.insults, list(model.stems)) == ({}, ["zörbl"])
+    unseen = ["Zörblat, zörblish zörblers.", "You zörblat!", "You are not a zörblat.", "A trip to Zörblingen.", "Zörb"]
+    scores = rows(score_toxicity(corpus(spark, unseen), model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True, True, False, False, False]
+
+
 def test_held_out_null_and_contradictory_labels_are_never_learned(table):
     usable = [doc_id for doc_id in range(50) if zlib.crc32(str(doc_id).encode()) % 5]
     marks = [(doc_id, 1) for doc_id in range(50)] * 2 + [(usable[0], 0), (usable[1], None), (None, 1)]
