@@ -9,6 +9,8 @@
 5. A tile reports the number of links of each text and a spanning forest, from which the classes follow.
 
 Pairs are never rows: they exist inside a task, and as one bit each between the pruning and the verification.
+Texts of large buckets are first measured against a centre. The pairs of those close to it are verified all at once
+(see ``cliques``) and need no tiles, so a template that is filled in a billion times costs linear work.
 """
 
 from collections.abc import Iterator
@@ -19,13 +21,14 @@ from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from safetylake.llm.cliques import MEMBERS, clique_candidates, clique_links, clique_members, in_one_clique
 from safetylake.llm.components import least_connected, link_to_least
 from safetylake.llm.documents import DOCUMENT_KEY_TYPE, document_key, keyed_rows, map_rows, text_column
 from safetylake.llm.minhash import VALUE_BYTES, BayesianMinHash, jaccard_matrix, shingles_of
-from safetylake.operators.frames import never_broadcast
+from safetylake.operators.frames import never_broadcast, small_frame
 from safetylake.operators.lookup import Lookup, salted_join
 from safetylake.session import Scratch, materialize
 
@@ -83,9 +86,10 @@ def _classified_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     texts = materialize(collapsed.select("digest", "first.*", "copies"))
 
     with Scratch() as scratch:
-        members = _tile_members(texts, join, scratch)
-        survivors = scratch.store(_prune(members, hasher))
-        links = materialize(_verify(survivors, corpus, join, scratch))
+        crowds = scratch.store(_entries(texts, join).groupBy("bucket").agg(_load(join)).where("load > 1"))
+        in_cliques = _cliques(texts, crowds, corpus, join, scratch)
+        survivors = scratch.store(_prune(_tile_members(texts, crowds, in_cliques, join, scratch), hasher))
+        links = materialize(_verify(survivors, corpus, join, scratch).unionByName(clique_links(in_cliques)))
 
     counts = links.groupBy("document").agg(F.sum("links").alias("links"))
     forest = links.where("root != document").selectExpr("document AS member", "root AS peer")
@@ -108,22 +112,69 @@ def _sketch(join: JaccardJoin, hasher: BayesianMinHash, rows: Iterator[dict]) ->
         yield row | {"digest": digest, "size": len(shingles), "signature": hasher.signature(shingles)}
 
 
-def _tile_members(texts: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
-    """Each text with its signature, once for every tile in which it has company.
+def _shingled(wanted: DataFrame, corpus: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The stored table ``wanted``, which has one row per ``document``, with the packed ``shingles`` of each."""
 
-    Tiles are laid out on keys alone, so the signatures of the many texts that share no bucket are not copied.
-    """
+    def shingle(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            shingles = shingles_of(row.pop("text"), join.shingle_words)
+            yield row | {"shingles": shingles.tobytes()}
+
+    needed = Lookup(wanted, ["document"]).attach(corpus, ["document"], "inner").dropDuplicates(["document"])
+    return map_rows(needed, shingle, f"{wanted.schema.toDDL()}, shingles binary")
+
+
+def _entries(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each text once for every ``band``, with its ``bucket`` in place of its signature."""
     band_bytes = join.band_rows * VALUE_BYTES
-    bands = texts.selectExpr("document", "size", "signature", f"explode(sequence(0, {join.bands - 1})) AS band")
+    bands = texts.selectExpr("*", f"explode(sequence(0, {join.bands - 1})) AS band")
     bucket = f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket"
-    entries = bands.selectExpr("document", "size", "band", bucket)
+    return bands.selectExpr("*", bucket).drop("signature")
+
+
+def _load(join: JaccardJoin) -> Column:
+    """The aggregate that says how many blocks some texts fill."""
+    return F.greatest(F.count("*") / join.block_texts, F.sum("size") / join.block_shingles).alias("load")
+
+
+def _cliques(texts: DataFrame, crowds: DataFrame, corpus: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
+    """The texts of the overfull buckets ``crowds`` that belong to a ``clique``."""
+    if crowds.isEmpty():
+        return small_frame(texts.sparkSession, [], MEMBERS)
+    crowded = Lookup(crowds, ["bucket"]).attach(_entries(texts, join), ["document"], "inner")
+    shingled = scratch.store(_shingled(scratch.store(clique_candidates(crowded, scratch)), corpus, join))
+    return scratch.store(clique_members(shingled, join.threshold, scratch))
 
-    needed = F.greatest(F.count("*") / join.block_texts, F.sum("size") / join.block_shingles)
-    split = entries.groupBy("bucket").agg(F.ceil(needed).cast("int").alias("blocks")).where("blocks > 1")
-    sized = Lookup(scratch.store(split), ["bucket"]).attach(entries, ["document"]).fillna(1, "blocks")
-    placed = sized.withColumn("block", F.expr("int(pmod(xxhash64(document), blocks))"))
-    tiles = placed.withColumn("other", F.expr("explode(sequence(0, blocks - 1))")).selectExpr(
+
+def _layout(crowded: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per bucket: its ``main`` clique, the ``closed`` blocks that this fills, and the ``open`` blocks of the rest."""
+    groups = crowded.groupBy("bucket", "clique").agg(_load(join))
+    largest = F.expr("max(IF(clique IS NULL, NULL, struct(load, clique))) AS largest")
+    buckets = groups.groupBy("bucket").agg(F.sum("load").alias("load"), largest)
+    return buckets.selectExpr(
+        "bucket",
+        "largest.clique AS main",
+        "int(ceil(nvl(largest.load, 0))) AS closed",
+        "int(ceil(load - nvl(largest.load, 0))) AS open",
+    )
+
+
+def _tile_members(
+    texts: DataFrame, crowds: DataFrame, in_cliques: DataFrame, join: JaccardJoin, scratch: Scratch
+) -> DataFrame:
+    """Each text with its signature, once for every tile in which it has company. Two closed blocks make no tile.
+
+    Tiles are laid out on keys alone, so the signatures of the many texts that share no bucket are not copied.
+    """
+    entries = _entries(Lookup(in_cliques.drop("copies"), ["document"]).attach(texts, ["document"]), join)
+    crowded = Lookup(crowds, ["bucket"]).attach(entries, ["document"], "left_semi")
+    layout = scratch.store(_layout(crowded, join))
+    sized = Lookup(layout, ["bucket"]).attach(entries, ["document"]).fillna({"open": 1, "closed": 0}).where("open > 0")
+    block = "IF(clique = main, open + pmod(xxhash64(document), closed), pmod(xxhash64(document), open))"
+    others = "explode(sequence(0, IF(clique = main, open, open + closed) - 1)) AS other"
+    tiles = sized.selectExpr("*", f"int({block}) AS block", others).selectExpr(
         "document",
+        "clique",
         "block < other AS in_low_block",
         "struct(bucket, band, least(block, other) AS low, greatest(block, other) AS high) AS tile",
     )
@@ -149,6 +200,8 @@ def _prune(members: DataFrame, hasher: BayesianMinHash) -> DataFrame:
             else:
                 in_low_block = np.array([text["in_low_block"] for text in texts])
                 eligible = in_low_block[:, None] & ~in_low_block
+            if any(text["clique"] is not None for text in texts):
+                eligible &= ~in_one_clique([text["clique"] for text in texts])
             pairs = hasher.survivors([text["signature"] for text in texts], eligible, tile["band"])
             pairs = pairs | pairs.T
             paired = np.flatnonzero(pairs.any(axis=1))
@@ -160,10 +213,6 @@ def _prune(members: DataFrame, hasher: BayesianMinHash) -> DataFrame:
 def _verify(survivors: DataFrame, corpus: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
     """For each tile in which a text is linked: the rows that it ``links`` to, and the least ``root`` it reaches."""
 
-    def shingle(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            yield {"document": row["document"], "shingles": shingles_of(row["text"], join.shingle_words).tobytes()}
-
     def verify_tiles(rows: Iterator[dict]) -> Iterator[dict]:
         for _, texts in _tiles(rows):
             bits = np.stack([np.frombuffer(text["partners"], np.uint8) for text in texts])
@@ -174,8 +223,6 @@ def _verify(survivors: DataFrame, corpus: DataFrame, join: JaccardJoin, scratch:
                 if count:
                     yield {"document": text["document"], "links": count, "root": texts[root]["document"]}
 
-    wanted = Lookup(scratch.store(survivors.select("document").distinct()), ["document"])
-    needed = wanted.attach(corpus, ["document"], "left_semi").dropDuplicates(["document"])
-    shingles = map_rows(needed, shingle, f"{_DOCUMENT}, shingles binary")
+    shingles = _shingled(scratch.store(survivors.select("document").distinct()), corpus, join)
     members = survivors.join(never_broadcast(shingles), "document")
     return map_rows(_by_tile(members), verify_tiles, f"{_DOCUMENT}, links long, root {DOCUMENT_KEY_TYPE}")

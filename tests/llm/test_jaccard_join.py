@@ -3,10 +3,12 @@ import random
 import numpy as np
 import pytest
 
-from safetylake.llm import queries
+from safetylake.llm import jaccard_join, queries
+from safetylake.llm.cliques import is_close
 from safetylake.llm.components import least_connected, link_to_least
 from safetylake.llm.jaccard_join import JaccardJoin, keep_one_per_class, similarity_classes
-from safetylake.llm.minhash import BayesianMinHash, least_matches, shingles_of
+from safetylake.llm.minhash import BayesianMinHash, jaccard_matrix, least_matches, shingles_of
+from safetylake.operators import lookup
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, edited, prose, shingles, stored_rows
 from tests.support import rows
 
@@ -41,6 +43,38 @@ def test_a_group_that_is_split_into_blocks_loses_and_doubles_no_link(spark):
     assert len({class_id for _, class_id, *_ in expected}) == 22
 
 
+def test_cliques_with_copies_and_outsiders_have_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    templates = [prose("form", 200), edited(prose("form", 200), 30, 60, 90, 120), prose("other form", 90)]
+    filled = [f"{template} number{number}" for template in templates for number in range(30)]
+    outsiders = [edited(templates[0], *range(10, 10 + 25 * edits, 25)) for edits in range(1, 8)]
+    texts = [*filled, *filled[::7], *outsiders, *outsiders[::2]]
+    random.Random(4).shuffle(texts)
+    found = similarity_classes(corpus(spark, texts), JaccardJoin(block_texts=8))
+    assert rows(found) == by_all_pairs(list(enumerate(texts)))
+
+
+def test_the_tiles_of_a_filled_in_template_grow_with_its_texts_and_not_their_pairs(spark, monkeypatch):
+    tiled, prune = [], jaccard_join._prune
+
+    def counting(members, hasher):
+        tiled.append(members.count())
+        return prune(members, hasher)
+
+    monkeypatch.setattr(jaccard_join, "_prune", counting)
+    template, join = prose("form", 150), JaccardJoin(block_texts=16)
+    texts = [*(f"{template} number{number}" for number in range(999)), edited(template, 20, 50, 80)]
+    assert rows(similarity_classes(corpus(spark, texts), join)) == [(at, 0, 999, at == 0) for at in range(1_000)]
+    assert tiled[0] <= join.bands * len(texts)
+
+
+def test_any_two_sets_that_are_close_to_a_centre_reach_the_threshold():
+    draw, centre = np.random.default_rng(5), np.arange(90)
+    changes = [(lost, extra) for lost in range(12) for extra in range(14)] * 2
+    sets = [np.append(draw.permutation(centre)[lost:], draw.integers(90, 2**60, extra)) for lost, extra in changes]
+    assert jaccard_matrix([held for held in sets if is_close(held, centre, 0.8)]).min() == 0.8
+
+
 def test_pruning_follows_the_posterior():
     similarities = np.linspace(0, 1, 100_001)
 
