@@ -2,6 +2,8 @@
 
 Pages are put in the order of host and path. Each is paired with the two nearest pages of its host, their text
 lines are aligned by longest common subsequence, and the lines that it shares with both are its site's template.
+Copies, which are pages of one host with the same lines outside their furniture, take one place in that order, the
+first of theirs, and all get the same partners.
 
 Comparison alone errs in two ways, which the markup then corrects where a page has any to go by. Adverts and menus
 that change from page to page are never shared, so what is marked as furniture goes too. And articles do repeat
@@ -9,6 +11,9 @@ each other, so what is marked as an article's prose stays.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 import xxhash
@@ -18,19 +23,26 @@ from pyspark.sql import functions as F
 from safetylake.llm.alignment import common_subsequence
 from safetylake.llm.documents import map_rows
 from safetylake.llm.html_lines import FURNITURE, PROSE, text_lines
+from safetylake.operators.duplicates import keep_first
 from safetylake.operators.frames import never_broadcast
-from safetylake.operators.lookup import Lookup
+from safetylake.operators.lookup import Lookup, salted_join
 from safetylake.operators.ordering import running_total_in_ranges
 from safetylake.session import materialize
 
 PARTNERS = 2
-# Partners are looked for among so many pages before and after a page.
+# The search for partners starts so many pages before and after a page, and widens until no nearer one can exist.
 REACH = 3
+WIDENING = 16
 # The ordered pages are compared in blocks of this size, so a large host is shared between many tasks.
 BLOCK_PAGES = 64
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)(?::\d*)?([^#]*)"
-_PARSED = "page_id long, url string, version long, lines array<string>, hashes array<int>, roles array<string>"
+_PARSED = """page_id long, url string, version long, content long,
+    lines array<string>, hashes array<int>, roles array<string>"""
+_CANDIDATES = "host string, content long, path_gap int, rank_gap long, rank long, hashes array<int>"
+_COPIES = ["host", "content"]
+_ORDER = ["path", "page_id", "version", "page"]
+_NEAREST_FIRST = ["path_gap", "rank_gap", "rank"]
 
 
 def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
@@ -51,7 +63,7 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     )
     lines = map_rows(source, _parse, _PARSED).withColumn("page", F.monotonically_increasing_id())
     parsed = materialize(lines, compression="zstd")
-    shared = materialize(map_rows(_with_neighbours(parsed, block_pages), _compare, "page long, shared array<int>"))
+    shared = materialize(map_rows(_with_partners(parsed, block_pages), _compare, "page long, shared array<int>"))
 
     compared = Lookup(shared, ["page"]).attach(parsed, ["page"]).withColumn("shared", F.expr("nvl(shared, array())"))
     unshared = F.array_except(F.transform("lines", lambda _, number: number), "shared")
@@ -74,37 +86,85 @@ def _parse(pages: Iterator[dict]) -> Iterator[dict]:
         lines = text_lines(page.pop("html"))
         texts = [text for text, _ in lines]
         hashes = [xxhash.xxh32_intdigest(text.encode()) - (1 << 31) for text in texts]
-        yield page | {"lines": texts, "hashes": hashes, "roles": [role for _, role in lines]}
+        page |= {"lines": texts, "hashes": hashes, "roles": [role for _, role in lines]}
+        yield page | {"content": xxhash.xxh64_intdigest(str(sorted(_content(page))).encode()) - (1 << 63)}
 
 
-def _with_neighbours(parsed: DataFrame, block_pages: int) -> DataFrame:
-    """Each page that has a host, with the pages up to ``REACH`` before and after it. Only hashes of lines travel."""
-    host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
-    addresses = parsed.select("page", host.alias("host"), path.alias("path"), "page_id", "version").where("host != ''")
-    ranked = running_total_in_ranges(addresses, "1", "rank", ["host", "path", "page_id", "version", "page"])
-    placed = ranked.drop("page_id", "version").join(never_broadcast(parsed.select("page", "hashes", "roles")), "page")
+def _content(page: dict) -> set[int]:
+    return {line for line, role in zip(page["hashes"], page["roles"], strict=True) if role != FURNITURE}
+
 
-    blocks = f"explode(sequence((rank - {REACH}) DIV {block_pages}, (rank + {REACH}) DIV {block_pages})) AS block"
-    around = Window.partitionBy("block").orderBy("rank").rowsBetween(-REACH, REACH)
-    neighbours = F.collect_list(F.struct("rank", "host", "path", "hashes")).over(around)
-    return placed.selectExpr("*", blocks).withColumn("neighbours", neighbours).where(f"block = rank DIV {block_pages}")
+def _with_partners(parsed: DataFrame, block_pages: int) -> DataFrame:
+    """Each page that has any ``partners``, with their lines. Only hashes of lines travel."""
+    host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
+    hosted = parsed.withColumns({"host": host, "path": path}).where("host != ''")
+    firsts = keep_first(hosted.select(*_COPIES, *_ORDER), _COPIES, _ORDER)
+    ranked = running_total_in_ranges(firsts, "1", "rank", ["host", *_ORDER])
+    placed = ranked.join(never_broadcast(parsed.select("page", "hashes", "roles")), "page")
+    partners = _partners(materialize(placed.drop("page", "page_id", "version")), block_pages)
+    # Copies may differ in their furniture, and so in the numbers of their lines: each is aligned for itself.
+    return salted_join(hosted.select(*_COPIES, "page", "hashes", "roles"), partners, _COPIES, "page")
+
+
+def _partners(distinct: DataFrame, block_pages: int) -> DataFrame:
+    """The pages of the same host whose paths agree longest with each one's, except any that has all its content."""
+    settled, seekers, reach = [], distinct, REACH
+    while True:
+        nearest = materialize(_nearest_within(reach, seekers, distinct, block_pages))
+        settled.append(nearest.where("is_settled").drop("is_settled"))
+        unsettled = nearest.where("NOT is_settled")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        seekers, reach = distinct.join(never_broadcast(unsettled), _COPIES, "left_semi"), reach * WIDENING
+
+
+def _nearest_within(reach: int, seekers: DataFrame, distinct: DataFrame, block_pages: int) -> DataFrame:
+    """The best ``partners`` up to ``reach`` places from each seeker. It ``is_settled`` if none beyond can be better."""
+    blocks = f"sequence(greatest(rank - {reach}, 0) DIV {block_pages}, (rank + {reach}) DIV {block_pages})"
+    seeking = seekers.selectExpr("*", f"explode({blocks}) AS block", "TRUE AS seeks")
+    offered = distinct.selectExpr("*", f"rank DIV {block_pages} AS block", "FALSE AS seeks")
+    if seekers is not distinct:
+        offered = offered.join(seeking.select("block").distinct(), "block", "left_semi")
+    met = offered.unionByName(seeking).repartition("block").sortWithinPartitions("block", "seeks")
+    candidates = map_rows(met, partial(_search_blocks, reach), _CANDIDATES)
+
+    place = F.row_number().over(Window.partitionBy(*_COPIES).orderBy(*_NEAREST_FIRST))
+    best = candidates.withColumn("place", place).where(f"place <= {PARTNERS}").groupBy(*_COPIES)
+    return best.agg(F.collect_list("hashes").alias("partners"), F.expr("every(hashes IS NOT NULL) AS is_settled"))
+
+
+def _search_blocks(reach: int, pages: Iterator[dict]) -> Iterator[dict]:
+    """The best candidates of each block for each of its seekers, which follow the block's own pages."""
+    for _, block in groupby(pages, itemgetter("block")):
+        offered = []
+        for page in block:
+            if page["seeks"]:
+                yield from sorted(_candidates(page, offered, reach), key=itemgetter(*_NEAREST_FIRST))[:PARTNERS]
+            else:
+                offered.append(page | {"line_set": set(page["hashes"])})
+
+
+def _candidates(page: dict, offered: list[dict], reach: int) -> Iterator[dict]:
+    """The possible partners within reach, and at each end of it a stand-in without lines for all pages beyond.
+
+    Sorted paths agree less the further apart they are, so none of those pages is nearer than its stand-in. A page
+    without content needs no stand-ins, as it can have no partner.
+    """
+    content, seeker = _content(page), {name: page[name] for name in _COPIES}
+    for other in offered:
+        rank_gap = abs(other["rank"] - page["rank"])
+        if rank_gap > reach or other["host"] != page["host"]:
+            continue
+        path_gap = len(page["path"]) - len(commonprefix([page["path"], other["path"]]))
+        candidate = seeker | {"path_gap": path_gap, "rank": other["rank"]}
+        if not content <= other["line_set"]:
+            yield candidate | {"rank_gap": rank_gap, "hashes": other["hashes"]}
+        if rank_gap == reach and content:
+            yield candidate | {"rank_gap": reach + 1, "hashes": None}
 
 
 def _compare(pages: Iterator[dict]) -> Iterator[dict]:
     for page in pages:
-        alignments = [set(common_subsequence(page["hashes"], partner["hashes"])) for partner in _partners(page)]
-        template = set.intersection(*alignments) if alignments else ()
+        template = set.intersection(*(set(common_subsequence(page["hashes"], lines)) for lines in page["partners"]))
         if shared := sorted(number for number in template if page["roles"][number] != PROSE):
             yield {"page": page["page"], "shared": shared}
-
-
-def _partners(page: dict) -> list[dict]:
-    """The pages of the same host whose paths agree longest with this one's, except any that has all its content."""
-    content = {line for line, role in zip(page["hashes"], page["roles"], strict=True) if role != FURNITURE}
-    same_host = (other for other in page["neighbours"] if other["host"] == page["host"])
-    others = [other for other in same_host if not content.issubset(other["hashes"])]
-
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
-
-    return sorted(others, key=distance)[:PARTNERS]

@@ -3,13 +3,14 @@ import random
 import re
 from functools import cache
 from itertools import product
+from os.path import commonprefix
 
 import pytest
 
 from safetylake.llm import queries
 from safetylake.llm.alignment import common_subsequence
 from safetylake.llm.html_lines import FURNITURE, text_lines
-from safetylake.llm.page_differencing import extract_main_text
+from safetylake.llm.page_differencing import REACH, extract_main_text
 from tests.llm.corpora import LONG_TEXT, prose, stored_rows, with_clashing_columns
 from tests.support import rows, settings
 
@@ -79,6 +80,43 @@ def test_what_the_nearest_pages_of_a_host_share_is_deleted(spark, table, block_p
     assert texts == list(enumerate([*expected, expected[1], "Read more Copyright"]))
 
 
+def test_every_copy_in_a_long_run_loses_the_template(table):
+    def page(number: int, query: str = "", menu: str = "") -> tuple:
+        return number, f"//a.example/news/{number}{query}", menu + bare_page("Welcome", f"Story {number}", "Copyright")
+
+    run = range(2 * REACH + 3)
+    pages = [page(number) for number in range(4)] + [page(2) for _ in run]
+    pages += [page(2, f"?utm_source={copy}", f"<nav>Offer {copy}</nav>" * copy) for copy in run]
+    texts = rows(extract_main_text(table(PAGES, pages)), "page_id", "text")
+    assert texts == sorted((number, f"Story {number}") for number, *_ in pages)
+
+
+@pytest.mark.parametrize("block_pages", [2, 64])
+def test_the_partners_are_those_that_trying_all_pages_of_the_host_finds(table, block_pages):
+    def text(site: dict[str, list[str]], path: str) -> str:
+        rank = sorted(site).index
+        others = [other for other in sorted(site) if not set(site[path]) <= set(site[other])]
+        others.sort(key=lambda other: (-len(commonprefix([path, other])), abs(rank(other) - rank(path))))
+        partners = [site[other] for other in others[:2]] or [[]]
+        return " ".join(line for line in site[path] if not all(line in partner for partner in partners))
+
+    longer = {f"/news/2/{at:03d}": ["Welcome", "News", "Story", f"Reply {at}"] for at in range(120)}
+    longer["/news/2/060"] = ["Welcome", "News", "Story"]
+    sites = [longer, longer | {"/news/1": ["Welcome", "News", "One"], "/news/3": ["Welcome", "News", "Three"]}]
+    sites.append({path: lines for path, lines in sites[1].items() if path >= "/news/2/060"})
+    sites[2] |= {"/about": ["Welcome", "Us"], "/help": ["Welcome", "Help"], "/news/4": ["Welcome", "News", "Four"]}
+    draw = random.Random(0)
+    for _ in range(20):
+        contents = sorted({tuple(line for line in "abcdef" if draw.random() < 0.7) for _ in range(40)})
+        draw.shuffle(contents)
+        sites.append({f"/{draw.choice('xyz')}/{at}": list(lines) for at, lines in enumerate(contents)})
+
+    placed = [(f"//{host}.example{path}", site, path) for host, site in enumerate(sites) for path in site]
+    pages = table(PAGES, [(0, url, bare_page(*site[path])) for url, site, path in placed])
+    expected = sorted((url, text(site, path)) for url, site, path in placed)
+    assert rows(extract_main_text(pages, block_pages), "url", "text") == expected
+
+
 def test_an_articles_prose_stays_although_it_is_shared(table):
     def page(number: int) -> tuple:
         return number, f"//a.example/{number}", f"<article><p>Quoted<p>Own {number}</p><div>Print this</div></article>"
