@@ -1,9 +1,13 @@
 """The skip-chain graph of some texts (Sutton and McCallum, 2004), for labelling names and personal numbers.
 
-Every capitalised word, long number and part of a "first.last@" address is a node. All other tokens are fixed
-outside any entity and serve as context. Chain edges join neighbouring nodes. Skip edges join the mentions of one
-word or number within a document, however far apart: numbers by their last digits, words whatever their case.
-They run from the mention with the most telling context to each of the others, so their number stays linear.
+Every capitalised word, long number and part of a "first.last@" address is a node. So are two kinds of plain word,
+whose look tells nothing: those of scripts without case, and those that repeat a node of their document in another
+case. All other tokens are fixed outside any entity and serve as context.
+
+Chain edges join neighbouring nodes. A plain word and its neighbours see each other as context instead, since the
+many bonds of a common word would add up to a name. Skip edges join the mentions of one word or number within a
+document, however far apart: numbers by their last digits, words whatever their case. They run from the most telling
+mention to each of the others, so their number stays linear.
 """
 
 import re
@@ -45,9 +49,11 @@ _SIGNIFICANT_DIGITS = 7
 _CONTEXT = (0, -1, -2, -3, 1)
 _GAP = ["\n"] * 3
 _NEIGHBOURING_WORDS, _OTHER_NEIGHBOURS, _SAME_WORD, _SAME_NUMBER = range(4)
+# Each sort of node has its own weights for its context.
+_SORTS = _SHAPED_WORD, _NUMBER, _PLAIN_WORD = range(3)
 
 N_EDGE_KINDS = 4
-N_FEATURES = 2 * len(_CONTEXT) * len(_CLASSES)
+N_FEATURES = len(_SORTS) * len(_CONTEXT) * len(_CLASSES)
 
 
 def _class_of(token: str) -> int:
@@ -90,21 +96,23 @@ class SkipChain:
         tokens = [*_GAP, *chain.from_iterable(per_text)]
         classes = np.fromiter(map(cache(_class_of), tokens), np.int64, len(tokens))
         _mark_mailboxes(tokens, classes)
-        nodes = np.flatnonzero(classes < _N_SHAPES)
         first_tokens = np.cumsum([len(_GAP), *map(len, per_text)])
-        self.texts = np.searchsorted(first_tokens, nodes, side="right") - 1
+        text_of_token = np.searchsorted(first_tokens, np.arange(len(tokens)), side="right") - 1
+        nodes = _nodes(tokens, classes, text_of_token)
+        self.texts = text_of_token[nodes]
         self.places = nodes - first_tokens[self.texts]
 
         context = np.stack([classes[nodes + offset] for offset in _CONTEXT])
-        is_number = context[0] >= len(_WORD_SHAPES)
-        slots = np.arange(len(_CONTEXT))[:, None] * 2 + is_number
+        sorts = np.digitize(context[0], [len(_WORD_SHAPES), _N_SHAPES])
+        is_number, is_plain = sorts == _NUMBER, sorts == _PLAIN_WORD
+        slots = np.arange(len(_CONTEXT))[:, None] * len(_SORTS) + sorts
         is_telling = _IS_TELLING[context]
         groups = _mention_groups([tokens[node] for node in nodes.tolist()], is_number, self.texts)
 
-        before = np.flatnonzero(np.diff(nodes) == 1)
+        before = np.flatnonzero((np.diff(nodes) == 1) & ~is_plain[:-1] & ~is_plain[1:])
         is_wordlike = ~is_number & (context[0] != _CODE["upper"])
         chain_kinds = np.where(is_wordlike[before] & is_wordlike[before + 1], _NEIGHBOURING_WORDS, _OTHER_NEIGHBOURS)
-        anchors = _anchors(groups, is_telling.sum(axis=0))
+        anchors = _anchors(groups, is_telling.sum(axis=0), is_plain)
         repeats = np.flatnonzero(anchors != np.arange(len(nodes)))
         # The mentions of a word share one dose of commonplace features, and the repeats of a pair of words one
         # dose of their bond, so that mere repetition is no evidence for or against an entity.
@@ -119,6 +127,16 @@ class SkipChain:
         )
 
 
+def _nodes(tokens: list[str], classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The tokens that have a shape, all that spell the same as one of these in their text, and words without case."""
+    numbers: dict[str, int] = {}
+    spelling_of = {token: numbers.setdefault(token.casefold(), len(numbers)) for token in set(tokens)}
+    spellings = np.fromiter(map(spelling_of.get, tokens), np.int64, len(tokens))
+    is_caseless = np.array([spelling.isalpha() and not spelling[0].islower() for spelling in numbers])
+    mentions = texts * len(numbers) + spellings
+    return np.flatnonzero(np.isin(mentions, mentions[classes < _N_SHAPES]) | is_caseless[spellings])
+
+
 def _shares(keys: np.ndarray) -> np.ndarray:
     """One over the number of times that each key occurs."""
     _, distinct, counts = np.unique(keys, return_inverse=True, return_counts=True)
@@ -141,7 +159,7 @@ def _mention_groups(tokens: list[str], is_number: np.ndarray, texts: np.ndarray)
     return np.unique(texts * len(keys) + spellings, return_inverse=True)[1]
 
 
-def _anchors(groups: np.ndarray, n_cues: np.ndarray) -> np.ndarray:
-    """For each node, the first of its group's nodes with the most cues."""
-    order = np.lexsort((-n_cues, groups))
+def _anchors(groups: np.ndarray, n_cues: np.ndarray, is_plain: np.ndarray) -> np.ndarray:
+    """For each node, the first of its group's nodes with the most cues; a plain word only if there is no other."""
+    order = np.lexsort((-n_cues, is_plain, groups))
     return order[np.unique(groups[order], return_index=True)[1]][groups]

@@ -76,6 +76,22 @@ def test_a_name_that_is_given_away_once_is_labelled_wherever_it_recurs(model):
     assert found_in(text, without_skip_edges) == [("name", "Quillon")]
 
 
+def test_a_name_is_labelled_where_its_document_repeats_it_in_lower_case(model):
+    text = f"quillon left. {FILLER} Dr. Quillon arrived. Arrived late. {FILLER} Later we saw quillon."
+    assert found_in(text, model) == [("name", "quillon"), ("name", "Quillon"), ("name", "quillon")]
+    assert found_in(text.replace("Dr. ", ""), model) == []
+    assert found_in("Herr STRAUSS kam. dann ging strauß.", model) == [("name", "STRAUSS"), ("name", "strauß")]
+    assert personal_spans([text, "Later we saw quillon."], model)[1] == []
+
+
+def test_names_in_a_script_without_case_can_be_learned(model):
+    examples = [f"Dr. [name {name}] הגיע היום. אחר כך [name {name}] הלך הביתה." for name in ("לוי", "מזרחי", "פרץ")]
+    trained = fit_pii_model(examples)
+    text = "Dr. כהן בא אתמול. מחר בבוקר כהן יחזור לעיר."
+    assert found_in(text, trained) == [("name", "כהן")] * 2
+    assert found_in(text.replace("Dr. ", ""), trained) == found_in(text.replace("Dr. ", ""), model) == []
+
+
 def test_validated_spans_pass_their_label_to_similar_mentions(model):
     text = f"Use +1 (303) 555-0166 or zed.marlowe@example.com. {FILLER} Marlowe has 555-0166. Lot 555-0167 is sold."
     assert found_in(text, model)[2:] == [("name", "Marlowe"), ("phone", "555-0166")]
