@@ -1,15 +1,20 @@
-"""Streaming CSV files of any size into pieces of whole records, which many tasks can then parse.
+"""Cutting CSV files of any size into pieces of whole records, which many tasks can then parse.
 
 The pieces of a file, one after another, are that file byte for byte. Each but the first also carries the file's
 ``head``, its bytes up to the end of the header, so that a piece can be read as a file of its own.
+
+Many tasks share a file by byte ranges. Whether a line feed ends a record depends on the quotes before it, so each
+range is summarised for every state in which it could open. Chaining the summaries gives the true states and the cuts.
 """
 
 import codecs
 import hashlib
 import re
 import sys
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,52 +31,128 @@ PIECE_BYTES = 4 << 20
 # No value in Spark can reach 2 GB. A record this long is all but surely a quote that is never closed.
 MAX_RECORD_BYTES = 512 << 20
 
+_FILE = "file_name string, file_path string, length bigint"
+_SUMMARIES = f"{_FILE}, start bigint, stop bigint, line_feeds bigint, first_ends array<bigint>, closings array<int>"
+_BOUNDS = f"{_FILE}, piece int, head_bytes bigint, start bigint, stop bigint, line_feeds bigint"
 _PIECES = """file_name string, file_path string, piece int, head binary, content binary,
     row_count bigint, bytes bigint, sha256 string"""
 
 # A record is known to have ended only if every field that opens a quote has closed it.
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_OPEN_QUOTE = rb'"(?:[^"]++|"")*+'
+_FIELD = rb"(?:" + _OPEN_QUOTE + rb'"|(?!"))[^,\n]*+'
 _RECORD = _FIELD + rb"(?:," + _FIELD + rb")*+\n"
 _HEAD = re.compile(rb"(?:" + codecs.BOM_UTF8 + rb")?+(?:\r?\n)*+" + _RECORD)
 _RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
+_FIELDS = re.compile(rb"(?:" + _FIELD + rb",)*+")
 
-
-def _cut(file: BinaryIO, piece_bytes: int) -> Iterator[dict]:
-    """The pieces of one file. The last, which may be empty, has the file's line count, size and checksum."""
-    checksum, size, lines, last_byte = hashlib.sha256(), 0, 0, b"\n"
-    head = pending = b""
-    while more := file.read(max(piece_bytes, len(pending))):
-        checksum.update(more)
-        size, lines, last_byte = size + len(more), lines + more.count(b"\n"), more[-1:]
-        header = None if head else _HEAD.match(pending)
-        if (head or header) and (end := _end_of_records(pending, header.end() if header else 0)):
-            yield {"head": head, "content": pending[:end]}
-            head, pending = head or header[0], pending[end:]
-        if len(pending) > MAX_RECORD_BYTES:
-            raise ValueError(f"the record at byte {size - len(more) - len(pending)} is too long to be one")
-        pending += more
-    row_count = max(lines + (last_byte != b"\n") - 1, 0)
-    yield {"head": head, "content": pending, "row_count": row_count, "bytes": size, "sha256": checksum.hexdigest()}
-
-
-def _end_of_records(data: bytes, start: int) -> int:
-    return _RECORDS.match(data, start).end() if b'"' in data else data.rfind(b"\n") + 1
+# The states between two bytes, and for each a text that leads into it. Just after a closing quote, every byte acts
+# as it does at the start of a field.
+_FIELD_START, _UNQUOTED, _QUOTED = range(3)
+_LEAD_INS = (b"", b"x", b'"')
 
 
 def read_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The numbered pieces of ``files`` (``file_name``, ``file_path``), with the manifest's figures on the last of each.
+    """The numbered pieces of ``files`` (``file_name``, ``file_path``, ``length``).
 
-    A checksum has to be taken in order, so one task streams each file, holding about two pieces at a time.
+    The last piece of each has the manifest's figures. A checksum has to be taken in order, so the task of that piece
+    also streams the whole file through the hash.
     """
-    schema = StructType.fromDDL(_PIECES)
+    tasks = shuffle_partitions(files.sparkSession)
+    starts = f"explode(sequence(0L, greatest(length - 1, 0L), {piece_bytes}L)) AS start"
+    ranges = files.selectExpr("file_name", "file_path", "length", starts)
+    summaries = _map_rows(ranges.repartition(tasks), partial(_summarise, piece_bytes), _SUMMARIES)
+    in_order = summaries.repartition("file_path").sortWithinPartitions("file_path", "start")
+    bounds = _map_rows(in_order, partial(_chain, piece_bytes), _BOUNDS)
+    pieces = _map_rows(bounds.repartition(tasks), partial(_read, piece_bytes), _PIECES)
+    return pieces.withColumns({name: pieces[name].cast("string") for name in ("head", "content")})
+
+
+def _map_rows(frame: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], columns: str) -> DataFrame:
+    """Stream the rows of each partition through ``convert``, never holding more than one of its results."""
+    schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with open_file(entry["file_path"]) as file:
-                for number, piece in enumerate(_cut(file, piece_bytes)):
-                    yield pa.RecordBatch.from_pylist([entry | piece | {"piece": number}], arrow_schema)
-
-    shared_out = files.select("file_name", "file_path").repartition(shuffle_partitions(files.sparkSession))
-    pieces = shared_out.mapInArrow(stream, schema)
-    return pieces.withColumns({name: pieces[name].cast("string") for name in ("head", "content")})
+        for row in convert(row for batch in batches for row in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return frame.mapInArrow(stream, schema)
+
+
+def _bytes_of(entry: dict, start: int, stop: int) -> bytes:
+    with open_file(entry["file_path"]) as file:
+        if file.size() != entry["length"]:
+            raise ValueError(f"{entry['file_path']} has changed since it was listed")
+        return file.read_at(min(stop, entry["length"]) - start, start)
+
+
+def _summarise(piece_bytes: int, ranges: Iterator[dict]) -> Iterator[dict]:
+    for entry in ranges:
+        start, stop = entry["start"], min(entry["start"] + piece_bytes, entry["length"])
+        if start < len(codecs.BOM_UTF8) and _bytes_of(entry, 0, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+            start = min(len(codecs.BOM_UTF8), stop)
+        yield entry | {"stop": stop} | _summary(_bytes_of(entry, start, stop), start)
+
+
+def _summary(data: bytes, offset: int) -> dict:
+    """By opening state: where in the file the first record of ``data`` ends, if any does, and the closing state."""
+    first_ends, closings, closing_state = [], [], cache(_closing_state)
+    for lead_in in _LEAD_INS:
+        text = lead_in + data
+        first = re.match(_RECORD, text)
+        first_ends.append(offset + first.end() - len(lead_in) if first else None)
+        closings.append(closing_state(text[first.end() :] if first else text))
+    return {"line_feeds": data.count(b"\n"), "first_ends": first_ends, "closings": closings}
+
+
+def _closing_state(data: bytes) -> int:
+    """The state after ``data``, which begins where a record does."""
+    end_of_records = _RECORDS.match(data).end() if b'"' in data else data.rfind(b"\n") + 1
+    last_field = data[_FIELDS.match(data, end_of_records).end() :]
+    if not last_field or re.fullmatch(_OPEN_QUOTE + b'"', last_field):
+        return _FIELD_START
+    return _QUOTED if re.fullmatch(_OPEN_QUOTE, last_field) else _UNQUOTED
+
+
+def _chain(piece_bytes: int, summaries: Iterator[dict]) -> Iterator[dict]:
+    for _, of_one_file in groupby(summaries, itemgetter("file_path")):
+        for number, bounds in enumerate(_cut(of_one_file, piece_bytes)):
+            yield bounds | {"piece": number}
+
+
+def _cut(summaries: Iterator[dict], piece_bytes: int) -> Iterator[dict]:
+    """The bounds of one file's pieces. Every range but the first is cut where a record first ends in it."""
+    state, start, head_bytes, line_feeds = _FIELD_START, 0, 0, 0
+    for entry in summaries:
+        end, state = entry["first_ends"][state], entry["closings"][state]
+        line_feeds += entry["line_feeds"]
+        if (end or entry["stop"]) - start > MAX_RECORD_BYTES + piece_bytes:
+            raise ValueError(f"a record after byte {start} of {entry['file_path']} is too long to be one")
+        is_inner_end = entry["start"] > 0 and end is not None and end < entry["length"]
+        if is_inner_end and (end_of_head := head_bytes or _end_of_head(_bytes_of(entry, 0, end))):
+            yield entry | {"head_bytes": head_bytes, "start": start, "stop": end, "line_feeds": None}
+            start, head_bytes = end, end_of_head
+        if entry["stop"] == entry["length"]:
+            yield entry | {"head_bytes": head_bytes, "start": start, "line_feeds": line_feeds}
+
+
+def _end_of_head(data: bytes) -> int:
+    return header.end() if (header := _HEAD.match(data)) else 0
+
+
+def _read(piece_bytes: int, bounds: Iterator[dict]) -> Iterator[dict]:
+    for entry in bounds:
+        content = _bytes_of(entry, entry["start"], entry["stop"])
+        piece = entry | {"head": _bytes_of(entry, 0, entry["head_bytes"]), "content": content}
+        if entry["stop"] == entry["length"]:
+            row_count = max(entry["line_feeds"] - content.endswith(b"\n"), 0)
+            piece |= {"row_count": row_count, "bytes": entry["length"], "sha256": _checksum(entry, piece_bytes)}
+        yield piece
+
+
+def _checksum(entry: dict, piece_bytes: int) -> str:
+    checksum = hashlib.sha256()
+    with open_file(entry["file_path"]) as file:
+        while more := file.read(piece_bytes):
+            checksum.update(more)
+    return checksum.hexdigest()

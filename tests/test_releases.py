@@ -11,6 +11,7 @@ from safetylake.functions.sql import add_columns, ddl
 from safetylake.operators.duplicates import mark_repeats
 from safetylake.operators.frames import small_frame
 from safetylake.sources import landing, releases
+from safetylake.sources.pieces import read_pieces
 from safetylake.sources.releases import COLLISIONS, HEADER_ALIASES, VEHICLES, Dataset
 from safetylake.warehouse import ingestion, queries
 from safetylake.warehouse.staging import stage
@@ -139,6 +140,16 @@ def test_downloads_are_landed_unchanged_and_give_the_same_records_in_pieces_of_a
     assert rows(report) == rows(releases.missing_columns(whole))
 
 
+def test_one_download_is_cut_by_many_tasks_and_never_inside_quotes(folder):
+    header = '\ufeff"site\nnotes",vehicle_type\n'
+    records = ['"' + 'a ""long"",\nnote' * (number + 5) + f'",{number}" pipe\n' for number in range(40)]
+    folder.write_text("vehicle-1.csv", header + "".join(records))
+    pieces = add_columns(read_pieces(landing.read_files(folder), 61), task="spark_partition_id()")
+    _, heads, contents, tasks = zip(*rows(pieces, "piece", "head", "content", "task"), strict=True)
+    assert len(set(tasks)) > 1
+    assert [head + content for head, content in zip(heads, contents)] == [header + record for record in records]
+
+
 def test_the_manifest_counts_physical_lines_and_utf8_bytes(table):
     lines_after_header = {"": 0, "h": 0, "h\n": 0, "h\na": 1, "h\r\na\r\n\r\n": 2, "h\ra": 0, '\ufeffh\n"ŷ\nb"\n': 2}
     manifest = by_key(landing.manifest(table(FILES, [(text, text) for text in lines_after_header])), "file_name")
