@@ -4,6 +4,8 @@ A corpus is any table with ``doc_id`` and ``text``. A null text counts as empty.
 decision is tied to the id together with a hash of the text. Other columns are never read, whatever their names.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -72,6 +74,13 @@ def slices(sizes: Iterable[int], limit: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def from_texts(analyse: Callable[[list[str]], Iterable[Any]], result_type: str) -> Column:
     """A column that ``analyse`` computes in Python workers, with one result for each whole text that it is given."""
     spark_type = DataType.fromDDL(result_type)
@@ -79,7 +88,9 @@ def from_texts(analyse: Callable[[list[str]], Iterable[Any]], result_type: str)
 
     def analyse_texts(texts: pa.Array, sizes: pa.Array) -> pa.Array:
         parts = (texts[part].to_pylist() for part in slices(sizes.to_pylist(), SLICE_BYTES))
-        return pa.array([result for part in parts for result in analyse(part)], arrow_type)
+        results = pa.array([result for part in parts for result in analyse(part)], arrow_type)
+        release_memory()
+        return results
 
     text = F.make_valid_utf8(text_column())
     return F.arrow_udf(analyse_texts, spark_type)(text, F.octet_length(text_column()))
@@ -100,5 +111,6 @@ def map_rows(frame: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        release_memory()
 
     return frame.mapInArrow(convert_batches, struct)

@@ -5,6 +5,7 @@ table that lists them in order. Every task attempt writes files under names of i
 manifest count. So a lost executor or a speculative task can leave an unlisted file, but never a wrong one.
 """
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -16,7 +17,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safetylake.llm.documents import id_column, map_rows, slices, text_column
+from safetylake.llm.documents import id_column, map_rows, release_memory, slices, text_column
 from safetylake.llm.shard_format import Shard, ShardWriter, shard_schema
 from safetylake.llm.tokenizing import TextEncoder
 from safetylake.operators.ordering import running_total
@@ -66,6 +67,8 @@ def write_token_shards(
     shared_encoder = docs.sparkSession.sparkContext.broadcast(_WithItsCode(encoder))
 
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer would start a thread, with buffers of its own, for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         task = TaskContext.get().partitionId()
         groups = _encoded(batches, shared_encoder.value, end_id, min(shard_tokens, _TEXT_BYTES_AT_ONCE))
         for piece, first in enumerate(groups):
@@ -94,6 +97,7 @@ def _encoded(
         for part in slices(pc.binary_length(batch["text"]).to_pylist(), bytes_at_once):
             ids, counts = encoder.encode(batch["text"][part].to_pylist())
             yield batch["doc_id"][part].to_pylist(), np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            release_memory()
 
 
 def read_manifest(folder: Folder) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import json
 from array import array
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_CACHED_PIECES = 700_000
@@ -61,7 +61,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_words = _splits_into_words(json.loads(definition))
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
 
     def __reduce__(self) -> tuple:
@@ -81,19 +82,32 @@ class TextEncoder:
 
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        gathered = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        gathered = self._ids_of(coded.dictionary).take(coded.indices)
         _, ends, ids = gathered.buffers()
         before = np.frombuffer(ends, np.int64, len(cuts))[np.searchsorted(cuts, offsets)] // 4
         return np.frombuffer(ids or b"", np.uint32, before[-1]), np.diff(before)
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        """The packed ids of distinct pieces. The cache keeps those met first, among which are the frequent ones."""
-        packed = list(map(self._known.get, pieces))
-        missing = (place for place, ids in enumerate(packed) if ids is None)
-        while places := list(islice(missing, _PIECES_AT_ONCE)):
-            encodings = self._tokenizer.encode_batch_fast([pieces[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(self._known) < MAX_CACHED_PIECES and len(pieces[place]) <= MAX_CACHED_PIECE_LENGTH:
-                    self._known[pieces[place]] = packed[place]
-        return packed
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. The cache keeps those met first, among which are the frequent ones.
+
+        It is held in Arrow arrays, since a Python object per word takes several times the word's own bytes.
+        """
+        places = pc.index_in(self._known, value_set=pieces)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), found)
+        new = pieces.take(missing)
+        new_ids = self._tokenized(new)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if room := MAX_CACHED_PIECES - len(self._known):
+            kept = np.flatnonzero(pc.utf8_length(new).to_numpy() <= MAX_CACHED_PIECE_LENGTH)[:room]
+            self._known = pa.concat_arrays([self._known, new.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.take(kept)])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _tokenized(self, pieces: pa.Array) -> pa.Array:
+        packed = [pa.array([], pa.large_binary())]
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            texts = pieces.slice(start, _PIECES_AT_ONCE).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            packed.append(pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary()))
+        return pa.concat_arrays(packed)

@@ -2,6 +2,7 @@ import itertools
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from safetylake.llm import queries, shard_format
+from safetylake.llm import queries, shard_format, tokenizing
 from safetylake.llm.shard_format import Shard, ShardWriter, shard_schema
 from safetylake.llm.token_output import read_token_documents, write_token_shards
 from safetylake.llm.tokenizing import TextEncoder
@@ -43,6 +44,27 @@ def test_the_encoder_gives_exactly_the_tokenizers_ids(name):
     assert [part.tolist() for part in encoder.encode(["", ""])] == [[], [0, 0]]
 
 
+def test_a_remembered_word_takes_little_more_than_its_own_bytes():
+    words = ["".join(letters) for letters in itertools.product("abcdefghijkl", repeat=4)]
+    encoder, text = TextEncoder(definition()), " ".join(words)
+    encoder.encode(["a first text"])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 50 * len(words)
+
+
+def test_words_that_the_cache_has_no_room_for_get_the_same_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_PIECES", 3)
+    texts = ["one " + "long" * 20, "one two three four", "five four three two", "one two", ""]
+    encoder = TextEncoder(definition())
+    assert [encoder.encode([text])[0].tolist() for text in texts] == plain_ids(texts)
+
+
 def test_the_query_reads_back_every_documents_ids_in_order(spark, small_data):
     doc_ids, texts = zip(*sorted(stored_rows(small_data, "documents", "doc_id", "text")), strict=True)
     ended = [[*ids, 2] for ids in plain_ids(texts)]
