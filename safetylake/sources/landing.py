@@ -37,11 +37,22 @@ def size_and_checksum(content: str) -> dict[str, str]:
     return {"bytes": f"bigint(octet_length({content}))", "sha256": f"sha2({content}, 256)"}
 
 
-def manifest(files: DataFrame) -> DataFrame:
+def line_counts(folder: Folder) -> DataFrame:
+    """The physical ``lines`` of the text files under ``folder``, once unpacked, by their unique ``base_name``."""
+    lines = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    return lines.groupBy(*named(base_name="_metadata.file_name")).agg(*named(lines="count(*)"))
+
+
+def manifest(files: DataFrame, unpacked_lines: DataFrame | None = None) -> DataFrame:
     """The files with row_count, bytes and sha256 in place of their content.
 
     ``row_count`` is physical lines less the header: a cheap figure for noticing truncated deliveries.
+    Compressed files do not show their lines, so these are given as :func:`line_counts`.
     """
+    if unpacked_lines is not None:
+        measured = add_columns(files, base_name="split_part(file_path, '/', -1)", **size_and_checksum("content"))
+        counted = measured.drop("content").join(unpacked_lines, "base_name", "left")
+        return add_columns(counted, row_count="greatest(lines - 1L, 0L)").drop("base_name", "lines")
     line_feeds = r"octet_length(content) - octet_length(replace(content, '\n'))"
     unterminated_line = r"int(content <> '' AND NOT endswith(content, '\n'))"
     row_count = f"greatest({line_feeds} + {unterminated_line} - 1L, 0L)"

@@ -23,6 +23,7 @@ CSV_DIALECT = {
 }
 # A CSV file with quoted line breaks cannot be split between tasks, so none may grow large.
 CSV_RECORDS_PER_FILE = 250_000
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 _RUN_PREFIX = "run-"
 
@@ -133,8 +134,9 @@ class Folder:
     def read_table(self, schema: StructType | str, **options: Any) -> DataFrame:
         return self.spark.read.schema(schema).options(**options).parquet(self.path)
 
-    def write_csv(self, frame: DataFrame, *, append: bool = False) -> None:
-        writer = frame.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE)
+    def write_csv(self, frame: DataFrame, *, append: bool = False, gzip: bool = False) -> None:
+        compression = _FAST_GZIP if gzip else {}
+        writer = frame.write.options(**CSV_DIALECT, **compression, maxRecordsPerFile=CSV_RECORDS_PER_FILE)
         writer.csv(self.path, mode="append" if append else self.write_mode)
 
     def read_csv(self, schema: StructType | str) -> DataFrame:

@@ -52,7 +52,7 @@ def _log_files(run: RunFolders, source: str, manifest: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordTables:
-    """Records that are already split into text fields, by table name. They are landed as CSV with headers.
+    """Records that are already split into text fields, by table name. They are landed as gzipped CSV with headers.
 
     The files keep ``row_id`` as a column, so the load order survives without sorting anything.
     """
@@ -64,14 +64,14 @@ class RecordTables:
             records = self.records[dataset.table]
             require_columns(records, LINEAGE, f"the table of raw {dataset.table}")
             declared = select_or_null(records, [*LINEAGE, *dataset.fields])
-            (run.raw_releases / dataset.table).write_csv(spread(declared, "row_id"))
+            (run.raw_releases / dataset.table).write_csv(spread(declared, "row_id"), gzip=True)
 
         for_each(run.raw.spark, DATASETS, write)
         run.raw.write_json(_RELEASE_FORM, _RECORDS)
         files = landing.read_files(run.raw_releases).selectExpr(
             "file_path", "substring_index(file_path, '/', -2) AS file_name", "'SUCCESS' AS status", "content"
         )
-        return _log_files(run, REGISTER_SOURCE, landing.manifest(files))
+        return _log_files(run, REGISTER_SOURCE, landing.manifest(files, landing.line_counts(run.raw_releases)))
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,10 @@
 import csv
+import gzip
 import hashlib
 import io
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -173,3 +175,21 @@ def test_the_newest_earlier_copy_is_landed_unchanged(table, folder):
     for _ in range(2):
         landed = landing.land_copies(files, "now", folder.of_run("now"))
         assert rows(landed, "file_name", "source_run_id", "content") == expected
+
+
+def test_records_land_compressed_and_are_logged_as_stored(spark, folder):
+    records = spark.range(0, 6_000, numPartitions=2).selectExpr(
+        "id AS row_id", "'release-2024.csv' AS source_file", "IF(id = 7, 'two\\nlines', string(id)) AS collision_index"
+    )
+    run = RunFolders(folder, "run")
+    tables = {"collisions": records, "vehicles": records, "casualties": records.limit(0)}
+    manifest = rows(ingestion.RecordTables(tables).land(run), "file_name", "row_count", "bytes", "sha256")
+    root = Path(run.raw_releases.path)
+    stored = {file.relative_to(root).as_posix(): file.read_bytes() for file in sorted(root.glob("*/part-*"))}
+    texts = {name: gzip.decompress(data) for name, data in stored.items()}
+    assert manifest == [
+        (name, texts[name].count(b"\n") - 1, len(data), hashlib.sha256(data).hexdigest())
+        for name, data in stored.items()
+    ]
+    assert sum(map(len, stored.values())) < sum(map(len, texts.values())) / 3
+    assert rows(ingestion.landed_records(run, VEHICLES), *records.columns) == rows(records)
