@@ -1,7 +1,8 @@
 """The dashboard's panels for any choice of filters, answered from the published warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from safetylake.analytics.selection import STAR_COLUMNS, Selection
 from safetylake.domain import HOTSPOT_GRID_DEGREES, UNKNOWN
 from safetylake.functions import geo
 from safetylake.functions.numbers import ratio
-from safetylake.functions.sql import add_columns, array, literal, named
+from safetylake.functions.sql import add_columns, array, literal, named, struct
 from safetylake.operators.frames import small_frame, stack_levels
 from safetylake.operators.lookup import Lookup
 from safetylake.session import materialize
@@ -20,24 +21,35 @@ from safetylake.warehouse.schema import DIMENSIONS, FACTS
 from safetylake.warehouse.star import Star
 from safetylake.warehouse.store import Warehouse
 
-_HOTSPOT = ", ".join(geo.nearest_step(axis, HOTSPOT_GRID_DEGREES) for axis in ("latitude", "longitude"))
-# The panels over collisions, and each one's level in the accident view. A collision without a level is not shown.
-COLLISION_PANELS = {
-    "total": "'all'",
-    "month": "format_string('%04d-%02d', year, month)",
-    "weekday_hour": "concat_ws('|', weekday_name, hour_key)",
-    "speed_area": f"concat(nullif(speed_limit_label, '{UNKNOWN}'), '|', urban_rural_label)",
-    "hotspot": f"concat_ws('|', {_HOTSPOT})",
+_HOTSPOT_STEPS = {
+    "lat_step": geo.nearest_step("latitude", HOTSPOT_GRID_DEGREES),
+    "lon_step": geo.nearest_step("longitude", HOTSPOT_GRID_DEGREES),
+}
+_CONDITION_PANELS = {
     "Police-recorded weather": "weather_conditions_label",
     "Measured precipitation": "precipitation_band",
     "Measured temperature": "temperature_band",
     "Measured wind": "wind_band",
     "Road surface": "road_surface_label",
     "Light conditions": "light_conditions_label",
-    "Speed limit": "speed_limit_label",
-    "Road type": "road_type_label",
-    "Road class": "first_road_class_label",
-    "Junction": "junction_detail_label",
+}
+# Columns of the accident view that have few combinations, with the panels over them and each one's level.
+# A collision without a level is not shown.
+COLLISION_PANELS = {
+    ("year", "month", "weekday_name", "hour_key"): {
+        "total": "'all'",
+        "month": "format_string('%04d-%02d', year, month)",
+        "weekday_hour": "concat_ws('|', weekday_name, hour_key)",
+    },
+    tuple(_HOTSPOT_STEPS): {"hotspot": "concat_ws('|', lat_step, lon_step)"},
+    tuple(_CONDITION_PANELS.values()): _CONDITION_PANELS,
+    ("speed_limit_label", "urban_rural_label", "road_type_label", "first_road_class_label", "junction_detail_label"): {
+        "speed_area": f"concat(nullif(speed_limit_label, '{UNKNOWN}'), '|', urban_rural_label)",
+        "Speed limit": "speed_limit_label",
+        "Road type": "road_type_label",
+        "Road class": "first_road_class_label",
+        "Junction": "junction_detail_label",
+    },
 }
 
 _KEY = ["selection", "panel", "level"]
@@ -55,48 +67,70 @@ def panels(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFra
     in_years = " OR ".join(selection.date_key_condition() for selection in selections.values())
     tables |= {name: tables[name].where(in_years) for name in FACTS}
     view = Star(tables).accident_view()
-    casualties = with_vehicle_category(tables["fact_casualty"], tables["fact_vehicle"])
     figures = _collision_panels(view, selections).unionByName(
-        _casualty_panels(casualties, view, selections), allowMissingColumns=True
+        _casualty_panels(tables, view, selections), allowMissingColumns=True
     )
     return figures.select(*named(published_run=literal(run_id)), "*")
 
 
-def _selections_met(selections: Mapping[str, Selection]) -> str:
-    """The names of the selections that hold a row of the accident view."""
-    met = (f"IF({selection.condition(STAR_COLUMNS)}, {literal(name)}, NULL)" for name, selection in selections.items())
-    return f"array_compact({array(met)})"
+def _memberships(selections: Mapping[str, Selection]) -> dict[str, str]:
+    """A column for each selection, saying whether it holds a row of the accident view."""
+    return {f"_in_{at}": selection.condition(STAR_COLUMNS) for at, selection in enumerate(selections.values())}
+
+
+def _per_selection(counts: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """Each row once for every ``selection`` of which it is a member."""
+    columns = zip(_memberships(selections), selections, strict=True)
+    met = (f"IF({is_member}, {literal(name)}, NULL)" for is_member, name in columns)
+    return add_columns(counts, selection=f"explode(array_compact({array(met)}))")
 
 
 def _injuries(severity: str) -> dict[str, str]:
     return {"fatal": f"count_if({severity} = 'Fatal')", "serious": f"count_if({severity} = 'Serious')"}
 
 
+def _summed(levels: DataFrame, counts: Iterable[str]) -> DataFrame:
+    return levels.groupBy(*_KEY).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts}))
+
+
 def _collision_panels(view: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    selected = add_columns(view, selection=f"explode({_selections_met(selections)})")
-    measures = ["selection", "severity_label", "number_of_casualties", "weather_matched"]
-    levels = stack_levels(selected, "panel", COLLISION_PANELS, keep=measures).where("level IS NOT NULL")
+    """Collisions are counted first, so that only counts are copied to each selection and panel, and put in words."""
+    members = _memberships(selections)
+    counts = {
+        "collisions": "count(severity_label)",
+        **_injuries("severity_label"),
+        "casualties": "sum(number_of_casualties)",
+        "matched": "count_if(weather_matched)",
+    }
+    level_of = {
+        panel: f"IF(grouping({columns[0]}) = 0, {level}, NULL)"
+        for columns, group in COLLISION_PANELS.items()
+        for panel, level in group.items()
+    }
+    grouped = add_columns(view, **members, **_HOTSPOT_STEPS).groupingSets(
+        [[*members, *columns] for columns in COLLISION_PANELS], *members, *chain(*COLLISION_PANELS)
+    )
+    selected = _per_selection(grouped.agg(*named(**counts, levels=struct(**level_of))), selections)
+    levels = stack_levels(selected, "panel", {panel: f"levels.`{panel}`" for panel in level_of}, ["selection", *counts])
     # A row that counts for nothing gives even an empty selection its total.
     totals = ({"selection": name, "panel": "total", "level": "all"} for name in selections)
     blanks = small_frame(view.sparkSession, totals, "selection string, panel string, level string")
-    sums = named(
-        collisions="count(severity_label)",
-        **_injuries("severity_label"),
-        casualties="coalesce(sum(number_of_casualties), 0)",
-        matched="count_if(weather_matched)",
-    )
-    counted = levels.unionByName(blanks, allowMissingColumns=True).groupBy(*_KEY).agg(*sums)
+    counted = _summed(levels.where("level IS NOT NULL").unionByName(blanks, allowMissingColumns=True), counts)
     shown = counted.where(f"panel <> 'hotspot' OR collisions >= {MIN_COLLISIONS}")
     rates = {"ksi_rate": ratio("(fatal + serious)", "collisions"), "weather_match_rate": ratio("matched", "collisions")}
     return add_columns(shown, **rates).drop("matched")
 
 
-def _casualty_panels(casualties: DataFrame, view: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+def _casualty_panels(facts: Mapping[str, DataFrame], view: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     places = {name: replace(selection, forces=None, severities=None) for name, selection in selections.items()}
-    chosen = view.select("collision_index", *named(selections=_selections_met(places))).where("size(selections) > 0")
-    joined = Lookup(materialize(chosen), ["collision_index"]).attach(casualties, ["casualty_reference"], "inner")
-    selected = add_columns(joined, selection="explode(selections)")
-    levels = stack_levels(selected, "panel", CASUALTY_BREAKDOWNS, keep=["selection", "casualty_severity"])
-    known = levels.where(f"NOT (panel = 'age_band' AND level = '{UNKNOWN}')")
-    counted = known.groupBy(*_KEY).agg(*named(**_injuries("casualty_severity"), casualties="count(*)"))
+    members = _memberships(places)
+    chosen = view.select("collision_index", *named(**members)).where(" OR ".join(members) or "FALSE")
+    casualties = with_vehicle_category(facts["fact_casualty"], facts["fact_vehicle"])
+    joined = Lookup(materialize(chosen), ["collision_index"]).attach(
+        casualties, ["casualty_reference"], "inner", keys_of=facts["fact_casualty"]
+    )
+    counts = {**_injuries("casualty_severity"), "casualties": "count(*)"}
+    selected = _per_selection(joined.groupBy(*members, *CASUALTY_BREAKDOWNS.values()).agg(*named(**counts)), places)
+    levels = stack_levels(selected, "panel", CASUALTY_BREAKDOWNS, keep=["selection", *counts])
+    counted = _summed(levels.where(f"NOT (panel = 'age_band' AND level = '{UNKNOWN}')"), counts)
     return add_columns(counted, ksi_rate=ratio("(fatal + serious)", "casualties"))
