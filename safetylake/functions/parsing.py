@@ -2,7 +2,7 @@
 
 import secrets
 
-from safetylake.functions.sql import between, let, literal
+from safetylake.functions.sql import between, is_in, let, literal
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -12,6 +12,9 @@ WHITE_SPACE = (
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 _NUMBER = r"\A\p{IsWhite_Space}*+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)\p{IsWhite_Space}*+\z"
+_COMMON_CODES = tuple(map(str, range(-1, 10)))
+_SHORT_INT = r"\A-?+\d{1,9}+\z"
+_SHORT_DECIMAL = r"\A-?+\d{1,18}+(?:\.\d{1,18}+)?+\z"
 _DAY_MONTH_YEAR = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 _HOUR_MINUTE = r"\A([01]?\d|2[0-3]):([0-5]?\d)\z"
 _ISO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
@@ -27,11 +30,15 @@ def _group(text: str, pattern: str, group: int = 1) -> str:
     return f"nullif(regexp_extract({text}, r'{pattern}', {group}), '')"
 
 
+def has_visible_ends(text: str) -> str:
+    """Whether the text starts and ends in visible ASCII, which shows cheaply that it is not padded."""
+    last = f"substr({text}, -1)"
+    return f"({text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~')"
+
+
 def trimmed(text: str) -> str:
     """Without Unicode white space at the ends. Text that starts and ends in visible ASCII skips the search."""
-    last = f"substr({text}, -1)"
-    unpadded = f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"
-    return f"IF({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    return f"IF({has_visible_ends(text)}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def decimal_number(text: str) -> str:
@@ -48,7 +55,9 @@ def finite(number: str) -> str:
 
 
 def finite_number(text: str) -> str:
-    return let(decimal_number(text), "n", finite("n"))
+    """Text as a finite double. A short, unpadded decimal cannot overflow, so a cast reads it."""
+    otherwise = let(decimal_number(text), "n", finite("n"))
+    return f"IF({text} IS NULL OR {text} RLIKE r'{_SHORT_DECIMAL}', double({text}), {otherwise})"
 
 
 def _only_digits(text: str, at_most: int) -> str:
@@ -59,7 +68,8 @@ def _only_digits(text: str, at_most: int) -> str:
 def whole_int(text: str) -> str:
     """Text as an int, if it is a whole number that fits: '3', ' 03' and '3.0' give 3."""
     otherwise = let(decimal_number(text), "n", f"IF(n = rint(n) AND {between('n', _INT_RANGE)}, int(n), NULL)")
-    return f"IF({text} IS NULL OR {text} = '-1' OR {_only_digits(text, 9)}, int({text}), {otherwise})"
+    is_plain = f"{is_in(text, _COMMON_CODES)} OR {text} RLIKE r'{_SHORT_INT}' OR {text} IS NULL"
+    return f"IF({is_plain}, int({text}), {otherwise})"
 
 
 def whole_bigint(text: str) -> str:
@@ -71,18 +81,19 @@ def whole_bigint(text: str) -> str:
 
 def day_month_year(text: str) -> str:
     """'7/3/2024' or '07/03/2024' as a date."""
-    checked = _group(text, _DAY_MONTH_YEAR, 0)
-    return f"try_cast(regexp_replace({checked}, r'{_DAY_MONTH_YEAR}', '$3-$2-$1') AS DATE)"
+    day, year = (f"substring_index({text}, '/', {end})" for end in (1, -1))
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    return f"IF({text} RLIKE r'{_DAY_MONTH_YEAR}', try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE), NULL)"
 
 
 def clock_hour(text: str) -> str:
     """The hour of a valid 'hour:minute'."""
-    return f"int({_group(text, _HOUR_MINUTE, 1)})"
+    return f"IF({text} RLIKE r'{_HOUR_MINUTE}', int(substring_index({text}, ':', 1)), NULL)"
 
 
 def clock_minute(text: str) -> str:
     """The minute of a valid 'hour:minute'."""
-    return f"int({_group(text, _HOUR_MINUTE, 2)})"
+    return f"IF({text} RLIKE r'{_HOUR_MINUTE}', int(substring_index({text}, ':', -1)), NULL)"
 
 
 def local_minute(text: str) -> str:

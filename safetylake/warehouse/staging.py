@@ -50,8 +50,10 @@ STAGED_TYPES = {
 
 
 def _text(field: str) -> str:
-    unmarked = f"IF({is_in(field, MISSING_MARKERS)}, NULL, {parsing.trimmed(field)})"
-    return let(unmarked, "bare", f"IF({is_in('bare', BLANK_TEXTS)}, NULL, bare)")
+    """Only text that may be padded is trimmed and looked at a second time."""
+    padded = let(parsing.trimmed(field), "bare", f"IF({is_in('bare', BLANK_TEXTS)}, NULL, bare)")
+    missing = f"{field} IS NULL OR {is_in(field, MISSING_MARKERS + BLANK_TEXTS)}"
+    return f"CASE WHEN {missing} THEN NULL WHEN {parsing.has_visible_ends(field)} THEN {field} ELSE {padded} END"
 
 
 _READERS = {"string": _text, "int": parsing.whole_int, "double": parsing.finite_number}

@@ -49,6 +49,12 @@ def test_numbers_are_read_as_a_plain_implementation_reads_them(evaluate):
     assert evaluate(parsing.trimmed("x"), texts) == [text.strip(parsing.WHITE_SPACE) for text in texts]
 
 
+def test_plain_numbers_do_not_need_the_general_reader(check, monkeypatch):
+    monkeypatch.setattr(parsing, "decimal_number", lambda text: f"double(raise_error({text}))")
+    check(parsing.finite_number("x"), {"51.514079": 51.514079, "-0.1": -0.1, "575850": 575850.0, None: None})
+    check(parsing.whole_int("x"), {"-1": -1, "7": 7, "007": 7, "-20": -20, "999999999": 999999999, None: None})
+
+
 def test_big_whole_numbers_keep_every_digit(check):
     check(
         parsing.whole_bigint("x"),
