@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safetylake.operators.frames import union_all
-from safetylake.operators.lookup import Lookup
-from safetylake.session import for_each
+from safetylake.operators.lookup import fits_broadcast
+from safetylake.session import for_each, in_parallel
 
 
 @dataclass(frozen=True)
@@ -23,32 +23,50 @@ class ForeignKey:
         return self.parent_table, self.parent_column
 
 
+def _values(tables: Mapping[str, DataFrame], table: str, column: str) -> DataFrame:
+    return tables[table].select(F.col(column).alias("_value"))
+
+
+def _orphans_of_large_parent(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> dict[ForeignKey, int]:
+    """The orphans of all keys to one parent. Each task sends one row per value, however many rows share it."""
+    present = _values(tables, *keys[0].parent).withColumn("_key", F.lit(None).cast("int"))
+    referred = (_values(tables, key.table, key.column).withColumn("_key", F.lit(at)) for at, key in enumerate(keys))
+    uses = (F.count_if(F.col("_key") == at).alias(f"_uses_{at}") for at in range(len(keys)))
+    by_value = union_all([present, *referred]).groupBy("_value").agg(F.bool_or(F.isnull("_key")).alias("_found"), *uses)
+    totals = (f"coalesce(sum(_uses_{at}), 0)" for at in range(len(keys)))
+    return dict(zip(keys, by_value.where("_value IS NULL OR NOT _found").selectExpr(*totals).first(), strict=True))
+
+
 def count_rows_and_orphans(
     tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]
 ) -> tuple[dict[str, int], dict[ForeignKey, int]]:
     """The rows of each referring table, and for each key those whose value is null or absent from the parent.
 
-    All keys of a table are checked in the one pass that counts it, against measured lookups of the parents' values.
-    Only a parent that is too large to be broadcast costs a shuffle.
+    A table's keys to small parents are checked in the one pass that counts it. A parent that is too large to be
+    broadcast costs one shuffle of bare values, which all keys to it share.
     """
 
-    def values_of(parent: tuple[str, str]) -> Lookup:
-        values = tables[parent[0]].select(F.col(parent[1]).alias("_value")).distinct()
-        return Lookup(values.withColumn("_found", F.lit(True)), ["_value"])
-
     def counts_of(name: str) -> DataFrame:
-        rows = source = tables[name]
+        rows = tables[name]
         for number, key in enumerate(keys_of[name]):
-            probes, values = (frame.withColumn("_value", F.col(key.column)) for frame in (rows, source))
-            looked_up = parents[key.parent].attach(probes, source.columns, keys_of=values)
-            rows = looked_up.withColumnRenamed("_found", f"_found_{number}")
+            found = _values(tables, *key.parent).distinct().withColumn(f"_found_{number}", F.lit(True))
+            rows = rows.withColumn("_value", F.col(key.column)).join(F.broadcast(found), "_value", "left")
         orphans = (F.count_if(F.isnull(f"_found_{number}")) for number in range(len(keys_of[name])))
         return rows.select(F.lit(name).alias("name"), F.array(F.count("*"), *orphans).alias("counts"))
 
+    def orphans_of(parent: tuple[str, str]) -> dict[ForeignKey, int]:
+        return _orphans_of_large_parent(tables, [key for key in foreign_keys if key.parent == parent])
+
     spark = next(iter(tables.values())).sparkSession
-    parents = for_each(spark, {key.parent for key in foreign_keys}, values_of)
+    parents = {key.parent for key in foreign_keys}
+    is_small = for_each(spark, parents, lambda parent: fits_broadcast(_values(tables, *parent)))
     referring = sorted({key.table for key in foreign_keys})
-    keys_of = {name: [key for key in foreign_keys if key.table == name] for name in referring}
-    counts = dict(union_all(map(counts_of, referring)).collect())
-    orphans = {key: counts[key.table][1 + keys_of[key.table].index(key)] for key in foreign_keys}
+    keys_of = {name: [key for key in foreign_keys if key.table == name and is_small[key.parent]] for name in referring}
+    counts, of_large = in_parallel(
+        spark,
+        lambda: dict(union_all(map(counts_of, referring)).collect()),
+        lambda: for_each(spark, (parent for parent in parents if not is_small[parent]), orphans_of),
+    )
+    of_small = {key: count for name in referring for key, count in zip(keys_of[name], counts[name][1:], strict=True)}
+    orphans = {key: of_large.get(key.parent, of_small)[key] for key in foreign_keys}
     return {name: counts[name][0] for name in referring}, orphans

@@ -44,6 +44,12 @@ def _size_in_memory(frame: DataFrame) -> int:
     return frame.select(F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the session allows broadcasts and the table, measured now, is small enough for one."""
+    switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and _size_in_memory(table) <= MAX_BROADCAST_BYTES
+
+
 class Lookup:
     """A stored table with at most one row per key, to be joined to rows that may crowd on a few keys.
 
@@ -55,8 +61,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._table = table
         self._keys = list(keys)
-        switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self._fits_broadcast = not switched_off and _size_in_memory(table) <= MAX_BROADCAST_BYTES
+        self._fits_broadcast = fits_broadcast(table)
 
     def attach(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "left", keys_of: DataFrame | None = None
