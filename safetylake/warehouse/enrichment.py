@@ -185,7 +185,8 @@ def enrich(
     """Clean collisions with everything that the star schema takes from them, cheap to read many times.
 
     The joins are done once and stored. Labels are added afterwards, so that they carry codes rather than text.
+    The weather is joined last, so that its measures are not shuffled to meet the road users.
     """
-    keyed = with_weather_key(reported_columns(collisions), weather_grid)
-    joined = with_road_users(with_weather(keyed, weather).drop(*WEATHER_BANDS), vehicles, casualties, codes)
+    keyed = with_weather_key(with_road_users(reported_columns(collisions), vehicles, casualties, codes), weather_grid)
+    joined = with_weather(keyed, weather, keys_of=with_weather_key(collisions, weather_grid)).drop(*WEATHER_BANDS)
     return with_time_and_severity(with_labels(add_columns(store(joined), **WEATHER_BANDS), codes))

@@ -12,7 +12,7 @@ from safetylake.warehouse.schema import ANALYTICS_TABLES, AUDIT_TABLES, GLOSSARY
 from safetylake.warehouse.staging import WEATHER, stage
 from safetylake.warehouse.store import RunFolders
 from tests.builders import code_labels, raw_records, weather_body, weather_files
-from tests.support import by_key, rows
+from tests.support import by_key, physical_plan, rows
 
 READING = weather_body(["2024-03-05T08:00", "2024-03-05T09:00"], temperature_2m=[10, None], precipitation=[0.5, 3])
 
@@ -84,6 +84,20 @@ def test_a_repeated_weather_hour_is_refused(spark):
         enrichment.weather_lookup(readings.union(readings))
 
 
+def test_the_weather_is_joined_after_the_shuffle_for_the_road_users(spark):
+    plans = []
+
+    def record(joined):
+        plans.append(physical_plan(joined))
+        return joined
+
+    records = (stage(raw_records(spark, kind, {}), kind) for kind in (COLLISIONS, VEHICLES, CASUALTIES))
+    readings = enrichment.weather_lookup(hourly_readings(weather_files(spark, READING)))
+    enriched = enrichment.enrich(*records, readings, enrichment.CodeBook(code_labels(spark)), store=record)
+    assert rows(enriched, "collision_index", "temperature_c", "involves_car") == [("C0", 10, True)]
+    assert plans[0].index("BroadcastHashJoin") < plans[0].index("SortMergeJoin")
+
+
 def test_collisions_without_road_users_get_false_and_zero(tables):
     columns = ("collision_index", "involves_car", "involves_pedal_cycle", "mean_driver_age", "n_child_casualties")
     assert rows(tables["fact_accident"], *columns)[:3] == [
