@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from safetylake.domain import HOTSPOT_GRID_DEGREES, REPORTING_YEARS, WEATHER_GRID_DEGREES
 from safetylake.errors import InvalidInputError, QualityGateError
 from safetylake.operators.frames import count_rows, small_frame
-from safetylake.session import checkpoint, for_each, in_parallel
+from safetylake.session import checkpoint, for_each, for_wide_rows, in_parallel
 from safetylake.sources import landing
 from safetylake.sources.releases import COLLISIONS, DATASETS
 from safetylake.sources.tables import read_table
@@ -156,11 +156,12 @@ class Refresh:
         settings: RefreshSettings = DEFAULT_REFRESH,
         database: str | None = None,
     ) -> None:
-        self._spark = lake.spark
+        layered = for_wide_rows(lake)
+        self._spark = layered.spark
         self._source = inputs
         self._settings = settings
         self.run_id = run_id
-        self.folders = RunFolders(lake, run_id)
+        self.folders = RunFolders(layered, run_id)
         self.warehouse = Warehouse(lake, database)
 
     @cached_property

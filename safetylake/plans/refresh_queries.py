@@ -12,7 +12,7 @@ from safetylake.functions.sql import literal, named
 from safetylake.operators.frames import count_rows, small_frame, union_all
 from safetylake.operators.rules import Action
 from safetylake.plans.refresh import UNGATED, Refresh, RefreshInputs, RefreshSettings
-from safetylake.session import in_parallel, work_folder
+from safetylake.session import for_wide_rows, in_parallel, work_folder
 from safetylake.sources.releases import COLLISIONS, DATASETS
 from safetylake.storage import Folder
 from safetylake.warehouse import audit, layers, verification
@@ -24,6 +24,11 @@ from safetylake.warehouse.store import FIRST_RUN, Warehouse
 SECOND_RUN = "run2"
 
 
+def new_lake(spark: SparkSession) -> Folder:
+    """An empty lake, in the one session that all its runs and their inputs share."""
+    return for_wide_rows(work_folder(spark, "lake"))
+
+
 def _staged_run(
     lake: Folder, data_dir: str, run_id: str = FIRST_RUN, settings: RefreshSettings = UNGATED
 ) -> Refresh:
@@ -48,9 +53,10 @@ def built_run(lake: Folder, data_dir: str, run_id: str = FIRST_RUN, settings: Re
     return run
 
 
-def _refresh_new_lake(spark: SparkSession, inputs: RefreshInputs, settings: RefreshSettings) -> Warehouse:
+def _refresh_new_lake(spark: SparkSession, data_dir: str, settings: RefreshSettings, **source: bool) -> Warehouse:
     """A halt at the gate is an outcome here: it shows as a warehouse in which nothing is published."""
-    run = Refresh(work_folder(spark, "lake"), FIRST_RUN, inputs, settings)
+    lake = new_lake(spark)
+    run = Refresh(lake, FIRST_RUN, RefreshInputs.from_data_dir(lake.spark, data_dir, **source), settings)
     with suppress(QualityGateError):
         run.run()
     return run.warehouse
@@ -75,20 +81,19 @@ _INVENTORY_SCHEMA = "table_name string, row_count bigint, published_run string"
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all steps from landing to verification, and count the rows of each loaded table."""
-    warehouse = _refresh_new_lake(spark, RefreshInputs.from_data_dir(spark, data_dir), RefreshSettings())
+    warehouse = _refresh_new_lake(spark, data_dir, RefreshSettings())
     return small_frame(spark, _inventory(warehouse), _INVENTORY_SCHEMA)
 
 
 def warehouse_refresh_from_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from the newest whole CSV files of the landing zone, with their differing headers, and ungated."""
-    inputs = RefreshInputs.from_data_dir(spark, data_dir, from_landing_zone=True)
-    return small_frame(spark, _inventory(_refresh_new_lake(spark, inputs, UNGATED)), _INVENTORY_SCHEMA)
+    warehouse = _refresh_new_lake(spark, data_dir, UNGATED, from_landing_zone=True)
+    return small_frame(spark, _inventory(warehouse), _INVENTORY_SCHEMA)
 
 
 def warehouse_refresh_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh with the weather source switched off, and show that all tables load with no weather matched."""
-    inputs = RefreshInputs.from_data_dir(spark, data_dir, skip_weather=True)
-    warehouse = _refresh_new_lake(spark, inputs, RefreshSettings())
+    warehouse = _refresh_new_lake(spark, data_dir, RefreshSettings(), skip_weather=True)
     matched = _loaded_rows(warehouse, dict.fromkeys(("fact_accident", MODEL_TABLE), "weather_matched"))
     return small_frame(
         spark,
@@ -99,7 +104,7 @@ def warehouse_refresh_without_weather(spark: SparkSession, data_dir: str) -> Dat
 
 def refresh_halted_by_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a lenient run with a strict one, and show what each left in the warehouse and the audit tables."""
-    lake, inputs = work_folder(spark, "lake"), RefreshInputs.from_data_dir(spark, data_dir)
+    lake, inputs = new_lake(spark), RefreshInputs.from_data_dir(spark, data_dir)
 
     def outcome(run_id: str, max_reject_rate: float) -> dict:
         run = Refresh(lake, run_id, inputs, RefreshSettings(max_reject_rate=max_reject_rate))
@@ -126,7 +131,7 @@ def refresh_halted_by_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all quality rules to a staged run; per table, what went in, stayed, was dropped and was blanked."""
-    summary = layers.write_cleaned(_staged_run(work_folder(spark, "lake"), data_dir).folders)
+    summary = layers.write_cleaned(_staged_run(new_lake(spark), data_dir).folders)
     rows = (
         {
             "table_name": table,
@@ -149,7 +154,7 @@ def validate_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a cleaned run into its dimensions, facts and model table, and count their rows."""
-    run = _staged_run(work_folder(spark, "lake"), data_dir)
+    run = _staged_run(new_lake(spark), data_dir)
     for step in ("validate_and_clean", "transform"):
         run.attempt(step)
     tables = run.folders.analytics.read_all([*DIMENSIONS, *FACTS, MODEL_TABLE])
@@ -171,7 +176,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         return mart.select(*named(table_name=literal(name), row_count="count(*)", **sums))
 
-    stored = built_run(work_folder(spark, "lake"), data_dir).folders.analytics.read_all(MARTS)
+    stored = built_run(new_lake(spark), data_dir).folders.analytics.read_all(MARTS)
     return union_all(totals(name, mart) for name, mart in stored.items())
 
 
@@ -185,7 +190,7 @@ def _two_runs(lake: Folder, data_dir: str) -> list[Refresh]:
 
 def dashboard_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish two runs in turn, and let one reader answer the dashboard's panels from the warehouse after each."""
-    lake = work_folder(spark, "lake")
+    lake = new_lake(spark)
     reader = Warehouse(lake)
 
     def publish_and_answer(run: Refresh) -> DataFrame:
@@ -197,7 +202,7 @@ def dashboard_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a run of all years and then one of the last year alone, and show that no row of the first is left."""
-    first, second = _two_runs(work_folder(spark, "lake"), data_dir)
+    first, second = _two_runs(new_lake(spark), data_dir)
     warehouse = first.warehouse
     first.run(["load_warehouse"])
     before = count_rows(warehouse.tables())
@@ -217,6 +222,6 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and list each column of its 19 tables with type, keys, comment and number of nulls."""
-    run = built_run(work_folder(spark, "lake"), data_dir)
+    run = built_run(new_lake(spark), data_dir)
     run.run(["load_warehouse"])
     return verification.describe_tables(run.warehouse.all_tables())

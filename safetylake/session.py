@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from typing import Any, TypeVar
 
@@ -19,6 +20,9 @@ V = TypeVar("V")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Spark fuses a stage into one method. Over wide rows the JVM optimises that late, and above 8000 bytes never.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.codegen.maxFields": "24"}
+
 # Results do not depend on these settings, so the library also runs in a session that the caller built.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -43,12 +47,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session in which some settings differ. Queries of the original are not affected."""
     copy = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    # A builder can give one session its own core settings, such as the checkpoint folder.
+    copy.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    inherited = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
     for name, value in (inherited | dict(settings)).items():
         copy.conf.set(name, value)
     return copy
 
 
+def for_wide_rows(folder: Folder) -> Folder:
+    """The same folder in a session with :data:`WIDE_ROW_SETTINGS`: its own if that has them, or else a copy."""
+    if all(folder.spark.conf.get(name) == value for name, value in WIDE_ROW_SETTINGS.items()):
+        return folder
+    return replace(folder, spark=session_with(folder.spark, WIDE_ROW_SETTINGS))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
