@@ -52,9 +52,10 @@ def stack_levels(rows: DataFrame, name: str, levels: Mapping[str, str], keep: Se
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The row counts of several tables, from one job."""
-    tagged = union_all(frame.select(*named(name=literal(name))) for name, frame in tables.items())
-    return dict.fromkeys(tables, 0) | dict(tagged.groupBy("name").count().collect())
+    """The row counts of several tables, from one job. Rows are grouped by a number, which is far cheaper than text."""
+    tagged = union_all(frame.select(*named(place=literal(place))) for place, frame in enumerate(tables.values()))
+    counts = dict(tagged.groupBy("place").count().collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(tables)}
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], subject: str) -> None:

@@ -200,6 +200,19 @@ def test_only_compact_inputs_are_spread(spark, folder, monkeypatch):
     assert frames.spread(one_file, "id") is one_file
 
 
+def test_counting_tables_hashes_no_text_per_row(spark, monkeypatch):
+    stacked, union_all = [], frames.union_all
+
+    def record(parts):
+        stacked.append(union_all(parts))
+        return stacked[-1]
+
+    monkeypatch.setattr(frames, "union_all", record)
+    counts = frames.count_rows({"b": spark.range(3), "empty": spark.range(0), "a": spark.range(5)})
+    assert list(counts.items()) == [("b", 3), ("empty", 0), ("a", 5)]
+    assert [kind for frame in stacked for _, kind in frame.dtypes] == ["int"]
+
+
 def test_expected_groups_are_filled_or_demanded(table):
     summary = table("name string, n bigint", [("a", 1), ("other", 2)])
     assert by_key(frames.fixed_groups(summary, "name", ["a", "b"], fill=0), "name").keys() == {"a", "b"}
